@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.picks import top_per_key
@@ -144,9 +144,12 @@ def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> D
 
 
 def _search(searchers: DataFrame, members: DataFrame, on: list[str], wanted: int) -> DataFrame:
-    asking = searchers.select(*on, "id", "vector", "radius").groupBy(*on)
-    holding = members.select(*on, "id", "vector").groupBy(*on)
-    return asking.cogroup(holding).applyInArrow(partial(_search_cell, wanted), _FOUND)
+    def by_cell(rows: DataFrame, *columns: str) -> GroupedData:
+        # Both sides descend from one table; fresh aliases let Spark tell their columns apart.
+        return rows.selectExpr(*(f"{name} AS {name}" for name in (*on, *columns))).groupBy(*on)
+
+    cells = by_cell(searchers, "id", "vector", "radius").cogroup(by_cell(members, "id", "vector"))
+    return cells.applyInArrow(partial(_search_cell, wanted), _FOUND)
 
 
 def _search_cell(wanted: int, searchers: pa.Table, members: pa.Table) -> pa.Table:

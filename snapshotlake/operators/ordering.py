@@ -31,8 +31,11 @@ def write_sorted(rows: DataFrame, order: Order, path: str) -> DataFrame:
     ``SLICE``, which is equal within a file and rises from file to file.
     """
     spark = rows.sparkSession
-    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-    stored = store(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), path)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        ranges = rows.repartitionByRange(_MAX_FILES, *order)
+    else:
+        ranges = rows.repartitionByRange(*order)
+    stored = store(ranges.sortWithinPartitions(*order), path)
     stored = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
 
     sizes = dict(sorted(stored.groupBy("_file").count().collect()))
