@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapshotlake.analytics.latest import closing
 from snapshotlake.functions.dates import calendar_day, week_start
+from snapshotlake.operators.days import between_days
 from snapshotlake.schemas import COUNTERS
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -39,7 +40,7 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 
 def distinct_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Estimate distinct titles and states for any range of days, both ends included."""
-    return sketches.where(F.col("snapshot_date").between(first, last)).agg(*_merged())
+    return between_days(sketches, "snapshot_date", first, last).agg(*_merged())
 
 
 def audience_quantiles(documents: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

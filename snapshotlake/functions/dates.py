@@ -1,11 +1,16 @@
 """Date and time expressions. None depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> str:
+    """A date as SQL text. Unlike ``lit``, this is right for any year of the calendar."""
+    return f"DATE '{day.isoformat()}'"
+
+
 def written_date(text: str) -> Column:
     """The ``YYYY-MM-DD`` date that a text column begins with, or null; offsets are ignored."""
     start = f"left({text}, 10)"

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _IS_NUMERIC = "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
+
+# No cast may fail, even behind its check: Spark pushes variant casts down into Parquet scans.
 _SCALARS = {
-    "bigint": "IF(schema_of_variant({0}) = 'BIGINT', CAST({0} AS BIGINT), NULL)",
+    "bigint": "IF(schema_of_variant({0}) = 'BIGINT', TRY_CAST({0} AS BIGINT), NULL)",
     "int": "IF(" + _IS_NUMERIC + ", TRY_CAST(TRY_CAST({0} AS DECIMAL(10, 0)) AS INT), NULL)",
     "double": "IF(" + _IS_NUMERIC + ", TRY_CAST({0} AS DOUBLE), NULL)",
-    "string": "IF(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
-    "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', CAST({0} AS BOOLEAN), NULL)",
+    "string": "IF(schema_of_variant({0}) = 'STRING', TRY_CAST({0} AS STRING), NULL)",
+    "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', TRY_CAST({0} AS BOOLEAN), NULL)",
     "variant": "{0}",
 }
 _STANDARD_JSON = (

@@ -1,5 +1,6 @@
 """Formats of request paths, object keys and partition values. Date parts are never padded."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,8 +11,8 @@ PAGE_PATH = "/anime?page=%d&sfw=true"
 STATISTICS_PATH = "/anime/%d/statistics"
 
 # A landed object is keyed DATASET/raw/year=Y/month=M/day=D/NAME.json.
-DATED_FOLDER = r"year=([0-9]{1,4})/month=([0-9]{1,2})/day=([0-9]{1,2})"
-_OBJECT_KEY = rf"\A([^/]+)/raw/{DATED_FOLDER}/[^/]+\.json\z"
+_DATED_FOLDER = r"year=([0-9]{1,4})/month=([0-9]{1,2})/day=([0-9]{1,2})"
+_OBJECT_KEY = rf"\A([^/]+)/raw/{_DATED_FOLDER}/[^/]+\.json\z"
 
 
 def request_path(template: str, number: str) -> Column:
@@ -36,6 +37,19 @@ def object_key(dataset: str, day: str) -> Column:
     return F.concat(F.lit(f"{dataset}/raw/"), F.expr(folder), F.lit(f"/{dataset}.json"))
 
 
+def dated_folder(dataset: str, day: date) -> str:
+    """The key of the folder that holds a dataset's snapshot of one day."""
+    return f"{dataset}/raw/year={day.year}/month={day.month}/day={day.day}"
+
+
+def day_of_key(key: str) -> date:
+    """The day that the key of a dated folder, or of an object in one, names."""
+    found = re.search(rf"/raw/{_DATED_FOLDER}(/|$)", key)
+    if not found:
+        raise ValueError(f"{key} is not of the form DATASET/raw/year=Y/month=M/day=D")
+    return date(*map(int, found.group(1, 2, 3)))
+
+
 def key_dataset(key: str) -> Column:
     """The dataset that an object key names; empty if the key has another form."""
     return F.regexp_extract(key, _OBJECT_KEY, 1)

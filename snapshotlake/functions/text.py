@@ -9,9 +9,13 @@ def name_key(title: str) -> Column:
 
     Spark has no function for NFC, so this calls the ICU library that Spark ships, which keeps the
     work in the JVM. The ``UNICODE`` collation makes lower-casing independent of the JVM's locale.
+    ASCII titles, which most are, need neither.
     """
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.col(title), F.lit(False)
     )
-    lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
-    return F.when(F.isnotnull(title), F.trim(F.regexp_replace(lowered, "[ \t\r\n]+", " ")))
+    is_ascii = F.octet_length(title) == F.length(title)
+    lowered = F.when(is_ascii, F.lower(title)).when(
+        ~is_ascii, F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
+    )
+    return F.trim(F.regexp_replace(lowered, "[ \t\r\n]+", " "))

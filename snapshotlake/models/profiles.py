@@ -42,7 +42,8 @@ def cluster_profiles(profiles: DataFrame, summary_path: str, clusters: int = 6)
         F.expr(f"array({means}) AS mean_profile"), F.expr("count(*) AS titles")
     )
     to_mean = _squared_distance([f"mean_profile[{axis}]" for axis in _AXES])
-    return assigned.join(store(summary, summary_path), "cluster").selectExpr(
+    one_per_cluster = F.broadcast(store(summary, summary_path))
+    return assigned.join(one_per_cluster, "cluster").selectExpr(
         "anime_id", "votes", "cluster", f"sqrt({to_mean}) AS distance"
     )
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshotlake.functions.dates import date_literal
 from snapshotlake.schemas import DATE, struct
 from snapshotlake.sources.scratch import local_table
 
@@ -18,7 +19,12 @@ def days_in(rows: DataFrame, day: str) -> list[date]:
 
 def on_days(rows: DataFrame, day: str, days: Sequence[date]) -> DataFrame:
     """The rows whose date column is one of ``days``, as a filter that reaches the scan."""
-    return rows.where(F.col(day).isin(list(days)))
+    return rows.where(f"{day} IN ({', '.join(map(date_literal, days)) or 'NULL'})")
+
+
+def between_days(rows: DataFrame, day: str, first: date, last: date) -> DataFrame:
+    """The rows whose date column lies from ``first`` to ``last``, both included."""
+    return rows.where(f"{day} >= {date_literal(first)} AND {day} <= {date_literal(last)}")
 
 
 def with_adjacent_day(

@@ -46,7 +46,7 @@ def nearest_neighbors(
     found = _search(searchers, members, ["cell"], wanted)
     if levels:
         found = materialize(found)
-        visits = _visits(_with_radius(searchers, found, wanted), levels, dimensions)
+        visits = materialize(_visits(_with_radius(searchers, found, wanted), levels, dimensions))
         sharding = Sharding.of_rows(visits, ["cell"])
         on = ["cell", *sharding.columns]
         found = found.union(_search(sharding.left(visits), sharding.right(members), on, wanted))
@@ -130,7 +130,7 @@ def _with_radius(searchers: DataFrame, found: DataFrame, wanted: int) -> DataFra
 
 def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Walk each searcher down the levels, into every cell but its own that its radius reaches."""
-    square = "pow(greatest(low[{0}] - vector[{0}], vector[{0}] - high[{0}], 0), 2)"
+    square = "pow(greatest(get(low, {0}) - get(vector, {0}), get(vector, {0}) - get(high, {0}), 0), 2)"
     distance = "sqrt(" + " + ".join(map(square.format, range(dimensions))) + ")"
     walk = searchers.selectExpr("id", "vector", "radius", "cell AS home", "'' AS cell")
     for depth, cells in enumerate(levels):

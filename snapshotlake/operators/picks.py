@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **also: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **also: Column
+) -> DataFrame:
     """The whole row with the smallest ``order`` values per key; nulls are smallest.
 
     Keyword arguments add aggregates over all rows of the key.
@@ -16,7 +18,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **also: Co
     return _pick(F.min_by, rows, keys, order, also)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **also: Column) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **also: Column
+) -> DataFrame:
     """The whole row with the greatest ``order`` values per key; nulls are smallest.
 
     Keyword arguments add aggregates over all rows of the key.

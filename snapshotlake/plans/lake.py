@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapshotlake import schemas
 from snapshotlake.functions.dates import epoch_millis
@@ -15,7 +16,7 @@ from snapshotlake.operators.picks import last_per_key
 from snapshotlake.session import concurrently
 from snapshotlake.sources.catalog import create_namespace
 from snapshotlake.sources.quarantine import Quarantine
-from snapshotlake.sources.table import Table, WriteReport
+from snapshotlake.sources.table import MERGED_ROWS, Table, WriteReport
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +41,10 @@ def stamped(snapshots: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def title_rows(catalog: DataFrame, order: Sequence[str] = ("record_no",)) -> DataFrame:
-    """The last record of each id and day, with the number of ``records`` that it stands for."""
+    """The last record of each id and day, with the number of records that it stands for."""
     identified = catalog.where("mal_id IS NOT NULL")
-    return last_per_key(identified, ["snapshot_date", "mal_id"], order, records=F.count("*"))
+    merged = {MERGED_ROWS: F.count("*")}
+    return last_per_key(identified, ["mal_id", "snapshot_date"], order, **merged)
 
 
 def counter_rows(documents: DataFrame) -> DataFrame:
@@ -60,16 +62,17 @@ class Lake:
     """The three lake tables under one root.
 
     A write replaces the days of its rows and the days named in ``days``, and no others, so it can
-    be repeated. ``run_time`` is stamped on every row as ``update_time``.
+    be repeated. ``run_time`` is stamped on every row as ``update_time``. The counter and vote
+    tables, which hold most of the data, are written straight from their scan without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(folder: str, schema) -> Table:
-            return Table(spark, f"{root}/{folder}", schema, [PARTITION], sort_by=["mal_id"])
+        def table(folder: str, schema: StructType, sort_by: Sequence[str] = ()) -> Table:
+            return Table(spark, f"{root}/{folder}", schema, [PARTITION], sort_by)
 
         self.spark = spark
         self.root = root
-        self.titles = table("all_anime/processed", schemas.LAKE_TITLES)
+        self.titles = table("all_anime/processed", schemas.LAKE_TITLES, sort_by=["mal_id"])
         self.counters = table("anime_stats/processed/stats", schemas.LAKE_COUNTERS)
         self.scores = table("anime_stats/processed/scores", schemas.LAKE_SCORES)
         self.tables = dict(zip(_COMMENTS, (self.titles, self.counters, self.scores), strict=True))
@@ -111,33 +114,33 @@ class Lake:
         rows = stamped(title_rows(catalog, order), run_time)
         report, refused = concurrently(
             self.spark,
-            lambda: self.titles.write(rows, covering=day_partitions(days), merged_from="records"),
+            lambda: self.titles.write(rows, covering=day_partitions(days)),
             lambda: self._quarantine_unidentified(catalog, days),
         )
         return replace(report, rows_in=report.rows_in + refused)
 
     def upsert_titles(self, catalog: DataFrame, run_time: datetime) -> WriteReport:
         """Like ``write_titles``, but stored titles that a day's records do not mention stay."""
-        report, _ = concurrently(
+        report, refused = concurrently(
             self.spark,
             lambda: self.titles.upsert(stamped(title_rows(catalog), run_time), ["mal_id"]),
             lambda: self._quarantine_unidentified(catalog, days=()),
         )
-        return report
+        return replace(report, rows_in=report.rows_in + refused)
 
     def write_counters(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the counters of every document, repeats included."""
         rows = stamped(counter_rows(documents), run_time)
-        return self.counters.write(rows, covering=day_partitions(days))
+        return self.counters.write(rows, covering=day_partitions(days), regroup=False)
 
     def write_scores(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the vote buckets of every document, repeats included."""
         rows = stamped(score_rows(documents), run_time)
-        return self.scores.write(rows, covering=day_partitions(days))
+        return self.scores.write(rows, covering=day_partitions(days), regroup=False)
 
     def _quarantine_unidentified(self, catalog: DataFrame, days: Sequence[date]) -> int:
         refused = catalog.where("mal_id IS NULL").withColumn("reason", F.lit("no id"))

@@ -1,8 +1,8 @@
 """Jobs that fill the lake: from landed objects, or from the service in one daily chain."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
-from functools import reduce
+from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapshotlake.operators.days import days_in, on_days
 from snapshotlake.operators.flatten import flatten_json
 from snapshotlake.plans.lake import PARTITION, Lake, day_partitions, score_rows, stamped
-from snapshotlake.plans.landing import ingest
+from snapshotlake.plans.landing import DEFAULT_FIELDS, IngestReport, ingest
 from snapshotlake.schemas import (
     BIGINT,
     CATALOG_DATASET,
@@ -37,14 +37,15 @@ def daily_chain(
     lake: Lake,
     days: Sequence[date],
     run_id: str,
-    run_time: datetime,
-) -> dict[str, int]:
-    """Land both snapshots, build the lake from the landed files, and return its rows per table.
+    fields: Sequence[str] = DEFAULT_FIELDS,
+) -> tuple[IngestReport, dict[str, int]]:
+    """Land both snapshots and build the lake from them; return what landed and the rows per table.
 
     Calling again with the same ``run_id`` resumes after the last finished stage, on the same days.
     """
-    days = ingest(service, zone, days, run_id).days
-    return zone.journal(run_id).once("lake", lambda: build_from_zone(zone, lake, days, run_time))
+    landed = ingest(service, zone, days, run_id, fields=fields)
+    build = partial(build_from_zone, zone, lake, landed.days, datetime.now(UTC))
+    return landed, zone.journal(run_id).once("lake", build)
 
 
 def build_from_zone(
@@ -83,11 +84,19 @@ def build_from_objects(
     )
 
     taken = (stamped(rows, run_time) for rows in (catalog, documents, score_rows(documents)))
-    counts = (
-        _counts(name, rows, table.read(day_partitions(days)))
+    ledgers = (
+        _ledger(name, rows, table.read(day_partitions(days)))
         for (name, table), rows in zip(lake.tables.items(), taken, strict=True)
     )
-    return reduce(DataFrame.union, counts)
+    return (
+        reduce(DataFrame.union, ledgers)
+        .groupBy("table_name", PARTITION)
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("rows_in"),
+            F.count_if("is_stored").alias("rows_stored"),
+            F.count_distinct("mal_id").alias("titles"),
+        )
+    )
 
 
 def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Table:
@@ -109,11 +118,9 @@ def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Ta
     return table
 
 
-def _counts(name: str, taken: DataFrame, stored: DataFrame) -> DataFrame:
-    rows_in = taken.groupBy(PARTITION).agg(F.expr("count(*) AS rows_in"))
-    kept = stored.groupBy(PARTITION).agg(
-        F.expr("count(*) AS rows_stored"), F.expr("count(DISTINCT mal_id) AS titles")
-    )
-    return rows_in.join(kept, PARTITION, "left").fillna(0).select(
-        F.lit(name).alias("table_name"), "*"
+def _ledger(name: str, taken: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each row taken in and, with its id, one for each row stored."""
+    both = stored.selectExpr(PARTITION, "mal_id", "true AS is_stored").union(
+        taken.selectExpr(PARTITION, "NULL", "false")
     )
+    return both.withColumn("table_name", F.lit(name))

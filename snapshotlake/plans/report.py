@@ -36,7 +36,7 @@ def latest_votes(
     ``also`` adds aggregates. Conditional aggregates need one shuffle, where ``pivot`` needs two.
     """
     votes = [
-        f"max(IF(score = {score}, struct({recency}, votes), NULL)).votes AS {column}"
+        f"(max(struct({recency}, votes)) FILTER (WHERE score = {score})).votes AS {column}"
         for score, column in zip(SCORES, VOTE_COLUMNS, strict=True)
     ]
     return scores.where(IS_EXPECTED_SCORE).groupBy(*keys).agg(*map(F.expr, [*votes, *also]))
@@ -64,6 +64,9 @@ def title_report(histories: Histories) -> DataFrame:
     return assemble(votes_by_title(histories.scores), histories.counters, histories.titles)
 
 
+REPORTS = {"day": daily_report, "title": title_report}
+
+
 def assemble(votes: DataFrame, counters: DataFrame, titles: DataFrame) -> DataFrame:
     """Combine pivoted votes with every counter state of their day and every version of their title.
 

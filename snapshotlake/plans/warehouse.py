@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from snapshotlake.operators.picks import absent_from
-from snapshotlake.operators.rules import require_key
+from snapshotlake.operators.rules import ConstraintViolation, require_key
 from snapshotlake.plans import promotion
 from snapshotlake.plans import warehouse_tables as declared
-from snapshotlake.plans.report import Histories, daily_report
-from snapshotlake.plans.stored_report import StoredReport
+from snapshotlake.plans.report import REPORTS, Histories
+from snapshotlake.plans.stored_report import ReportLookup, StoredReport
 from snapshotlake.session import concurrently
 from snapshotlake.sources.catalog import CatalogTable, create_namespace, drop_namespace
 from snapshotlake.sources.journal import Journal
@@ -32,16 +32,23 @@ class Warehouse:
     With ``buckets``, the histories are bucketed by key, so that a promotion shuffles only the
     staged rows and not the history that it checks them against. Allow a few hundred megabytes of
     the largest history per bucket. The count is fixed when the root is first opened.
+
+    ``grain`` chooses the stored report: ``day`` or ``title``, as described in ``plans.report``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int = 0):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", buckets: int = 0, grain: str = "day"
+    ):
         if prefix and not prefix.isidentifier():
             raise ValueError(f"{prefix!r} cannot start the name of a namespace")
+        if grain not in REPORTS:
+            raise ValueError(f"grain must be one of {tuple(REPORTS)}, not {grain!r}")
         buckets = Journal(spark, root).once("buckets", lambda: buckets)
         table = partial(CatalogTable, spark, root=root, prefix=prefix, buckets=buckets)
         self.spark = spark
         self.root = root
         self.prefix = prefix
+        self.grain = grain
         self.staged_titles = table(declared.STAGED_TITLES)
         self.staged_stats = table(declared.STAGED_STATS)
         self.titles = table(declared.TITLES)
@@ -51,6 +58,8 @@ class Warehouse:
         self.history_tables = (self.titles, self.counters, self.scores)
         self.tables = (*self.staging_tables, *self.history_tables)
         self.report = StoredReport(spark, f"{root}/{declared.REPORT_NAME.replace('.', '/')}")
+        self.by_id = ReportLookup(spark, f"{root}/lookups/by_id", "anime_id")
+        self.by_title = ReportLookup(spark, f"{root}/lookups/by_title", "anime_title")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
     def create(self) -> "Warehouse":
@@ -71,6 +80,7 @@ class Warehouse:
         if filled:
             concurrently(self.spark, *(table.clear for table in filled))
             self.refresh_report()
+            self.refresh_lookups()
         return self
 
     def histories(self) -> Histories:
@@ -82,6 +92,16 @@ class Warehouse:
         checks = (partial(require_key, t.read(), t.spec.key, t.name) for t in self.history_tables)
         concurrently(self.spark, *checks)
 
+    def check_staging(self) -> None:
+        """Raise if a promotion would refuse any staged row, for loads that must be all or none."""
+        titles, documents = concurrently(
+            self.spark,
+            promotion.refused_titles(self.staged_titles.read()).count,
+            promotion.unfold(self.staged_stats.read()).where("is_faulty").count,
+        )
+        if titles or documents:
+            raise ConstraintViolation(f"{titles} staged titles and {documents} documents are unfit")
+
     def promote_titles(self, staged: DataFrame, batch: str) -> int:
         """Insert the staged title versions that are new, and return their number.
 
@@ -121,8 +141,13 @@ class Warehouse:
             return dict(concurrently(self.spark, *(partial(promote, p, unfolded) for p in parts)))
 
     def refresh_report(self) -> int:
-        """Rebuild the stored daily report from the histories and return its number of rows."""
-        return self.report.refresh(daily_report(self.histories()))
+        """Rebuild the stored report from the histories and return its number of rows."""
+        return self.report.refresh(REPORTS[self.grain](self.histories()))
+
+    def refresh_lookups(self) -> None:
+        """Copy the stored report into the layouts that serve ``by_id`` and ``by_title``."""
+        copies = (self.by_id, self.by_title)
+        concurrently(self.spark, *(partial(copy.refresh, self.report.read()) for copy in copies))
 
     def load(self, clear_staging: bool = True) -> dict[str, int]:
         """Promote everything staged, refresh the report, and only then clear staging.

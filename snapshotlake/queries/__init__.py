@@ -4,3 +4,31 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame. A quer
 something does so in a new folder from ``sources.scratch.output_folder`` and returns what reads
 back. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapshotlake.queries import (
+    analytics,
+    audits,
+    lake,
+    landing,
+    models,
+    reports,
+    streams,
+    warehouse,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query under the name of its function."""
+    return {
+        name: function
+        for module in (landing, lake, warehouse, reports, audits, analytics, models, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

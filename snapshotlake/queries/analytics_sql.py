@@ -133,12 +133,20 @@ LEFT JOIN readings a ON a.id = mal_id AND a.day BETWEEN finale_date + 1 AND fina
 QUALIFY row_number() OVER (PARTITION BY mal_id, finale_date ORDER BY b.day DESC, a.day DESC) = 1
 """
 
+# The least-squares slope is a weighted mean of the slopes between all pairs of points, which integer
+# arithmetic gives without the rounding errors of regr_slope.
 FIT_GROWTH_TRENDS = f"""
-SELECT mal_id, count(*) AS observations, min(snapshot_date) AS first_day,
-       regr_slope(total, x) AS slope, regr_intercept(total, x) AS intercept,
-       CASE WHEN min(total) < max(total) THEN corr(total, x) ^ 2 END AS r_squared
-FROM (SELECT *, snapshot_date - min(snapshot_date) OVER {_BY_DAY} AS x FROM {AUDIENCE_TOTALS})
-GROUP BY mal_id HAVING count(*) >= 3
+WITH points AS (
+    SELECT mal_id, snapshot_date, total::HUGEINT AS y,
+           snapshot_date - min(snapshot_date) OVER {_BY_DAY} AS x
+    FROM {AUDIENCE_TOTALS}),
+pairs AS (
+    SELECT mal_id, sum((a.x - b.x) * (a.y - b.y))::DOUBLE AS xy,
+           sum((a.x - b.x) ^ 2) AS xx, sum((a.y - b.y) ^ 2) AS yy
+    FROM points a JOIN points b USING (mal_id) GROUP BY mal_id)
+SELECT mal_id, count(*) AS observations, min(snapshot_date) AS first_day, xy / xx AS slope,
+       avg(y) - slope * avg(x) AS intercept, xy * xy / nullif(xx * yy, 0) AS r_squared
+FROM points JOIN pairs USING (mal_id) GROUP BY mal_id, xy, xx, yy HAVING count(*) >= 3
 """
 
 VOTE_SUMMARY = f"""

@@ -101,12 +101,14 @@ def lake_upsert_titles(
     stored = load(spark, data_dir, "lake_titles")
     catalog = load(spark, data_dir, "catalog_snapshots")
     lake = _new_lake(spark)
-    lake.titles.write(stored)
-    lake.upsert_titles(catalog, run_time)
+    old_days = lake.titles.write(stored, regroup=False).partitions
+    new_days = lake.upsert_titles(catalog, run_time).partitions - old_days
 
     keys = ["mal_id", PARTITION]
-    actions = upsert_actions(stored, stamped(catalog, run_time), keys)
-    return lake.titles.read().join(actions, keys).select(*stored.columns, "action")
+    on_old_days = F.col(PARTITION).isin([path for (path,) in old_days])
+    actions = upsert_actions(stored, stamped(catalog, run_time).where(on_old_days), keys)
+    inserted = lake.titles.read(new_days).withColumn("action", F.lit("inserted"))
+    return inserted.unionByName(lake.titles.read(old_days).join(actions, keys))
 
 
 def lake_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +119,9 @@ def lake_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written(mode: str) -> DataFrame:
         table = _new_lake(spark).titles
-        table.write(stored)
+        table.write(stored, regroup=False)
         old_files = {path.rpartition("/")[2] for path in table.read().inputFiles()}
-        table.write(incoming, mode)
+        table.write(incoming, mode, regroup=False)
         is_old = F.col("_metadata.file_name").isin(old_files)
         return table.read().select(
             F.lit(mode).alias("mode"), PARTITION, "mal_id", is_old.alias("is_old")
@@ -144,7 +146,7 @@ def responses_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lake = _new_lake(spark)
     days = days_in(service.catalog_log, "run_date")
-    daily_chain(service, RawZone(spark, lake.root), lake, days, "replay", datetime.now(UTC))
+    daily_chain(service, RawZone(spark, lake.root), lake, days, "replay")
 
     keys = [PARTITION, "mal_id"]
     result = lake.titles.read().select(*keys, "title")

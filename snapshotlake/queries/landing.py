@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from snapshotlake.operators.days import days_in
 from snapshotlake.plans import landing
 from snapshotlake.plans.sampling import sample_size
-from snapshotlake.schemas import CATALOG_RECORD, CATALOG_SNAPSHOTS, COUNTERS, PAGE_SIZE
+from snapshotlake.schemas import (
+    CATALOG_DATASET,
+    CATALOG_RECORD,
+    CATALOG_SNAPSHOTS,
+    COUNTERS,
+    PAGE_SIZE,
+)
 from snapshotlake.session import concurrently
 from snapshotlake.sources import retries
 from snapshotlake.sources.inputs import load, load_spread
@@ -123,9 +129,9 @@ def fetch_retry_rounds(
 
 def scan_snapshot_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Archive all catalog snapshots as dated folders, and read back one: by default the latest."""
-    catalog, zone = load(spark, data_dir, "catalog_snapshots"), _new_zone(spark)
-    zone.write_catalog(catalog)
-    days = [day] if day else days_in(catalog, "snapshot_date")[-1:]
+    zone = _new_zone(spark)
+    zone.write_catalog(load(spark, data_dir, "catalog_snapshots"), regroup=False)
+    days = [day] if day else zone.days(CATALOG_DATASET)[-1:]
     return zone.read_catalog(days).select(*CATALOG_SNAPSHOTS.names)
 
 

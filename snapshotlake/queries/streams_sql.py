@@ -1,6 +1,14 @@
 """The results of the streaming queries that do not depend on arrival order, in DuckDB SQL."""
 
-from snapshotlake.queries.common_sql import CATALOG_LIST, STAGED_DOCUMENTS, rounded
+from snapshotlake.queries.common_sql import (
+    CATALOG_LIST,
+    OBJECT_BUCKETS,
+    STAGED_DOCUMENTS,
+    integer,
+    number,
+    partition_path,
+    rounded,
+)
 from snapshotlake.queries.warehouse_sql import PROMOTE_COUNTERS, PROMOTE_SCORES
 
 STREAM_PROMOTE_STATS = f"""
@@ -13,6 +21,14 @@ FROM (SELECT anime_id, is_new, true AS is_counter FROM ({PROMOTE_COUNTERS})
 GROUP BY anime_id
 """
 
+# What ``stream_files_to_lake`` returns, but for the time of writing.
+LANDED_VOTES = f"""
+SELECT mal_id, {integer("element", "$.score")} AS score, {integer("element", "$.votes")} AS votes,
+       {number("element", "$.percentage")} AS percentage,
+       {partition_path("snapshot_date")} AS partition_path
+FROM {OBJECT_BUCKETS}
+"""
+
 STREAM_JOIN_SNAPSHOTS = """
 SELECT c.record_no AS catalog_no, s.record_no AS stats_no, mal_id, snapshot_date,
        title, status, score, data.watching, data.total

@@ -104,7 +104,7 @@ def unfold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_to_external_database(
-    spark: SparkSession, data_dir: str, table: str = "anime_stage.all_anime"
+    spark: SparkSession, data_dir: str, table: str = staging.OUTSIDE_TABLE
 ) -> DataFrame:
     """Append each catalog load to an outside staging table, and count the loads that it holds.
 

@@ -86,8 +86,13 @@ class CatalogTable:
         """Scan the table."""
         return self.spark.table(self.name)
 
+    def read_stream(self) -> DataFrame:
+        """Stream the table's rows as they are appended."""
+        return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
+
     def files(self) -> frozenset[str]:
         """The table's data files. As it only grows, they mark a point in its history."""
+        self.spark.catalog.refreshTable(self.name)
         return frozenset(self.read().inputFiles())
 
     def read_files(self, files: frozenset[str]) -> DataFrame:

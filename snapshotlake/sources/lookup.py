@@ -1,6 +1,7 @@
 """Copies of a table that are laid out for lookups, in place of a database index."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ class LookupTable:
     """Rows hashed into folders by one key, and sorted by it within each file.
 
     A lookup opens only its key's folder, and Parquet's min/max statistics then skip the row groups
-    and pages of other keys. The folder count is fixed when the table is first opened.
+    and pages of other keys. The folder count is fixed when the table is first used.
     """
 
     def __init__(
@@ -29,7 +30,7 @@ class LookupTable:
     ):
         self.key = key
         self._key_type = schema[key].dataType
-        self._folders = Journal(spark, path).once("folders", lambda: folders)
+        self._wanted_folders = folders
         stored = StructType([*schema, *struct(key_hash=INT)])
         self._table = Table(spark, path, stored, ["key_hash"], sort_by=[key, *then_by])
 
@@ -47,5 +48,10 @@ class LookupTable:
         asked = requests.select(self._folder(F.col(self.key))).distinct().collect()
         return self._table.read(map(tuple, asked)).drop("key_hash")
 
+    @cached_property
+    def _folders(self) -> int:
+        journal = Journal(self._table.spark, self._table.path)
+        return journal.once("folders", lambda: self._wanted_folders)
+
     def _folder(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key.cast(self._key_type)), F.lit(self._folders)).cast("int")

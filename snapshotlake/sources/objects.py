@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from snapshotlake import schemas
-from snapshotlake.functions.keys import key_dataset, key_date
+from snapshotlake.functions.keys import dated_folder, key_dataset, key_date
 from snapshotlake.operators.documents import with_document
 
 STATS_RECORD = schemas.struct(mal_id=schemas.BIGINT, data=schemas.STATS_DATA)
@@ -21,12 +21,14 @@ def scan_objects(
     spark: SparkSession, root: str, dataset: str, days: Sequence[date] | None = None
 ) -> DataFrame:
     """Read a dataset's objects, of all days or some, from a store. A missing day is an error."""
-    folders = [f"{root}/{dataset}/raw"]
-    if days is not None:
-        folders = [f"{folders[0]}/year={d.year}/month={d.month}/day={d.day}" for d in days]
-    return spark.read.text(folders, wholetext=True, recursiveFileLookup=True).selectExpr(
-        *_AS_OBJECT
-    )
+    keys = [f"{dataset}/raw"] if days is None else [dated_folder(dataset, day) for day in days]
+    return read_objects(spark, [f"{root}/{key}" for key in keys])
+
+
+def read_objects(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read the objects at or under some paths."""
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(*_AS_OBJECT)
 
 
 def watch_objects(spark: SparkSession, root: str, dataset: str) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapshotlake import schemas
+from snapshotlake.functions.keys import day_of_key
 from snapshotlake.operators.days import days_in, on_days
 from snapshotlake.operators.documents import with_document
 from snapshotlake.schemas import BIGINT, CATALOG_DATASET, INT, STATS_DATASET, STRING, struct
+from snapshotlake.sources import objects
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.quarantine import Quarantine
 from snapshotlake.sources.storage import Storage
@@ -56,9 +58,16 @@ class RawZone:
         """The finished steps of one run."""
         return Journal(self.spark, f"{self.root}/runs/{run_id}")
 
-    def write_catalog(self, records: DataFrame, days: Sequence[date] = ()) -> int:
+    def days(self, dataset: str) -> list[date]:
+        """The days on which a dataset has landed, in order, from its folder names alone."""
+        partitions = self._table(dataset, struct(), "text").partitions()
+        return sorted(date(*map(int, partition)) for partition in partitions)
+
+    def write_catalog(
+        self, records: DataFrame, days: Sequence[date] = (), regroup: bool = True
+    ) -> int:
         """Land catalog records with all their columns, nulls included, and return their number."""
-        return self._write(CATALOG_DATASET, records, "json", days)
+        return self._write(CATALOG_DATASET, records, "json", days, regroup)
 
     def write_statistics(self, documents: DataFrame, days: Sequence[date] = ()) -> int:
         """Land each ``body``, a JSON object, with its ``mal_id`` and ``record_no`` attached.
@@ -77,17 +86,42 @@ class RawZone:
         """The catalog records of some days. No other day's folder is listed or read."""
         return self._read(CATALOG_DATASET, schema, "json", days)
 
+    def open_catalog(self, key: str) -> tuple[date, DataFrame]:
+        """The day and records of the snapshot with this key: a dated folder or a JSON array."""
+        day, path = day_of_key(key), f"{self.root}/{key}"
+        if not key.endswith(".json"):
+            return day, self.read_catalog([day])
+        if not Storage(self.spark).exists(path):
+            raise SnapshotNotFound(CATALOG_DATASET, [day])
+        array = objects.read_objects(self.spark, [path])
+        records = objects.records(objects.unpack(array, CATALOG_DATASET, schemas.CATALOG_RECORD))
+        return day, records.withColumnRenamed("pos", "record_no")
+
+    def read_served_statistics(self, days: Sequence[date]) -> DataFrame:
+        """Like ``read_statistics``, but ``data`` is JSON text with every field that was served."""
+        lines = self._read(STATS_DATASET, struct(value=STRING), "text", days)
+        fields = F.json_tuple("value", *_STATS_LINE.names).alias(*_STATS_LINE.names)
+        return lines.select(fields, "snapshot_date").withColumns(
+            {name: F.col(name).cast("bigint") for name in ("record_no", "mal_id")}
+        )
+
     def read_statistics(self, days: Sequence[date]) -> DataFrame:
         """The documents of some days: ``record_no``, ``mal_id``, ``data``, ``snapshot_date``."""
         lines = self._read(STATS_DATASET, struct(value=STRING), "text", days)
         return with_document(lines, "line", "value", _STATS_LINE).select("line.*", "snapshot_date")
 
-    def _write(self, dataset: str, rows: DataFrame, file_format: str, days: Sequence[date]) -> int:
+    def _write(
+        self,
+        dataset: str,
+        rows: DataFrame,
+        file_format: str,
+        days: Sequence[date],
+        regroup: bool = True,
+    ) -> int:
         table = self._table(dataset, rows.drop("snapshot_date").schema, file_format)
         dated = rows.withColumns({p: F.expr(f"{p}(snapshot_date)") for p in _DATE_PARTS.names})
-        report = table.write(dated, covering=map(_partition, days))
-        for empty in set(map(_partition, days)) - report.partitions:
-            Storage(self.spark).make_folder(table.folder(empty))
+        report = table.write(dated, regroup=regroup)
+        table.write_empty(set(map(_partition, days)) - report.partitions)
         return report.rows_written
 
     def _read(

@@ -5,6 +5,7 @@ import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = ("overwrite", "append", "overwrite_partitions")
 
+MERGED_ROWS = "_merged_rows"
+"""An optional column of rows to write: how many input rows each one stands for."""
+
 Partition = tuple
 """The values of a table's partition columns, in order."""
 
@@ -35,7 +39,12 @@ class WriteReport:
 
 
 class Table:
-    """Files of one schema under ``path``, in one folder per value of the partition columns."""
+    """Files of one schema under ``path``, in one folder per value of the partition columns.
+
+    Writes take ``regroup``. When it is set, rows are shuffled by partition first, which splits big
+    partitions and gathers small ones into few files. Rows that come straight from a dated scan are
+    grouped by day already, and are written without a shuffle.
+    """
 
     def __init__(
         self,
@@ -64,67 +73,74 @@ class Table:
         """Whether a partition has been written, even if with no rows."""
         return self._storage.exists(self.folder(partition))
 
+    def partitions(self) -> list[Partition]:
+        """The partitions that have been written, with their values as text."""
+        return [
+            tuple(unquote(name.partition("=")[2]) for name in subfolder.split("/"))
+            for subfolder in self._subfolders()
+        ]
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Scan the table, or some partitions without listing the rest. Missing ones are empty."""
         folders = [self.path] if partitions is None else map(self.folder, set(partitions))
-        found = sorted(filter(self._storage.exists, folders))
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        if found:
-            reader = reader.option("basePath", self.path)
-        return reader.load(found).select(*self._columns)
+        return self._scan(self.path, folders)
 
     def write(
         self,
         rows: DataFrame,
         mode: str = "overwrite_partitions",
         covering: Iterable[Partition] = (),
-        merged_from: str | None = None,
+        regroup: bool = True,
     ) -> WriteReport:
         """Write rows without merging any keys.
 
         ``append`` keeps all stored rows. ``overwrite_partitions`` replaces the partitions that
         receive rows, and empties those in ``covering`` that receive none. ``overwrite`` replaces
         the whole table. Stored rows stay readable until the new ones have all been computed.
-
-        ``merged_from`` names a column that tells how many input rows each row stands for.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
         self._finish_stopped_upserts()
-        report = self._save(rows, self.path, append=mode == "append", merged_from=merged_from)
+        report = self._save(rows, self.path, regroup, append=mode == "append")
         if mode != "append":
-            whole = mode == "overwrite"
-            covered = self._subfolders(self.path) if whole else map(self._subfolder, covering)
-            self._empty(set(covered) - set(map(self._subfolder, report.partitions)))
+            covered = self.partitions() if mode == "overwrite" else filter(self.holds, covering)
+            written = set(map(self._subfolder, report.partitions))
+            self.write_empty(each for each in covered if self._subfolder(each) not in written)
         self._announce(report.partitions)
         log.info("wrote %s: %d rows in, %d written", self.path, report.rows_in, report.rows_written)
         return report
 
+    def write_empty(self, partitions: Iterable[Partition]) -> None:
+        """Store some partitions as having no rows."""
+        for partition in partitions:
+            nothing = self.read([]).drop(*self.partition_by)
+            nothing.write.save(self.folder(partition), self.file_format, "overwrite")
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> WriteReport:
         """Store rows in place of the stored rows with the same keys in the same partition.
 
-        Only partitions that receive rows are rewritten. Their new content is first saved beside
-        the table, so a stop while folders are swapped loses nothing: the next write finishes it.
+        The rows are written aside first. A partition that is new to the table is then moved in as
+        it is. For the others, the stored rows that stay are saved aside too before any is replaced,
+        so a stop loses nothing: the next write finishes the swap. Other partitions are not touched.
         """
         self._finish_stopped_upserts()
-        keys = list(dict.fromkeys([*self.partition_by, *keys]))
         with self._storage.work_folder(f"{self.path}/_upserts") as folder:
-            seen = Observation()
-            rows.select(*self._columns).observe(seen, *self._metrics()).write.parquet(folder)
-            incoming = _report(seen)
-            if not incoming.partitions:
-                return incoming
-            if any(map(self.holds, incoming.partitions)):
-                kept = self.read(incoming.partitions).join(self._saved(folder), keys, "left_anti")
-                kept.write.mode("append").parquet(folder)
-            self._storage.write_marker(f"{folder}/_complete")
-            report = self._save(self._saved(folder), self.path)
-            self._announce(report.partitions)
-            self._storage.write_marker(f"{folder}/_applied")
-        log.info("upserted %d rows into %s", incoming.rows_in, self.path)
-        return WriteReport(incoming.rows_in, report.rows_written, report.partitions)
-
-    def append_once(self, rows: DataFrame, batch: str) -> list[Partition]:
+            incoming = f"{folder}/incoming"
+            report = self._save(rows, incoming)
+            held = set(filter(self.holds, report.partitions))
+            for subfolder in map(self._subfolder, report.partitions - held):
+                self._storage.move(f"{incoming}/{subfolder}", f"{self.path}/{subfolder}")
+            if held:
+                on = list(dict.fromkeys([*keys, *self.partition_by]))
+                kept = self.read(held).join(self._scan(incoming), on, "left_anti")
+                kept.write.parquet(f"{folder}/kept")
+                self._storage.write_marker(f"{folder}/_complete")
+                self._swap_in(folder)
+        self._announce(report.partitions)
+        log.info("upserted %d rows into %s", report.rows_written, self.path)
+        return report
+
+    def append_once(self, rows: DataFrame, batch: str, regroup: bool = True) -> list[Partition]:
         """Append a named batch exactly once, however often the call is stopped and repeated.
 
         The batch is written aside in full, then its files are moved into their partitions.
@@ -135,7 +151,8 @@ class Table:
         aside = f"{folder}/rows"
 
         def write_aside() -> list[list[str]]:
-            return [list(map(str, values)) for values in self._save(rows, aside).partitions]
+            written = self._save(rows, aside, regroup).partitions
+            return [list(map(str, values)) for values in written]
 
         partitions = list(map(tuple, Journal(self.spark, folder).once("write", write_aside)))
         for subfolder in map(self._subfolder, partitions):
@@ -153,49 +170,52 @@ class Table:
             args={"comment": comment, "path": self._storage.absolute(self.path)},
         )
         self.name = name
-        if self._subfolders(self.path):
+        if self._subfolders():
             self.spark.catalog.recoverPartitions(name)
 
+    def _scan(self, root: str, folders: Iterable[str] | None = None) -> DataFrame:
+        found = sorted(filter(self._storage.exists, [root] if folders is None else folders))
+        reader = self.spark.read.schema(self.schema)
+        if not found:
+            return reader.parquet()
+        return reader.load(found, self.file_format, basePath=root).selectExpr(*self._columns)
+
     def _save(
-        self, rows: DataFrame, path: str, append: bool = False, merged_from: str | None = None
+        self, rows: DataFrame, path: str, regroup: bool = True, append: bool = False
     ) -> WriteReport:
-        """Write with one job. The rebalance splits big partitions and merges small ones."""
+        """Write with one action, counting the rows as they pass."""
         seen = Observation()
-        arranged = (
-            rows.hint("rebalance", *self.partition_by)
-            .observe(seen, *self._metrics(merged_from))
-            .select(*self._columns)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-        )
+        arranged = rows.hint("rebalance", *self.partition_by) if regroup else rows
+        arranged = arranged.observe(seen, *self._metrics(rows)).selectExpr(*self._columns)
+        if self.sort_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.partitionBy(*self.partition_by).format(self.file_format)
         writer = writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false")
         writer.mode("append" if append else "overwrite").save(path)
-        return _report(seen)
+        metrics = seen.get
+        partitions = frozenset(map(tuple, metrics["partitions"]))
+        return WriteReport(metrics["rows_in"], metrics["rows_written"], partitions)
 
-    def _metrics(self, merged_from: str | None = None) -> list[Column]:
+    def _metrics(self, rows: DataFrame) -> list[Column]:
+        weight = MERGED_ROWS if MERGED_ROWS in rows.columns else "1"
         return [
-            F.expr(f"coalesce(sum({merged_from or 1}), 0) AS rows_in"),
+            F.expr(f"coalesce(sum({weight}), 0) AS rows_in"),
             F.expr("count(*) AS rows_written"),
-            F.expr(f"collect_set(struct({', '.join(self.partition_by)})) AS partitions"),
+            F.collect_set(F.struct(*self.partition_by)).alias("partitions"),
         ]
 
-    def _saved(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _swap_in(self, folder: str) -> None:
+        kept = self.spark.read.schema(self.schema).parquet(f"{folder}/kept")
+        self._save(self._scan(f"{folder}/incoming").union(kept), self.path)
+        self._storage.write_marker(f"{folder}/_applied")
 
     def _finish_stopped_upserts(self) -> None:
         for name in self._storage.names(f"{self.path}/_upserts"):
             folder = f"{self.path}/_upserts/{name}"
-            if self._storage.exists(f"{folder}/_applied"):
-                continue
-            if self._storage.exists(f"{folder}/_complete"):
+            markers = self._storage.names(folder)
+            if "_complete" in markers and "_applied" not in markers:
                 log.warning("finishing a stopped upsert into %s", self.path)
-                self._announce(self._save(self._saved(folder), self.path).partitions)
-                self._storage.write_marker(f"{folder}/_applied")
-
-    def _empty(self, subfolders: set[str]) -> None:
-        for folder in filter(self._storage.exists, (f"{self.path}/{name}" for name in subfolders)):
-            nothing = self.read([]).drop(*self.partition_by)
-            nothing.write.format(self.file_format).mode("overwrite").save(folder)
+                self._swap_in(folder)
 
     def _announce(self, partitions: Collection[Partition]) -> None:
         if not self.name:
@@ -213,19 +233,13 @@ class Table:
         pairs = zip(self.partition_by, partition, strict=True)
         return "/".join(f"{column}={escape(str(value))}" for column, value in pairs)
 
-    def _subfolders(self, root: str) -> list[str]:
+    def _subfolders(self) -> list[str]:
         found = [""]
         for column in self.partition_by:
             found = [
                 f"{parent}{name}/"
                 for parent in found
-                for name in self._storage.names(f"{root}/{parent}")
+                for name in self._storage.names(f"{self.path}/{parent}")
                 if name.startswith(f"{column}=")
             ]
         return [subfolder.rstrip("/") for subfolder in found]
-
-
-def _report(seen: Observation) -> WriteReport:
-    metrics = seen.get
-    partitions = frozenset(tuple(partition) for partition in metrics["partitions"])
-    return WriteReport(metrics["rows_in"], metrics["rows_written"], partitions)

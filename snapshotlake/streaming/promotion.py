@@ -31,6 +31,8 @@ def report_on_arrival(
     titles: DataFrame, documents: DataFrame, warehouse: Warehouse, checkpoint: str
 ) -> DataStreamWriter:
     """Promote both kinds of staged rows, and keep a freshly built daily report current."""
+    if warehouse.grain != "day":
+        raise ValueError("only the report at day grain can be kept current batch by batch")
 
     def handle(batch: DataFrame, name: str) -> None:
         new_titles, new_documents = part_of(batch, "titles"), part_of(batch, "documents")

@@ -101,6 +101,14 @@ def drain(
     start(spark, writer.trigger(availableNow=True), state_partitions).awaitTermination()
 
 
+def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
+    """Run a batch ``every`` interval until the job is stopped; without an interval, ``drain``."""
+    if every is None:
+        drain(spark, writer)
+    else:
+        start(spark, writer.trigger(processingTime=every)).awaitTermination()
+
+
 def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
     for name, value in settings.items():
         if value is None:
