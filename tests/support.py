@@ -1,21 +1,36 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, comparing results and staging failures."""
 
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapshotlake.sources.inputs import INPUT_SCHEMAS
+from snapshotlake import queries
+from snapshotlake.sources.inputs import INPUT_SCHEMAS, input_path
 
+Rows = Iterable[Mapping | tuple]
+"""A row is a tuple of all values, or a mapping of the non-null ones."""
 
-def arrow_table(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
-    """Rows as an Arrow table. A row is a tuple of all values, or a mapping of the non-null ones."""
+
+class Stopped(RuntimeError):
+    """Stands for the loss of the whole application at some point of a job."""
+
+
+def arrow_table(schema: StructType, rows: Rows) -> pa.Table:
+    """Rows as an Arrow table."""
     named = [
         row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
         for row in rows
@@ -23,27 +38,47 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def frame(
-    spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]
-) -> DataFrame:
+def frame(spark: SparkSession, schema: StructType | str, rows: Rows) -> DataFrame:
     """Rows as a DataFrame."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_tables(folder: str | Path, **tables: Rows) -> str:
+    """Fill a folder with all input tables. Those that are not given are empty."""
+    for name, schema in INPUT_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), input_path(str(folder), name))
+    return str(folder)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result, or some of their columns, sorted with nulls first."""
     result = result.select(list(columns)) if columns else result
     table = result if isinstance(result, pa.Table) else result.toArrow()
     values = ([_frozen(value) for value in column.to_pylist()] for column in table.columns)
-    return sorted(zip(*values, strict=True), key=lambda row: [_sortable(value) for value in row])
+    return in_order(zip(*values, strict=True))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows as ``rows_of`` does."""
+    return sorted(rows, key=lambda row: [_sortable(value) for value in row])
+
+
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run queries side by side, each in its own session, and return their finished outcomes."""
+
+    def run(name: str) -> pa.Table:
+        return queries.by_name()[name](spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(input_path(data_dir, name)).create_view(name)
         for name, table in more_tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
@@ -55,7 +90,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
-    extra, missing = (sorted(c.elements(), key=_exact_first) for c in (found - wanted, wanted - found))
+    extra = sorted((found - wanted).elements(), key=_exact_first)
+    missing = sorted((wanted - found).elements(), key=_exact_first)
     assert len(extra) == len(missing), f"extra {extra[:2]}, missing {missing[:2]}"
     for one, other in zip(extra, missing, strict=True):
         assert all(map(_close, one, other)), f"got {one}, expected {other}"
@@ -72,8 +108,27 @@ def data_files(folder: str | Path) -> set[Path]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan, with its filters and schemas in full."""
-    explain = result.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString
-    return explain(result._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just ``after``, the n-th call of a method."""
+    original: Callable = getattr(owner, method)
+    calls = count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped for the test")
+
+    # A stream wraps the error in one of its own, so it is known by its text.
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="for the test"):
+        yield
 
 
 def _frozen(value):
