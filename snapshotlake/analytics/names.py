@@ -18,7 +18,7 @@ def shared_names(titles: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT title) AS spellings"),
     )
     shared = names.where("ids > 1 AND name_key <> ''")
-    return lookup_join(keyed.drop("title"), shared, ["name_key"]).distinct()
+    return lookup_join(keyed, shared, ["name_key"]).drop("title").distinct()
 
 
 def alias_groups(titles: DataFrame) -> DataFrame:

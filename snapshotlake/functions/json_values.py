@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapshotlake.schemas import BIGINT, STRING, struct
+
 _IS_NUMERIC = "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
 
 # No cast may fail, even behind its check: Spark pushes variant casts down into Parquet scans.
@@ -26,6 +28,10 @@ _SCALARS = {
     "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', TRY_CAST({0} AS BOOLEAN), NULL)",
     "variant": "{0}",
 }
+_LOOKS_LIKE_ANOTHER_KIND = (
+    "left({0}, 1) || right({0}, 1) IN ('[]', '{{}}')"
+    """ OR {0} RLIKE '^(true|false|"-?Infinity"|-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?)$'"""
+)
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'fault')"
@@ -47,8 +53,8 @@ def from_text(column: str, as_type: T.DataType) -> Column:
 
     Most documents already have the declared types, and ``from_json`` reads those about four times
     as fast as checking each value. Only the documents it finds fault with are read again as
-    variants. It turns any value into a string without complaint, so types that hold a string
-    always take the careful path.
+    variants. It turns any value into a string without complaint, so a string that looks like
+    another kind of JSON value counts as a fault too.
     """
     if isinstance(as_type, T.ArrayType):
         loose_type = T.ArrayType(T.VariantType())
@@ -57,7 +63,7 @@ def from_text(column: str, as_type: T.DataType) -> Column:
         loose_type = T.VariantType()
         converted = _convert("loose.value[0]", as_type)
     careful = _parse(column, loose_type, "loose", converted, otherwise="NULL")
-    if _holds_string(as_type) or as_type == loose_type:
+    if as_type == loose_type:
         return F.expr(careful)
     return F.expr(_parse(column, as_type, "exact", "exact.value[0]", otherwise=careful))
 
@@ -89,10 +95,13 @@ def _parse(text: str, as_type: T.DataType, name: str, then: str, otherwise: str)
     value read only if the text is neither cut off nor followed by anything.
     """
     envelope = f"""concat('{{"value":[', {text}, '],"seal":', string(xxhash64({text})), '}}')"""
-    schema = f"value ARRAY<{as_type.simpleString()}>, seal BIGINT, fault STRING"
-    whole = f"{name}.fault IS NULL AND size({name}.value) = 1 AND {name}.seal = xxhash64({text})"
+    schema = struct(value=T.ArrayType(as_type), seal=BIGINT, fault=STRING).json()
+    checks = [
+        f"{name}.fault IS NULL AND size({name}.value) = 1 AND {name}.seal = xxhash64({text})",
+        *(f"({doubt}) IS NOT TRUE" for doubt in _doubtful_strings(f"{name}.value[0]", as_type)),
+    ]
     parsed = f"from_json({envelope}, '{schema}', {_STANDARD_JSON})"
-    return _let(name, parsed, f"IF({whole}, {then}, {otherwise})")
+    return _let(name, parsed, f"IF({' AND '.join(checks)}, {then}, {otherwise})")
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -100,9 +109,16 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _holds_string(as_type: T.DataType) -> bool:
+def _doubtful_strings(value: str, as_type: T.DataType, depth: int = 0) -> list[str]:
+    """Conditions under which a string inside ``value`` may not have been a JSON string."""
     if isinstance(as_type, T.ArrayType):
-        return _holds_string(as_type.elementType)
+        element = f"element{depth}"
+        doubts = _doubtful_strings(element, as_type.elementType, depth + 1)
+        return [f"exists({value}, {element} -> {' OR '.join(doubts)})"] if doubts else []
     if isinstance(as_type, T.StructType):
-        return any(_holds_string(field.dataType) for field in as_type)
-    return isinstance(as_type, T.StringType)
+        return [
+            doubt
+            for field in as_type
+            for doubt in _doubtful_strings(f"{value}.{quoted(field.name)}", field.dataType, depth)
+        ]
+    return [_LOOKS_LIKE_ANOTHER_KIND.format(value)] if as_type == STRING else []

@@ -130,8 +130,8 @@ def _with_radius(searchers: DataFrame, found: DataFrame, wanted: int) -> DataFra
 
 def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Walk each searcher down the levels, into every cell but its own that its radius reaches."""
-    square = "pow(greatest(get(low, {0}) - get(vector, {0}), get(vector, {0}) - get(high, {0}), 0), 2)"
-    distance = "sqrt(" + " + ".join(map(square.format, range(dimensions))) + ")"
+    gap = "greatest(get(low, {0}) - get(vector, {0}), get(vector, {0}) - get(high, {0}), 0)"
+    distance = f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in range(dimensions))})"
     walk = searchers.selectExpr("id", "vector", "radius", "cell AS home", "'' AS cell")
     for depth, cells in enumerate(levels):
         children = cells.selectExpr(f"left(cell, {depth}) AS cell", "cell AS child", "low", "high")

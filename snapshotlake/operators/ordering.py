@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snapshotlake.operators.picks import Order, top_per_key
 from snapshotlake.schemas import BIGINT, STRING, struct
+from snapshotlake.session import shuffle_tasks
 from snapshotlake.sources.scratch import local_table, scratch_path, store
 
 POSITION = "_position"
@@ -31,7 +32,7 @@ def write_sorted(rows: DataFrame, order: Order, path: str) -> DataFrame:
     ``SLICE``, which is equal within a file and rises from file to file.
     """
     spark = rows.sparkSession
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+    if shuffle_tasks(spark) > _MAX_FILES:
         ranges = rows.repartitionByRange(_MAX_FILES, *order)
     else:
         ranges = rows.repartitionByRange(*order)

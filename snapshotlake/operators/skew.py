@@ -9,15 +9,19 @@ every shard on the other. Without hot keys the plan is a plain join.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 250_000
+from snapshotlake.session import shuffle_tasks
 
-# Bounds on what is collected and copied. A key outside the hottest 1,000, like one shard of a
-# thousand, holds at most a thousandth of the work, and is joined in full like any other key.
+ROWS_PER_SHARD = 50_000
+
+# Shards are hashed to tasks, so a few per task spread a key evenly and more would only add copies.
+SHARDS_PER_TASK = 4
+
+# A bound on what is collected. A key outside the hottest 1,000 holds under a thousandth of the
+# work, and is joined in full like any other key.
 MAX_HOT_KEYS = 1_000
-MAX_SHARDS = 1_000
 
 SHARD = "_shard"
 
@@ -110,7 +114,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     left, right = sharding.left(left), sharding.right(right)
     if sharding.columns:
         # A fixed partition count keeps Spark from merging shards whose input is small.
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(left.sparkSession)
         left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.join(right, on).drop(SHARD)
 
@@ -120,10 +124,11 @@ def _key_hash(left: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr("xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")")
 
 
-def _hottest(work: DataFrame) -> list:
+def _hottest(work: DataFrame) -> list[Row]:
+    most = SHARDS_PER_TASK * shuffle_tasks(work.sparkSession)
     return (
         work.where(f"work > {ROWS_PER_SHARD}")
-        .selectExpr("*", f"least(ceil(work / {ROWS_PER_SHARD}), {MAX_SHARDS}) AS shards")
+        .selectExpr("*", f"least(ceil(work / {ROWS_PER_SHARD}), {most}) AS shards")
         .orderBy(F.desc("work"))
         .take(MAX_HOT_KEYS)
     )

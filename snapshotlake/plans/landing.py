@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from snapshotlake.functions.json_values import from_variant, quoted
+from snapshotlake.functions.json_values import quoted
 from snapshotlake.operators.documents import with_document
 from snapshotlake.operators.ordering import first_rows
 from snapshotlake.operators.skew import lookup_join
@@ -112,10 +113,12 @@ def land_statistics(
     listed = catalog.where("mal_id IS NOT NULL").selectExpr(
         "snapshot_date AS run_date", "mal_id", "record_no"
     )
-    with (
-        materialized(listed) as listings,
-        materialized(_judged(service.statistics(listings.select(keys).distinct()))) as answers,
-    ):
+    seen = Observation()
+    counted = listed.observe(seen, F.count("*").alias("rows"))
+    with ExitStack() as scratch:
+        listings = scratch.enter_context(materialized(counted))
+        served = service.statistics(listings.select(keys).distinct(), days, seen.get["rows"])
+        answers = scratch.enter_context(materialized(_judged(served)))
         failed = failed_requests(answers.drop("body"))
 
         def land() -> int:
@@ -144,13 +147,14 @@ def page_entries(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``entry`` holds the element's typed fields, and ``undated`` its text if it has no ``aired``.
     """
     entry = struct(**{name: _FIELD_TYPES.get(name, VARIANT) for name in (*fields, "aired")})
-    elements = _with_data(pages, ArrayType(VARIANT)).selectExpr(
-        "run_date", "page", "status", "succeeded", "posexplode_outer(answer.data) AS (pos, element)"
-    )
+    has_undated = "exists(answer.data, entry -> entry.aired IS NULL)"
+    texts = f"IF({has_undated}, from_json(body, 'data ARRAY<STRING>').data, NULL) AS texts"
+    undated = "IF(pos IS NOT NULL AND entry.aired IS NULL, coalesce(texts[pos], 'null'), NULL)"
     return (
-        elements.withColumn("entry", from_variant("element", entry))
-        .withColumn("undated", F.expr("IF(entry.aired IS NULL, to_json(element), NULL)"))
-        .drop("element")
+        _with_data(pages, ArrayType(entry))
+        .selectExpr("run_date", "page", "status", "succeeded", "answer.data", texts)
+        .selectExpr("* EXCEPT (data)", "posexplode_outer(data) AS (pos, entry)")
+        .selectExpr("* EXCEPT (texts)", f"{undated} AS undated")
     )
 
 

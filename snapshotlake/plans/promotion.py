@@ -76,11 +76,12 @@ def refused_buckets(unfolded: DataFrame) -> DataFrame:
     """The unreadable documents and refused buckets, each with its ``text`` and a ``reason``."""
     buckets = (
         unfolded.where("is_faulty")
+        .selectExpr("*", "from_json(scores, 'scores ARRAY<STRING>').scores AS texts")
         .selectExpr("*", "posexplode_outer(document.scores) AS (pos, bucket)")
         .where("pos IS NOT NULL OR document IS NULL")
     )
     rules = {**_document_rules(), **_value_rules("bucket", STORED_BUCKET)}
-    text = "IF(pos IS NULL, scores, get_json_object(scores, '$.scores[' || pos || ']')) AS text"
+    text = "IF(pos IS NULL, scores, get(texts, pos)) AS text"
     return _refused(buckets, rules).selectExpr("anime_id", "load_date", "pos", text, "reason")
 
 

@@ -48,8 +48,8 @@ class StoredReport:
             scope = touched.withColumnRenamed("day", "load_date")
             with materialized(fresh) as fresh:
                 stale = self.read().join(scope, _GRAIN, "left_semi").select(*REPORT_COLUMNS)
-                publish = row_changes(stale, fresh).write.mode("overwrite")
-                Journal(self.table.spark, feed).once("feed", lambda: publish.parquet(f"{feed}/rows"))
+                writer = row_changes(stale, fresh).write.mode("overwrite")
+                Journal(self.table.spark, feed).once("feed", lambda: writer.parquet(f"{feed}/rows"))
                 self._replace(fresh.join(self.changes(feed), _GRAIN, "left_semi"))
 
     def changes(self, feed: str) -> DataFrame:

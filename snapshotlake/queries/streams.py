@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapshotlake.plans.lake import Lake
 from snapshotlake.queries.common import HISTORY_INPUTS, warehouse_with, with_is_new
+from snapshotlake.session import shuffle_tasks
 from snapshotlake.sources.inputs import INPUT_SCHEMAS, input_path, spread
 from snapshotlake.sources.scratch import output_folder
 from snapshotlake.sources.storage import Storage
@@ -116,4 +117,4 @@ def _documents(spark: SparkSession, data_dir: str, name: str, root: str) -> Data
 def _state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
     """Each state partition costs a commit per batch, so a small input gets few."""
     needed = math.ceil(Storage(spark).size(input_path(data_dir, name)) / _BYTES_PER_STATE_PARTITION)
-    return min(max(needed, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(needed, 2), shuffle_tasks(spark))

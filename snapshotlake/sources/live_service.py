@@ -1,8 +1,9 @@
 """The web service itself, as a source for the landing jobs."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from snapshotlake.sources.requests import announced_pages, page_requests
 from snapshotlake.sources.retries import MAX_ATTEMPTS, fetch_with_retries
 from snapshotlake.sources.scratch import local_table, scratch_path
 
+log = logging.getLogger(__name__)
+
 
 class ServiceUnavailable(RuntimeError):
     """The service did not tell how many pages its catalog has."""
@@ -36,8 +39,18 @@ class LiveService:
         counts = self._page_counts(days) if page_limit is None else self._each(days, page_limit)
         return self._fetch(page_requests(counts), f"{self.folder}/pages")
 
-    def statistics(self, requests: DataFrame) -> DataFrame:
+    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
         """Fetch the statistics of each ``run_date`` and ``mal_id``."""
+        duration = timedelta(seconds=round(at_most / self.client.requests_per_second))
+        log.info("%d requests for %d days need about %s", at_most, len(days), duration)
+        return self._fetch_statistics(requests)
+
+    def statistics_of(self, catalog: DataFrame) -> DataFrame:
+        """Fetch and store statistics once per id and day of catalog snapshots, without landing."""
+        listed = catalog.selectExpr("snapshot_date AS run_date", "mal_id").dropna()
+        return self._fetch_statistics(listed.distinct())
+
+    def _fetch_statistics(self, requests: DataFrame) -> DataFrame:
         addressed = requests.withColumn("path", request_path(STATISTICS_PATH, "mal_id"))
         return self._fetch(addressed, f"{self.folder}/statistics")
 

@@ -51,11 +51,8 @@ def unpack(objects: DataFrame, dataset: str, record: StructType) -> DataFrame:
     ``records`` and ``unreadable`` split the result, so that one parse can serve both.
     """
     parsed = with_document(dated_objects(objects, dataset), "array", "content", ArrayType(record))
-    return parsed.selectExpr(
-        "object_key",
-        "snapshot_date",
-        "array IS NOT NULL AS readable",
-        "posexplode_outer(array) AS (pos, record)",
+    return parsed.withColumn("readable", F.isnotnull("array")).selectExpr(
+        "object_key", "snapshot_date", "readable", "posexplode_outer(array) AS (pos, record)"
     )
 
 

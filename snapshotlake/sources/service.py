@@ -15,6 +15,9 @@ from snapshotlake.sources.scratch import materialize
 OK = 200
 THROTTLED = 429
 
+# Up to this many requests, as in a trial, are broadcast so that no other bodies are shuffled.
+_FEW_REQUESTS = 5_000
+
 Ask = Callable[[DataFrame, int], DataFrame]
 """Sends each request once, as the given attempt, and adds ``status`` and ``body`` to its row."""
 
@@ -25,8 +28,11 @@ class Service(Protocol):
     def pages(self, days: Sequence[date], page_limit: int | None = None) -> DataFrame:
         """The catalog's pages on each day: ``run_date``, ``page``, ``status``, ``body``."""
 
-    def statistics(self, requests: DataFrame) -> DataFrame:
-        """Add ``status`` and ``body`` to distinct ``run_date`` and ``mal_id``; null if unheard."""
+    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
+        """Add ``status`` and ``body`` to distinct ``run_date`` and ``mal_id``; null if unheard.
+
+        All requests fall on ``days``, and there are no more of them than ``at_most``.
+        """
 
 
 @dataclass(frozen=True)
@@ -43,27 +49,33 @@ class LoggedService:
             log = log.where(F.col("page").between(1, page_limit))
         return final_answers(log, "page").select("run_date", "page", "status", "body")
 
-    def statistics(self, requests: DataFrame) -> DataFrame:
+    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
         """The logged answer to each request. Responses that nobody asks for are ignored."""
         keys = ["run_date", "mal_id"]
-        answers = final_answers(self.stats_log, "mal_id").select(*keys, "status", "body")
+        log = on_days(self.stats_log, "run_date", days)
+        if at_most <= _FEW_REQUESTS:
+            log = log.join(F.broadcast(requests), keys, "left_semi")
+        answers = final_answers(log, "mal_id").select(*keys, "status", "body")
         return requests.join(answers, keys, "left")
 
 
 def final_answers(log: DataFrame, key: str, **also: Column) -> DataFrame:
     """Per day and ``key``, the first response that is not throttled, else the first of all."""
     order = [F.col("status") == THROTTLED, "attempt", "response_id"]
-    return first_per_key(log, ["run_date", key], order, **also)
+    return first_per_key(log, [key, "run_date"], order, **also)
 
 
 def logged_attempts(log: DataFrame, key: str) -> Ask:
     """Replay a log attempt by attempt. The retries are set aside, so it is scanned only twice."""
     keys = ["run_date", key]
-    retries = materialize(log.where("attempt > 1").sortWithinPartitions("attempt"))
+    later = first_per_key(log.where("attempt > 1"), ["attempt", *keys], ["response_id"])
+    retries = materialize(later)
 
     def ask(requests: DataFrame, attempt: int) -> DataFrame:
-        logged = (log if attempt == 1 else retries).where(F.col("attempt") == attempt)
-        answers = first_per_key(logged, keys, ["response_id"]).select(*keys, "status", "body")
-        return requests.join(answers, keys, "left")
+        if attempt == 1:
+            logged = first_per_key(log.where("attempt = 1"), keys, ["response_id"])
+        else:
+            logged = retries.where(f"attempt = {attempt}")
+        return requests.join(logged.select(*keys, "status", "body"), keys, "left")
 
     return ask

@@ -101,8 +101,9 @@ def _summarize_recoveries(events: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT attempt) AS throttles"),
         )
     )
+    successes = events.where(f"status = {OK}").select(*request, "fetched_at").distinct()
     recovered = (
-        lookup_join(events.where(f"status = {OK}"), throttled, request)
+        lookup_join(successes, throttled, request)
         .where("fetched_at >= throttled_at")
         .groupBy(request)
         .agg(F.expr("min(fetched_at) AS recovered_at"))
