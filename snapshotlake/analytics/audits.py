@@ -1,9 +1,10 @@
-"""Checks on the crawl, the snapshots and staging, to run before anything is promoted."""
+"""Checks on the snapshots and on staging, to run before anything is promoted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.analytics.latest import closing, day_by_day
+from snapshotlake.analytics.votes import daily_summary
 from snapshotlake.functions.dates import calendar_day, is_bad_date, written_date
 from snapshotlake.operators.census import count_json_values
 from snapshotlake.operators.documents import with_document
@@ -20,7 +21,6 @@ from snapshotlake.schemas import (
     VARIANT,
 )
 from snapshotlake.sources.objects import dated_objects
-from snapshotlake.sources.service import OK, THROTTLED
 
 # Percentages are served with one decimal, so rounding alone moves them by up to 0.05.
 PERCENTAGE_TOLERANCE = 0.051
@@ -28,50 +28,6 @@ PERCENTAGE_TOLERANCE = 0.051
 _FINDING = ("record_no", "rule", "snapshot_date", "mal_id")
 
 
-def run_health(log: DataFrame, key: str, endpoint: str) -> DataFrame:
-    """Per run of one endpoint: how its requests ended, how throttled it was, how long it took."""
-    first_unthrottled = f"IF(status = {THROTTLED}, NULL, struct(attempt, response_id))"
-    requests = log.groupBy("run_date", key).agg(
-        F.expr(f"min_by(status, {first_unthrottled}) AS answer"),
-        F.expr("count(*) AS logged"),
-        F.expr(f"count_if(status = {THROTTLED}) AS throttled"),
-        F.expr("max(attempt) AS attempts"),
-        F.expr("min(fetched_at) AS first_at"),
-        F.expr("max(fetched_at) AS last_at"),
-    )
-    return requests.groupBy(F.lit(endpoint).alias("endpoint"), "run_date").agg(
-        F.expr("count(*) AS requests"),
-        F.expr(f"count_if(answer = {OK}) AS ok"),
-        F.expr(f"count_if(answer <> {OK}) AS failed"),
-        F.expr("count_if(answer IS NULL) AS unanswered"),
-        F.expr("sum(logged) AS responses"),
-        F.expr("sum(throttled) / sum(logged) AS throttled_share"),
-        F.expr("max(attempts) AS max_attempt"),
-        F.expr("min(first_at) AS started_at"),
-        F.expr("max(last_at) AS ended_at"),
-    )
-
-
-def coverage(catalog: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per day, the ids that are listed, measured or both, and the repeats on either side."""
-    keys = ["snapshot_date", "mal_id"]
-    per_id = (
-        catalog.selectExpr(*keys, "mal_id IS NOT NULL AS lists", "false AS measures")
-        .union(documents.selectExpr(*keys, "false", "data IS NOT NULL"))
-        .groupBy(keys)
-        .agg(F.expr("count_if(lists) AS records"), F.expr("count_if(measures) AS documents"))
-    )
-    matched = "count_if(records > 0 AND documents > 0)"
-    return per_id.groupBy("snapshot_date").agg(
-        F.expr(f"{matched} AS matched"),
-        F.expr("count_if(records > 0 AND documents = 0) AS without_stats"),
-        F.expr("count_if(records = 0 AND documents > 0) AS without_title"),
-        F.expr("sum(greatest(records - 1, 0)) AS extra_records"),
-        F.expr("sum(greatest(documents - 1, 0)) AS extra_documents"),
-        F.expr(f"try_divide({matched}, count_if(records > 0)) AS coverage"),
-    )
-
-
 def catalog_findings(catalog: DataFrame) -> DataFrame:
     """One row per catalog record and ``rule`` that it breaks."""
     rules = {
@@ -123,6 +79,21 @@ def reversions(documents: DataFrame) -> DataFrame:
     )
 
 
+def score_gaps(catalog: DataFrame, documents: DataFrame, min_votes: int, gap: float) -> DataFrame:
+    """Days on which a title's catalog score is over ``gap`` away from the mean of its own votes.
+
+    The two come from different endpoints. With ``min_votes`` or more, the service's weighting no
+    longer explains a difference: an answer was stale, or the service discounts some of the votes.
+    """
+    means = daily_summary(documents).where(F.col("votes") >= min_votes)
+    return (
+        closing(catalog, "score")
+        .join(means, ["mal_id", "snapshot_date"])
+        .select("mal_id", "snapshot_date", "score", "votes", "mean_score")
+        .where(F.abs(F.col("score") - F.col("mean_score")) > gap)
+    )
+
+
 def inspect_staging(staged: DataFrame) -> DataFrame:
     """Parse staged documents for the two checks below, keeping details only of the faulty ones."""
     return unfold(staged).withColumn("document", F.expr("IF(is_faulty, document, NULL)"))

@@ -1,5 +1,7 @@
 """Views that make the warehouse's sparse histories easy to read, and show what they leave out."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from snapshotlake.analytics.latest import COUNTER_RECENCY, current_counters, cur
 from snapshotlake.functions.dates import calendar_day
 from snapshotlake.operators.as_of import as_of_join
 from snapshotlake.operators.picks import first_per_key, last_per_key
+from snapshotlake.plans.lake import counter_rows, score_rows
 from snapshotlake.plans.report import IS_EXPECTED_SCORE, Histories, latest_votes, votes_by_day
 from snapshotlake.schemas import COUNTERS, SCORES, TITLE_KEY, VOTE_COLUMNS
 
@@ -131,3 +134,23 @@ def bucket_domain(scores: DataFrame) -> DataFrame:
             F.expr("max(load_date) AS last_seen"),
         )
     )
+
+
+def state_novelty(documents: DataFrame) -> DataFrame:
+    """Per ``history`` and day, the complete states that snapshots offer, and the ``new`` ones.
+
+    A history grows only by the new ones, so this tells how fast it will, and what it saves.
+    """
+    offers = {"counters": counter_rows(documents), "scores": score_rows(documents)}
+
+    def tallies(name: str, states: DataFrame) -> DataFrame:
+        key = [column for column in states.columns if column != "snapshot_date"]
+        firsts = states.groupBy(key).agg(F.min("snapshot_date").alias("snapshot_date"))
+        both = firsts.selectExpr("snapshot_date", "true AS is_first").union(
+            states.selectExpr("snapshot_date", "false")
+        )
+        return both.groupBy(F.lit(name).alias("history"), "snapshot_date").agg(
+            F.expr("count_if(NOT is_first) AS offered"), F.expr("count_if(is_first) AS new")
+        )
+
+    return reduce(DataFrame.union, (tallies(name, rows.dropna()) for name, rows in offers.items()))

@@ -37,9 +37,10 @@ def audience_totals(documents: DataFrame) -> DataFrame:
     return closing(documents.where("data.total IS NOT NULL"), total="data.total")
 
 
-def day_by_day(*also: str) -> WindowSpec:
-    """A window over one title's daily rows in date order."""
-    return Window.partitionBy("mal_id", *also).orderBy("snapshot_date")
+def day_by_day(*also: str, backward: bool = False) -> WindowSpec:
+    """A window over one title's daily rows in date order, or from the last day ``backward``."""
+    order = F.desc("snapshot_date") if backward else "snapshot_date"
+    return Window.partitionBy("mal_id", *also).orderBy(order)
 
 
 def current_titles(titles: DataFrame, **also: Column) -> DataFrame:

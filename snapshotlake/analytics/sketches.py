@@ -80,7 +80,16 @@ def heavy_titles(staged: DataFrame, share: float = 0.01) -> DataFrame:
 
 def _merged() -> list[Column]:
     return [
-        F.expr("sum(buckets) AS buckets"),
-        F.expr("hll_sketch_estimate(hll_union_agg(title_sketch)) AS titles"),
-        F.expr("hll_sketch_estimate(hll_union_agg(state_sketch)) AS states"),
+        F.sum("buckets").alias("buckets"),
+        _estimate(F.hll_union_agg("title_sketch")).alias("titles"),
+        _estimate(F.hll_union_agg("state_sketch")).alias("states"),
     ]
+
+
+def _estimate(sketch: Column) -> Column:
+    """An estimate that depends only on the set of values.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging it
+    with itself makes it use its registers alone, like any other.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

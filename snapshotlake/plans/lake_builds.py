@@ -108,13 +108,24 @@ def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Ta
     with materialized(unpack(objects, STATS_DATASET, untyped)) as unpacked:
         documents = stamped(records(unpacked), run_time).drop("snapshot_date")
         flat = flatten_json(documents, "data", drop=["scores"])
-        path = f"{lake.root}/{STATS_DATASET}/processed/wide"
-        table = Table(lake.spark, path, flat.schema, [PARTITION], sort_by=["mal_id"])
-        concurrently(
-            lake.spark,
-            lambda: table.write(flat, "overwrite"),
-            lambda: lake.quarantine.put(UNFLATTENED_OBJECTS, unreadable(unpacked), "all"),
-        )
+        return _write_wide(lake, STATS_DATASET, flat, unreadable(unpacked))
+
+
+def flatten_catalog(objects: DataFrame, lake: Lake, run_time: datetime) -> Table:
+    """Rewrite the wide catalog table, which has a column for every field ever seen in a record."""
+    with materialized(unpack(objects, CATALOG_DATASET, VARIANT)) as unpacked:
+        entries = unpacked.where("TRY_CAST(record AS STRUCT<mal_id: VARIANT>) IS NOT NULL")
+        flat = flatten_json(stamped(entries, run_time).drop("snapshot_date", "readable"), "record")
+        return _write_wide(lake, CATALOG_DATASET, flat, unreadable(unpacked))
+
+
+def _write_wide(lake: Lake, dataset: str, flat: DataFrame, broken: DataFrame) -> Table:
+    table = Table(lake.spark, f"{lake.root}/{dataset}/wide", flat.schema, [PARTITION])
+    concurrently(
+        lake.spark,
+        lambda: table.write(flat, "overwrite", regroup=False),
+        lambda: lake.quarantine.put(UNFLATTENED_OBJECTS, broken, dataset),
+    )
     return table
 
 

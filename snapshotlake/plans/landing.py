@@ -6,15 +6,16 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from snapshotlake.functions.json_values import quoted
 from snapshotlake.operators.documents import with_document
+from snapshotlake.operators.narrowing import counted
 from snapshotlake.operators.ordering import first_rows
 from snapshotlake.operators.skew import lookup_join
-from snapshotlake.schemas import BIGINT, CATALOG_FIELDS, PAGE_SIZE, STRING, VARIANT, struct
+from snapshotlake.schemas import BIGINT, CATALOG_FIELDS, DOUBLE, PAGE_SIZE, STRING, VARIANT, struct
 from snapshotlake.session import concurrently
 from snapshotlake.sources.raw_zone import RawZone
 from snapshotlake.sources.scratch import materialized
@@ -110,15 +111,12 @@ def land_statistics(
     for every record that lists it.
     """
     keys = ["run_date", "mal_id"]
-    listed = catalog.where("mal_id IS NOT NULL").selectExpr(
-        "snapshot_date AS run_date", "mal_id", "record_no"
-    )
-    seen = Observation()
-    counted = listed.observe(seen, F.count("*").alias("rows"))
+    identified = catalog.where("mal_id IS NOT NULL")
+    listed = counted(identified.selectExpr("snapshot_date AS run_date", "mal_id", "record_no"))
     with ExitStack() as scratch:
-        listings = scratch.enter_context(materialized(counted))
-        served = service.statistics(listings.select(keys).distinct(), days, seen.get["rows"])
-        answers = scratch.enter_context(materialized(_judged(served)))
+        listings = scratch.enter_context(materialized(listed.rows))
+        served = service.statistics(listings.select(keys).distinct(), days, listed.count)
+        answers = scratch.enter_context(materialized(judged_statistics(served)))
         failed = failed_requests(answers.drop("body"))
 
         def land() -> int:
@@ -149,7 +147,7 @@ def page_entries(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     entry = struct(**{name: _FIELD_TYPES.get(name, VARIANT) for name in (*fields, "aired")})
     has_undated = "exists(answer.data, entry -> entry.aired IS NULL)"
     texts = f"IF({has_undated}, from_json(body, 'data ARRAY<STRING>').data, NULL) AS texts"
-    undated = "IF(pos IS NOT NULL AND entry.aired IS NULL, coalesce(texts[pos], 'null'), NULL)"
+    undated = "IF(pos IS NOT NULL AND entry.aired IS NULL, coalesce(get(texts, pos), 'null'), NULL)"
     return (
         _with_data(pages, ArrayType(entry))
         .selectExpr("run_date", "page", "status", "succeeded", "answer.data", texts)
@@ -158,6 +156,16 @@ def page_entries(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def judged_pages(answers: DataFrame) -> DataFrame:
+    """Add whether each page request ``succeeded``: its body must hold a ``data`` array."""
+    return _with_data(answers, ArrayType(struct(mal_id=BIGINT))).drop("answer")
+
+
+def judged_statistics(answers: DataFrame) -> DataFrame:
+    """Add whether each statistics request ``succeeded``: its body must hold a ``data`` object."""
+    return _with_data(answers, struct(total=DOUBLE)).drop("answer")
+
+
 def failed_requests(answers: DataFrame) -> DataFrame:
     """The answers that have not ``succeeded``, each with a ``reason``."""
     reason = f"""CASE WHEN status IS NULL THEN 'no response'
@@ -180,10 +188,6 @@ def _catalog_records(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _judged(answers: DataFrame) -> DataFrame:
-    return _with_data(answers, struct(total=VARIANT)).drop("answer")
-
-
 def _with_data(answers: DataFrame, data: DataType) -> DataFrame:
     """Parse the ``answer``. A request has ``succeeded`` if its data is of the expected kind."""
     served = answers.withColumn("body", F.expr(f"IF(status = {OK}, body, NULL)"))

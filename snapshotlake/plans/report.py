@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.functions.dates import calendar_day
+from snapshotlake.operators.narrowing import narrowed
 from snapshotlake.operators.skew import Sharding
 from snapshotlake.schemas import COUNTERS, SCORES, VOTE_COLUMNS
 
@@ -100,7 +101,9 @@ def touched_days(histories: Histories, added: Histories) -> DataFrame:
     return moments.select("anime_id", calendar_day("load_date").alias("day")).dropna().distinct()
 
 
-def daily_report_on(histories: Histories, touched: DataFrame) -> DataFrame:
-    """The daily report's rows for some ``anime_id`` and ``day`` only."""
+def daily_report_on(histories: Histories, touched: DataFrame, at_most: int) -> DataFrame:
+    """The daily report's rows for only some ``anime_id`` and ``day``, ``at_most`` of them."""
     votes = votes_by_day(histories.scores).join(touched, ["anime_id", "day"], "left_semi")
-    return assemble(votes, histories.counters, histories.titles)
+    counters = narrowed(histories.counters, touched, ["anime_id"], at_most)
+    titles = narrowed(histories.titles, touched.selectExpr("anime_id AS id"), ["id"], at_most)
+    return assemble(votes, counters, titles)

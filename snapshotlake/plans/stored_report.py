@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.changes import row_changes
+from snapshotlake.operators.narrowing import counted
 from snapshotlake.operators.skew import many_to_many_join
 from snapshotlake.plans.report import REPORT_COLUMNS, Histories, daily_report_on, touched_days
 from snapshotlake.schemas import SCORES, STORED_REPORT, VOTE_COLUMNS
@@ -40,8 +41,9 @@ class StoredReport:
         so the outcome equals a full refresh. With ``feed``, the changes are published to that
         folder before they are applied, and only once, so a restart cannot lose or blank them.
         """
-        with materialized(touched_days(histories, added)) as touched:
-            fresh = daily_report_on(histories, touched)
+        due = counted(touched_days(histories, added))
+        with materialized(due.rows) as touched:
+            fresh = daily_report_on(histories, touched, due.count)
             if feed is None:
                 self._replace(fresh)
                 return

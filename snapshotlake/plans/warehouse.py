@@ -5,26 +5,25 @@ job that stopped anywhere is finished by running it again. One writer at a time
 """
 
 import hashlib
-import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapshotlake.operators.narrowing import counted, narrowed
 from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import ConstraintViolation, require_key
 from snapshotlake.plans import promotion
 from snapshotlake.plans import warehouse_tables as declared
 from snapshotlake.plans.report import REPORTS, Histories
 from snapshotlake.plans.stored_report import ReportLookup, StoredReport
+from snapshotlake.schemas import TITLE_KEY
 from snapshotlake.session import concurrently
 from snapshotlake.sources.catalog import CatalogTable, create_namespace, drop_namespace
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.quarantine import Quarantine
 from snapshotlake.sources.scratch import materialized
 
-log = logging.getLogger(__name__)
-
 
 class Warehouse:
     """The warehouse under one root, in namespaces whose names start with ``prefix``.
@@ -108,9 +107,10 @@ class Warehouse:
         Refused rows are quarantined as ``refused_titles`` under ``batch``.
         """
         states = promotion.title_states(staged)
+        new = absent_from(self.titles.read(), states, TITLE_KEY, promotion.TITLE_PREFERENCE)
         inserted, _ = concurrently(
             self.spark,
-            lambda: _insert_absent(self.titles, states, promotion.TITLE_PREFERENCE),
+            lambda: self.titles.append(new),
             lambda: self.quarantine.put("refused_titles", promotion.refused_titles(staged), batch),
         )
         return inserted
@@ -127,17 +127,20 @@ class Warehouse:
         ``refused_counters`` and ``refused_scores`` under ``batch``.
         """
         targets = {"counters": self.counters, "scores": self.scores}
+        documents = counted(promotion.unfold(staged, parts))
 
         def promote(part: promotion.DocumentPart, unfolded: DataFrame) -> tuple[str, int]:
-            kind = f"refused_{part.history}"
+            history, kind = targets[part.history], f"refused_{part.history}"
+            stored = narrowed(history.read(), unfolded, ["anime_id"], documents.count)
+            new = absent_from(stored, part.states(unfolded), history.spec.key, ["load_date"])
             inserted, _ = concurrently(
                 self.spark,
-                lambda: _insert_absent(targets[part.history], part.states(unfolded), ["load_date"]),
+                lambda: history.append(new),
                 lambda: self.quarantine.put(kind, part.refused(unfolded), batch),
             )
             return part.history, inserted
 
-        with materialized(promotion.unfold(staged, parts)) as unfolded:
+        with materialized(documents.rows) as unfolded:
             return dict(concurrently(self.spark, *(partial(promote, p, unfolded) for p in parts)))
 
     def refresh_report(self) -> int:
@@ -168,12 +171,6 @@ class Warehouse:
         return counts
 
 
-def _insert_absent(history: CatalogTable, states: DataFrame, preference: Sequence[str]) -> int:
-    inserted = history.append(absent_from(history.read(), states, history.spec.key, preference))
-    log.info("promoted %d new rows into %s", inserted, history.name)
-    return inserted
-
-
 def _label(files: frozenset[str]) -> str:
     """Name a batch by its files, so that a restart quarantines under the same name."""
     return "staged-" + hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]

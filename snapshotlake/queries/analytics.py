@@ -55,6 +55,18 @@ def rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.daily_ranks(load(spark, data_dir, "stats_snapshots"))
 
 
+def audience_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's membership belongs to the few largest titles."""
+    return audience.concentration(load(spark, data_dir, "stats_snapshots"))
+
+
+def premiere_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a typical audience moves from planning to watching to finishing around a premiere."""
+    return audience.premiere_curves(
+        load(spark, data_dir, "catalog_snapshots"), load(spark, data_dir, "stats_snapshots")
+    )
+
+
 def finale_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished title's audience just before its finale, against a week on."""
     return audience.finale_conversion(

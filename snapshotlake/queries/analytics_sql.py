@@ -2,15 +2,19 @@
 
 from snapshotlake.queries.common_sql import (
     CATALOG_LIST,
+    COUNTERS,
     CURRENT_BUCKETS,
     CURRENT_COUNTERS,
     CURRENT_TITLES,
     closing,
+    per_counter,
+    written_date,
 )
 
 _RECORDS = closing("catalog_snapshots")
 _DOCUMENTS = closing("stats_snapshots")
-_BUCKETS = f"(SELECT mal_id, snapshot_date, unnest(data.scores, recursive := true) FROM {_DOCUMENTS})"
+_BUCKETS = f"""(
+SELECT mal_id, snapshot_date, unnest(data.scores, recursive := true) FROM {_DOCUMENTS})"""
 _BY_DAY = "(PARTITION BY mal_id ORDER BY snapshot_date)"
 
 AUDIENCE_TOTALS = f"""(
@@ -117,6 +121,27 @@ SELECT a.snapshot_date, a.mal_id, a.total, a.rank, b.rank AS previous_rank, b.ra
 FROM ranked a LEFT JOIN ranked b ON a.mal_id = b.mal_id AND b.day_number = a.day_number - 1
 """
 
+AUDIENCE_CONCENTRATION = f"""
+WITH placed AS (
+    SELECT *, count(*) OVER same AS titles, row_number() OVER falling AS place,
+           sum(total) OVER falling AS running
+    FROM {AUDIENCE_TOTALS} WHERE total >= 0
+    WINDOW same AS (PARTITION BY snapshot_date), falling AS (same ORDER BY total DESC, mal_id))
+SELECT snapshot_date, titles, sum(total)::BIGINT AS members,
+       sum(total) FILTER (100 * (place - 1) < titles) / nullif(members, 0) AS top_share,
+       sum(2 * running - total) / titles / nullif(members, 0) - 1 AS gini
+FROM placed GROUP BY snapshot_date, titles
+"""
+
+PREMIERE_COHORTS = f"""
+SELECT floor((snapshot_date - {written_date("aired_from")}) / 7)::INTEGER AS week,
+       count(DISTINCT mal_id) AS titles, count(*) AS observations,
+       {", ".join(f"avg(data.{name} / data.total) AS {name}_share" for name in COUNTERS[:-1])}
+FROM {_RECORDS} JOIN {_DOCUMENTS} USING (mal_id, snapshot_date)
+WHERE week BETWEEN -26 AND 26 AND data.total > 0 AND {per_counter("data.@ IS NOT NULL", " AND ")}
+GROUP BY week
+"""
+
 FINALE_EFFECT = f"""
 WITH finales AS (
     SELECT mal_id, snapshot_date AS finale_date FROM {_RECORDS}
@@ -133,8 +158,8 @@ LEFT JOIN readings a ON a.id = mal_id AND a.day BETWEEN finale_date + 1 AND fina
 QUALIFY row_number() OVER (PARTITION BY mal_id, finale_date ORDER BY b.day DESC, a.day DESC) = 1
 """
 
-# The least-squares slope is a weighted mean of the slopes between all pairs of points, which integer
-# arithmetic gives without the rounding errors of regr_slope.
+# The least-squares slope is a weighted mean of the slopes between all pairs of points, which
+# integer arithmetic gives without the rounding errors of regr_slope.
 FIT_GROWTH_TRENDS = f"""
 WITH points AS (
     SELECT mal_id, snapshot_date, total::HUGEINT AS y,

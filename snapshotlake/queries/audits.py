@@ -2,20 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshotlake.analytics import audits, names
+from snapshotlake.analytics import audits, crawl, names
+from snapshotlake.plans import landing
 from snapshotlake.sources.inputs import load, load_spread
+from snapshotlake.sources.service import final_answers
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the requests of each run ended, per endpoint, and how long the run took."""
-    pages = audits.run_health(load(spark, data_dir, "catalog_responses"), "page", "catalog")
-    statistics = audits.run_health(load(spark, data_dir, "stats_responses"), "mal_id", "stats")
+    pages = crawl.run_health(load(spark, data_dir, "catalog_responses"), "page", "catalog")
+    statistics = crawl.run_health(load(spark, data_dir, "stats_responses"), "mal_id", "stats")
     return pages.union(statistics)
 
 
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request that gave nothing to land, with its final status and the reason."""
+    pages = final_answers(load(spark, data_dir, "catalog_responses"), "page")
+    statistics = final_answers(load(spark, data_dir, "stats_responses"), "mal_id")
+    answers = landing.judged_pages(pages).unionByName(
+        landing.judged_statistics(statistics), allowMissingColumns=True
+    )
+    return landing.failed_requests(answers).select("run_date", "page", "mal_id", "status", "reason")
+
+
+def throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each statistics run in which the service throttled heavily."""
+    return crawl.throttled_stretches(load(spark, data_dir, "stats_responses"))
+
+
+def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that a run met on several pages, a sign that the catalog shifted under it."""
+    pages = final_answers(load(spark, data_dir, "catalog_responses"), "page")
+    return crawl.repeated_listings(landing.page_entries(pages, ["mal_id"]))
+
+
+def missed_crawl_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of days on which a listed title got no statistics."""
+    return crawl.unmeasured_spans(
+        load(spark, data_dir, "catalog_snapshots"), load(spark, data_dir, "stats_snapshots")
+    )
+
+
+def plan_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All titles in the order in which a crawl on a request budget should refresh them."""
+    return crawl.recrawl_order(load(spark, data_dir, "stats_snapshots"))
+
+
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each day's catalog with its statistics."""
-    return audits.coverage(
+    return crawl.coverage(
         load(spark, data_dir, "catalog_snapshots"), load(spark, data_dir, "stats_snapshots")
     )
 
@@ -35,6 +70,14 @@ def reverted_counter_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reversions(load(spark, data_dir, "stats_snapshots"))
 
 
+def score_disagreements(
+    spark: SparkSession, data_dir: str, min_votes: int = 1_000, gap: float = 0.25
+) -> DataFrame:
+    """The days on which a much-voted title's catalog score contradicts its own histogram."""
+    catalog = load(spark, data_dir, "catalog_snapshots")
+    return audits.score_gaps(catalog, load(spark, data_dir, "stats_snapshots"), min_votes, gap)
+
+
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different ids under one name, apart from case, white space and Unicode composition."""
     return names.shared_names(load(spark, data_dir, "title_history"))

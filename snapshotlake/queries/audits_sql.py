@@ -1,9 +1,13 @@
 """The results of the audit queries, in DuckDB SQL."""
 
+from snapshotlake.queries.analytics_sql import AUDIENCE_GROWTH, VOTE_SUMMARY
 from snapshotlake.queries.common_sql import (
     HAS_VALID_DATES,
     answers,
     closing,
+    elements,
+    integer,
+    parsed,
     per_counter,
     written_date,
 )
@@ -23,6 +27,70 @@ LEFT JOIN {answers(f"{endpoint}_responses", key)} a USING (run_date, {key}) GROU
     for endpoint, key in (("catalog", "page"), ("stats", "mal_id"))
 )
 
+FAILED_REQUESTS = "UNION ALL".join(
+    f"""
+SELECT run_date, {columns}, coalesce(a.status, 429) AS status,
+       CASE WHEN a.status IS NULL THEN 'throttled' WHEN a.status = 200 THEN 'unusable body'
+            ELSE 'error status' END AS reason
+FROM (SELECT DISTINCT run_date, {key} FROM {log})
+LEFT JOIN {answers(log, key)} a USING (run_date, {key})
+WHERE (a.status = 200 AND json_type({parsed("body")}, '$.data') = '{kind}') IS NOT TRUE
+"""
+    for log, key, columns, kind in (
+        ("catalog_responses", "page", "page, NULL::BIGINT AS mal_id", "ARRAY"),
+        ("stats_responses", "mal_id", "NULL, mal_id", "OBJECT"),
+    )
+)
+
+THROTTLE_EPISODES = """
+WITH rough AS (
+    SELECT run_date, date_trunc('minute', fetched_at) AS minute, count(*) AS responses,
+           count(*) FILTER (status = 429) AS throttled
+    FROM stats_responses GROUP BY ALL HAVING 4 * throttled >= responses),
+starts AS (
+    SELECT run_date, minute AS first_minute FROM rough r
+    WHERE NOT EXISTS (FROM rough WHERE run_date = r.run_date AND minute < r.minute
+                                   AND minute >= r.minute - INTERVAL 6 MINUTES))
+SELECT r.run_date, first_minute, max(minute) AS last_minute, count(*) AS rough_minutes,
+       sum(responses)::BIGINT AS responses, sum(throttled)::BIGINT AS throttled
+FROM rough r ASOF JOIN starts s ON r.run_date = s.run_date AND minute >= first_minute GROUP BY ALL
+"""
+
+PAGE_OVERLAPS = f"""
+SELECT run_date, {integer("element", "$.mal_id")} AS mal_id, count(*) AS listings,
+       min(page) AS first_page, max(page) AS last_page
+FROM (SELECT run_date, page, {elements(parsed("body"), "$.data")}
+      FROM {answers("catalog_responses", "page")} WHERE status = 200)
+WHERE mal_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT page) > 1
+"""
+
+MISSED_CRAWL_SPANS = """
+WITH measured AS (SELECT mal_id, snapshot_date FROM stats_snapshots WHERE data IS NOT NULL),
+missed AS (
+    SELECT mal_id, snapshot_date FROM catalog_snapshots WHERE mal_id IS NOT NULL
+    EXCEPT FROM measured)
+SELECT mal_id, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+       count(*) AS missed_days, measured_again
+FROM (SELECT *, (SELECT min(snapshot_date) FROM measured
+                 WHERE mal_id = m.mal_id AND snapshot_date > m.snapshot_date) AS measured_again
+      FROM missed m)
+GROUP BY ALL
+"""
+
+PLAN_RECRAWL = f"""
+SELECT *, row_number() OVER (ORDER BY unseen_change DESC NULLS FIRST, mal_id) AS priority
+FROM (SELECT *, (max(last_seen) OVER () + 1 - last_seen) * daily_change AS unseen_change
+      FROM (SELECT mal_id, max(snapshot_date) AS last_seen,
+                   sum(abs(gain)) / sum(gap_days) AS daily_change
+            FROM ({AUDIENCE_GROWTH}) GROUP BY mal_id))
+"""
+
+SCORE_DISAGREEMENTS = f"""
+SELECT mal_id, snapshot_date, score, votes, mean_score
+FROM {closing("catalog_snapshots")} JOIN ({VOTE_SUMMARY}) USING (mal_id, snapshot_date)
+WHERE votes >= 1000 AND abs(score - mean_score) > 0.25
+"""
+
 SNAPSHOT_COVERAGE = """
 WITH listed AS (SELECT snapshot_date, mal_id, count(*) AS records
                 FROM catalog_snapshots WHERE mal_id IS NOT NULL GROUP BY ALL),

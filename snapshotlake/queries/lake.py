@@ -17,6 +17,7 @@ from snapshotlake.plans.lake_builds import (
     UNREADABLE_OBJECTS,
     build_from_objects,
     daily_chain,
+    flatten_catalog,
     flatten_statistics,
 )
 from snapshotlake.queries.common import RUN_TIME, namespace_of
@@ -29,8 +30,11 @@ from snapshotlake.sources.scratch import materialize, output_folder
 from snapshotlake.sources.service import LoggedService
 from snapshotlake.sources.table import SAVE_MODES
 
-# The columns of the wide statistics table that its readers rely on.
-_WIDE_VIEW = struct(
+# The columns of the two wide tables that their readers rely on.
+_WIDE_CATALOG = struct(
+    object_key=STRING, pos=INT, mal_id=BIGINT, **schemas.CATALOG_FIELDS, episodes=BIGINT
+)
+_WIDE_STATISTICS = struct(
     object_key=STRING,
     pos=INT,
     mal_id=BIGINT,
@@ -58,7 +62,13 @@ def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten statistics of drifting shape into one wide table, and read its known columns back."""
     objects = load_spread(spark, data_dir, "snapshot_files")
-    return conform(flatten_statistics(objects, _new_lake(spark), RUN_TIME).read(), _WIDE_VIEW)
+    return conform(flatten_statistics(objects, _new_lake(spark), RUN_TIME).read(), _WIDE_STATISTICS)
+
+
+def flatten_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store catalog records with whatever fields they have, and read the known columns back."""
+    objects = load_spread(spark, data_dir, "snapshot_files")
+    return conform(flatten_catalog(objects, _new_lake(spark), RUN_TIME).read(), _WIDE_CATALOG)
 
 
 def build_lake(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

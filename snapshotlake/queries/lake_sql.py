@@ -43,6 +43,12 @@ SELECT object_key, pos, {integer("element", "$.mal_id")} AS mal_id,
 FROM {OBJECT_RECORDS} WHERE dataset = 'anime_stats'
 """
 
+FLATTEN_CATALOG_FILES = f"""
+SELECT object_key, pos, {catalog_fields("element", "$.aired_from", "$.aired_to")},
+       {integer("element", "$.episodes")} AS episodes
+FROM {OBJECT_RECORDS} WHERE dataset = 'all_anime'
+"""
+
 BUILD_LAKE = f"""
 WITH taken AS (
     SELECT dataset AS table_name, snapshot_date, {integer("element", "$.mal_id")} AS mal_id

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshotlake.operators.days import days_in
+from snapshotlake.operators.days import days_in, on_days
 from snapshotlake.plans import landing
 from snapshotlake.plans.sampling import sample_size
 from snapshotlake.schemas import (
@@ -37,10 +37,10 @@ def land_catalog(
     )
 
 
-def land_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land statistics for every catalog record of the logged days, and read the documents back."""
+def land_stats(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Land statistics for every catalog record of a day or all logged days, and read them back."""
     service = LoggedService(stats_log=load(spark, data_dir, "stats_responses"))
-    catalog, days = _catalog_of_logged_days(spark, data_dir, service)
+    catalog, days = _input_snapshots(spark, data_dir, service, day)
     zone = _new_zone(spark)
     landing.land_statistics(service, zone, catalog, days)
     sum_of_votes = """aggregate(data.scores.votes, bigint(NULL),
@@ -76,11 +76,14 @@ def ingest_sample_run(
 
 
 def land_stats_sample(
-    spark: SparkSession, data_dir: str, arguments: Sequence[str] = ("sample", "-n", "20")
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    arguments: Sequence[str] = ("sample", "-n", "20"),
 ) -> DataFrame:
     """Land statistics for only the first records of each day, and tell how each request ended."""
     service = LoggedService(stats_log=load(spark, data_dir, "stats_responses"))
-    catalog, days = _catalog_of_logged_days(spark, data_dir, service)
+    catalog, days = _input_snapshots(spark, data_dir, service, day)
     taken = materialize(landing.first_records(catalog, sample_size(arguments)))
     zone = _new_zone(spark)
     landing.land_statistics(service, zone, taken, days)
@@ -149,17 +152,21 @@ def _ingest(
     return zone, landing.ingest(service, zone, days, "replay", sample_pages).days
 
 
-def _catalog_of_logged_days(
-    spark: SparkSession, data_dir: str, service: LoggedService
+def _input_snapshots(
+    spark: SparkSession, data_dir: str, service: LoggedService, day: date | None
 ) -> tuple[DataFrame, list[date]]:
-    catalog = load(spark, data_dir, "catalog_snapshots")
+    """The catalog of ``day``, which must have one, or else of every day that the log covers."""
+    snapshots = load(spark, data_dir, "catalog_snapshots")
+    catalog = snapshots.select("record_no", "snapshot_date", "mal_id")
+    if day:
+        return archived_catalog(catalog, [day]), [day]
     listed, logged = concurrently(
         spark,
         lambda: days_in(catalog, "snapshot_date"),
         lambda: days_in(service.stats_log, "run_date"),
     )
     days = sorted(set(listed) & set(logged))
-    return archived_catalog(catalog, days).select("record_no", "snapshot_date", "mal_id"), days
+    return on_days(catalog, "snapshot_date", days), days
 
 
 def _with_statistics(records: DataFrame, zone: RawZone, days: Sequence[date]) -> DataFrame:

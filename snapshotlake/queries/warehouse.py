@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from snapshotlake.analytics.audits import inspect_staging, staging_faults, staging_verdicts
+from snapshotlake.analytics.histories import state_novelty
 from snapshotlake.plans import promotion, staging
 from snapshotlake.queries.common import (
     HISTORY_INPUTS,
@@ -91,6 +92,16 @@ def staged_stats_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_faults(inspect_staging(_documents(spark, data_dir))).drop("value")
 
 
+def refused_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the staged catalog rows that a promotion would refuse, each with its reason."""
+    return promotion.refused_titles(load(spark, data_dir, "staged_titles"))
+
+
+def history_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot day and history, the states on offer and how many of them are new."""
+    return state_novelty(load(spark, data_dir, "stats_snapshots"))
+
+
 def unfold_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the counter states that the staged documents offer, repeats included."""
     unfolded = promotion.unfold(_documents(spark, data_dir), [promotion.COUNTER_PART])

@@ -12,6 +12,7 @@ from snapshotlake.queries.common_sql import (
     number,
     per_counter,
     rounded,
+    written_date,
 )
 
 _TITLE_COLUMNS = (
@@ -133,6 +134,28 @@ UNION ALL SELECT anime_id, load_date, 'scores',
           FROM {STAGED_DOCUMENTS} WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
 """
 
+REFUSED_TITLES = f"""
+SELECT *, CASE WHEN id IS NULL THEN 'id is null' WHEN title IS NULL THEN 'title is null'
+               WHEN airing IS NULL THEN 'airing is null'
+               WHEN aired_from IS NOT NULL AND {written_date("aired_from")} IS NULL
+               THEN 'aired_from is not a date' ELSE 'aired_to is not a date' END AS reason
+FROM staged_titles WHERE id IS NULL OR title IS NULL OR airing IS NULL OR NOT ({HAS_VALID_DATES})
+"""
+
+HISTORY_GROWTH = "UNION ALL".join(
+    f"""
+SELECT '{history}' AS history, snapshot_date, count(*) AS offered, count(*) FILTER (n = 1) AS new
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY snapshot_date) AS n
+      FROM (SELECT snapshot_date, mal_id AS anime_id, {values} FROM stats_snapshots)
+      WHERE COLUMNS(*) IS NOT NULL)
+GROUP BY snapshot_date
+"""
+    for history, key, values in (
+        ("counters", _COUNTER_KEY, per_counter("data.@")),
+        ("scores", _SCORE_KEY, "unnest(data.scores, recursive := true)"),
+    )
+)
+
 UNFOLD_COUNTERS = f"SELECT * FROM {OFFERED_COUNTERS}"
 
 UNFOLD_SCORES = f"SELECT * FROM {OFFERED_BUCKETS}"

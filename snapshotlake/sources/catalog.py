@@ -1,15 +1,18 @@
 """Typed, commented tables in the Spark catalog."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from snapshotlake.operators.narrowing import counted
 from snapshotlake.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 _OWNER_MARK = "snapshotlake.owned"
 
 
@@ -116,11 +119,11 @@ class CatalogTable:
         """Append rows, matched by column name, and return their number."""
         if self.buckets:
             rows = rows.repartition(self.buckets, *self.spec.bucket_by)
-        seen = Observation()
-        counted = rows.select(*self.spec.schema.names).observe(seen, F.expr("count(*) AS rows"))
-        counted.write.insertInto(self.name)
+        appended = counted(rows.select(*self.spec.schema.names))
+        appended.rows.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
-        return seen.get["rows"]
+        log.info("appended %d rows to %s", appended.count, self.name)
+        return appended.count
 
     def clear(self) -> None:
         """Empty the table. ``TRUNCATE`` is not allowed on tables with a location of their own."""

@@ -41,11 +41,11 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` out to all cores if their scan would leave cores idle.
 
-    A Parquet row group cannot be split, so a single modest file is read by very few tasks. A table
-    of many files or row groups is returned as it is, without a shuffle.
+    A Parquet row group cannot be split, so a few modest files are read by as few tasks. A table of
+    many files or row groups is returned as it is, without a shuffle.
     """
     storage = Storage(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if storage.is_file(path) and storage.size(path) < cores * ROW_GROUP_BYTES:
+    if len(storage.names(path)) < cores and storage.size(path) < cores * ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows

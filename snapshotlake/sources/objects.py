@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from snapshotlake import schemas
 from snapshotlake.functions.keys import dated_folder, key_dataset, key_date
@@ -45,7 +45,7 @@ def dated_objects(objects: DataFrame, dataset: str | None = None) -> DataFrame:
     return objects.withColumns(parts).where("snapshot_date IS NOT NULL")
 
 
-def unpack(objects: DataFrame, dataset: str, record: StructType) -> DataFrame:
+def unpack(objects: DataFrame, dataset: str, record: DataType) -> DataFrame:
     """One row per array element of a dataset's objects, and one per object that has none.
 
     ``records`` and ``unreadable`` split the result, so that one parse can serve both.

@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.days import on_days
+from snapshotlake.operators.narrowing import narrowed
 from snapshotlake.operators.picks import first_per_key
 from snapshotlake.sources.scratch import materialize
 
 OK = 200
 THROTTLED = 429
 
-# Up to this many requests, as in a trial, are broadcast so that no other bodies are shuffled.
-_FEW_REQUESTS = 5_000
-
 Ask = Callable[[DataFrame, int], DataFrame]
 """Sends each request once, as the given attempt, and adds ``status`` and ``body`` to its row."""
 
@@ -52,9 +50,7 @@ class LoggedService:
     def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
         """The logged answer to each request. Responses that nobody asks for are ignored."""
         keys = ["run_date", "mal_id"]
-        log = on_days(self.stats_log, "run_date", days)
-        if at_most <= _FEW_REQUESTS:
-            log = log.join(F.broadcast(requests), keys, "left_semi")
+        log = narrowed(on_days(self.stats_log, "run_date", days), requests, keys, at_most)
         answers = final_answers(log, "mal_id").select(*keys, "status", "body")
         return requests.join(answers, keys, "left")
 

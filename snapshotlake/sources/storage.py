@@ -25,17 +25,12 @@ class Storage:
         return system.makeQualified(location).toString()
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is missing."""
+        """The sorted names in a folder, or a file's own name; none if it is missing."""
         system, location = self._resolve(folder)
         if not system.exists(location):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def is_file(self, path: str) -> bool:
-        """Whether ``path``, which must exist, is a file rather than a folder."""
-        system, location = self._resolve(path)
-        return system.getFileStatus(location).isFile()
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._resolve(path)
@@ -47,7 +42,7 @@ class Storage:
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
-        """Move a file to a name that is not taken yet."""
+        """Move a file or folder to a name that is not taken yet."""
         system, location = self._resolve(target)
         if system.exists(location):
             raise FileExistsError(target)

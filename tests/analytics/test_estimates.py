@@ -47,6 +47,15 @@ def test_any_range_of_days_is_estimated_from_the_sketches_alone(spark, regular_d
     assert_estimates(states, *sketches.distinct_between(daily, first, last).first())
 
 
+def test_neither_repeats_nor_row_order_change_an_estimate(spark, large_dir):
+    def estimates(documents):
+        periods = sketches.distinct_by_period(sketches.daily_state_sketches(documents))
+        return rows_of(periods.drop("buckets"))
+
+    documents = load(spark, large_dir, "stats_snapshots")
+    assert estimates(documents) == estimates(documents.union(documents).repartition(5))
+
+
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     closing = common_sql.closing("stats_snapshots")
     sql = f"SELECT snapshot_date, {common_sql.per_counter('data.@')} FROM {closing}"
@@ -71,7 +80,8 @@ def assert_heavy(found, counts):
     for day, mal_id, count, day_count in counts:
         if (day, mal_id) in listed:
             assert count >= 0.005 * day_count
-            assert listed.pop((day, mal_id)) == [pytest.approx(count, abs=day_count / 200), day_count]
+            estimate = pytest.approx(count, abs=0.005 * day_count)
+            assert listed.pop((day, mal_id)) == [estimate, day_count]
         else:
             assert count < 0.01 * day_count
     assert not listed

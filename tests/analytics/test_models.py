@@ -103,16 +103,15 @@ def test_forecasts_beat_standing_still(results, data_dir):
 
 def test_predicted_scores_beat_the_mean(results, data_dir):
     found = results("predict_scores")
-    assert [row[:3] for row in found] == [r[:3] for r in rows_of(run_sql(LAST_COMMON_DAY, data_dir))]
+    expected = rows_of(run_sql(LAST_COMMON_DAY, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert all(1 <= row[3] <= 10 for row in found)
     scored = [row[1:] for row in found if row[2] is not None]
     held_out, scores, predicted = np.array(scored).reshape(-1, 3).T
     if held_out.sum() >= 40:
         tested = held_out == 1
-        error, baseline = (
-            np.linalg.norm((scores - guess)[tested]) for guess in (predicted, scores[~tested].mean())
-        )
-        assert error <= 0.9 * baseline
+        baseline = np.linalg.norm(scores[tested] - scores[~tested].mean())
+        assert np.linalg.norm(scores[tested] - predicted[tested]) <= 0.9 * baseline
 
 
 def test_predicted_statuses_beat_the_most_common_one(results, data_dir):
@@ -156,7 +155,8 @@ def test_a_vote_campaign_ranks_above_honest_growth(spark):
 def test_a_forecast_knows_nothing_after_its_cutoff(spark, regular_dir):
     documents, cutoff = load(spark, regular_dir, "stats_snapshots"), date(2024, 2, 1)
     known = documents.where(F.col("snapshot_date") <= cutoff)
-    assert rows_of(forecast.forecast(documents, cutoff)) == rows_of(forecast.forecast(known, cutoff))
+    expected = rows_of(forecast.forecast(known, cutoff))
+    assert rows_of(forecast.forecast(documents, cutoff)) == expected
 
 
 @pytest.mark.parametrize(

@@ -139,8 +139,8 @@ class OddTables:
             | {"scores": self._damaged(self._statistics())}
             for _ in range(400)
         ]
-        clean = json.dumps(dict.fromkeys(COUNTERS, 1))
-        return [*rows, *rows[:20], {"anime_id": 1, "scores": clean, "load_date": datetime(2024, 5, 1)}]
+        clean = {"anime_id": 1, "scores": json.dumps(dict.fromkeys(COUNTERS, 1))}
+        return [*rows, *rows[:20], clean | {"load_date": datetime(2024, 5, 1)}]
 
     def title_history(self) -> list[dict]:
         dates = [None, date(1999, 12, 31), date(2023, 3, 31), date(2023, 4, 1), date(2024, 2, 29)]
@@ -151,7 +151,9 @@ class OddTables:
             | {"aired_from": self._of(dates), "aired_to": self._of(dates)}
             for _ in range(70)
         ]
-        namesakes = [{**row, "id": self._of(IDS[2:8]), "title": self._of(TITLES[:4])} for row in rows]
+        namesakes = [
+            row | {"id": self._of(IDS[2:8]), "title": self._of(TITLES[:4])} for row in rows
+        ]
         return _unique(rows + namesakes[:15], TITLE_KEY)
 
     def counter_history(self) -> list[dict]:
@@ -206,8 +208,9 @@ class OddTables:
 
     def _histogram(self, day: date) -> list[dict | None] | None:
         votes = [self._sometimes(900, day.toordinal() % 100) for _ in SCORES]
+        all_votes = sum(votes) or 1
         buckets = [
-            {"score": score, "votes": count, "percentage": round(100 * count / (sum(votes) or 1), 1)}
+            {"score": score, "votes": count, "percentage": round(100 * count / all_votes, 1)}
             for score, count in zip(SCORES, votes, strict=True)
         ]
         flaw = self._of([{"score": 11}, {"score": None}, {"votes": None}, {"votes": -4}])
@@ -279,8 +282,9 @@ class OddTables:
 
     def _damaged(self, text: str) -> str | None:
         harmless = [text, text, f" \n{text}\r\n\t"]
-        broken = [None, text[:-1], text[: len(text) // 2], text + "x", f"{text},{text}", text + text]
-        return self._sometimes(self._of(broken + UNREADABLE), *harmless)
+        cut_off = [None, text[:-1], text[: len(text) // 2]]
+        run_on = [text + "x", f"{text},{text}", text + text]
+        return self._sometimes(self._of(cut_off + run_on + UNREADABLE), *harmless)
 
     def _numbered(self, rows: list[dict], column: str) -> list[dict]:
         numbers = self.random.sample(range(10 * len(rows)), len(rows))

@@ -67,9 +67,10 @@ def test_an_as_of_join_equals_a_search_for_each_event(spread_out, request, hot):
         known = [t for k, t in versions if k == key and None not in (key, at, t) and t <= at]
         return (max(known), versions[key, max(known)]) if known else (None, None)
 
+    named = [(key, since, name) for (key, since), name in versions.items()]
     joined = as_of_join(
         frame(spread_out, "key int, at int, number int", events),
-        frame(spread_out, "key int, since int, name string", [(*k, v) for k, v in versions.items()]),
+        frame(spread_out, "key int, since int, name string", named),
         ["key"],
         "at",
         "since",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshotlake.operators import skew
+from snapshotlake.operators.narrowing import MAX_BROADCAST_KEYS, narrowed
 from snapshotlake.operators.skew import SHARD, lookup_join, many_to_many_join
 from tests.support import frame, plan_of, rows_of
 
@@ -22,7 +23,8 @@ def mostly_zero(spark, size):
 def test_a_lookup_join_equals_a_plain_join(spread_out, small_shards, how):
     rows = mostly_zero(spread_out, 4_000)
     lookup = frame(spread_out, "key int, name string", [(0, "a"), (0, "b"), (5, None), (None, "c")])
-    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    plain = rows.join(lookup, "key", how)
+    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(plain)
 
 
 def test_a_hot_key_is_joined_in_many_tasks(spread_out, small_shards):
@@ -57,3 +59,9 @@ def test_without_hot_keys_the_join_is_plain(spark):
 def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
+def test_only_few_wanted_keys_are_broadcast(spread_out):
+    rows, wanted = spread_out.range(100), spread_out.range(3)
+    assert rows_of(narrowed(rows, wanted, ["id"], at_most=3)) == rows_of(wanted)
+    assert "Broadcast" not in plan_of(narrowed(rows, wanted, ["id"], MAX_BROADCAST_KEYS + 1))

@@ -70,8 +70,9 @@ def test_one_day_is_rebuilt_from_stored_arrays_and_the_others_stay(spark, lake,
         path.write_text(content)
 
     def build(days=None):
-        catalog, stats = (scan_objects(spark, folder, d, days) for d in ("all_anime", "anime_stats"))
-        return rows_of(build_from_objects(catalog.union(stats), lake, RUN_TIME, days))
+        catalog = scan_objects(spark, folder, "all_anime", days)
+        objects = catalog.union(scan_objects(spark, folder, "anime_stats", days))
+        return rows_of(build_from_objects(objects, lake, RUN_TIME, days))
 
     document = json.dumps([{"mal_id": 1, "data": statistics(5, {10: 1})}], indent=2)
     for day in (DAY_1, DAY_10):

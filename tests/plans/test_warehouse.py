@@ -143,7 +143,7 @@ def test_checks_raise_for_repeated_keys_and_for_unfit_staging(spark, warehouse):
 
 
 def test_a_rejected_load_leaves_no_trace_and_a_restart_stages_nothing_twice(spark, warehouse):
-    records = [(DAY_1, 1, "A"), (DAY_1, 1, "A"), (DAY_2, 2, "B"), (DAY_2, 3, None), (DAY_10, 2, "B")]
+    records = [(DAY_1, 1, "A")] * 2 + [(DAY_2, 2, "B"), (DAY_2, 3, None), (DAY_10, 2, "B")]
     catalog = frame(spark, schemas.CATALOG_SNAPSHOTS, catalog_records(*records))
     with stopped_at(Warehouse, "promote_titles"):
         staging.stage_catalog_loads(warehouse, catalog)

@@ -20,6 +20,7 @@ from tests.samples import DAY_1, DAY_2, answer, entry, page
 from tests.support import frame, rows_of, stopped_at
 
 THROTTLED = (429, None)
+SILENCE = (None, None)
 
 
 def statistics_path(mal_id):
@@ -58,7 +59,7 @@ class ScriptedService:
 
 
 def test_only_throttled_requests_are_sent_again_and_a_restart_repeats_none(spark, folder):
-    script = {"a": [(200, "A")], "b": [THROTTLED, (200, "B")], "d": [THROTTLED], "e": [(None, None)]}
+    script = {"a": [(200, "A")], "b": [THROTTLED, (200, "B")], "d": [THROTTLED], "e": [SILENCE]}
     service = ScriptedService(folder, script)
     requests = frame(spark, "run_date date, path string", [(DAY_1, path) for path in "abcde"])
 
@@ -100,7 +101,8 @@ def test_all_tasks_together_stay_within_the_rate(spark, folder):
 def catalog_service(folder):
     pages = [page(*map(entry, range(first, first + 30)), last=2) for first in (1, 31)]
     script = {page_path(1): [(200, pages[0])], page_path(2): [THROTTLED, (200, pages[1])]}
-    return ScriptedService(folder, script | {statistics_path(n): [(200, answer(n))] for n in range(60)})
+    script |= {statistics_path(n): [(200, answer(n))] for n in range(60)}
+    return ScriptedService(folder, script)
 
 
 def test_a_full_run_asks_for_all_announced_pages_and_listed_ids(spark, zone, catalog_service):

@@ -17,9 +17,10 @@ from tests.support import frame, rows_of, write_tables
 def config(spark, folder, prefix):
     path = Path(folder, "snapshotlake.toml")
     write_tables(folder, catalog_responses=CATALOG_LOG, stats_responses=STATS_LOG)
+    time_zone = spark.conf.get("spark.sql.session.timeZone")
     path.write_text(
         f'root = "{folder}/store"\nresponse_logs = "{folder}"\nnamespace_prefix = "{prefix}"\n'
-        f'[spark]\n"spark.sql.session.timeZone" = "{spark.conf.get("spark.sql.session.timeZone")}"\n'
+        f'[spark]\n"spark.sql.session.timeZone" = "{time_zone}"\n'
     )
     return path
 
