@@ -38,6 +38,7 @@ class Config:
     workers: int = 4
     max_attempts: int = MAX_ATTEMPTS
     namespace_prefix: str = ""
+    lake_mode: str = "overwrite_partitions"
     history_buckets: int = 0
     report_grain: str = "day"
     jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -59,7 +60,8 @@ class Config:
 
     def lake(self, spark: SparkSession) -> Lake:
         """The lake tables, registered in the session's catalog."""
-        return Lake(spark, self.root).register(self.namespace_prefix + LAKE_NAMESPACE)
+        lake = Lake(spark, self.root, self.lake_mode)
+        return lake.register(self.namespace_prefix + LAKE_NAMESPACE)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse, with any absent namespaces and tables created."""

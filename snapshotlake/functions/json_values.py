@@ -8,6 +8,7 @@ on its own. The rules, by Spark type:
 - ``int``: any JSON number that, rounded half away from zero, fits 32 bits.
 - ``double``: any JSON number.
 - ``string``, ``boolean``, ``struct``, ``array``: a JSON value of that kind.
+- ``map<string, variant>``: any JSON object, whatever its fields.
 - ``variant``: anything.
 """
 
@@ -20,12 +21,13 @@ from snapshotlake.schemas import BIGINT, STRING, struct
 _IS_NUMERIC = "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
 
 # No cast may fail, even behind its check: Spark pushes variant casts down into Parquet scans.
-_SCALARS = {
+_LEAVES = {
     "bigint": "IF(schema_of_variant({0}) = 'BIGINT', TRY_CAST({0} AS BIGINT), NULL)",
     "int": "IF(" + _IS_NUMERIC + ", TRY_CAST(TRY_CAST({0} AS DECIMAL(10, 0)) AS INT), NULL)",
     "double": "IF(" + _IS_NUMERIC + ", TRY_CAST({0} AS DOUBLE), NULL)",
     "string": "IF(schema_of_variant({0}) = 'STRING', TRY_CAST({0} AS STRING), NULL)",
     "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', TRY_CAST({0} AS BOOLEAN), NULL)",
+    "map<string,variant>": "TRY_CAST({0} AS MAP<STRING, VARIANT>)",
     "variant": "{0}",
 }
 _LOOKS_LIKE_ANOTHER_KIND = (
@@ -85,7 +87,7 @@ def _convert(value: str, as_type: T.DataType, depth: int = 0) -> str:
             f"TRY_CAST({value} AS STRUCT<{members}>)",
             f"IF({inner} IS NULL, NULL, struct({fields}))",
         )
-    return _SCALARS[as_type.simpleString()].format(value)
+    return _LEAVES[as_type.simpleString()].format(value)
 
 
 def _parse(text: str, as_type: T.DataType, name: str, then: str, otherwise: str) -> str:

@@ -26,7 +26,7 @@ _SCALAR_TYPES = {
 
 
 def flatten_json(rows: DataFrame, column: str, drop: Collection[str] = ()) -> DataFrame:
-    """Replace a variant column with one column per field found in it, except those in ``drop``.
+    """Replace a column of JSON objects with one column per field found, but those in ``drop``.
 
     Nested objects dissolve at any depth, their names joined by underscores; arrays stay whole. A
     field whose values all have one JSON type gets the matching Spark type. Any other stays a

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from snapshotlake.operators.counting import counted
 from snapshotlake.operators.picks import top_per_key
 from snapshotlake.operators.skew import Sharding, lookup_join
 from snapshotlake.session import ship_with_tasks
@@ -46,7 +47,7 @@ def nearest_neighbors(
     found = _search(searchers, members, ["cell"], wanted)
     if levels:
         found = materialize(found)
-        visits = materialize(_visits(_with_radius(searchers, found, wanted), levels, dimensions))
+        visits = materialize(_visits(_with_radius(searchers, found, wanted), levels))
         sharding = Sharding.of_rows(visits, ["cell"])
         on = ["cell", *sharding.columns]
         found = found.union(_search(sharding.left(visits), sharding.right(members), on, wanted))
@@ -74,13 +75,14 @@ def _build_cells(
     points, so its diagonal is a radius that suffices even for a point that ends up alone.
     """
     members = materialize(points.selectExpr("*", "'' AS cell", "double('inf') AS radius"))
-    levels = []
+    levels, is_crowded = [], f"size > {cell_size}"
     while True:
-        cells = materialize(_describe(members.where(f"length(cell) = {len(levels)}"), dimensions))
-        levels.append(cells)
-        crowded = cells.where(f"size > {cell_size}").select("cell", "axis", "cuts", "diagonal")
-        if crowded.isEmpty():
+        newest = members.where(f"length(cell) = {len(levels)}")
+        cells = counted(_describe(newest, dimensions), is_crowded)
+        levels.append(materialize(cells.rows))
+        if not cells.count:
             return members, levels[1:]
+        crowded = levels[-1].where(is_crowded).select("cell", "axis", "cuts", "diagonal")
         quarter = "size(filter(cuts, cut -> cut <= vector[axis]))"
         members = materialize(
             members.join(crowded, "cell", "left").selectExpr(
@@ -98,7 +100,7 @@ def _describe(members: DataFrame, dimensions: int) -> DataFrame:
         parts = ", ".join(aggregate.format(f"vector[{axis}]") for axis in range(dimensions))
         return F.expr(f"array({parts}) AS {name}")
 
-    squares = "zip_with(high, low, (top, bottom) -> pow(top - bottom, 2))"
+    diagonal = _length("zip_with(high, low, (top, bottom) -> top - bottom)")
     return (
         members.groupBy("cell")
         .agg(
@@ -117,21 +119,24 @@ def _describe(members: DataFrame, dimensions: int) -> DataFrame:
             "high",
             "axis",
             "IF(size(inside) > 0, inside, array(high[axis])) AS cuts",
-            f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS diagonal",
+            f"{diagonal} AS diagonal",
         )
     )
 
 
+def _length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 0D, (sum, part) -> sum + part * part))"
+
+
 def _with_radius(searchers: DataFrame, found: DataFrame, wanted: int) -> DataFrame:
     farthest = F.expr(f"IF(count(*) = {wanted}, max(distance), NULL) AS reach")
     reaches = found.groupBy("id").agg(farthest)
     return searchers.join(reaches, "id").withColumn("radius", F.coalesce("reach", "radius"))
 
 
-def _visits(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk each searcher down the levels, into every cell but its own that its radius reaches."""
-    gap = "greatest(get(low, {0}) - get(vector, {0}), get(vector, {0}) - get(high, {0}), 0)"
-    distance = f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in range(dimensions))})"
+    distance = _length("transform(vector, (x, axis) -> greatest(low[axis] - x, x - high[axis], 0))")
     walk = searchers.selectExpr("id", "vector", "radius", "cell AS home", "'' AS cell")
     for depth, cells in enumerate(levels):
         children = cells.selectExpr(f"left(cell, {depth}) AS cell", "cell AS child", "low", "high")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +62,21 @@ def score_rows(documents: DataFrame) -> DataFrame:
 class Lake:
     """The three lake tables under one root.
 
-    A write replaces the days of its rows and the days named in ``days``, and no others, so it can
-    be repeated. ``run_time`` is stamped on every row as ``update_time``. The counter and vote
-    tables, which hold most of the data, are written straight from their scan without a shuffle.
+    By default a write replaces the days of its rows and the days named in ``days``, and no others,
+    so it can be repeated. With ``mode`` set to ``overwrite`` it replaces the whole table. With
+    ``append`` it keeps all stored rows, but for titles that it brings again for the same day.
+
+    ``run_time`` is stamped on every row as ``update_time``. The counter and vote tables, which hold
+    most of the data, are written straight from their scan without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, mode: str = "overwrite_partitions"):
         def table(folder: str, schema: StructType, sort_by: Sequence[str] = ()) -> Table:
             return Table(spark, f"{root}/{folder}", schema, [PARTITION], sort_by)
 
         self.spark = spark
         self.root = root
+        self.mode = mode
         self.titles = table("all_anime/processed", schemas.LAKE_TITLES, sort_by=["mal_id"])
         self.counters = table("anime_stats/processed/stats", schemas.LAKE_COUNTERS)
         self.scores = table("anime_stats/processed/scores", schemas.LAKE_SCORES)
@@ -112,19 +117,12 @@ class Lake:
     ) -> WriteReport:
         """Store the last record by ``order`` of each id and day; quarantine those without an id."""
         rows = stamped(title_rows(catalog, order), run_time)
+        if self.mode == "append":
+            write = partial(self.titles.upsert, rows, ["mal_id"])
+        else:
+            write = partial(self.titles.write, rows, self.mode, day_partitions(days))
         report, refused = concurrently(
-            self.spark,
-            lambda: self.titles.write(rows, covering=day_partitions(days)),
-            lambda: self._quarantine_unidentified(catalog, days),
-        )
-        return replace(report, rows_in=report.rows_in + refused)
-
-    def upsert_titles(self, catalog: DataFrame, run_time: datetime) -> WriteReport:
-        """Like ``write_titles``, but stored titles that a day's records do not mention stay."""
-        report, refused = concurrently(
-            self.spark,
-            lambda: self.titles.upsert(stamped(title_rows(catalog), run_time), ["mal_id"]),
-            lambda: self._quarantine_unidentified(catalog, days=()),
+            self.spark, write, lambda: self._quarantine_unidentified(catalog, days)
         )
         return replace(report, rows_in=report.rows_in + refused)
 
@@ -133,14 +131,14 @@ class Lake:
     ) -> WriteReport:
         """Store the counters of every document, repeats included."""
         rows = stamped(counter_rows(documents), run_time)
-        return self.counters.write(rows, covering=day_partitions(days), regroup=False)
+        return self.counters.write(rows, self.mode, day_partitions(days), regroup=False)
 
     def write_scores(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the vote buckets of every document, repeats included."""
         rows = stamped(score_rows(documents), run_time)
-        return self.scores.write(rows, covering=day_partitions(days), regroup=False)
+        return self.scores.write(rows, self.mode, day_partitions(days), regroup=False)
 
     def _quarantine_unidentified(self, catalog: DataFrame, days: Sequence[date]) -> int:
         refused = catalog.where("mal_id IS NULL").withColumn("reason", F.lit("no id"))

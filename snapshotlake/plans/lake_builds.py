@@ -15,11 +15,11 @@ from snapshotlake.schemas import (
     BIGINT,
     CATALOG_DATASET,
     CATALOG_RECORD,
+    JSON_OBJECT,
     STATS_DATASET,
-    VARIANT,
     struct,
 )
-from snapshotlake.session import concurrently
+from snapshotlake.session import concurrently, overridden
 from snapshotlake.sources.objects import STATS_RECORD, dated_objects, records, unpack, unreadable
 from snapshotlake.sources.raw_zone import RawZone
 from snapshotlake.sources.scratch import materialize, materialized
@@ -104,7 +104,7 @@ def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Ta
 
     The histogram is left out, as the vote table holds it.
     """
-    untyped = struct(mal_id=BIGINT, data=VARIANT)
+    untyped = struct(mal_id=BIGINT, data=JSON_OBJECT)
     with materialized(unpack(objects, STATS_DATASET, untyped)) as unpacked:
         documents = stamped(records(unpacked), run_time).drop("snapshot_date")
         flat = flatten_json(documents, "data", drop=["scores"])
@@ -113,19 +113,21 @@ def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Ta
 
 def flatten_catalog(objects: DataFrame, lake: Lake, run_time: datetime) -> Table:
     """Rewrite the wide catalog table, which has a column for every field ever seen in a record."""
-    with materialized(unpack(objects, CATALOG_DATASET, VARIANT)) as unpacked:
-        entries = unpacked.where("TRY_CAST(record AS STRUCT<mal_id: VARIANT>) IS NOT NULL")
-        flat = flatten_json(stamped(entries, run_time).drop("snapshot_date", "readable"), "record")
+    with materialized(unpack(objects, CATALOG_DATASET, JSON_OBJECT)) as unpacked:
+        entries = stamped(unpacked.where("record IS NOT NULL"), run_time)
+        flat = flatten_json(entries.drop("snapshot_date", "readable"), "record")
         return _write_wide(lake, CATALOG_DATASET, flat, unreadable(unpacked))
 
 
 def _write_wide(lake: Lake, dataset: str, flat: DataFrame, broken: DataFrame) -> Table:
     table = Table(lake.spark, f"{lake.root}/{dataset}/wide", flat.schema, [PARTITION])
-    concurrently(
-        lake.spark,
-        lambda: table.write(flat, "overwrite", regroup=False),
-        lambda: lake.quarantine.put(UNFLATTENED_OBJECTS, broken, dataset),
-    )
+    # Shredding would store the integers and the fractions of a variant column as one numeric type.
+    with overridden(lake.spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+        concurrently(
+            lake.spark,
+            lambda: table.write(flat, "overwrite", regroup=False),
+            lambda: lake.quarantine.put(UNFLATTENED_OBJECTS, broken, dataset),
+        )
     return table
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from snapshotlake.functions.json_values import quoted
+from snapshotlake.operators.counting import counted
 from snapshotlake.operators.documents import with_document
-from snapshotlake.operators.narrowing import counted
 from snapshotlake.operators.ordering import first_rows
 from snapshotlake.operators.skew import lookup_join
 from snapshotlake.schemas import BIGINT, CATALOG_FIELDS, DOUBLE, PAGE_SIZE, STRING, VARIANT, struct

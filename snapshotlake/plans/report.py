@@ -1,12 +1,14 @@
 """The report: each title's audience counters beside its ten-bucket vote histogram."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.functions.dates import calendar_day
+from snapshotlake.operators.days import on_days
 from snapshotlake.operators.narrowing import narrowed
 from snapshotlake.operators.skew import Sharding
 from snapshotlake.schemas import COUNTERS, SCORES, VOTE_COLUMNS
@@ -27,6 +29,11 @@ class Histories(NamedTuple):
         """The rows of all three that meet a condition."""
         return Histories(*(rows.where(condition) for rows in self))
 
+    def loaded_on(self, days: Sequence[date]) -> "Histories":
+        """The counter and bucket states of some days, with all title versions."""
+        counters, scores = (on_days(rows, "date(load_date)", days) for rows in self[1:])
+        return Histories(self.titles, counters, scores)
+
 
 def latest_votes(
     scores: DataFrame, keys: Sequence[str], recency: str = "load_date", also: Sequence[str] = ()

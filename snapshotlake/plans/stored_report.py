@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.changes import row_changes
-from snapshotlake.operators.narrowing import counted
+from snapshotlake.operators.counting import counted
+from snapshotlake.operators.days import days_in
+from snapshotlake.operators.narrowing import MAX_BROADCAST_KEYS
 from snapshotlake.operators.skew import many_to_many_join
-from snapshotlake.plans.report import REPORT_COLUMNS, Histories, daily_report_on, touched_days
+from snapshotlake.plans.report import (
+    REPORT_COLUMNS,
+    Histories,
+    daily_report,
+    daily_report_on,
+    touched_days,
+)
 from snapshotlake.schemas import SCORES, STORED_REPORT, VOTE_COLUMNS
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.lookup import LookupTable
@@ -34,29 +42,38 @@ class StoredReport:
         """Replace the report in full and return its number of rows."""
         return self.table.write(report.withColumnsRenamed(_STORED_NAMES), "overwrite").rows_written
 
-    def catch_up(self, histories: Histories, added: Histories, feed: str | None = None) -> None:
+    def catch_up(self, histories: Histories, added: Histories) -> None:
         """Update a daily report for the ``added`` rows, which ``histories`` already include.
 
-        Only the ids and days that they touch are computed and replaced. Histories never lose rows,
-        so the outcome equals a full refresh. With ``feed``, the changes are published to that
-        folder before they are applied, and only once, so a restart cannot lose or blank them.
+        If they touch few ids and days, only those rows are computed and replaced. If many, it is
+        cheaper to build their days anew. Either way the outcome equals a full refresh.
         """
         due = counted(touched_days(histories, added))
         with materialized(due.rows) as touched:
-            fresh = daily_report_on(histories, touched, due.count)
-            if feed is None:
-                self._replace(fresh)
-                return
+            if due.count <= MAX_BROADCAST_KEYS:
+                self._replace(daily_report_on(histories, touched, due.count))
+            else:
+                rebuilt = daily_report(histories.loaded_on(days_in(touched, "day")))
+                self.table.write(rebuilt.withColumnsRenamed(_STORED_NAMES))
+
+    def catch_up_and_publish(self, histories: Histories, added: Histories, feed: str) -> DataFrame:
+        """Like ``catch_up``, but return the rows that differ, with their ``change`` in copies.
+
+        They are written to the folder ``feed`` before they are applied, and only once, so a restart
+        can neither lose nor blank them. Days without a change are not rewritten.
+        """
+        spark, due = self.table.spark, counted(touched_days(histories, added))
+        with (
+            materialized(due.rows) as touched,
+            materialized(daily_report_on(histories, touched, due.count)) as fresh,
+        ):
             scope = touched.withColumnRenamed("day", "load_date")
-            with materialized(fresh) as fresh:
-                stale = self.read().join(scope, _GRAIN, "left_semi").select(*REPORT_COLUMNS)
-                writer = row_changes(stale, fresh).write.mode("overwrite")
-                Journal(self.table.spark, feed).once("feed", lambda: writer.parquet(f"{feed}/rows"))
-                self._replace(fresh.join(self.changes(feed), _GRAIN, "left_semi"))
-
-    def changes(self, feed: str) -> DataFrame:
-        """The report rows that one ``catch_up`` published, with their ``change`` in copies."""
-        return self.table.spark.read.parquet(f"{feed}/rows")
+            stale = self.read().join(scope, _GRAIN, "left_semi").select(*REPORT_COLUMNS)
+            writer = row_changes(stale, fresh).write.mode("overwrite")
+            Journal(spark, feed).once("feed", lambda: writer.parquet(f"{feed}/rows"))
+            changes = spark.read.parquet(f"{feed}/rows")
+            self._replace(fresh.join(changes, _GRAIN, "left_semi"))
+        return changes
 
     def _replace(self, fresh: DataFrame) -> None:
         self.table.upsert(fresh.withColumnsRenamed(_STORED_NAMES), _GRAIN)

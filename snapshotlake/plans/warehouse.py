@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshotlake.operators.narrowing import counted, narrowed
+from snapshotlake.operators.counting import counted
+from snapshotlake.operators.narrowing import narrowed
 from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import ConstraintViolation, require_key
 from snapshotlake.plans import promotion

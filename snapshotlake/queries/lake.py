@@ -110,9 +110,9 @@ def lake_upsert_titles(
     """Upsert the catalog snapshots into the stored lake table, and tell what became of each key."""
     stored = load(spark, data_dir, "lake_titles")
     catalog = load(spark, data_dir, "catalog_snapshots")
-    lake = _new_lake(spark)
+    lake = Lake(spark, output_folder(spark, "lake"), mode="append")
     old_days = lake.titles.write(stored, regroup=False).partitions
-    new_days = lake.upsert_titles(catalog, run_time).partitions - old_days
+    new_days = lake.write_titles(catalog, run_time).partitions - old_days
 
     keys = ["mal_id", PARTITION]
     on_old_days = F.col(PARTITION).isin([path for (path,) in old_days])

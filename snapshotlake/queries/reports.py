@@ -56,8 +56,7 @@ def refresh_report_changes(
     is_new = F.expr(f"(load_date >= TIMESTAMP_NTZ '{last_refresh}') IS TRUE")
     stored = _stored(report.daily_report(histories.where(~is_new)))
     feed = output_folder(spark, "report_changes")
-    stored.catch_up(histories, histories.where(is_new), feed)
-    return stored.changes(feed)
+    return stored.catch_up_and_publish(histories, histories.where(is_new), feed)
 
 
 def lookup_by_id_and_days(spark: SparkSession, data_dir: str) -> DataFrame:

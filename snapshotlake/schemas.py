@@ -10,6 +10,7 @@ INT = T.IntegerType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 VARIANT = T.VariantType()
+JSON_OBJECT = T.MapType(STRING, VARIANT)
 
 
 def struct(**fields: T.DataType) -> T.StructType:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from snapshotlake.operators.narrowing import counted
+from snapshotlake.operators.counting import counted
 from snapshotlake.sources.storage import Storage
 
 log = logging.getLogger(__name__)

@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -81,12 +82,16 @@ class HttpClient:
     transport: Callable[[str], Response] = http_get
 
     def ask(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
-        """Add ``status`` and ``body`` to rows with a ``path``. All attempts are sent alike."""
+        """Add ``status`` and ``body`` to rows with a ``path``.
+
+        The n-th attempt runs at an n-th of the rate, to let a service that pushed back recover.
+        """
         schema = StructType([*requests.schema, *struct(status=INT, body=STRING)])
-        return requests.repartition(self.workers, *requests.columns).mapInArrow(self._send, schema)
+        send = partial(self._send, self.requests_per_second / attempt)
+        return requests.repartition(self.workers, *requests.columns).mapInArrow(send, schema)
 
-    def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = Pacer(self.requests_per_second, TaskContext.get().partitionId(), self.workers)
+    def _send(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pacer = Pacer(rate, TaskContext.get().partitionId(), self.workers)
 
         def fetch(path: str) -> Response:
             pacer.wait()

@@ -1,16 +1,19 @@
 """The web service itself, as a source for the landing jobs."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapshotlake.functions.keys import STATISTICS_PATH, request_path
-from snapshotlake.operators.days import days_in
 from snapshotlake.schemas import DATE, INT, struct
 from snapshotlake.sources.http import HttpClient
+from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.requests import announced_pages, page_requests
 from snapshotlake.sources.retries import MAX_ATTEMPTS, fetch_with_retries
 from snapshotlake.sources.scratch import local_table, scratch_path
@@ -26,45 +29,56 @@ class ServiceUnavailable(RuntimeError):
 class LiveService:
     """Answers requests over HTTP, retrying throttled ones.
 
-    ``folder`` keeps the responses of one run. A restart of that run reuses them.
+    ``folder`` keeps the responses of one run, and a restart of that run reuses them. Under a rate
+    limit a crawl takes hours, so it is cut into parts of about ``save_every``. That is the most
+    that a stop or a lost executor can cost.
     """
 
     spark: SparkSession
     client: HttpClient
     folder: str
     max_attempts: int = MAX_ATTEMPTS
+    save_every: timedelta = timedelta(minutes=15)
 
     def pages(self, days: Sequence[date], page_limit: int | None = None) -> DataFrame:
         """Fetch pages 1 to ``page_limit``, or as many as the first page announces."""
-        counts = self._page_counts(days) if page_limit is None else self._each(days, page_limit)
-        return self._fetch(page_requests(counts), f"{self.folder}/pages")
+        counts = self._page_counts(days) if page_limit is None else dict.fromkeys(days, page_limit)
+        requests = self._page_requests(counts)
+        return self._fetch(requests, sum(counts.values()), f"{self.folder}/pages")
 
     def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
         """Fetch the statistics of each ``run_date`` and ``mal_id``."""
-        duration = timedelta(seconds=round(at_most / self.client.requests_per_second))
-        log.info("%d requests for %d days need about %s", at_most, len(days), duration)
-        return self._fetch_statistics(requests)
+        log.info("fetching statistics for %s", ", ".join(map(str, days)))
+        addressed = requests.withColumn("path", request_path(STATISTICS_PATH, "mal_id"))
+        return self._fetch(addressed, at_most, f"{self.folder}/statistics")
 
     def statistics_of(self, catalog: DataFrame) -> DataFrame:
         """Fetch and store statistics once per id and day of catalog snapshots, without landing."""
         listed = catalog.selectExpr("snapshot_date AS run_date", "mal_id").dropna()
-        return self._fetch_statistics(listed.distinct())
-
-    def _fetch_statistics(self, requests: DataFrame) -> DataFrame:
-        addressed = requests.withColumn("path", request_path(STATISTICS_PATH, "mal_id"))
-        return self._fetch(addressed, f"{self.folder}/statistics")
-
-    def _page_counts(self, days: Sequence[date]) -> DataFrame:
-        first_pages = self._fetch(page_requests(self._each(days, 1)), scratch_path(self.spark))
-        counts = announced_pages(first_pages).dropna()
-        if set(days) - set(days_in(counts, "run_date")):
+        per_day = dict(listed.groupBy("run_date").count().collect())
+        return self.statistics(listed.distinct(), sorted(per_day), sum(per_day.values()))
+
+    def _page_counts(self, days: Sequence[date]) -> dict[date, int]:
+        first_pages = self._page_requests(dict.fromkeys(days, 1))
+        responses = self._fetch(first_pages, len(days), scratch_path(self.spark))
+        counts = dict(announced_pages(responses).dropna().collect())
+        if set(days) - counts.keys():
             raise ServiceUnavailable(f"no page count from {self.client.base_url}")
         return counts
 
-    def _each(self, days: Sequence[date], pages: int) -> DataFrame:
-        rows = [(day, pages) for day in days]
-        return local_table(self.spark, rows, struct(run_date=DATE, pages=INT))
+    def _page_requests(self, counts: dict[date, int]) -> DataFrame:
+        schema = struct(run_date=DATE, pages=INT)
+        return page_requests(local_table(self.spark, list(counts.items()), schema))
+
+    def _fetch(self, requests: DataFrame, at_most: int, folder: str) -> DataFrame:
+        duration = timedelta(seconds=at_most / self.client.requests_per_second)
+        needed = max(math.ceil(duration / self.save_every), 1)
+        parts = Journal(self.spark, folder).once("parts", lambda: needed)
+
+        def fetch_part(part: int) -> DataFrame:
+            log.info("part %d of %d, of a fetch that takes about %s", part + 1, parts, duration)
+            asked = requests.where(F.pmod(F.xxhash64("path"), F.lit(parts)) == part)
+            return fetch_with_retries(asked, self.client.ask, f"{folder}/{part}", self.max_attempts)
 
-    def _fetch(self, requests: DataFrame, folder: str) -> DataFrame:
-        responses = fetch_with_retries(requests, self.client.ask, folder, self.max_attempts)
+        responses = reduce(DataFrame.union, map(fetch_part, range(parts)))
         return responses.where("is_final").drop("path", "attempt", "is_final")

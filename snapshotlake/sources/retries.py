@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapshotlake.operators.counting import counted
 from snapshotlake.schemas import INT, STRING, struct
 from snapshotlake.session import concurrently
 from snapshotlake.sources.journal import Journal
@@ -69,7 +70,6 @@ def retry_ledger(responses: DataFrame) -> DataFrame:
 
 def _send(ask: Ask, requests: DataFrame, attempt: int, path: str) -> int:
     """Store the responses to one attempt and return how many were throttled."""
-    seen = Observation()
-    throttled = F.expr(f"count_if(status = {THROTTLED}) AS throttled")
-    ask(requests, attempt).observe(seen, throttled).write.mode("overwrite").parquet(path)
-    return seen.get["throttled"]
+    responses = counted(ask(requests, attempt), f"status = {THROTTLED}")
+    responses.rows.write.mode("overwrite").parquet(path)
+    return responses.count

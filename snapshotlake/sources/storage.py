@@ -50,6 +50,11 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_files(self, source: str, target: str) -> None:
+        """Move all files that a folder still holds into another folder."""
+        for name in self.names(source):
+            self.move(f"{source}/{name}", f"{target}/{name}")
+
     def write_marker(self, path: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"

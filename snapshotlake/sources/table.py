@@ -41,9 +41,8 @@ class WriteReport:
 class Table:
     """Files of one schema under ``path``, in one folder per value of the partition columns.
 
-    Writes take ``regroup``. When it is set, rows are shuffled by partition first, which splits big
-    partitions and gathers small ones into few files. Rows that come straight from a dated scan are
-    grouped by day already, and are written without a shuffle.
+    Rows are regrouped by partition before they are written, which splits big partitions over many
+    tasks and gathers small ones into few files.
     """
 
     def __init__(
@@ -97,6 +96,8 @@ class Table:
         ``append`` keeps all stored rows. ``overwrite_partitions`` replaces the partitions that
         receive rows, and empties those in ``covering`` that receive none. ``overwrite`` replaces
         the whole table. Stored rows stay readable until the new ones have all been computed.
+
+        Rows that come straight from a dated scan need no shuffle to ``regroup`` them.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
@@ -140,24 +141,24 @@ class Table:
         log.info("upserted %d rows into %s", report.rows_written, self.path)
         return report
 
-    def append_once(self, rows: DataFrame, batch: str, regroup: bool = True) -> list[Partition]:
+    def append_once(self, rows: DataFrame, batch: str) -> list[Partition]:
         """Append a named batch exactly once, however often the call is stopped and repeated.
 
         The batch is written aside in full, then its files are moved into their partitions.
         Returns those partitions, with their values as text.
         """
         self._finish_stopped_upserts()
-        folder = f"{self.path}/_appends/{batch}"
-        aside = f"{folder}/rows"
+        appends = f"{self.path}/_appends"
 
-        def write_aside() -> list[list[str]]:
-            written = self._save(rows, aside, regroup).partitions
-            return [list(map(str, values)) for values in written]
+        def write_aside(folder: str) -> tuple[str, list[list[str]]]:
+            written = self._save(rows, folder).partitions
+            return folder, [list(map(str, values)) for values in written]
 
-        partitions = list(map(tuple, Journal(self.spark, folder).once("write", write_aside)))
-        for subfolder in map(self._subfolder, partitions):
-            for name in self._storage.names(f"{aside}/{subfolder}"):
-                self._storage.move(f"{aside}/{subfolder}/{name}", f"{self.path}/{subfolder}/{name}")
+        with self._storage.work_folder(appends) as folder:
+            aside, values = Journal(self.spark, appends).once(batch, partial(write_aside, folder))
+            partitions = list(map(tuple, values))
+            for subfolder in map(self._subfolder, partitions):
+                self._storage.move_files(f"{aside}/{subfolder}", f"{self.path}/{subfolder}")
         self._announce(partitions)
         return partitions
 

@@ -28,11 +28,12 @@ def objects_to_lake(objects: DataFrame, lake: Lake, checkpoint: str) -> DataStre
     def handle(batch: DataFrame, name: str) -> None:
         now = datetime.now(UTC)
         with materialized(unpack(batch, STATS_DATASET, STATS_RECORD)) as unpacked:
-            documents = records(unpacked)
+            counters = stamped(counter_rows(records(unpacked)), now)
+            scores = stamped(score_rows(records(unpacked)), now)
             concurrently(
                 lake.spark,
-                lambda: lake.counters.append_once(stamped(counter_rows(documents), now), name),
-                lambda: lake.scores.append_once(stamped(score_rows(documents), now), name),
+                lambda: lake.counters.append_once(counters, name),
+                lambda: lake.scores.append_once(scores, name),
                 lambda: lake.quarantine.put(UNREADABLE_OBJECTS, unreadable(unpacked), name),
             )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from snapshotlake.session import overridden
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.scratch import local_table
 
@@ -40,7 +41,7 @@ def replay(
 
         Journal(spark, folder).once("split", split)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = max(files // batches, 1)
+    per_batch = max(round(files / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
@@ -86,12 +87,8 @@ def start(
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A stream copies the session's settings as it starts, so they can be put back at once.
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        _configure(spark, settings)
+    with overridden(spark, settings):
         return writer.start()
-    finally:
-        _configure(spark, before)
 
 
 def drain(
@@ -107,11 +104,3 @@ def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None)
         drain(spark, writer)
     else:
         start(spark, writer.trigger(processingTime=every)).awaitTermination()
-
-
-def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

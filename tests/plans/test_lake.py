@@ -9,8 +9,14 @@ from pyspark.errors import AnalysisException
 
 from snapshotlake import schemas
 from snapshotlake.functions.keys import dated_folder
+from snapshotlake.operators.flatten import conform
 from snapshotlake.plans.lake import RECORDS_WITHOUT_ID, Lake
-from snapshotlake.plans.lake_builds import UNREADABLE_OBJECTS, build_from_objects, daily_chain
+from snapshotlake.plans.lake_builds import (
+    UNREADABLE_OBJECTS,
+    build_from_objects,
+    daily_chain,
+    flatten_statistics,
+)
 from snapshotlake.sources.objects import scan_objects
 from snapshotlake.sources.raw_zone import RawZone
 from tests.samples import (
@@ -58,6 +64,17 @@ def test_a_build_fills_three_named_tables_and_can_be_repeated(
     assert rows_of(refused) == [(2, "no id")]
 
 
+@pytest.mark.parametrize(
+    ("mode", "sizes"),
+    [("overwrite", [1, 2, 4]), ("overwrite_partitions", [2, 3, 4]), ("append", [2, 5, 8])],
+)
+def test_a_second_build_of_one_day_follows_the_mode(spark, lake, catalog, documents, mode, sizes):
+    lake.build(catalog, documents, RUN_TIME)
+    one_day = (rows.where(rows.snapshot_date == DAY_1) for rows in (catalog, documents))
+    Lake(spark, lake.root, mode).build(*one_day, RUN_TIME)
+    assert [table.read().count() for table in lake.tables.values()] == sizes
+
+
 def test_a_build_fails_if_any_of_its_writes_does(lake, catalog, documents):
     with stopped_at(Lake, "write_scores"):
         lake.build(catalog, documents, RUN_TIME)
@@ -91,6 +108,17 @@ def test_one_day_is_rebuilt_from_stored_arrays_and_the_others_stay(spark, lake,
         build([DAY_2])
 
 
+def test_the_wide_table_keeps_integers_apart_from_fractions(spark, lake):
+    totals = [7, 7.0, 2.5, 8]
+    content = json.dumps([{"data": {"total": total}} for total in totals])
+    key = f"{dated_folder('anime_stats', DAY_1)}/anime_stats.json"
+    objects = frame(spark, schemas.SNAPSHOT_FILES, [(key, content)])
+    wide = flatten_statistics(objects, lake, RUN_TIME).read()
+    for as_type, expected in ((schemas.BIGINT, [7, None, None, 8]), (schemas.DOUBLE, totals)):
+        typed = conform(wide, schemas.struct(pos=schemas.INT, total=as_type))
+        assert rows_of(typed) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize(("owner", "step"), [(RawZone, "write_catalog"), (Lake, "write_counters")])
 def test_a_restarted_daily_chain_ends_in_the_same_lake(spark, zone, lake, owner, step):
     with stopped_at(owner, step, after=True):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshotlake.operators import skew
+from snapshotlake.plans import stored_report
 from snapshotlake.plans.report import daily_report
 from snapshotlake.plans.stored_report import ReportLookup, StoredReport
 from snapshotlake.queries.common import load_histories
@@ -42,22 +43,28 @@ def test_votes_are_stored_under_their_scores_and_a_refresh_replaces_all(spark, s
     assert set(rows_of(stale.read(), "load_date")) == {(date(2023, 12, 31),)}
 
 
-def test_catching_up_equals_a_rebuild_and_publishes_the_difference(
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_catching_up_equals_a_rebuild(stale, histories, odd_dir, monkeypatch, few):
+    monkeypatch.setattr(stored_report, "MAX_BROADCAST_KEYS", few)
+    stale.catch_up(histories, histories.where(F.expr(IS_NEW)))
+    assert_matches_sql(stale.read(), REPORT_DAILY, odd_dir)
+
+
+def test_the_published_changes_survive_a_restart_and_lead_to_the_new_report(
     stale, histories, odd_dir, folder
 ):
     added, before = histories.where(F.expr(IS_NEW)), Counter(rows_of(stale.read()))
     with stopped_at(Table, "upsert", after=True):
-        stale.catch_up(histories, added, f"{folder}/first")
-    stale.catch_up(histories, added, f"{folder}/first")
+        stale.catch_up_and_publish(histories, added, f"{folder}/first")
+    published = stale.catch_up_and_publish(histories, added, f"{folder}/first")
     assert_matches_sql(stale.read(), REPORT_DAILY, odd_dir)
 
-    changes = {row[:-1]: row[-1] for row in rows_of(stale.changes(f"{folder}/first"))}
+    changes = {row[:-1]: row[-1] for row in rows_of(published)}
     assert min(changes.values()) < 0 < max(changes.values())
     assert before + Counter(changes) == Counter(rows_of(stale.read()))
 
     files = data_files(stale.table.path)
-    stale.catch_up(histories, added, f"{folder}/second")
-    assert stale.changes(f"{folder}/second").isEmpty()
+    assert stale.catch_up_and_publish(histories, added, f"{folder}/second").isEmpty()
     assert data_files(stale.table.path) == files
 
 

@@ -5,18 +5,20 @@ import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from snapshotlake import schemas
 from snapshotlake.plans import landing
 from snapshotlake.sources import retries
 from snapshotlake.sources.http import HttpClient, Pacer, http_get
 from snapshotlake.sources.live_service import LiveService, ServiceUnavailable
 from snapshotlake.sources.requests import page_requests
-from tests.samples import DAY_1, DAY_2, answer, entry, page
+from tests.samples import DAY_1, DAY_2, answer, catalog_records, entry, page
 from tests.support import frame, rows_of, stopped_at
 
 THROTTLED = (429, None)
@@ -112,6 +114,18 @@ def test_a_full_run_asks_for_all_announced_pages_and_listed_ids(spark, zone, cat
     assert totals == [(n, n) for n in range(1, 60)]
 
 
+def test_a_long_fetch_resumes_after_its_last_saved_part(spark, folder, catalog_service):
+    twenty_requests = timedelta(seconds=20 / 1_000)
+    live = LiveService(spark, catalog_service.client(), f"{folder}/log", save_every=twenty_requests)
+    records = catalog_records(*((DAY_1, mal_id, "") for mal_id in range(60)))
+    catalog = frame(spark, schemas.CATALOG_SNAPSHOTS, records)
+    with stopped_at(retries, "_send", call=3):
+        live.statistics_of(catalog)
+    assert 0 < catalog_service.requests().total() < 60
+    assert rows_of(live.statistics_of(catalog), "mal_id", "status") == [(n, 200) for n in range(60)]
+    assert catalog_service.requests().total() == 60
+
+
 def test_a_trial_requests_nothing_beyond_its_sample(spark, zone, catalog_service):
     live = LiveService(spark, catalog_service.client(), f"{zone.root}/responses")
     landing.ingest(live, zone, [DAY_1], "run", sample_pages=1)
