@@ -141,7 +141,8 @@ def state_novelty(documents: DataFrame) -> DataFrame:
 
     A history grows only by the new ones, so this tells how fast it will, and what it saves.
     """
-    offers = {"counters": counter_rows(documents), "scores": score_rows(documents)}
+    dated = documents.select("snapshot_date", "mal_id", "data")
+    offers = {"counters": counter_rows(dated), "scores": score_rows(dated)}
 
     def tallies(name: str, states: DataFrame) -> DataFrame:
         key = [column for column in states.columns if column != "snapshot_date"]

@@ -16,8 +16,8 @@ from snapshotlake.session import shuffle_tasks
 
 ROWS_PER_SHARD = 50_000
 
-# Shards are hashed to tasks, so a few per task spread a key evenly and more would only add copies.
-SHARDS_PER_TASK = 4
+# Shards are hashed to tasks, so it takes many per task to even out. More would only add copies.
+SHARDS_PER_TASK = 32
 
 # A bound on what is collected. A key outside the hottest 1,000 holds under a thousandth of the
 # work, and is joined in full like any other key.

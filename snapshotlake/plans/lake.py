@@ -49,14 +49,14 @@ def title_rows(catalog: DataFrame, order: Sequence[str] = ("record_no",)) -> Dat
 
 
 def counter_rows(documents: DataFrame) -> DataFrame:
-    """The six counters of every document."""
-    return documents.select("snapshot_date", "mal_id", *(f"data.{c}" for c in schemas.COUNTERS))
+    """Every document with its six counters in place of ``data``."""
+    return documents.select("*", *(f"data.{name}" for name in schemas.COUNTERS)).drop("data")
 
 
 def score_rows(documents: DataFrame) -> DataFrame:
-    """One row per non-null histogram bucket of every document."""
+    """Every document once per non-null histogram bucket, with its fields in place of ``data``."""
     buckets = documents.withColumn("bucket", F.explode("data.scores"))
-    return buckets.where("bucket IS NOT NULL").select("snapshot_date", "mal_id", "bucket.*")
+    return buckets.where("bucket IS NOT NULL").select("*", "bucket.*").drop("data", "bucket")
 
 
 class Lake:
@@ -130,14 +130,14 @@ class Lake:
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the counters of every document, repeats included."""
-        rows = stamped(counter_rows(documents), run_time)
+        rows = counter_rows(stamped(documents, run_time))
         return self.counters.write(rows, self.mode, day_partitions(days), regroup=False)
 
     def write_scores(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the vote buckets of every document, repeats included."""
-        rows = stamped(score_rows(documents), run_time)
+        rows = score_rows(stamped(documents, run_time))
         return self.scores.write(rows, self.mode, day_partitions(days), regroup=False)
 
     def _quarantine_unidentified(self, catalog: DataFrame, days: Sequence[date]) -> int:

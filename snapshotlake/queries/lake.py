@@ -74,7 +74,7 @@ def flatten_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lake(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Build the three lake tables from the landed arrays of one day or all, and count the rows."""
     objects = load_spread(spark, data_dir, "snapshot_files")
-    return build_from_objects(objects, _new_lake(spark), datetime.now(UTC), day and [day])
+    return build_from_objects(objects, _named_lake(spark), datetime.now(UTC), day and [day])
 
 
 def lake_catalog_table(
@@ -99,8 +99,10 @@ def lake_scores_table(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Write the lake's ``anime_scores`` table, one row per vote bucket, and read it back."""
-    lake, documents = _named_lake(spark), load(spark, data_dir, "stats_snapshots")
-    lake.write_scores(documents, run_time, days_in(documents, "snapshot_date"))
+    lake = _named_lake(spark)
+    days = days_in(load(spark, data_dir, "stats_snapshots"), "snapshot_date")
+    documents = load_spread(spark, data_dir, "stats_snapshots", by="snapshot_date")
+    lake.write_scores(documents, run_time, days)
     return lake.scores.read()
 
 
@@ -154,7 +156,7 @@ def responses_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     service = LoggedService(
         load(spark, data_dir, "catalog_responses"), load(spark, data_dir, "stats_responses")
     )
-    lake = _new_lake(spark)
+    lake = _named_lake(spark)
     days = days_in(service.catalog_log, "run_date")
     daily_chain(service, RawZone(spark, lake.root), lake, days, "replay")
 

@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets a history that is bucketed by part of its key be joined without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A task that writes only a few days' folders need not sort its rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The jobs run many small plans again and again, also in the sessions that streams clone. These
+    # two keep the compiled code of all of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -33,19 +33,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_spread(spark: SparkSession, data_dir: str, name: str, by: str | None = None) -> DataFrame:
     """Scan one input table for costly per-row work, such as parsing JSON."""
-    return spread(load(spark, data_dir, name), input_path(data_dir, name))
+    return spread(load(spark, data_dir, name), input_path(data_dir, name), by)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     """Deal the rows read from ``path`` out to all cores if their scan would leave cores idle.
 
     A Parquet row group cannot be split, so a few modest files are read by as few tasks. A table of
-    many files or row groups is returned as it is, without a shuffle.
+    many files or row groups is returned as it is, without a shuffle. Rows with one value of column
+    ``by`` stay together where they can.
     """
     storage = Storage(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(storage.names(path)) < cores and storage.size(path) < cores * ROW_GROUP_BYTES:
-        return rows.repartition(cores)
+        return rows.hint("rebalance", by) if by else rows.repartition(cores)
     return rows

@@ -26,14 +26,12 @@ def objects_to_lake(objects: DataFrame, lake: Lake, checkpoint: str) -> DataStre
     """Append the counters and vote buckets of each statistics object to the lake as it lands."""
 
     def handle(batch: DataFrame, name: str) -> None:
-        now = datetime.now(UTC)
         with materialized(unpack(batch, STATS_DATASET, STATS_RECORD)) as unpacked:
-            counters = stamped(counter_rows(records(unpacked)), now)
-            scores = stamped(score_rows(records(unpacked)), now)
+            documents = stamped(records(unpacked), datetime.now(UTC))
             concurrently(
                 lake.spark,
-                lambda: lake.counters.append_once(counters, name),
-                lambda: lake.scores.append_once(scores, name),
+                lambda: lake.counters.append_once(counter_rows(documents), name),
+                lambda: lake.scores.append_once(score_rows(documents), name),
                 lambda: lake.quarantine.put(UNREADABLE_OBJECTS, unreadable(unpacked), name),
             )
 

@@ -63,7 +63,7 @@ def test_one_counter_is_read_without_the_histogram(spark, regular_dir):
 
 
 def test_vote_rows_come_straight_from_the_scan(spark, regular_dir):
-    plan = plan_of(stamped(score_rows(load(spark, regular_dir, "stats_snapshots")), RUN_TIME))
+    plan = plan_of(score_rows(stamped(load(spark, regular_dir, "stats_snapshots"), RUN_TIME)))
     assert "Exchange" not in operators(plan) and "watching" not in plan
 
 
