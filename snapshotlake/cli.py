@@ -68,6 +68,12 @@ def build_lake(spark: SparkSession, config: Config, args: Namespace) -> dict:
     return dict(counts.groupBy("table_name").sum("rows_stored").collect())
 
 
+def compact_lake(spark: SparkSession, config: Config, args: Namespace) -> dict:
+    """Merge the small files that watch-arrays leaves in the lake."""
+    config.lake(spark).compact(args.days)
+    return {"days": args.days}
+
+
 def init_warehouse(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """Create the warehouse's namespaces and tables, and check the keys of what they hold."""
     warehouse = config.warehouse(spark)
@@ -171,6 +177,7 @@ def build_parser() -> ArgumentParser:
     add(build_lake, _days).add_argument(
         "--from-arrays", metavar="STORE", help="read snapshots that were landed as JSON arrays"
     )
+    add(compact_lake, _days)
     add(init_warehouse).add_argument(
         "--reset", action="store_true", help="first drop both namespaces with all they hold"
     )

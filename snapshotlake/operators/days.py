@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.functions.dates import date_literal
@@ -27,6 +27,12 @@ def between_days(rows: DataFrame, day: str, first: date, last: date) -> DataFram
     return rows.where(f"{day} >= {date_literal(first)} AND {day} <= {date_literal(last)}")
 
 
+def days_within(days: Sequence[date], first: str, last: str) -> Column:
+    """The array of those ``days`` that lie between two date columns; a null bound is open."""
+    calendar = F.expr(f"CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)")
+    return F.filter(calendar, lambda day: day.between(F.nvl(first, day), F.nvl(last, day)))
+
+
 def with_adjacent_day(
     rows: DataFrame, day: str, days: Sequence[date], name: str, later: bool = False
 ) -> DataFrame:

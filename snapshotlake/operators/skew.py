@@ -9,7 +9,7 @@ every shard on the other. Without hot keys the plan is a plain join.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from snapshotlake.session import shuffle_tasks
@@ -125,10 +125,15 @@ def _key_hash(left: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _hottest(work: DataFrame) -> list[Row]:
-    most = SHARDS_PER_TASK * shuffle_tasks(work.sparkSession)
-    return (
-        work.where(f"work > {ROWS_PER_SHARD}")
-        .selectExpr("*", f"least(ceil(work / {ROWS_PER_SHARD}), {most}) AS shards")
+    """The keys whose ``work`` fills several shards, and alone half of a task's fair share."""
+    tasks, seen = shuffle_tasks(work.sparkSession), Observation()
+    shards = f"least(ceil(work / {ROWS_PER_SHARD}), {SHARDS_PER_TASK * tasks}) AS shards"
+    largest = (
+        work.observe(seen, F.sum("work").alias("total"))
+        .where(f"work > {ROWS_PER_SHARD}")
+        .selectExpr("*", shards)
         .orderBy(F.desc("work"))
         .take(MAX_HOT_KEYS)
     )
+    fair_share = seen.get["total"] / tasks if largest else 0
+    return [row for row in largest if row.work > fair_share / 2]

@@ -140,6 +140,11 @@ class Lake:
         rows = score_rows(stamped(documents, run_time))
         return self.scores.write(rows, self.mode, day_partitions(days), regroup=False)
 
+    def compact(self, days: Sequence[date]) -> None:
+        """Merge the small files that streamed batches have left on some days."""
+        merges = (partial(table.compact, day_partitions(days)) for table in self.tables.values())
+        concurrently(self.spark, *merges)
+
     def _quarantine_unidentified(self, catalog: DataFrame, days: Sequence[date]) -> int:
         refused = catalog.where("mal_id IS NULL").withColumn("reason", F.lit("no id"))
         return self.quarantine.put_days(RECORDS_WITHOUT_ID, refused, "snapshot_date", days)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapshotlake.operators.changes import row_changes
 from snapshotlake.operators.counting import counted
-from snapshotlake.operators.days import days_in
+from snapshotlake.operators.days import days_in, days_within
 from snapshotlake.operators.narrowing import MAX_BROADCAST_KEYS
 from snapshotlake.operators.skew import many_to_many_join
 from snapshotlake.plans.report import (
@@ -17,7 +17,7 @@ from snapshotlake.plans.report import (
 )
 from snapshotlake.schemas import SCORES, STORED_REPORT, VOTE_COLUMNS
 from snapshotlake.sources.journal import Journal
-from snapshotlake.sources.lookup import LookupTable
+from snapshotlake.sources.lookup import MIN_FOLDERS, LookupTable
 from snapshotlake.sources.scratch import materialized
 from snapshotlake.sources.table import Table
 
@@ -82,7 +82,7 @@ class StoredReport:
 class ReportLookup:
     """A stored copy of the report from which one id, or one title, can be read on its own."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, folders: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, folders: int = MIN_FOLDERS):
         self._copy = LookupTable(spark, path, STORED_REPORT, key, ["load_date"], folders)
 
     def refresh(self, report: DataFrame) -> None:
@@ -101,19 +101,13 @@ class ReportLookup:
 def answer_by_id(report: ReportLookup, requests: DataFrame) -> DataFrame:
     """The report rows in each request's day range for its ``anime_id``; a null bound is open.
 
-    Ranges are cut to the days that the report spans and expanded to single days. The join is then
-    on equality alone, and never compares a request with rows that it does not return.
+    A range is expanded to the report days within it. The join is then on equality alone, and never
+    compares a request with rows that it does not return.
     """
     asked = requests.where("anime_id IS NOT NULL")
     rows = report.candidates(asked)
-    first, last = rows.agg(F.min("load_date"), F.max("load_date")).first()
-    days = (
-        asked.withColumn("from_date", F.greatest("from_date", F.lit(first)))
-        .withColumn("to_date", F.least("to_date", F.lit(last)))
-        .where(F.lit(first).isNotNull() & F.expr("from_date <= to_date"))
-        .selectExpr("*", "explode(sequence(0, datediff(to_date, from_date))) AS step")
-        .selectExpr("request_id", "anime_id", "date_add(from_date, step) AS load_date")
-    )
+    in_range = days_within(days_in(rows, "load_date"), "from_date", "to_date")
+    days = asked.select("request_id", "anime_id", F.explode(in_range).alias("load_date"))
     return many_to_many_join(days, rows, _GRAIN).select("request_id", *REPORT_COLUMNS)
 
 

@@ -58,8 +58,8 @@ class Warehouse:
         self.history_tables = (self.titles, self.counters, self.scores)
         self.tables = (*self.staging_tables, *self.history_tables)
         self.report = StoredReport(spark, f"{root}/{declared.REPORT_NAME.replace('.', '/')}")
-        self.by_id = ReportLookup(spark, f"{root}/lookups/by_id", "anime_id")
-        self.by_title = ReportLookup(spark, f"{root}/lookups/by_title", "anime_title")
+        self.by_id = ReportLookup(spark, f"{root}/lookups/by_id", "anime_id", buckets)
+        self.by_title = ReportLookup(spark, f"{root}/lookups/by_title", "anime_title", buckets)
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
     def create(self) -> "Warehouse":

@@ -23,25 +23,33 @@ HISTORY_INPUTS = ("title_history", "counter_history", "score_history")
 
 _BYTES_PER_BUCKET = 256 * 2**20
 
+# The most buckets that Spark allows a table by default.
+_MAX_BUCKETS = 100_000
+
 
 def load_histories(spark: SparkSession, data_dir: str) -> Histories:
     """Scan the three given history tables."""
     return Histories(*(load(spark, data_dir, name) for name in HISTORY_INPUTS))
 
 
-def namespace_of(root: str) -> str:
-    """A namespace named like an output folder, so that runs in one session never share tables."""
-    return root.rpartition("/")[2]
+def unique_name(folder: str) -> str:
+    """A name in SQL for an output folder, so that runs in one session never share tables."""
+    return folder.rpartition("/")[2]
 
 
-def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse in a new folder, bucketed if the given histories would fill a bucket per core."""
+def history_buckets(spark: SparkSession, data_dir: str) -> int:
+    """The number of well-sized buckets that the largest of the given histories would fill."""
     storage = Storage(spark)
     paths = filter(storage.exists, (input_path(data_dir, name) for name in HISTORY_INPUTS))
-    buckets = math.ceil(max(map(storage.size, paths), default=0) / _BYTES_PER_BUCKET)
+    return math.ceil(max(map(storage.size, paths), default=0) / _BYTES_PER_BUCKET)
+
+
+def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse in a new folder, bucketed if the given histories would fill a bucket per core."""
+    buckets = min(history_buckets(spark, data_dir), _MAX_BUCKETS)
     is_large = buckets > spark.sparkContext.defaultParallelism
     root = output_folder(spark, "warehouse")
-    return Warehouse(spark, root, f"{namespace_of(root)}_", buckets if is_large else 0)
+    return Warehouse(spark, root, f"{unique_name(root)}_", buckets if is_large else 0)
 
 
 def copy_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:

@@ -20,7 +20,7 @@ from snapshotlake.plans.lake_builds import (
     flatten_catalog,
     flatten_statistics,
 )
-from snapshotlake.queries.common import RUN_TIME, namespace_of
+from snapshotlake.queries.common import RUN_TIME, unique_name
 from snapshotlake.schemas import BIGINT, INT, STRING, struct
 from snapshotlake.session import concurrently
 from snapshotlake.sources.inputs import load, load_spread
@@ -174,4 +174,4 @@ def _new_lake(spark: SparkSession) -> Lake:
 
 def _named_lake(spark: SparkSession) -> Lake:
     lake = _new_lake(spark)
-    return lake.register(namespace_of(lake.root))
+    return lake.register(unique_name(lake.root))

@@ -15,7 +15,8 @@ from snapshotlake.plans.stored_report import (
     answer_by_id,
     answer_by_title,
 )
-from snapshotlake.queries.common import load_histories
+from snapshotlake.plans.warehouse_tables import REPORT_COMMENT
+from snapshotlake.queries.common import history_buckets, load_histories, unique_name
 from snapshotlake.sources.inputs import load
 from snapshotlake.sources.scratch import output_folder
 
@@ -114,11 +115,13 @@ def export_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(rows: DataFrame) -> StoredReport:
     stored = StoredReport(rows.sparkSession, output_folder(rows.sparkSession, "report"))
+    stored.table.register(unique_name(stored.table.path), REPORT_COMMENT)
     stored.refresh(rows)
     return stored
 
 
 def _lookup(spark: SparkSession, data_dir: str, key: str) -> ReportLookup:
-    lookup = ReportLookup(spark, output_folder(spark, f"report_by_{key}"), key)
+    folder = output_folder(spark, f"report_by_{key}")
+    lookup = ReportLookup(spark, folder, key, history_buckets(spark, data_dir))
     lookup.refresh(report.daily_report(load_histories(spark, data_dir)))
     return lookup

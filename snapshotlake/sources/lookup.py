@@ -9,14 +9,19 @@ from pyspark.sql.types import StructType
 
 from snapshotlake.schemas import INT, struct
 from snapshotlake.sources.journal import Journal
+from snapshotlake.sources.scratch import local_table
 from snapshotlake.sources.table import Table
 
+MIN_FOLDERS = 16
+MAX_FOLDERS = 20_000
+
 
 class LookupTable:
     """Rows hashed into folders by one key, and sorted by it within each file.
 
-    A lookup opens only its key's folder, and Parquet's min/max statistics then skip the row groups
-    and pages of other keys. The folder count is fixed when the table is first used.
+    A lookup lists and opens only its key's folder, and Parquet's min/max statistics then skip the
+    row groups and pages of other keys. ``folders`` should grow with the table, at a few hundred
+    megabytes each. It is kept within bounds, and fixed when the table is first used.
     """
 
     def __init__(
@@ -26,11 +31,11 @@ class LookupTable:
         schema: StructType,
         key: str,
         then_by: Sequence[str] = (),
-        folders: int = 16,
+        folders: int = MIN_FOLDERS,
     ):
         self.key = key
         self._key_type = schema[key].dataType
-        self._wanted_folders = folders
+        self._wanted_folders = min(max(folders, MIN_FOLDERS), MAX_FOLDERS)
         stored = StructType([*schema, *struct(key_hash=INT)])
         self._table = Table(spark, path, stored, ["key_hash"], sort_by=[key, *then_by])
 
@@ -40,8 +45,8 @@ class LookupTable:
 
     def get(self, value: int | str) -> DataFrame:
         """The rows with one key."""
-        wanted = (F.col("key_hash") == self._folder(F.lit(value))) & (F.col(self.key) == value)
-        return self._table.read().where(wanted).drop("key_hash")
+        request = local_table(self._table.spark, [(value,)], struct(**{self.key: self._key_type}))
+        return self.candidates(request).where(F.col(self.key) == value)
 
     def candidates(self, requests: DataFrame) -> DataFrame:
         """The rows in the folders that the requests' keys hash to, ready to be joined to them."""

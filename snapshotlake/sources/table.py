@@ -133,14 +133,18 @@ class Table:
                 self._storage.move(f"{incoming}/{subfolder}", f"{self.path}/{subfolder}")
             if held:
                 on = list(dict.fromkeys([*keys, *self.partition_by]))
-                kept = self.read(held).join(self._scan(incoming), on, "left_anti")
-                kept.write.parquet(f"{folder}/kept")
-                self._storage.write_marker(f"{folder}/_complete")
-                self._swap_in(folder)
+                self._rewrite(self.read(held).join(self._scan(incoming), on, "left_anti"), folder)
         self._announce(report.partitions)
         log.info("upserted %d rows into %s", report.rows_written, self.path)
         return report
 
+    def compact(self, partitions: Iterable[Partition]) -> None:
+        """Merge the small files that appends have left in partitions, as safely as ``upsert``."""
+        self._finish_stopped_upserts()
+        with self._storage.work_folder(f"{self.path}/_upserts") as folder:
+            self._rewrite(self.read(partitions), folder)
+        self._announce([])
+
     def append_once(self, rows: DataFrame, batch: str) -> list[Partition]:
         """Append a named batch exactly once, however often the call is stopped and repeated.
 
@@ -205,6 +209,12 @@ class Table:
             F.collect_set(F.struct(*self.partition_by)).alias("partitions"),
         ]
 
+    def _rewrite(self, kept: DataFrame, folder: str) -> None:
+        """Replace partitions with their ``kept`` rows and any incoming rows in a work folder."""
+        kept.write.parquet(f"{folder}/kept")
+        self._storage.write_marker(f"{folder}/_complete")
+        self._swap_in(folder)
+
     def _swap_in(self, folder: str) -> None:
         kept = self.spark.read.schema(self.schema).parquet(f"{folder}/kept")
         self._save(self._scan(f"{folder}/incoming").union(kept), self.path)

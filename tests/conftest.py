@@ -19,12 +19,11 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     root = tmp_path_factory.mktemp("spark")
+    # Tasks get a second attempt, as they would on a cluster.
     session = build_session(
         "local[*,2]",
         {
             "spark.driver.memory": "6g",
-            # The inputs are too small for the JVM's optimizing compiler to pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),

@@ -51,8 +51,8 @@ def test_hot_keys_beyond_the_tracked_ones_are_still_joined_in_full(
     assert rows_of(lookup_join(rows, lookup, ["key"])) == rows_of(rows)
 
 
-def test_without_hot_keys_the_join_is_plain(spark):
-    rows = spark.range(100).selectExpr("id AS key")
+def test_keys_that_are_large_but_even_get_a_plain_join(spark, small_shards):
+    rows = spark.range(10_000).selectExpr("id % 100 AS key")
     assert SHARD not in plan_of(lookup_join(rows, rows.selectExpr("key", "1 AS one"), ["key"]))
 
 

@@ -70,8 +70,8 @@ def test_the_published_changes_survive_a_restart_and_lead_to_the_new_report(
 
 @pytest.mark.parametrize(("key", "value"), [("anime_id", 4), ("anime_title", "Alpha")])
 def test_a_lookup_reads_one_folder_and_pushes_its_key_down(spark, folder, stale, key, value):
-    ReportLookup(spark, f"{folder}/lookup", key, folders=4).refresh(stale.read())
+    ReportLookup(spark, f"{folder}/lookup", key, folders=40).refresh(stale.read())
     found = ReportLookup(spark, f"{folder}/lookup", key).get(value)
     assert rows_of(found) == rows_of(stale.read().where(F.col(key) == value)) != []
-    assert "PartitionFilters: [isnotnull(key_hash" in plan_of(found)
+    assert len(found.inputFiles()) == 1 < len(data_files(f"{folder}/lookup"))
     assert f"EqualTo({key},{value})" in plan_of(found)

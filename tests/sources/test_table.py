@@ -95,6 +95,14 @@ def test_a_named_batch_is_appended_once_however_often_it_is_tried(table, incomin
     assert table.read().count() == len(STORED) + 2 * len(INCOMING)
 
 
+def test_compaction_merges_the_files_of_its_partitions_and_keeps_every_row(table, incoming):
+    table.write(incoming, "append")
+    before = rows_of(table.read())
+    table.compact([("2024/1/1",), ("never",)])
+    assert len(data_files(table.folder(("2024/1/1",)))) == 1
+    assert rows_of(table.read()) == before
+
+
 def test_a_registered_table_shows_old_and_new_partitions_in_sql(spark, table, incoming, prefix):
     table.register(f"{prefix}table", "It's commented")
     table.write(incoming, "append")

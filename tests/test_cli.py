@@ -76,6 +76,7 @@ def test_snapshots_that_another_crawler_landed_as_arrays_are_usable(spark, run,
     put_array(f"{folder}/other", "all_anime", [{"mal_id": 8}])
     put_array(f"{folder}/other", "anime_stats", [{"mal_id": 8, "data": {"total": 3}}])
     run(f"watch-arrays {folder}/other")
+    run(f"compact-lake --day {DAY_1}")
     assert rows_of(Config.read(config).lake(spark).counters.read(), "mal_id", "total") == [(8, 3)]
     built = run(f"build-lake --day {DAY_1} --from-arrays {folder}/other")
     assert built == {"all_anime": 1, "anime_stats": 1}
