@@ -1,10 +1,13 @@
 """Checks on the snapshots and on staging, to run before anything is promoted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.analytics.latest import closing, day_by_day
 from snapshotlake.analytics.votes import daily_summary
+from snapshotlake.functions.columns import any_of, sum_of
 from snapshotlake.functions.dates import calendar_day, is_bad_date, written_date
 from snapshotlake.operators.census import count_json_values
 from snapshotlake.operators.documents import with_document
@@ -43,26 +46,30 @@ def catalog_findings(catalog: DataFrame) -> DataFrame:
 
 def statistics_findings(documents: DataFrame) -> DataFrame:
     """One row per statistics document and ``rule`` that it breaks."""
-    is_complete = f"""coalesce(
-        sort_array(data.scores.score) = sequence({SCORES[0]}L, {SCORES[-1]}L)
-        AND forall(data.scores, b -> b.votes >= 0 AND b.percentage IS NOT NULL), false)"""
-    measured = documents.selectExpr(
-        "*",
-        f"{is_complete} AS is_complete",
-        "aggregate(data.scores.votes, 0D, (sum, votes) -> sum + votes) AS all_votes",
+    data, buckets = F.col("data"), F.col("data.scores")
+    has_each_score = F.sort_array(buckets["score"]) == F.lit(list(SCORES)).cast("array<bigint>")
+    is_filled = F.forall(buckets, lambda b: (b["votes"] >= 0) & b["percentage"].isNotNull())
+    measured = documents.withColumns(
+        {
+            "is_complete": (has_each_score & is_filled).eqNullSafe(True),
+            "all_votes": F.aggregate(buckets["votes"], F.lit(0.0), lambda so_far, n: so_far + n),
+        }
     )
-    unfit = " OR ".join(f"(data.{name} >= 0) IS NOT TRUE" for name in COUNTERS)
-    parts = " + ".join(f"CAST(data.{name} AS DECIMAL(20))" for name in LIST_STATES)
-    is_off = f"abs(b.percentage - try_divide(100D * b.votes, all_votes)) > {PERCENTAGE_TOLERANCE}D"
+
+    def is_off(bucket: Column) -> Column:
+        share = F.try_divide(100.0 * bucket["votes"], "all_votes")
+        return F.abs(bucket["percentage"] - share) > PERCENTAGE_TOLERANCE
+
+    has_unfit_counter = any_of(data[name].isNull() | (data[name] < 0) for name in COUNTERS)
+    is_complete, is_empty = F.col("is_complete"), F.array_size(buckets).eqNullSafe(0)
     rules = {
-        "no_data": "data IS NULL",
-        "counter": f"data IS NOT NULL AND ({unfit})",
-        "total": f"data.total <> {parts}",
-        "buckets": "data IS NOT NULL AND NOT is_complete AND NOT array_size(data.scores) <=> 0",
-        "percentage": f"is_complete AND exists(data.scores, b -> {is_off})",
+        "no_data": data.isNull(),
+        "counter": data.isNotNull() & has_unfit_counter,
+        "total": data["total"] != sum_of(data[name].cast("decimal(20)") for name in LIST_STATES),
+        "buckets": data.isNotNull() & ~is_complete & ~is_empty,
+        "percentage": is_complete & F.exists(buckets, is_off),
     }
-    conditions = {name: F.expr(rule) for name, rule in rules.items()}
-    return violations(measured, conditions).select(*_FINDING)
+    return violations(measured, rules).select(*_FINDING)
 
 
 def reversions(documents: DataFrame) -> DataFrame:
@@ -113,14 +120,6 @@ def staging_verdicts(inspected: DataFrame) -> DataFrame:
 
 def staging_faults(inspected: DataFrame) -> DataFrame:
     """One row per offending ``field`` of each document, with its ``value`` and a ``reason``."""
-    counters = ", ".join(f"IF(document.{name} IS NULL, '$.{name}', NULL)" for name in COUNTERS)
-    buckets = ", ".join(
-        f"IF(b.{name} IS NULL, '$.scores[' || i || '].{name}', NULL)" for name in STORED_BUCKET
-    )
-    fields = f"""array_compact(concat(
-        array(IF(anime_id IS NULL, 'anime_id', NULL)),
-        IF(document IS NULL, array('scores'), array({counters})),
-        flatten(transform(coalesce(document.scores, array()), (b, i) -> array({buckets})))))"""
     reason = """CASE
         WHEN field = 'anime_id' OR is_variant_null(found) THEN 'null'
         WHEN field = 'scores' THEN IF(scores IS NULL, 'null', 'not a JSON object')
@@ -128,17 +127,12 @@ def staging_faults(inspected: DataFrame) -> DataFrame:
         WHEN schema_of_variant(found) = 'STRING' THEN 'quoted'
         WHEN schema_of_variant(found) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'out of range'
         ELSE 'not a number' END AS reason"""
+    value = "IF(field = 'scores', scores, to_json(found)) AS value"
     return (
         with_document(inspected.where("is_faulty"), "untyped", "scores", VARIANT)
-        .selectExpr("*", f"explode({fields}) AS field")
-        .selectExpr("*", "IF(field LIKE '$%', try_variant_get(untyped, field), NULL) AS found")
-        .selectExpr(
-            "anime_id",
-            "load_date",
-            "field",
-            "IF(field = 'scores', scores, to_json(found)) AS value",
-            reason,
-        )
+        .withColumn("field", F.explode(_offending_fields()))
+        .withColumn("found", F.expr("IF(field LIKE '$%', try_variant_get(untyped, field), NULL)"))
+        .selectExpr("anime_id", "load_date", "field", value, reason)
     )
 
 
@@ -150,3 +144,20 @@ def schema_drift(objects: DataFrame) -> DataFrame:
         F.expr("min(snapshot_date) AS first_day"),
         F.expr("max(snapshot_date) AS last_day"),
     )
+
+
+def _offending_fields() -> Column:
+    """The staged columns that are unusable, and the JSON paths of the values that are unfit."""
+    document = F.col("document")
+
+    def unfit(parent: Column, path: Column, names: Iterable[str]) -> Column:
+        paths = {name: F.concat(path, F.lit(f".{name}")) for name in names}
+        return F.array(*(F.when(parent[name].isNull(), each) for name, each in paths.items()))
+
+    def in_bucket(bucket: Column, index: Column) -> Column:
+        return unfit(bucket, F.format_string("$.scores[%s]", index), STORED_BUCKET)
+
+    in_row = F.array(F.when(F.isnull("anime_id"), "anime_id"), F.when(document.isNull(), "scores"))
+    in_counters = F.when(document.isNotNull(), unfit(document, F.lit("$"), COUNTERS))
+    in_histogram = F.flatten(F.transform(document["scores"], in_bucket))
+    return F.array_compact(F.flatten(F.array_compact(F.array(in_row, in_counters, in_histogram))))

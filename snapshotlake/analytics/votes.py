@@ -1,24 +1,24 @@
 """What the vote histograms say: summaries, a ranking and sudden floods."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.analytics.latest import closing, day_by_day
+from snapshotlake.functions.columns import sum_of
 from snapshotlake.operators.ordering import rank_descending
 from snapshotlake.plans.report import IS_EXPECTED_SCORE, latest_votes
 from snapshotlake.schemas import SCORES, VOTE_COLUMNS
 from snapshotlake.sources.scratch import materialize
 
-_BUCKETS = dict(zip(SCORES, VOTE_COLUMNS, strict=True))
-_ALL_VOTES = " + ".join(VOTE_COLUMNS)
-_POINTS = " + ".join(f"{score}D * {votes}" for score, votes in _BUCKETS.items())
+_COLUMN_OF_SCORE = dict(zip(SCORES, VOTE_COLUMNS, strict=True))
 
 
 def current_votes(scores: DataFrame) -> DataFrame:
     """Each id's latest votes per bucket, with missing and negative ones as 0, and their sum."""
-    counted = [f"greatest(bigint({name}), 0) AS {name}" for name in VOTE_COLUMNS]
-    latest = latest_votes(scores, ["anime_id"]).selectExpr("anime_id", *counted)
-    return latest.selectExpr("*", f"{_ALL_VOTES} AS votes")
+    counted = {name: F.greatest(F.col(name).cast("bigint"), F.lit(0)) for name in VOTE_COLUMNS}
+    return latest_votes(scores, ["anime_id"]).withColumns(counted).withColumn("votes", _all_votes())
 
 
 def extreme_votes(documents: DataFrame, **also: str) -> DataFrame:
@@ -36,41 +36,42 @@ def extreme_votes(documents: DataFrame, **also: str) -> DataFrame:
 def daily_summary(documents: DataFrame) -> DataFrame:
     """The count, mean, spread, median and mode of each title's closing histogram of each day."""
     day = ["mal_id", "snapshot_date"]
+    tallies = [
+        F.expr(f"sum(IF(score = {score}, votes, 0)) AS {name}")
+        for score, name in _COLUMN_OF_SCORE.items()
+    ]
+    squares = sum_of(n * (score - F.col("mean_score")) ** 2 for score, n in _histogram().items())
     # The tally groups by the same keys as the closing document, so it adds no shuffle.
-    tallies = (
+    return (
         closing(documents, buckets="data.scores")
-        .selectExpr(*day, "inline(buckets)")
+        .select(*day, F.inline("buckets"))
         .where(f"{IS_EXPECTED_SCORE} AND votes > 0")
         .groupBy(day)
-        .agg(*(F.expr(f"sum(IF(score = {k}, votes, 0)) AS {name}") for k, name in _BUCKETS.items()))
-    )
-    squares = " + ".join(f"{name} * pow({k} - mean_score, 2)" for k, name in _BUCKETS.items())
-    halfway = " ".join(
-        f"WHEN {' + '.join(VOTE_COLUMNS[:k])} >= votes - votes DIV 2 THEN {k}" for k in SCORES
-    )
-    listed = ", ".join(VOTE_COLUMNS)
-    return tallies.selectExpr(
-        "*", f"{_ALL_VOTES} AS votes", f"({_POINTS}) / ({_ALL_VOTES}) AS mean_score"
-    ).selectExpr(
-        *day,
-        "votes",
-        "mean_score",
-        f"sqrt(({squares}) / votes) AS stddev_score",
-        f"CASE {halfway} END AS median_score",
-        f"int(array_position(array({listed}), greatest({listed}))) AS mode_score",
+        .agg(*tallies, F.sum("votes").alias("votes"))
+        .withColumn("mean_score", _points() / F.col("votes"))
+        .select(
+            *day,
+            "votes",
+            "mean_score",
+            F.sqrt(squares / F.col("votes")).alias("stddev_score"),
+            _median_score().alias("median_score"),
+            _mode_score().alias("mode_score"),
+        )
     )
 
 
 def bayesian_ranking(scores: DataFrame, prior_votes: int = 100) -> DataFrame:
     """Rank titles by their mean vote after adding ``prior_votes`` votes at the overall mean."""
     voted = current_votes(scores).where("votes > 0")
-    titles = materialize(voted.selectExpr("anime_id", "votes", f"{_POINTS} AS points"))
-    overall = titles.agg(F.expr("sum(points) / sum(double(votes))")).first()[0]
-    weighted = titles.withColumn("overall", F.lit(overall).cast("double")).selectExpr(
+    titles = materialize(voted.select("anime_id", "votes", _points().alias("points")))
+    points, votes = F.col("points"), F.col("votes")
+    (overall,) = titles.agg(F.sum(points) / F.sum(votes.cast("double"))).first()
+    prior_points = prior_votes * F.lit(overall).cast("double")
+    weighted = titles.select(
         "anime_id",
         "votes",
-        "points / votes AS mean_score",
-        f"(points + {prior_votes} * overall) / (votes + {prior_votes}) AS weighted_score",
+        (points / votes).alias("mean_score"),
+        ((points + prior_points) / (votes + prior_votes)).alias("weighted_score"),
     )
     return rank_descending(weighted, [], "weighted_score", "rank")
 
@@ -86,13 +87,34 @@ def bursts(
     gain = F.col("votes") - F.lag("votes").over(by_day)
     gap = F.datediff("snapshot_date", F.lag("snapshot_date").over(by_day))
     earlier = F.array(*(F.lag("rate", back).over(by_day) for back in range(1, lookback + 1)))
-    median = f"(earlier[{(lookback - 1) // 2}] + earlier[{lookback // 2}]) / 2"
+    rates = F.sort_array("earlier")
+    median = (rates[(lookback - 1) // 2] + rates[lookback // 2]) / 2
     return (
         extreme_votes(documents)
         .withColumns({"gain": gain, "rate": gain / gap})
         .withColumn("earlier", earlier)
-        .where(f"gain >= {min_gain} AND earlier[{lookback - 1}] IS NOT NULL")
-        .withColumn("earlier", F.sort_array("earlier"))
-        .selectExpr("mal_id", "snapshot_date", "score", "gain", "rate", f"{median} AS usual_rate")
+        .where((F.col("gain") >= min_gain) & F.col("earlier")[lookback - 1].isNotNull())
+        .select("mal_id", "snapshot_date", "score", "gain", "rate", median.alias("usual_rate"))
         .where(F.col("rate") > factor * F.col("usual_rate"))
     )
+
+
+def _histogram() -> dict[int, Column]:
+    return {score: F.col(name) for score, name in _COLUMN_OF_SCORE.items()}
+
+
+def _all_votes() -> Column:
+    return sum_of(_histogram().values())
+
+
+def _points() -> Column:
+    return sum_of(float(score) * votes for score, votes in _histogram().items())
+
+
+def _median_score() -> Column:
+    running = zip(SCORES, accumulate(_histogram().values()), strict=True)
+    return F.coalesce(*(F.when(below >= F.col("votes") - below, score) for score, below in running))
+
+
+def _mode_score() -> Column:
+    return F.array_position(F.array(*VOTE_COLUMNS), F.greatest(*VOTE_COLUMNS)).cast("int")

@@ -1 +1 @@
-"""Column expressions: strict JSON typing, dates, storage keys and title text."""
+"""Column expressions: strict JSON typing, dates, storage keys, title text and vectors."""

@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A cast alone would also take ``2019`` and ``2019-4-3`` for dates.
+_FULL_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}"
+
 
 def date_literal(day: date) -> str:
     """A date as SQL text. Unlike ``lit``, this is right for any year of the calendar."""
@@ -13,9 +16,8 @@ def date_literal(day: date) -> str:
 
 def written_date(text: str) -> Column:
     """The ``YYYY-MM-DD`` date that a text column begins with, or null; offsets are ignored."""
-    start = f"left({text}, 10)"
-    shaped = f"{start} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
-    return F.expr(f"IF({shaped}, TRY_CAST({start} AS DATE), NULL)")
+    start = F.substring(text, 1, 10)
+    return F.when(start.rlike(_FULL_DATE), start.try_cast("date"))
 
 
 def is_bad_date(text: str) -> Column:
@@ -25,7 +27,7 @@ def is_bad_date(text: str) -> Column:
 
 def calendar_day(timestamp: str) -> Column:
     """The day on which a timestamp column falls."""
-    return F.expr(f"CAST({timestamp} AS DATE)")
+    return F.col(timestamp).cast("date")
 
 
 def week_start(day: str) -> Column:
@@ -35,7 +37,8 @@ def week_start(day: str) -> Column:
 
 def newest_first(timestamp: str) -> Column:
     """A value that ascends as a timestamp column descends, with nulls last."""
-    return F.expr(f"struct({timestamp} IS NULL, TIMESTAMP_NTZ '1970-01-01 00:00:00' - {timestamp})")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.struct(F.isnull(timestamp), epoch - F.col(timestamp))
 
 
 def epoch_millis(moment: datetime) -> int:

@@ -12,115 +12,115 @@ on its own. The rules, by Spark type:
 - ``variant``: anything.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapshotlake.schemas import BIGINT, STRING, struct
-
-_IS_NUMERIC = "schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN')"
+from snapshotlake.functions.columns import any_of
+from snapshotlake.schemas import BIGINT, STRING, VARIANT, struct
 
-# No cast may fail, even behind its check: Spark pushes variant casts down into Parquet scans.
-_LEAVES = {
-    "bigint": "IF(schema_of_variant({0}) = 'BIGINT', TRY_CAST({0} AS BIGINT), NULL)",
-    "int": "IF(" + _IS_NUMERIC + ", TRY_CAST(TRY_CAST({0} AS DECIMAL(10, 0)) AS INT), NULL)",
-    "double": "IF(" + _IS_NUMERIC + ", TRY_CAST({0} AS DOUBLE), NULL)",
-    "string": "IF(schema_of_variant({0}) = 'STRING', TRY_CAST({0} AS STRING), NULL)",
-    "boolean": "IF(schema_of_variant({0}) = 'BOOLEAN', TRY_CAST({0} AS BOOLEAN), NULL)",
-    "map<string,variant>": "TRY_CAST({0} AS MAP<STRING, VARIANT>)",
-    "variant": "{0}",
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
 }
-_LOOKS_LIKE_ANOTHER_KIND = (
-    "left({0}, 1) || right({0}, 1) IN ('[]', '{{}}')"
-    """ OR {0} RLIKE '^(true|false|"-?Infinity"|-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?)$'"""
-)
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'fault')"
-)
-
-
-def quoted(name: str) -> str:
-    """Quote a column name for use in SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
 
-def from_variant(column: str, as_type: T.DataType) -> Column:
-    """Convert a variant column to ``as_type`` under the strict rules."""
-    return F.expr(_convert(column, as_type))
+# What ``from_json`` makes of a value that is no string when it is asked for one.
+_OTHER_KINDS = r'(?s)^(\[.*\]|\{.*\}|true|false|"-?Infinity"|-?\d+(\.\d+)?([eE][-+]?\d+)?)$'
 
 
-def from_text(column: str, as_type: T.DataType) -> Column:
-    """Parse a text column under the strict rules; null unless all of it is one JSON value.
+def from_text(text: Column, as_type: T.DataType) -> Column:
+    """Parse text under the strict rules; null unless all of it is one JSON value.
 
-    Most documents already have the declared types, and ``from_json`` reads those about four times
-    as fast as checking each value. Only the documents it finds fault with are read again as
-    variants. It turns any value into a string without complaint, so a string that looks like
-    another kind of JSON value counts as a fault too.
+    Most documents already have the declared types, and ``from_json`` reads those several times as
+    fast as checking each value. Only the documents it finds fault with are read again as variants.
+    It turns any value into a string without complaint, so a string that looks like another kind of
+    JSON value counts as a fault too.
     """
-    if isinstance(as_type, T.ArrayType):
-        loose_type = T.ArrayType(T.VariantType())
-        converted = f"transform(loose.value[0], item -> {_convert('item', as_type.elementType)})"
-    else:
-        loose_type = T.VariantType()
-        converted = _convert("loose.value[0]", as_type)
-    careful = _parse(column, loose_type, "loose", converted, otherwise="NULL")
-    if as_type == loose_type:
-        return F.expr(careful)
-    return F.expr(_parse(column, as_type, "exact", "exact.value[0]", otherwise=careful))
-
-
-def _convert(value: str, as_type: T.DataType, depth: int = 0) -> str:
-    inner = f"inner{depth}"
-    if isinstance(as_type, T.ArrayType):
-        element = _convert(inner, as_type.elementType, depth + 1)
-        return f"transform(TRY_CAST({value} AS ARRAY<VARIANT>), {inner} -> {element})"
-    if isinstance(as_type, T.StructType):
-        types = {quoted(field.name): field.dataType for field in as_type}
-        members = ", ".join(f"{name}: VARIANT" for name in types)
-        fields = ", ".join(
-            _convert(f"{inner}.{name}", kind, depth + 1) + f" AS {name}"
-            for name, kind in types.items()
-        )
-        return _let(
-            inner,
-            f"TRY_CAST({value} AS STRUCT<{members}>)",
-            f"IF({inner} IS NULL, NULL, struct({fields}))",
-        )
-    return _LEAVES[as_type.simpleString()].format(value)
-
-
-def _parse(text: str, as_type: T.DataType, name: str, then: str, otherwise: str) -> str:
-    """Parse ``text`` inside an envelope that ends with the text's own hash.
-
-    The parser stops after the first complete value. It reaches the closing hash with exactly one
-    value read only if the text is neither cut off nor followed by anything.
+    if as_type == VARIANT:
+        return _parse_whole(text, VARIANT)
+    # One variant per element keeps a long array clear of the size limit of a single variant.
+    untyped = T.ArrayType(VARIANT) if isinstance(as_type, T.ArrayType) else VARIANT
+    value_by_value = from_variant(_parse_whole(text, untyped), as_type)
+    return F.coalesce(_parse_whole(text, as_type), value_by_value)
+
+
+def from_variant(value: Column, as_type: T.DataType) -> Column:
+    """Convert a variant to ``as_type`` under the strict rules."""
+    # No cast may fail, even behind its check: Spark pushes variant casts down into Parquet scans.
+    match as_type:
+        case T.ArrayType(elementType=element_type):
+            elements = value.try_cast(T.ArrayType(VARIANT))
+            return F.transform(elements, lambda element: from_variant(element, element_type))
+        case T.StructType():
+            members = value.try_cast(struct(**dict.fromkeys(as_type.names, VARIANT)))
+            return _using(members, lambda found: _typed_members(found, as_type))
+        case T.IntegerType():
+            return F.when(_may_be_number(value), value.try_cast("decimal(10, 0)").try_cast("int"))
+        case T.DoubleType():
+            return F.when(_may_be_number(value), value.try_cast("double"))
+        case T.LongType() | T.StringType() | T.BooleanType():
+            name = as_type.simpleString().upper()
+            return F.when(F.schema_of_variant(value) == name, value.try_cast(name))
+        case T.MapType(valueType=T.VariantType()) | T.VariantType():
+            return value.try_cast(as_type)
+    raise TypeError(f"JSON has no rule for {as_type.simpleString()}")
+
+
+def _typed_members(members: Column, as_type: T.StructType) -> Column:
+    fields = (from_variant(members[each.name], each.dataType).alias(each.name) for each in as_type)
+    return F.when(members.isNotNull(), F.struct(*fields))
+
+
+def _may_be_number(value: Column) -> Column:
+    """Rule out the two other kinds of variant that Spark would cast to a number."""
+    return ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+
+
+def _parse_whole(text: Column, as_type: T.DataType) -> Column:
+    """What ``from_json`` reads, if it read all of the text and had no trouble; else null.
+
+    It stops after the first complete value, so the text is put in an envelope that ends with the
+    text's own hash. That is reached, with exactly one value read, only if the text is neither cut
+    off nor followed by anything.
     """
-    envelope = f"""concat('{{"value":[', {text}, '],"seal":', string(xxhash64({text})), '}}')"""
-    schema = struct(value=T.ArrayType(as_type), seal=BIGINT, fault=STRING).json()
-    checks = [
-        f"{name}.fault IS NULL AND size({name}.value) = 1 AND {name}.seal = xxhash64({text})",
-        *(f"({doubt}) IS NOT TRUE" for doubt in _doubtful_strings(f"{name}.value[0]", as_type)),
-    ]
-    parsed = f"from_json({envelope}, '{schema}', {_STANDARD_JSON})"
-    return _let(name, parsed, f"IF({' AND '.join(checks)}, {then}, {otherwise})")
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and let ``body`` refer to it as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _doubtful_strings(value: str, as_type: T.DataType, depth: int = 0) -> list[str]:
-    """Conditions under which a string inside ``value`` may not have been a JSON string."""
-    if isinstance(as_type, T.ArrayType):
-        element = f"element{depth}"
-        doubts = _doubtful_strings(element, as_type.elementType, depth + 1)
-        return [f"exists({value}, {element} -> {' OR '.join(doubts)})"] if doubts else []
-    if isinstance(as_type, T.StructType):
-        return [
-            doubt
-            for field in as_type
-            for doubt in _doubtful_strings(f"{value}.{quoted(field.name)}", field.dataType, depth)
-        ]
-    return [_LOOKS_LIKE_ANOTHER_KIND.format(value)] if as_type == STRING else []
+    seal = F.xxhash64(text)
+    ending = F.concat(F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), text, ending)
+    schema = struct(items=T.ArrayType(as_type), seal=BIGINT, fault=STRING)
+
+    def opened(parsed: Column) -> Column:
+        items = parsed["items"]
+        intact = parsed["fault"].isNull() & (F.size(items) == 1) & (parsed["seal"] == seal)
+        value = items[0]
+        if _holds_string(as_type):
+            value = F.when(_has_doubtful_string(value, as_type), None).otherwise(value)
+        return F.when(intact, value)
+
+    return _using(F.from_json(envelope, schema, _STANDARD_JSON), opened)
+
+
+def _has_doubtful_string(value: Column, as_type: T.DataType) -> Column:
+    match as_type:
+        case T.ArrayType(elementType=element_type):
+            return F.exists(value, lambda element: _has_doubtful_string(element, element_type))
+        case T.StructType():
+            fields = (each for each in as_type if _holds_string(each.dataType))
+            return any_of(_has_doubtful_string(value[each.name], each.dataType) for each in fields)
+    return value.rlike(_OTHER_KINDS)
+
+
+def _holds_string(as_type: T.DataType) -> bool:
+    match as_type:
+        case T.ArrayType(elementType=element_type):
+            return _holds_string(element_type)
+        case T.StructType():
+            return any(_holds_string(each.dataType) for each in as_type)
+    return as_type == STRING
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]

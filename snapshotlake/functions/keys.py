@@ -23,7 +23,7 @@ def request_path(template: str, number: str) -> Column:
 
 def partition_path(day: str) -> Column:
     """The lake partition ``Y/M/D`` of a date column."""
-    return F.expr(f"year({day}) || '/' || month({day}) || '/' || day({day})")
+    return F.concat_ws("/", F.year(day), F.month(day), F.day(day))
 
 
 def partition_path_of(day: date) -> str:
@@ -33,8 +33,9 @@ def partition_path_of(day: date) -> str:
 
 def object_key(dataset: str, day: str) -> Column:
     """The key of the object that holds a dataset's snapshot for a date column."""
-    folder = f"'year=' || year({day}) || '/month=' || month({day}) || '/day=' || day({day})"
-    return F.concat(F.lit(f"{dataset}/raw/"), F.expr(folder), F.lit(f"/{dataset}.json"))
+    labels = (F.lit(f"{dataset}/raw/year="), F.lit("/month="), F.lit("/day="))
+    labeled = map(F.concat, labels, (F.year(day), F.month(day), F.day(day)))
+    return F.concat(*labeled, F.lit(f"/{dataset}.json"))
 
 
 def dated_folder(dataset: str, day: date) -> str:

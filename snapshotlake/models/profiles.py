@@ -2,10 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.analytics.votes import current_votes
+from snapshotlake.functions.columns import euclidean_length
 from snapshotlake.operators.neighbors import nearest_neighbors
 from snapshotlake.schemas import VOTE_COLUMNS
 from snapshotlake.sources.scratch import materialize, store
@@ -32,19 +33,17 @@ def cluster_profiles(profiles: DataFrame, summary_path: str, clusters: int = 6)
     Clusters are numbered from the lowest mean score to the highest. Each one's ``mean_profile`` and
     number of ``titles`` is written to the new folder ``summary_path``.
     """
-    centers = _fit_centers(profiles, clusters)
-    distances = ", ".join(_squared_distance([f"{x!r}D" for x in center]) for center in centers)
-    assigned = profiles.selectExpr("*", f"array({distances or '0D'}) AS distances").selectExpr(
-        *profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster"
-    )
-    means = ", ".join(f"avg(profile[{axis}])" for axis in _AXES)
+    centers = F.lit(_fit_centers(profiles, clusters)).cast("array<array<double>>")
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    assigned = profiles.withColumn("distances", F.transform(centers, _distance_to))
+    assigned = assigned.withColumn("cluster", nearest)
     summary = assigned.groupBy("cluster").agg(
-        F.expr(f"array({means}) AS mean_profile"), F.expr("count(*) AS titles")
+        F.array(*(F.avg(F.col("profile")[axis]) for axis in _AXES)).alias("mean_profile"),
+        F.count("*").alias("titles"),
     )
-    to_mean = _squared_distance([f"mean_profile[{axis}]" for axis in _AXES])
     one_per_cluster = F.broadcast(store(summary, summary_path))
-    return assigned.join(one_per_cluster, "cluster").selectExpr(
-        "anime_id", "votes", "cluster", f"sqrt({to_mean}) AS distance"
+    return assigned.join(one_per_cluster, "cluster").select(
+        "anime_id", "votes", "cluster", _distance_to(F.col("mean_profile")).alias("distance")
     )
 
 
@@ -63,5 +62,5 @@ def _fit_centers(profiles: DataFrame, clusters: int) -> list[list[float]]:
     return sorted(centers, key=lambda center: sum(i * share for i, share in enumerate(center)))
 
 
-def _squared_distance(center: list[str]) -> str:
-    return " + ".join(f"pow(profile[{axis}] - {center[axis]}, 2)" for axis in _AXES)
+def _distance_to(center: Column) -> Column:
+    return euclidean_length(F.zip_with("profile", center, lambda own, other: own - other))

@@ -15,4 +15,4 @@ def with_document(rows: DataFrame, name: str, text: str, as_type: DataType) -> D
     """
     # JSON allows an object to repeat a name, and the last value counts. Variants refuse by default.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode(F.array(from_text(text, as_type))))
+    return rows.withColumn(name, F.explode(F.array(from_text(F.col(text), as_type))))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from snapshotlake.functions.json_values import from_variant, quoted
+from snapshotlake.functions.columns import quoted
+from snapshotlake.functions.json_values import from_variant
 from snapshotlake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, VARIANT
 
 Path = tuple[str, ...]
@@ -43,7 +44,7 @@ def flatten_json(rows: DataFrame, column: str, drop: Collection[str] = ()) -> Da
     for index, (name, paths) in enumerate(paths_by_name.items()):
         as_type = _column_type(set().union(*(kinds[path] for path in paths)))
         values.append(F.coalesce(*(_member(column, path) for path in paths)).alias(f"_{index}"))
-        typed.append(from_variant(f"_{index}", as_type).alias(labels[name]))
+        typed.append(from_variant(F.col(f"_{index}"), as_type).alias(labels[name]))
     return rows.select(*kept, *values).select(*kept, *typed)
 
 
@@ -52,13 +53,14 @@ def conform(flat: DataFrame, schema: StructType) -> DataFrame:
     found = {field.name: field.dataType for field in flat.schema}
 
     def column(name: str, wanted: DataType) -> Column:
-        if found.get(name) == VARIANT:
-            return from_variant(quoted(name), wanted)
-        if found.get(name) == wanted:
-            return F.col(quoted(name))
-        if name in found:
-            return from_variant(f"parse_json(to_json(array({quoted(name)})))", ArrayType(wanted))[0]
-        return F.lit(None).cast(wanted)
+        if name not in found:
+            return F.lit(None).cast(wanted)
+        stored = F.col(quoted(name))
+        if found[name] == wanted:
+            return stored
+        if found[name] == VARIANT:
+            return from_variant(stored, wanted)
+        return from_variant(F.to_variant_object(F.array(stored)), ArrayType(wanted))[0]
 
     return flat.select(*(column(field.name, field.dataType).alias(field.name) for field in schema))
 

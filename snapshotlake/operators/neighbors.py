@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from snapshotlake.functions.columns import euclidean_length
 from snapshotlake.operators.counting import counted
 from snapshotlake.operators.picks import top_per_key
 from snapshotlake.operators.skew import Sharding, lookup_join
@@ -100,7 +101,7 @@ def _describe(members: DataFrame, dimensions: int) -> DataFrame:
         parts = ", ".join(aggregate.format(f"vector[{axis}]") for axis in range(dimensions))
         return F.expr(f"array({parts}) AS {name}")
 
-    diagonal = _length("zip_with(high, low, (top, bottom) -> top - bottom)")
+    diagonal = euclidean_length(F.zip_with("high", "low", lambda top, bottom: top - bottom))
     return (
         members.groupBy("cell")
         .agg(
@@ -112,22 +113,11 @@ def _describe(members: DataFrame, dimensions: int) -> DataFrame:
         )
         .selectExpr("*", "int(array_position(spread, array_max(spread))) - 1 AS axis")
         .selectExpr("*", "filter(quartiles[axis], cut -> cut > low[axis]) AS inside")
-        .selectExpr(
-            "cell",
-            "size",
-            "low",
-            "high",
-            "axis",
-            "IF(size(inside) > 0, inside, array(high[axis])) AS cuts",
-            f"{diagonal} AS diagonal",
-        )
+        .selectExpr("*", "IF(size(inside) > 0, inside, array(high[axis])) AS cuts")
+        .select("cell", "size", "low", "high", "axis", "cuts", diagonal.alias("diagonal"))
     )
 
 
-def _length(vector: str) -> str:
-    return f"sqrt(aggregate({vector}, 0D, (sum, part) -> sum + part * part))"
-
-
 def _with_radius(searchers: DataFrame, found: DataFrame, wanted: int) -> DataFrame:
     farthest = F.expr(f"IF(count(*) = {wanted}, max(distance), NULL) AS reach")
     reaches = found.groupBy("id").agg(farthest)
@@ -136,13 +126,14 @@ def _with_radius(searchers: DataFrame, found: DataFrame, wanted: int) -> DataFra
 
 def _visits(searchers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk each searcher down the levels, into every cell but its own that its radius reaches."""
-    distance = _length("transform(vector, (x, axis) -> greatest(low[axis] - x, x - high[axis], 0))")
+    gaps = F.expr("transform(vector, (x, axis) -> greatest(low[axis] - x, x - high[axis], 0))")
+    is_in_reach = euclidean_length(gaps) <= F.col("radius") * (1 + _SLACK)
     walk = searchers.selectExpr("id", "vector", "radius", "cell AS home", "'' AS cell")
     for depth, cells in enumerate(levels):
         children = cells.selectExpr(f"left(cell, {depth}) AS cell", "cell AS child", "low", "high")
         walk = (
             walk.join(children, "cell", "left")
-            .where(f"child IS NULL OR {distance} <= radius * {1 + _SLACK}D")
+            .where(F.isnull("child") | is_in_reach)
             .selectExpr("id", "vector", "radius", "home", "coalesce(child, cell) AS cell")
         )
     return walk.where("cell <> home").drop("home")

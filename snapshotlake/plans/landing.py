@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from snapshotlake.functions.json_values import quoted
+from snapshotlake.functions.columns import quoted
 from snapshotlake.operators.counting import counted
 from snapshotlake.operators.documents import with_document
 from snapshotlake.operators.ordering import first_rows

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from snapshotlake.operators.counting import counted
@@ -105,15 +106,18 @@ class CatalogTable:
     def profile(self) -> DataFrame:
         """One row per stored column: its position, whether it is in the key, its rows and nulls."""
         stored = self.read()
-        columns = ", ".join(
-            f"struct('{name}', {position}, {name in self.spec.key},"
-            f" count(*), count(*) - count({name}))"
+        columns = [
+            F.struct(
+                F.lit(self.spec.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(name in self.spec.key).alias("in_key"),
+                F.expr("count(*) AS row_count"),
+                F.expr(f"count(*) - count({name}) AS null_count"),
+            )
             for position, name in enumerate(stored.columns, start=1)
-        )
-        return stored.selectExpr(f"array({columns}) AS columns").selectExpr(
-            f"'{self.spec.name}' AS table_name",
-            "inline(columns) AS (column_name, position, in_key, row_count, null_count)",
-        )
+        ]
+        return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     def append(self, rows: DataFrame) -> int:
         """Append rows, matched by column name, and return their number."""

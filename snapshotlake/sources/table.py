@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapshotlake.functions.json_values import quoted
+from snapshotlake.functions.columns import quoted
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.storage import Storage
 
