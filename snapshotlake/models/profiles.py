@@ -21,10 +21,11 @@ def vote_profiles(scores: DataFrame, min_votes: int = 100) -> DataFrame:
     return materialize(voted.selectExpr("anime_id", "votes", f"array({shares}) AS profile"))
 
 
-def most_alike(profiles: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` titles whose profiles are nearest to each title's."""
+def most_alike(profiles: DataFrame, count: int = 5, tolerance: float = 0) -> DataFrame:
+    """The ``count`` titles whose profiles are nearest to each title's, exactly by default."""
     points = profiles.selectExpr("anime_id AS id", "profile AS vector")
-    return nearest_neighbors(points, len(_AXES), count).withColumnRenamed("id", "anime_id")
+    nearest = nearest_neighbors(points, len(_AXES), count, tolerance=tolerance)
+    return nearest.withColumnRenamed("id", "anime_id")
 
 
 def cluster_profiles(profiles: DataFrame, summary_path: str, clusters: int = 6) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapshotlake.operators.picks import Order, top_per_key
 from snapshotlake.schemas import BIGINT, STRING, struct
 from snapshotlake.session import shuffle_tasks
-from snapshotlake.sources.scratch import local_table, scratch_path, store
+from snapshotlake.sources.scratch import local_table, materialize, scratch_path, store
 
 POSITION = "_position"
 SLICE = "_slice"
@@ -39,6 +39,7 @@ def write_sorted(rows: DataFrame, order: Order, path: str) -> DataFrame:
     stored = store(ranges.sortWithinPartitions(*order), path)
     stored = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
 
+    # One row per file is collected and broadcast, so at most about ``_MAX_FILES``.
     sizes = dict(sorted(stored.groupBy("_file").count().collect()))
     starts = list(zip(sizes, accumulate(sizes.values(), initial=1), strict=False))
     slices = local_table(spark, starts, struct(_file=STRING, **{SLICE: BIGINT}))
@@ -79,12 +80,13 @@ def _with_first_position(
 ) -> DataFrame:
     """Add the first position at which each row's ``columns`` occur.
 
-    The join includes the slice, so values that span many slices are joined in many tasks.
+    The first positions are stored, so Spark knows their size and broadcasts them if they are few.
+    Otherwise the join, which includes the slice, spreads values that span slices over many tasks.
     """
     if not columns:
         return rows.withColumn(name, F.lit(1))
     per_slice = placed.groupBy(*columns, SLICE).agg(F.min(POSITION).alias(name))
-    firsts = per_slice.withColumn(name, F.min(name).over(Window.partitionBy(*columns)))
+    firsts = materialize(per_slice.withColumn(name, F.min(name).over(Window.partitionBy(*columns))))
     renamed = {column: f"_first_{column}" for column in (*columns, SLICE)}
     same = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
     return rows.join(firsts.withColumnsRenamed(renamed), F.expr(same)).drop(*renamed.values())

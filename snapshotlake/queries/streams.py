@@ -14,8 +14,6 @@ from snapshotlake.sources.storage import Storage
 from snapshotlake.streaming import lake_feeds, monitors, promotion
 from snapshotlake.streaming.runner import drain, replay
 
-_BYTES_PER_STATE_PARTITION = 2 * 2**20
-
 
 def stream_promote_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote staged catalog rows on arrival, and read the history back with new rows marked."""
@@ -78,7 +76,7 @@ def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest record of every title from a stream of records, and read them back."""
     root = output_folder(spark, "current_catalog")
     view = monitors.current_catalog(_stream(spark, data_dir, "catalog_snapshots", root), root)
-    drain(spark, view.writer, _state_partitions(spark, data_dir, "catalog_snapshots"))
+    drain(spark, view.writer, _state_partitions(spark, data_dir, "catalog_snapshots", megabytes=4))
     return view.result.read().drop("id_group")
 
 
@@ -94,7 +92,7 @@ def stream_throttle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the crawler's volume and throttling in sliding windows, and read them back."""
     root = output_folder(spark, "throttle_windows")
     view = monitors.throttle_windows(_stream(spark, data_dir, "stats_responses", root), root)
-    drain(spark, view.writer, _state_partitions(spark, data_dir, "stats_responses"))
+    drain(spark, view.writer, _state_partitions(spark, data_dir, "stats_responses", megabytes=512))
     return view.result.read().drop("day")
 
 
@@ -114,7 +112,7 @@ def _documents(spark: SparkSession, data_dir: str, name: str, root: str) -> Data
     return spread(_stream(spark, data_dir, name, root), input_path(data_dir, name))
 
 
-def _state_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Each state partition costs a commit per batch, so a small input gets few."""
-    needed = math.ceil(Storage(spark).size(input_path(data_dir, name)) / _BYTES_PER_STATE_PARTITION)
+def _state_partitions(spark: SparkSession, data_dir: str, name: str, megabytes: int) -> int:
+    """One per so many ``megabytes`` of input. Each costs a commit per batch, so few are better."""
+    needed = math.ceil(Storage(spark).size(input_path(data_dir, name)) / (megabytes * 2**20))
     return min(max(needed, 2), shuffle_tasks(spark))

@@ -51,3 +51,10 @@ def test_neighbors_are_exact(spark, small_shards, points):
     rows = frame(spark, "id bigint, vector array<double>", points)
     found = nearest_neighbors(rows, dimensions=3, count=5, cell_size=30)
     assert rows_of(found) == all_distances(points, 5)
+
+
+def test_a_tolerance_bounds_how_much_farther_a_neighbor_may_be(spark):
+    rows = frame(spark, "id bigint, vector array<double>", odd_points())
+    found = rows_of(nearest_neighbors(rows, dimensions=3, count=5, cell_size=100, tolerance=0.5))
+    for near, nearest in zip(found, all_distances(odd_points(), 5), strict=True):
+        assert near[:2] == nearest[:2] and nearest[3] <= near[3] <= 1.5 * nearest[3]
