@@ -108,7 +108,7 @@ class Warehouse:
         Refused rows are quarantined as ``refused_titles`` under ``batch``.
         """
         states = promotion.title_states(staged)
-        new = absent_from(self.titles.read(), states, TITLE_KEY, promotion.TITLE_PREFERENCE)
+        new = absent_from(self.titles.read_settled(), states, TITLE_KEY, promotion.TITLE_PREFERENCE)
         inserted, _ = concurrently(
             self.spark,
             lambda: self.titles.append(new),
@@ -132,7 +132,7 @@ class Warehouse:
 
         def promote(part: promotion.DocumentPart, unfolded: DataFrame) -> tuple[str, int]:
             history, kind = targets[part.history], f"refused_{part.history}"
-            stored = narrowed(history.read(), unfolded, ["anime_id"], documents.count)
+            stored = narrowed(history.read_settled(), unfolded, ["anime_id"], documents.count)
             new = absent_from(stored, part.states(unfolded), history.spec.key, ["load_date"])
             inserted, _ = concurrently(
                 self.spark,

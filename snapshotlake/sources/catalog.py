@@ -90,6 +90,16 @@ class CatalogTable:
         """Scan the table."""
         return self.spark.table(self.name)
 
+    def read_settled(self) -> DataFrame:
+        """Scan the table as its one writer, in order to append what it lacks.
+
+        A killed append leaves the files of its finished tasks behind, and the next append would
+        commit them along with its own. An empty append does that first, so that they are seen.
+        """
+        if Storage(self.spark).exists(f"{self.path}/_temporary"):
+            self.append(self.read_files(frozenset()))
+        return self.read()
+
     def read_stream(self) -> DataFrame:
         """Stream the table's rows as they are appended."""
         return self.spark.readStream.schema(self.spec.schema).parquet(self.path)

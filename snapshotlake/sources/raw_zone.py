@@ -30,8 +30,8 @@ _STATS_LINE = struct(record_no=BIGINT, mal_id=BIGINT, data=schemas.STATS_DATA)
 class SnapshotNotFound(LookupError):
     """A job asked for a day on which a dataset has no snapshot."""
 
-    def __init__(self, dataset: str, days: Sequence[date]):
-        super().__init__(f"{dataset} has no snapshot for {', '.join(map(str, days))}")
+    def __init__(self, dataset: str, days: Sequence[date], hint: str = ""):
+        super().__init__(f"{dataset} has no snapshot for {', '.join(map(str, days))}{hint}")
 
 
 def archived_catalog(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -130,6 +130,9 @@ class RawZone:
         table = self._table(dataset, schema, file_format)
         if missing := [day for day in days if not table.holds(_partition(day))]:
             raise SnapshotNotFound(dataset, missing)
+        exists = Storage(self.spark).exists
+        if arrays := [d for d in days if exists(f"{table.folder(_partition(d))}/{dataset}.json")]:
+            raise SnapshotNotFound(dataset, arrays, " as JSON Lines, only as a JSON array")
         rows = table.read(map(_partition, days))
         return rows.withColumn("snapshot_date", F.make_date(*_DATE_PARTS.names)).drop(
             *_DATE_PARTS.names

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -196,6 +197,9 @@ class Table:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.partitionBy(*self.partition_by).format(self.file_format)
         writer = writer.options(partitionOverwriteMode="dynamic", ignoreNullFields="false")
+        if append:
+            # Under an attempt number of its own, it cannot commit what a killed append left behind.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append" if append else "overwrite").save(path)
         metrics = seen.get
         partitions = frozenset(map(tuple, metrics["partitions"]))

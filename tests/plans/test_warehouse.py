@@ -15,12 +15,13 @@ from tests.samples import (
     DAY_2,
     DAY_10,
     catalog_records,
+    noon,
     staged_document,
     staged_title,
     statistics,
     stats_documents,
 )
-from tests.support import frame, plan_of, rows_of, stopped_at
+from tests.support import frame, leave_killed_append, plan_of, rows_of, stopped_at
 
 TITLES = [
     staged_title(DAY_1, 1, "Alpha", airing=True, aired_from="2020-04-03T00:00:00+09:00"),
@@ -96,6 +97,13 @@ def test_a_load_that_stops_at_any_step_is_finished_by_a_restart(warehouse, owner
     assert warehouse.quarantine.read("refused_titles").count() == 2
 
 
+def test_what_a_killed_promotion_left_behind_is_not_stored_twice(spark, warehouse):
+    half_done = frame(spark, schemas.SCORE_HISTORY, [(1, 9, 1, 50.0, noon(DAY_1))])
+    leave_killed_append(half_done, warehouse.scores.path)
+    stage(warehouse).load()
+    assert sizes(warehouse) == [0, 0, 3, 3, 7]
+
+
 def test_the_report_at_title_grain_has_the_latest_votes_and_the_first_day(spark, folder, prefix):
     warehouse = Warehouse(spark, folder, prefix, grain="title").create()
     stage(warehouse).load()

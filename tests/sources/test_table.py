@@ -9,7 +9,7 @@ from snapshotlake.schemas import INT, STRING, struct
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.storage import Storage
 from snapshotlake.sources.table import Table
-from tests.support import data_files, frame, rows_of, stopped_at
+from tests.support import data_files, frame, leave_killed_append, rows_of, stopped_at
 
 SCHEMA = struct(key=INT, value=STRING, day=STRING)
 STORED = [(1, "old", "2024/1/1"), (1, "old", "2024/1/10"), (2, "old", "2024/1/1")]
@@ -52,6 +52,12 @@ def test_a_failed_write_leaves_the_stored_rows(spark, table):
     assert rows_of(table.read()) == STORED
 
 
+def test_repeating_a_killed_append_stores_its_rows_once(table, incoming):
+    leave_killed_append(incoming, table.path, "day")
+    table.write(incoming, "append")
+    assert table.read().count() == len(STORED) + len(INCOMING)
+
+
 def test_an_unknown_mode_is_refused(table, incoming):
     with pytest.raises(ValueError, match="mode must be"):
         table.write(incoming, "merge")

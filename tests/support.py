@@ -106,6 +106,12 @@ def data_files(folder: str | Path) -> set[Path]:
     }
 
 
+def leave_killed_append(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Leave what a finished task leaves if its application is killed before the job commits."""
+    task = f"{path}/_temporary/0/task_20240201_0001_m_000000"
+    rows.coalesce(1).write.parquet(task, partitionBy=list(partition_by) or None)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, with its filters and schemas in full."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -72,6 +72,7 @@ def test_the_stages_run_one_by_one_and_as_trials(run):
 def test_snapshots_that_another_crawler_landed_as_arrays_are_usable(spark, run, config, folder):
     key = put_array(f"{folder}/store", "all_anime", [{"mal_id": 8}, {"mal_id": 1}, {"mal_id": 8}])
     assert run(f"land-stats {key}")["documents"] == 3
+    assert run(f"build-lake --day {DAY_1}") == 1
 
     put_array(f"{folder}/other", "all_anime", [{"mal_id": 8}])
     put_array(f"{folder}/other", "anime_stats", [{"mal_id": 8, "data": {"total": 3}}])
