@@ -16,6 +16,7 @@ from snapshotlake.operators.days import between_days
 from snapshotlake.operators.rules import ConstraintViolation
 from snapshotlake.plans import lake_builds, landing, staging
 from snapshotlake.plans.sampling import sample_size
+from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.schemas import CATALOG_DATASET, STATS_DATASET
 from snapshotlake.session import build_session
 from snapshotlake.sources.live_service import ServiceUnavailable
@@ -89,7 +90,7 @@ def load_warehouse(spark: SparkSession, config: Config, args: Namespace) -> dict
     staging.stage_from_zone(warehouse, config.zone(spark), args.days, args.run_id)
     if args.strict:
         warehouse.check_staging()
-    return warehouse.load()
+    return _load(warehouse)
 
 
 def daily(spark: SparkSession, config: Config, args: Namespace) -> dict:
@@ -104,7 +105,7 @@ def daily(spark: SparkSession, config: Config, args: Namespace) -> dict:
         config.fields,
     )
     staging.stage_from_zone(warehouse, zone, landed.days, args.run_id)
-    return {**asdict(landed), "lake": lake_rows, "warehouse": warehouse.load()}
+    return {**asdict(landed), "lake": lake_rows, "warehouse": _load(warehouse)}
 
 
 def refresh_report(spark: SparkSession, config: Config, args: Namespace) -> dict:
@@ -116,7 +117,7 @@ def refresh_report(spark: SparkSession, config: Config, args: Namespace) -> dict
 
 
 def lookup(spark: SparkSession, config: Config, args: Namespace) -> dict:
-    """Write the report rows of one id or one title, as of the last refresh-report."""
+    """Write the report rows of one id or one title, as of the last load or refresh."""
     warehouse = config.warehouse(spark)
     if args.title is None:
         rows = warehouse.by_id.get(args.id)
@@ -133,7 +134,7 @@ def stage_to_database(spark: SparkSession, config: Config, args: Namespace) -> d
 
 
 def watch_staging(spark: SparkSession, config: Config, args: Namespace) -> dict:
-    """Promote rows as they arrive in the staging tables, and keep the report current."""
+    """In place of load-warehouse: promote staged rows on arrival and keep the report current."""
     warehouse = config.warehouse(spark)
     checkpoint = f"{config.root}/checkpoints/staging"
     streams = (table.read_stream() for table in warehouse.staging_tables)
@@ -212,6 +213,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _load(warehouse: Warehouse) -> dict[str, int]:
+    counts = warehouse.load()
+    warehouse.refresh_lookups()
+    return counts
+
+
 def _days(options: ArgumentParser) -> None:
     options.add_argument(
         "--day",

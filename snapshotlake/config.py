@@ -60,7 +60,8 @@ class Config:
 
     def lake(self, spark: SparkSession) -> Lake:
         """The lake tables, registered in the session's catalog."""
-        lake = Lake(spark, self.root, self.lake_mode)
+        extra_fields = [name for name in self.fields if name not in DEFAULT_FIELDS]
+        lake = Lake(spark, self.root, self.lake_mode, extra_fields)
         return lake.register(self.namespace_prefix + LAKE_NAMESPACE)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:

@@ -2,7 +2,8 @@
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014), which never add edges and need few passes even on long chains. Between passes
-each task also solves the part of the graph that it holds, which is all that small groups need.
+each task also solves the part of the graph that it holds. Leaves, and with them all finished
+components, are then set aside until the end, so that every pass has less to do than the last.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshotlake.operators.counting import counted
 from snapshotlake.operators.skew import lookup_join
 from snapshotlake.session import ship_with_tasks
 from snapshotlake.sources.scratch import materialize, materialized
@@ -31,18 +33,29 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.selectExpr(
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent"
     ).where("node <> parent")
+    return _stars(edges).withColumnRenamed("parent", "component")
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Turn edges, each from a ``node`` to a smaller ``parent``, into one star per component."""
     edges = _solve_locally(edges)
-    while not _are_stars(edges):
-        with materialized(_large_star(edges)) as lifted:
-            edges = _solve_locally(_small_star(lifted))
-    return edges.withColumnRenamed("parent", "component")
+    inner = counted(_inner_nodes(edges))
+    with materialized(inner.rows) as inner_nodes:
+        if not inner.count:
+            return edges
+        marked = materialize(lookup_join(edges, inner_nodes, ["node"], "left"))
+    core, leaves = marked.where("is_inner"), marked.where("is_inner IS NULL")
+    solved = _stars(_small_star(materialize(_large_star(core))))
+    roots = solved.selectExpr("node AS parent", "parent AS root")
+    attached = lookup_join(leaves, roots, ["parent"], "left")
+    return materialize(solved.union(attached.selectExpr("node", "coalesce(root, parent)")))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a parent also has a second parent or a child."""
-    roles = edges.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    degrees = roles.groupBy("id").agg(F.expr("some(is_child) AND count(*) > 1 AS is_inner"))
-    return degrees.where("is_inner").isEmpty()
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent, and also a second parent or a child."""
+    roles = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    nodes = roles.groupBy("node").agg(F.expr("some(is_child) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,7 +76,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 
 def _solve_locally(edges: DataFrame) -> DataFrame:
-    stars = edges.hint("rebalance", "parent").mapInArrow(_local_stars, "node long, parent long")
+    stars = edges.hint("rebalance").mapInArrow(_local_stars, "node long, parent long")
     return materialize(stars.distinct())
 
 

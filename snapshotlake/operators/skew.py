@@ -1,12 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-judges by input size, so it misses joins against an aggregate and joins that multiply rows. These
+goes by input size, so it misses joins against an aggregate and joins that multiply rows. These
 operators count the keys first. A hot key's rows are dealt out to shards on one side and copied to
 every shard on the other. Without hot keys the plan is a plain join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -85,15 +85,18 @@ class Sharding:
         if not self.columns:
             return rows
         # The shard depends only on the row's content, so a retried task makes the same choice.
-        first = F.pmod(F.xxhash64(*rows.columns), self._shards(split))
-        last = first + self._shards(copied) - 1
-        return rows.withColumn(SHARD, F.explode(F.sequence(first, last)))
-
-    def _shards(self, by_key: dict[int, int]) -> Column:
-        if not by_key:
-            return F.lit(1)
-        table = F.expr("map(" + ", ".join(f"{key}L, {n}" for key, n in by_key.items()) + ")")
-        return F.when(self.key_hash.isin(list(by_key)), table[self.key_hash]).otherwise(1)
+        shard = self._per_key(split, lambda shards: F.pmod(F.hash(*rows.columns), shards))
+        if copied:
+            further = self._per_key(copied, lambda shards: shards - 1)
+            shard = F.explode(F.sequence(shard, shard + further))
+        return rows.withColumn(SHARD, shard)
+
+    def _per_key(self, shards: dict[int, int], value: Callable[[Column], Column]) -> Column:
+        """The ``value`` of a listed key's number of shards, and 0 for all other keys."""
+        if not shards:
+            return F.lit(0)
+        table = F.expr("map(" + ", ".join(f"{key}L, {n}" for key, n in shards.items()) + ")")
+        return F.when(self.key_hash.isin(list(shards)), value(table[self.key_hash])).otherwise(0)
 
 
 def lookup_join(

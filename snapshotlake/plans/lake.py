@@ -67,17 +67,26 @@ class Lake:
     ``append`` it keeps all stored rows, but for titles that it brings again for the same day.
 
     ``run_time`` is stamped on every row as ``update_time``. The counter and vote tables, which hold
-    most of the data, are written straight from their scan without a shuffle.
+    most of the data, are written straight from their scan without a shuffle. ``extra_fields`` names
+    landed catalog fields beyond the declared ones, which the title table keeps as variants.
     """
 
-    def __init__(self, spark: SparkSession, root: str, mode: str = "overwrite_partitions"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        mode: str = "overwrite_partitions",
+        extra_fields: Sequence[str] = (),
+    ):
         def table(folder: str, schema: StructType, sort_by: Sequence[str] = ()) -> Table:
             return Table(spark, f"{root}/{folder}", schema, [PARTITION], sort_by)
 
         self.spark = spark
         self.root = root
         self.mode = mode
-        self.titles = table("all_anime/processed", schemas.LAKE_TITLES, sort_by=["mal_id"])
+        self.extra_fields = extra_fields
+        title_schema = schemas.with_variants(schemas.LAKE_TITLES, extra_fields)
+        self.titles = table("all_anime/processed", title_schema, sort_by=["mal_id"])
         self.counters = table("anime_stats/processed/stats", schemas.LAKE_COUNTERS)
         self.scores = table("anime_stats/processed/scores", schemas.LAKE_SCORES)
         self.tables = dict(zip(_COMMENTS, (self.titles, self.counters, self.scores), strict=True))

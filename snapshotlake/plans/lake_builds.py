@@ -18,6 +18,7 @@ from snapshotlake.schemas import (
     JSON_OBJECT,
     STATS_DATASET,
     struct,
+    with_variants,
 )
 from snapshotlake.session import concurrently, overridden
 from snapshotlake.sources.objects import STATS_RECORD, dated_objects, records, unpack, unreadable
@@ -52,8 +53,9 @@ def build_from_zone(
     zone: RawZone, lake: Lake, days: Sequence[date], run_time: datetime
 ) -> dict[str, int]:
     """Build some days of the lake from the raw zone, and return the rows written per table."""
+    catalog = zone.read_catalog(days, lake.extra_fields)
     with materialized(zone.read_statistics(days)) as documents:
-        reports = lake.build(zone.read_catalog(days), documents, run_time, days)
+        reports = lake.build(catalog, documents, run_time, days)
     return {name: report.rows_written for name, report in reports.items()}
 
 
@@ -70,9 +72,10 @@ def build_from_objects(
         days = days_in(dated, "snapshot_date")
     else:
         objects = on_days(dated, "snapshot_date", days)
+    catalog_record = with_variants(CATALOG_RECORD, lake.extra_fields)
     listed, measured = concurrently(
         lake.spark,
-        lambda: materialize(unpack(objects, CATALOG_DATASET, CATALOG_RECORD)),
+        lambda: materialize(unpack(objects, CATALOG_DATASET, catalog_record)),
         lambda: materialize(unpack(objects, STATS_DATASET, STATS_RECORD)),
     )
     catalog, documents = records(listed), records(measured)

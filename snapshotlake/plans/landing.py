@@ -116,7 +116,7 @@ def land_statistics(
     with ExitStack() as scratch:
         listings = scratch.enter_context(materialized(listed.rows))
         served = service.statistics(listings.select(keys).distinct(), days, listed.count)
-        answers = scratch.enter_context(materialized(judged_statistics(served)))
+        answers = scratch.enter_context(materialized(checked_statistics(served)))
         failed = failed_requests(answers.drop("body"))
 
         def land() -> int:
@@ -156,12 +156,12 @@ def page_entries(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def judged_pages(answers: DataFrame) -> DataFrame:
+def checked_pages(answers: DataFrame) -> DataFrame:
     """Add whether each page request ``succeeded``: its body must hold a ``data`` array."""
     return _with_data(answers, ArrayType(struct(mal_id=BIGINT))).drop("answer")
 
 
-def judged_statistics(answers: DataFrame) -> DataFrame:
+def checked_statistics(answers: DataFrame) -> DataFrame:
     """Add whether each statistics request ``succeeded``: its body must hold a ``data`` object."""
     return _with_data(answers, struct(total=DOUBLE)).drop("answer")
 

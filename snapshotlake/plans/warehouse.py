@@ -77,7 +77,7 @@ class Warehouse:
             drop_namespace(self.spark, self.prefix + name)
         self.create()
         filled = [table for table in self.tables if table.files()]
-        if filled:
+        if filled or self.report.table.partitions():
             concurrently(self.spark, *(table.clear for table in filled))
             self.refresh_report()
             self.refresh_lookups()
@@ -159,16 +159,20 @@ class Warehouse:
         Returns the rows inserted per history and the size of the report. A staging table that has
         grown in the meantime is left as it is for the next load.
         """
-        seen = {table: table.files() for table in self.staging_tables}
-        titles, documents = ((t.read_files(files), _label(files)) for t, files in seen.items())
+        files = {table: table.files() for table in self.staging_tables}
+
+        def batch_of(table: CatalogTable) -> tuple[DataFrame, str]:
+            return table.read_files(files[table]), _label(files[table])
+
         versions, states = concurrently(
             self.spark,
-            lambda: self.promote_titles(*titles),
-            lambda: self.promote_statistics(*documents),
+            lambda: self.promote_titles(*batch_of(self.staged_titles)),
+            lambda: self.promote_statistics(*batch_of(self.staged_stats)),
         )
         counts = {"titles": versions, **states, "report": self.refresh_report()}
         if clear_staging:
-            concurrently(self.spark, *(t.clear for t, files in seen.items() if t.files() == files))
+            unchanged = [table for table in self.staging_tables if table.files() == files[table]]
+            concurrently(self.spark, *(table.clear for table in unchanged))
         return counts
 
 

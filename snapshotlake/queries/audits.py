@@ -19,8 +19,8 @@ def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request that gave nothing to land, with its final status and the reason."""
     pages = final_answers(load(spark, data_dir, "catalog_responses"), "page")
     statistics = final_answers(load(spark, data_dir, "stats_responses"), "mal_id")
-    answers = landing.judged_pages(pages).unionByName(
-        landing.judged_statistics(statistics), allowMissingColumns=True
+    answers = landing.checked_pages(pages).unionByName(
+        landing.checked_statistics(statistics), allowMissingColumns=True
     )
     return landing.failed_requests(answers).select("run_date", "page", "mal_id", "status", "reason")
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from snapshotlake import schemas
 from snapshotlake.analytics.audits import schema_drift
+from snapshotlake.functions.dates import epoch_millis
 from snapshotlake.operators.changes import upsert_actions
 from snapshotlake.operators.days import days_in
 from snapshotlake.operators.flatten import conform
@@ -127,26 +128,24 @@ def lake_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the snapshots onto the stored lake table in each save mode, and count what remains."""
     stored = load(spark, data_dir, "lake_titles")
     catalog = load(spark, data_dir, "catalog_snapshots")
-    incoming = stamped(catalog.where("mal_id IS NOT NULL"), RUN_TIME)
+    now = datetime.now(UTC)
+    incoming = stamped(catalog.where("mal_id IS NOT NULL"), now)
+    is_new = F.col("update_time") == epoch_millis(now)
 
     def written(mode: str) -> DataFrame:
         table = _new_lake(spark).titles
         table.write(stored, regroup=False)
-        old_files = {path.rpartition("/")[2] for path in table.read().inputFiles()}
         table.write(incoming, mode, regroup=False)
-        is_old = F.col("_metadata.file_name").isin(old_files)
-        return table.read().select(
-            F.lit(mode).alias("mode"), PARTITION, "mal_id", is_old.alias("is_old")
-        )
+        return table.read().withColumn("mode", F.lit(mode))
 
     tables = concurrently(spark, *(partial(written, mode) for mode in SAVE_MODES))
     return (
         reduce(DataFrame.union, tables)
         .groupBy("mode", PARTITION)
         .agg(
-            F.expr("count_if(is_old) AS old_rows"),
-            F.expr("count_if(NOT is_old) AS new_rows"),
-            F.expr("count(DISTINCT mal_id) AS titles"),
+            F.count_if(~is_new).alias("old_rows"),
+            F.count_if(is_new).alias("new_rows"),
+            F.count_distinct("mal_id").alias("titles"),
         )
     )
 

@@ -118,7 +118,7 @@ WITH fields AS (
         [['$.scores[' || i || '].' || name FOR name IN ['score', 'votes', 'percentage']]
          FOR i IN range(len(json_extract(document, '$.scores[*]')))])) AS field
     FROM {STAGED_DOCUMENTS} WHERE json_type(document) = 'OBJECT'),
-judged AS (
+checked AS (
     SELECT anime_id, load_date, field,
            CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null'
                 WHEN kind = 'VARCHAR' THEN 'quoted'
@@ -127,7 +127,7 @@ judged AS (
                  AND round(TRY_CAST(json_extract_string(document, field) AS DOUBLE))
                      NOT BETWEEN -2147483648 AND 2147483647 THEN 'out of range' END AS reason
     FROM (SELECT *, json_type(document, field) AS kind FROM fields))
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 UNION ALL SELECT anime_id, load_date, 'anime_id', 'null' FROM staged_stats WHERE anime_id IS NULL
 UNION ALL SELECT anime_id, load_date, 'scores',
                  CASE WHEN scores IS NULL THEN 'null' ELSE 'not a JSON object' END

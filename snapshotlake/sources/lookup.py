@@ -40,8 +40,10 @@ class LookupTable:
         self._table = Table(spark, path, stored, ["key_hash"], sort_by=[key, *then_by])
 
     def refresh(self, rows: DataFrame) -> None:
-        """Replace the whole copy."""
-        self._table.write(rows.withColumn("key_hash", self._folder(F.col(self.key))), "overwrite")
+        """Replace the whole copy. Each file gets a range of keys, and a hot key many files."""
+        hashed = rows.withColumn("key_hash", self._folder(F.col(self.key)))
+        ranges = hashed.repartitionByRange("key_hash", *self._table.sort_by, F.hash(*rows.columns))
+        self._table.write(ranges, "overwrite", regroup=False)
 
     def get(self, value: int | str) -> DataFrame:
         """The rows with one key."""

@@ -34,8 +34,8 @@ class Quarantine:
 
     def put(self, kind: str, rows: DataFrame, batch: str) -> int:
         """File one batch of rows that have a ``reason`` column, and return their number."""
-        entries = _entries(rows, F.lit(batch))
-        return self._table(kind).write(entries, covering=[(batch,)]).rows_written
+        entries = _entries(rows, F.lit(batch)).hint("rebalance")
+        return self._table(kind).write(entries, covering=[(batch,)], regroup=False).rows_written
 
     def put_days(self, kind: str, rows: DataFrame, day: str, days: Iterable[date] = ()) -> int:
         """File rows under their ``day`` column, replacing all of ``days``; return their number."""

@@ -82,8 +82,9 @@ class RawZone:
         )
         return self._write(STATS_DATASET, lines, "text", days)
 
-    def read_catalog(self, days: Sequence[date], schema: StructType = _CATALOG_LINE) -> DataFrame:
+    def read_catalog(self, days: Sequence[date], extra_fields: Sequence[str] = ()) -> DataFrame:
         """The catalog records of some days. No other day's folder is listed or read."""
+        schema = schemas.with_variants(_CATALOG_LINE, extra_fields)
         return self._read(CATALOG_DATASET, schema, "json", days)
 
     def open_catalog(self, key: str) -> tuple[date, DataFrame]:

@@ -45,7 +45,7 @@ def log(*responses):
 
 CATALOG_LOG = log(
     (DAY_1, 1, 1, 429, None),
-    (DAY_1, 2, 1, 200, page(entry(3, "Gamma"), entry(1, "Alpha II"))),
+    (DAY_1, 2, 1, 200, page(entry(3, "Gamma", episodes=24), entry(1, "Alpha II"))),
     (DAY_1, 1, 2, 200, page(entry(1, episodes=12), {"mal_id": 9}, entry(2, "Beta"), entry(None))),
     (DAY_1, 3, 1, 500, None),
     (DAY_1, 4, 1, 429, None),

@@ -8,6 +8,7 @@ import pytest
 from snapshotlake import cli
 from snapshotlake.config import Config
 from snapshotlake.functions.keys import dated_folder
+from snapshotlake.plans.landing import DEFAULT_FIELDS
 from snapshotlake.sources.database import embedded_database
 from tests.samples import CATALOG_LOG, DAY_1, DAY_10, STATS_LOG, staged_document, staged_title
 from tests.support import frame, rows_of, write_tables
@@ -48,7 +49,6 @@ def test_the_daily_chain_leads_from_responses_to_lookups(spark, run, folder):
     assert summary["lake"] == {"all_anime": 4, "anime_stats": 3, "anime_scores": 5}
     assert summary["warehouse"] == {"titles": 4, "counters": 2, "scores": 3, "report": 4}
 
-    assert run("refresh-report") == {"report": 4}
     run(f"lookup --id 1 --first {DAY_10} --output {folder}/by_id")
     run(f"lookup --title Alpha --output {folder}/by_title")
     by_id, by_title = (spark.read.parquet(f"{folder}/{name}") for name in ("by_id", "by_title"))
@@ -59,12 +59,15 @@ def test_the_daily_chain_leads_from_responses_to_lookups(spark, run, folder):
     assert run("refresh-report") == {"report": 0}
 
 
-def test_the_stages_run_one_by_one_and_as_trials(run):
+def test_the_stages_run_one_by_one_as_trials_and_with_more_fields(spark, run, config, prefix):
+    config.write_text(f"fields = {json.dumps([*DEFAULT_FIELDS, 'episodes'])}\n{config.read_text()}")
     assert run(f"ingest --day {DAY_1} sample -n 1")["records"] == 3
     assert run(f"land-catalog --day {DAY_1} sample -n many")["records"] == 5
     snapshot = dated_folder("all_anime", DAY_1)
     assert run(f"land-stats {snapshot} sample -n 4")["documents"] == 1
     assert run(f"build-lake --day {DAY_1}") == {"all_anime": 3, "anime_stats": 1, "anime_scores": 2}
+    titles = spark.sql(f"SELECT mal_id, int(episodes) FROM {prefix}anime_lake.all_anime")
+    assert rows_of(titles) == [(1, None), (2, None), (3, 24)]
     assert run(f"load-warehouse --day {DAY_1} --run-id load --strict") == 1
     assert run(f"load-warehouse --day {DAY_1} --run-id load")["titles"] == 4
 
