@@ -27,6 +27,10 @@ _READ_NAMES = {stored: name for name, stored in _STORED_NAMES.items()}
 
 _GRAIN = ["anime_id", "load_date"]
 
+# A rough size of a stored row, and the share of all rows up to which patching beats rebuilding.
+_BYTES_PER_ROW = 20
+_MAX_PATCHED_SHARE = 0.02
+
 
 class StoredReport:
     """A report that changes only when it is refreshed; partitioned by day and sorted by id."""
@@ -50,7 +54,7 @@ class StoredReport:
         """
         due = counted(touched_days(histories, added))
         with materialized(due.rows) as touched:
-            if due.count <= MAX_BROADCAST_KEYS:
+            if self._is_worth_patching(due.count):
                 self._replace(daily_report_on(histories, touched, due.count))
             else:
                 rebuilt = daily_report(histories.loaded_on(days_in(touched, "day")))
@@ -75,6 +79,11 @@ class StoredReport:
             self._replace(fresh.join(changes, _GRAIN, "left_semi"))
         return changes
 
+    def _is_worth_patching(self, keys: int) -> bool:
+        if keys > MAX_BROADCAST_KEYS:
+            return False
+        return keys * _BYTES_PER_ROW <= _MAX_PATCHED_SHARE * self.table.size()
+
     def _replace(self, fresh: DataFrame) -> None:
         self.table.upsert(fresh.withColumnsRenamed(_STORED_NAMES), _GRAIN)
 

@@ -73,6 +73,10 @@ class Table:
         """Whether a partition has been written, even if with no rows."""
         return self._storage.exists(self.folder(partition))
 
+    def size(self) -> int:
+        """The bytes that the table takes up."""
+        return self._storage.size(self.path) if self._storage.exists(self.path) else 0
+
     def partitions(self) -> list[Partition]:
         """The partitions that have been written, with their values as text."""
         return [

@@ -43,9 +43,9 @@ def test_votes_are_stored_under_their_scores_and_a_refresh_replaces_all(spark, s
     assert set(rows_of(stale.read(), "load_date")) == {(date(2023, 12, 31),)}
 
 
-@pytest.mark.parametrize("few", [0, 1_000])
-def test_catching_up_equals_a_rebuild(stale, histories, odd_dir, monkeypatch, few):
-    monkeypatch.setattr(stored_report, "MAX_BROADCAST_KEYS", few)
+@pytest.mark.parametrize("share", [0, 1], ids=["by_day", "by_row"])
+def test_catching_up_equals_a_rebuild(stale, histories, odd_dir, monkeypatch, share):
+    monkeypatch.setattr(stored_report, "_MAX_PATCHED_SHARE", share)
     stale.catch_up(histories, histories.where(F.expr(IS_NEW)))
     assert_matches_sql(stale.read(), REPORT_DAILY, odd_dir)
 
