@@ -7,7 +7,6 @@ components, are then set aside until the end, so that every pass has less to do
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +20,30 @@ from snapshotlake.sources.scratch import materialize, materialized
 
 ship_with_tasks(__name__)
 
-# A task solves this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 200
 
-
-def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, one: str, other: str, task_edges: int = 1_000_000
+) -> DataFrame:
     """Map each linked ``node`` to the smallest id that it is connected to, as ``component``.
 
-    The smallest node of a component gets no row.
+    The smallest node of a component gets no row. A task holds about ``task_edges`` edges.
     """
     edges = links.selectExpr(
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent"
     ).where("node <> parent")
-    return _stars(edges).withColumnRenamed("parent", "component")
+    return _stars(edges, task_edges).withColumnRenamed("parent", "component")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def _stars(edges: DataFrame, task_edges: int) -> DataFrame:
     """Turn edges, each from a ``node`` to a smaller ``parent``, into one star per component."""
-    edges = _solve_locally(edges)
+    edges = _solve_locally(edges, task_edges)
     inner = counted(_inner_nodes(edges))
     with materialized(inner.rows) as inner_nodes:
         if not inner.count:
             return edges
         marked = materialize(lookup_join(edges, inner_nodes, ["node"], "left"))
     core, leaves = marked.where("is_inner"), marked.where("is_inner IS NULL")
-    solved = _stars(_small_star(materialize(_large_star(core))))
+    solved = _stars(_small_star(materialize(_large_star(core))), task_edges)
     roots = solved.selectExpr("node AS parent", "parent AS root")
     attached = lookup_join(leaves, roots, ["parent"], "left")
     return materialize(solved.union(attached.selectExpr("node", "coalesce(root, parent)")))
@@ -75,23 +73,25 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _solve_locally(edges: DataFrame) -> DataFrame:
-    stars = edges.hint("rebalance").mapInArrow(_local_stars, "node long, parent long")
-    return materialize(stars.distinct())
+def _solve_locally(edges: DataFrame, task_edges: int) -> DataFrame:
+    with materialized(edges) as stored:
+        dealt = stored.repartition(stored.count() // task_edges + 1)
+        return materialize(dealt.mapInArrow(_local_stars, "node long, parent long").distinct())
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges with one edge from each node to the smallest that it reaches."""
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
-        table = pa.Table.from_batches(chunk)
-        ids, ends = np.unique([column.to_numpy() for column in table], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            ends = root[ends]
-        below = ids != ids[root]
-        columns = [pa.array(values[below], pa.int64()) for values in (ids, ids[root])]
-        yield pa.record_batch(columns, names=["node", "parent"])
+    if not (held := list(batches)):
+        return
+    table = pa.Table.from_batches(held)
+    ids, ends = np.unique([column.to_numpy() for column in table], return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(ids))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+    below = ids != ids[root]
+    columns = [pa.array(values[below], pa.int64()) for values in (ids, ids[root])]
+    yield pa.record_batch(columns, names=["node", "parent"])

@@ -76,11 +76,19 @@ class Storage:
             stream.close()
 
     @contextmanager
-    def work_folder(self, parent: str) -> Iterator[str]:
-        """Name a new folder under ``parent``, and remove it if the block ends without an error."""
+    def work_folder(self, parent: str, keep_on_error: bool = False) -> Iterator[str]:
+        """Name a new folder under ``parent``, and remove it when the block ends.
+
+        With ``keep_on_error`` a failed block leaves the folder, for a later run to finish its work.
+        """
         folder = f"{parent}/{uuid.uuid4().hex}"
-        yield folder
         system, location = self._resolve(folder)
+        try:
+            yield folder
+        except BaseException:
+            if not keep_on_error:
+                system.delete(location, True)
+            raise
         system.delete(location, True)
 
     def session_folder(self, parent: str) -> str:

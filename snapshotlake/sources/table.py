@@ -130,7 +130,7 @@ class Table:
         so a stop loses nothing: the next write finishes the swap. Other partitions are not touched.
         """
         self._finish_stopped_upserts()
-        with self._storage.work_folder(f"{self.path}/_upserts") as folder:
+        with self._storage.work_folder(f"{self.path}/_upserts", keep_on_error=True) as folder:
             incoming = f"{folder}/incoming"
             report = self._save(rows, incoming)
             held = set(filter(self.holds, report.partitions))
@@ -146,7 +146,7 @@ class Table:
     def compact(self, partitions: Iterable[Partition]) -> None:
         """Merge the small files that appends have left in partitions, as safely as ``upsert``."""
         self._finish_stopped_upserts()
-        with self._storage.work_folder(f"{self.path}/_upserts") as folder:
+        with self._storage.work_folder(f"{self.path}/_upserts", keep_on_error=True) as folder:
             self._rewrite(self.read(partitions), folder)
         self._announce([])
 
@@ -163,7 +163,7 @@ class Table:
             written = self._save(rows, folder).partitions
             return folder, [list(map(str, values)) for values in written]
 
-        with self._storage.work_folder(appends) as folder:
+        with self._storage.work_folder(appends, keep_on_error=True) as folder:
             aside, values = Journal(self.spark, appends).once(batch, partial(write_aside, folder))
             partitions = list(map(tuple, values))
             for subfolder in map(self._subfolder, partitions):

@@ -24,7 +24,8 @@ def test_components_follow_long_chains_across_tasks(spread_out, small_shards):
     star = [(2**63 - 1, leaf) for leaf in range(1_000, 1_200)]
     links = [*pairwise(chain), *star, (2_000, 2_000), (3_000, 3_001), (3_001, 3_000)]
     edges = frame(spread_out, "a bigint, b bigint", links)
-    assert rows_of(connected_components(edges, "a", "b")) == merged_sets(links)
+    found = connected_components(edges, "a", "b", task_edges=len(links) // 4 + 1)
+    assert rows_of(found) == merged_sets(links)
 
 
 def all_distances(points, count):
