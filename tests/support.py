@@ -84,10 +84,22 @@ def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_over(sql: str, **tables: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over only the given tables."""
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        return connection.sql(sql).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """Require the rows that SQL gives over the input tables of a folder."""
+    assert_same_rows(result, run_sql(sql, data_dir))
+
+
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns and the same rows, in any order; floats may differ by rounding."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
-    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     found, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     extra = sorted((found - wanted).elements(), key=_exact_first)
