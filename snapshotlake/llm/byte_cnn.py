@@ -4,6 +4,7 @@ Bytes are embedded, filters of several widths slide over them, each filter keeps
 response, and a softmax layer turns those into class probabilities.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,17 @@ class ByteCNN:
                 part -= rate * mean / (np.sqrt(square) + 1e-8)
         return network
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "ByteCNN":
+        """The network that ``to_bytes`` saved."""
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        """The weights as a NumPy archive."""
+        saved = io.BytesIO()
+        np.savez(saved, **vars(self))
+        return saved.getvalue()
+
     def classify(self, texts: Texts) -> np.ndarray:
         """Each text's class probabilities: the mean over all its windows, weighted by length."""
         lengths = np.diff(texts.bounds)

@@ -1,6 +1,8 @@
 """Identify the language of documents with a byte convolutional network."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 
 from snapshotlake.llm.byte_cnn import ByteCNN
 from snapshotlake.llm.tables import balanced_sample, whole_row, with_fields
-from snapshotlake.llm.tasks import map_texts, utf8
+from snapshotlake.llm.tasks import map_texts, reuse_freed_memory, utf8
 from snapshotlake.llm.texts import Texts, struct_column
 
 UNDETERMINED = "und"
 
+_FITTED = "languages array<string>, network binary"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -28,8 +32,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows of (text, lang) that have a language and a letter.
 
-    The submitting process trains on at most ``sample_rows`` rows, shared evenly among the
-    languages, and takes ``excerpt_bytes`` bytes from a random place in each.
+    One task trains on at most ``sample_rows`` rows, shared evenly among the languages, and takes
+    ``excerpt_bytes`` bytes from a random place in each.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     places = F.greatest(F.octet_length("text") - excerpt_bytes + 1, F.lit(1))
@@ -39,13 +43,11 @@ def train_language_model(
         F.substring(utf8("text"), start, excerpt_bytes).alias("text"),
         F.xxhash64("text").alias("draw"),
     )
-    sample = balanced_sample(excerpts, "lang", F.col("draw"), sample_rows).toArrow()
-    if not sample.num_rows:
+    sample = balanced_sample(excerpts, "lang", F.col("draw"), sample_rows).repartition(1)
+    fitted = sample.mapInArrow(partial(_fit, steps), _FITTED).first()
+    if fitted is None:
         return LanguageModel()
-    sample = sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
-    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    texts = Texts.of(sample["text"].combine_chunks()).lowered()
-    return LanguageModel(tuple(languages.tolist()), ByteCNN.trained(texts, labels, steps))
+    return LanguageModel(tuple(fitted.languages), ByteCNN.from_bytes(fitted.network))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,6 +72,16 @@ def drop_unidentified(
     return judged.where(F.col("found.score") >= min_score).select("row.*")
 
 
+def _fit(steps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    sample = pa.concat_batches(held).sort_by([("draw", "ascending"), ("lang", "ascending")])
+    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
+    reuse_freed_memory()
+    network = ByteCNN.trained(Texts.of(sample["text"]).lowered(), labels, steps)
+    yield pa.record_batch({"languages": [languages.tolist()], "network": [network.to_bytes()]})
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

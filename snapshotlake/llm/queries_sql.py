@@ -57,7 +57,7 @@ GROUP BY page_id, host, path
 TEXT_STATISTICS = f"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS list,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '{_WORD}')] AS lines
     FROM documents),
 words AS (
     SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place, len(list) AS size

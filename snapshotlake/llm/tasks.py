@@ -35,7 +35,7 @@ def map_texts(
     """A column that ``function`` computes from chunks of ``Texts`` and rows of ``others``."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        _reuse_freed_memory()
+        reuse_freed_memory()
         texts = Texts.of(columns[0])
         chunks = runs_of(np.diff(texts.bounds), chunk_bytes)
         return pa.concat_arrays(
@@ -48,7 +48,7 @@ def map_texts(
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The texts in the first column of a task's batches, about ``size`` bytes at a time."""
-    _reuse_freed_memory()
+    reuse_freed_memory()
     for batch in batches:
         yield from Texts.of(batch.column(0)).chunks(size)
 
@@ -68,7 +68,7 @@ class PerWorker:
         return shared["built"]
 
 
-def _reuse_freed_memory() -> None:
+def reuse_freed_memory() -> None:
     """Free one large, untouched block, after which glibc keeps smaller ones for reuse.
 
     Otherwise every chunk's temporary arrays are mapped afresh, which can triple a task's time.

@@ -25,7 +25,7 @@ from snapshotlake.llm.word_cache import LOOKUP_BYTES, WordCache
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _SPACING_PROBE = " One two\tof the\n\n3 4\r\n's\v. .\f "
 _ID_LISTS = pa.list_(pa.uint32())
-_WORDS_AT_ONCE = 128
+_WORDS_AT_ONCE = 512
 _MARK = "^"
 
 

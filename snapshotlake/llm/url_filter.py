@@ -125,7 +125,8 @@ def spread_trust(
         "stack(2, true, source, target, false, target, source) AS (trusted, host, neighbor)"
     )
     edges, place = keep(edges), ["trusted", "host"]
-    edges = keep(edges.join(edges.groupBy(*place).agg(F.count("*").alias("degree")), place))
+    degrees = keep(edges.groupBy(*place).agg(F.count("*").alias("degree")))
+    edges = keep(edges.join(degrees, place))
 
     steps = [seeds.select(*place, F.lit(1.0).alias("score"), F.lit(True).alias("seed"))]
     while not steps[-1].where(F.col("score") >= propagation.tolerance).isEmpty():

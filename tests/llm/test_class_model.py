@@ -57,7 +57,8 @@ def test_word_order_counts_where_the_unigram_model_is_blind(spark, model):
 def test_the_probabilities_of_all_texts_add_up(spark, model):
     adjectives, nouns, verbs = PARTS_OF_SPEECH
     texts = [f"{a} {n} {v}" for a in adjectives for n in nouns for v in verbs]
-    total = sum(10**score for (score,) in rows_of(score_documents(documents(spark, texts), model), "score"))
+    scored = score_documents(documents(spark, texts), model)
+    total = sum(10**score for (score,) in rows_of(scored, "score"))
     ends_per_verb = model.documents / ((model.tokens - model.documents) / 3)
     assert 0.95 * ends_per_verb < total < ends_per_verb
 

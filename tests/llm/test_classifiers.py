@@ -96,7 +96,8 @@ def test_the_hard_rules_hold_right_at_their_limits(spark, quality_model):
         twice + " x": (50, len(twice) - 47, 0, 0, 10, False),
     }
     judged = judge_quality(documents(spark, cases), quality_model)
-    assert {text: (*rest,) for text, *rest in rows_of(judged, "text", *STATISTICS, "base_failed")} == cases
+    rows = rows_of(judged, "text", *STATISTICS, "base_failed")
+    assert {row[0]: row[1:] for row in rows} == cases
     assert judged.where("base_failed AND kept").isEmpty()
 
 

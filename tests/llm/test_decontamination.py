@@ -56,7 +56,7 @@ def test_disguised_copies_go_and_mere_resemblance_stays(spark):
         " ".join([*words[:20], "an", "inserted", "remark", *words[20:]]),
         *(edited(item, place) for place in range(54)),
     ]
-    clean = [" ".join(reversed(words)), " ".join(words[:27]), edited(item, *range(0, 54, 6)), prompt]
+    clean = [" ".join(words[::-1]), " ".join(words[:27]), edited(item, *range(0, 54, 6)), prompt]
     halves = [" ".join(words[:27]), " ".join(words[27:])]
     items = [item, *(f"{prompt} {prose(number, 6)}" for number in range(10))]
     corpus = documents(spark, [*halves, *map(planted, clean + leaked)]).coalesce(1)

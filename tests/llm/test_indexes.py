@@ -44,7 +44,7 @@ def test_a_wavelet_tree_ranks_rightly_in_about_the_entropy():
     _, sequence = np.unique(random.zipf(1.5, 20_000), return_inverse=True)
     tree = WaveletTree(sequence)
     symbols, positions = random.choice(sequence, 300), random.integers(0, 20_001, (2, 300))
-    expected = [[(sequence[:at] == one).sum() for one, at in zip(symbols, row)] for row in positions]
+    expected = [[(sequence[:at] == c).sum() for c, at in zip(symbols, row)] for row in positions]
     assert tree.rank(symbols, positions).tolist() == expected
     entropy = -np.log2(np.bincount(sequence)[sequence] / len(sequence)).sum()
     assert tree.bits < entropy + len(sequence) / 2 < len(sequence) * np.log2(sequence.max())

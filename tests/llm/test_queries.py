@@ -100,7 +100,7 @@ def test_token_counts_match_the_tokenizer(result, texts):
 def test_leaks_are_the_documents_that_quote_an_item(result, tables, texts):
     items = [(number, text.casefold()) for number, text in rows_of(tables["benchmark"])]
     folded = {number: text.casefold() for number, text in texts.items()}
-    quoted = [(n, tuple(item for item, part in items if part in text)) for n, text in folded.items()]
+    quoted = [(n, tuple(key for key, item in items if item in text)) for n, text in folded.items()]
     assert rows_of(result("benchmark_leaks"), "doc_id", "item_ids") == quoted
 
 

@@ -35,6 +35,7 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(scores, texts, byte_fa
 
 
 def test_documents_are_counted_with_a_model_file(spark):
-    model, texts = tokenizer_file("piece_bpe_32k.model"), [*ODD_TEXTS, "  a   b▁c", prose(1, 30_000)]
+    model = tokenizer_file("piece_bpe_32k.model")
+    texts = [*ODD_TEXTS, "  a   b▁c", prose(1, 30_000)]
     counted = count_tokens(documents(spark, texts), model)
     assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(unigram_lengths(model, texts)))

@@ -13,7 +13,7 @@ PAGES = "url string, html string"
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
-        "http://WWW.Example.ORG/en/12?x#y": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "http://M.Example.ORG/en/12?x#y": ("m.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
