@@ -30,7 +30,8 @@ def count_json_values(arrays: DataFrame, text: str, groups: Sequence[str]) -> Da
 
     Returns partial ``occurrences`` per batch of rows and ``groups``, for the caller to sum. Texts
     that are not JSON arrays count nothing. SQL would need a pass per level of nesting, so the walk
-    runs in Arrow batches instead, and only its tallies are shuffled.
+    runs in Arrow batches instead, and only its tallies are shuffled. A text that is nested too
+    deeply for Python, by thousands of levels, fails the job rather than going uncounted.
     """
     tallies = struct(path=STRING, kind=STRING, occurrences=BIGINT)
     schema = StructType([*arrays.select(*groups).schema, *tallies])
@@ -48,16 +49,21 @@ def count_json_values(arrays: DataFrame, text: str, groups: Sequence[str]) -> Da
     return arrays.select(*groups, text).mapInArrow(tally, schema)
 
 
+def shape_decoder() -> json.JSONDecoder:
+    """A strict decoder that reads integers of any length, but keeps only that they are integers."""
+    return json.JSONDecoder(parse_int=len, parse_constant=_refuse)
+
+
 def _records(content: str | None) -> list[dict]:
     try:
-        array = json.loads(content or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        array = shape_decoder().decode(content or "")
+    except json.JSONDecodeError:
         return []
     return [each for each in array if isinstance(each, dict)] if isinstance(array, list) else []
 
 
 def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    raise json.JSONDecodeError("not a JSON number", constant, 0)
 
 
 def _walk(records: list[dict]) -> Iterator[tuple[str, str, int]]:

@@ -13,6 +13,4 @@ def with_document(rows: DataFrame, name: str, text: str, as_type: DataType) -> D
     The optimizer copies an ordinary expression into every filter on it, and would parse each text
     several times. It cannot see through a generator, so the value is passed through one.
     """
-    # JSON allows an object to repeat a name, and the last value counts. Variants refuse by default.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn(name, F.explode(F.array(from_text(F.col(text), as_type))))

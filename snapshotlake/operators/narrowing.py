@@ -1,21 +1,33 @@
-"""Spare a large table a shuffle when only a few of its keys are wanted."""
+"""Spare a large table most of its scan, and its shuffle, when only a few of its keys are wanted."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ids and days are a few bytes each, so this many make a broadcast of a few megabytes at most.
-MAX_BROADCAST_KEYS = 20_000
+# More keys than this would slow planning down, and would hit most row groups of a table anyway.
+MAX_PUSHED_KEYS = 2_000
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """Keep at least the rows whose keys are in ``wanted``, which has ``at_most`` rows.
+@dataclass(frozen=True)
+class WantedKeys:
+    """The distinct ids or names that a job asks for, or ``None`` if they are too many to list."""
 
-    Few wanted keys are broadcast, and all other rows are dropped right at the scan. With many, all
-    rows are kept, and the join that follows has to tell them apart.
-    """
-    if at_most > MAX_BROADCAST_KEYS:
-        return rows
-    kept = rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
-    return kept.select(*rows.columns)
+    values: list[int] | list[str] | None
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key: str) -> "WantedKeys":
+        """Collect the non-null values of a column, if they are few."""
+        found = wanted.select(key).dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+        return cls(sorted(value for (value,) in found) if len(found) <= MAX_PUSHED_KEYS else None)
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """Keep at least the rows with a wanted key, by a filter that reaches the scan.
+
+        With many keys all rows are kept, and the join that follows has to tell them apart.
+        """
+        if self.values is None:
+            return rows
+        if self.values and isinstance(self.values[0], int):
+            return rows.where(f"{key} IN ({', '.join(f'{value}L' for value in self.values)})")
+        return rows.where(F.col(key).isin(self.values))

@@ -19,10 +19,6 @@ ROWS_PER_SHARD = 50_000
 # Shards are hashed to tasks, so it takes many per task to even out. More would only add copies.
 SHARDS_PER_TASK = 32
 
-# A bound on what is collected. A key outside the hottest 1,000 holds under a thousandth of the
-# work, and is joined in full like any other key.
-MAX_HOT_KEYS = 1_000
-
 SHARD = "_shard"
 
 
@@ -128,7 +124,10 @@ def _key_hash(left: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _hottest(work: DataFrame) -> list[Row]:
-    """The keys whose ``work`` fills several shards, and alone half of a task's fair share."""
+    """The keys whose ``work`` fills several shards, and alone half of a task's fair share.
+
+    There cannot be two such keys for every task, which bounds what is collected.
+    """
     tasks, seen = shuffle_tasks(work.sparkSession), Observation()
     shards = f"least(ceil(work / {ROWS_PER_SHARD}), {SHARDS_PER_TASK * tasks}) AS shards"
     largest = (
@@ -136,7 +135,7 @@ def _hottest(work: DataFrame) -> list[Row]:
         .where(f"work > {ROWS_PER_SHARD}")
         .selectExpr("*", shards)
         .orderBy(F.desc("work"))
-        .take(MAX_HOT_KEYS)
+        .take(2 * tasks)
     )
     fair_share = seen.get["total"] / tasks if largest else 0
     return [row for row in largest if row.work > fair_share / 2]

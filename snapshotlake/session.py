@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON allows an object to repeat a name, and the last value counts. Without this setting, such
+    # a document is quarantined as unreadable wherever it has to be read as a variant.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Compressed JSON is small but costly to parse, so small shuffles should stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets a history that is bucketed by part of its key be joined without a shuffle.

@@ -19,11 +19,11 @@ OUTPUT_SETTING = "spark.snapshotlake.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may leave it unset."""
+    """The cluster's checkpoint folder. Only a session in a single process may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="snapshotlake-"))
         root = context.getCheckpointDir()

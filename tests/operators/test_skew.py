@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapshotlake.operators import skew
-from snapshotlake.operators.narrowing import MAX_BROADCAST_KEYS, narrowed
+from snapshotlake.operators.narrowing import MAX_PUSHED_KEYS, WantedKeys
 from snapshotlake.operators.skew import SHARD, lookup_join, many_to_many_join
 from tests.support import frame, plan_of, rows_of
 
@@ -42,13 +42,9 @@ def test_keys_may_be_hot_on_either_side(spread_out, small_shards):
     assert largest_share(joined) < 0.25
 
 
-def test_hot_keys_beyond_the_tracked_ones_are_still_joined_in_full(
-    spread_out, small_shards, monkeypatch
-):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spread_out.range(1_000).selectExpr("id % 5 AS key", "id")
-    lookup = spread_out.range(5).selectExpr("id AS key")
-    assert rows_of(lookup_join(rows, lookup, ["key"])) == rows_of(rows)
+def test_every_key_above_half_a_fair_share_is_split(spark, small_shards):
+    rows = spark.range(1_500).selectExpr("id % 15 AS key")
+    assert len(skew.Sharding.of_rows(rows, ["key"]).split_left) == 15
 
 
 def test_keys_that_are_large_but_even_get_a_plain_join(spark, small_shards):
@@ -61,7 +57,8 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_only_few_wanted_keys_are_broadcast(spread_out):
-    rows, wanted = spread_out.range(100), spread_out.range(3)
-    assert rows_of(narrowed(rows, wanted, ["id"], at_most=3)) == rows_of(wanted)
-    assert "Broadcast" not in plan_of(narrowed(rows, wanted, ["id"], MAX_BROADCAST_KEYS + 1))
+def test_only_few_distinct_wanted_keys_narrow_a_table(spark):
+    rows, repeated = spark.range(100), spark.range(3 * MAX_PUSHED_KEYS).selectExpr("id % 3 AS id")
+    assert rows_of(WantedKeys.of(repeated, "id").narrow(rows, "id")) == [(0,), (1,), (2,)]
+    assert rows_of(WantedKeys.of(spark.range(0), "id").narrow(rows, "id")) == []
+    assert WantedKeys.of(spark.range(MAX_PUSHED_KEYS + 1), "id").narrow(rows, "id") is rows
