@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from snapshotlake.functions.columns import quoted
-from snapshotlake.operators.counting import counted
 from snapshotlake.operators.documents import with_document
 from snapshotlake.operators.ordering import first_rows
 from snapshotlake.operators.skew import lookup_join
@@ -112,10 +111,10 @@ def land_statistics(
     """
     keys = ["run_date", "mal_id"]
     identified = catalog.where("mal_id IS NOT NULL")
-    listed = counted(identified.selectExpr("snapshot_date AS run_date", "mal_id", "record_no"))
+    listed = identified.selectExpr("snapshot_date AS run_date", "mal_id", "record_no")
     with ExitStack() as scratch:
-        listings = scratch.enter_context(materialized(listed.rows))
-        served = service.statistics(listings.select(keys).distinct(), days, listed.count)
+        listings = scratch.enter_context(materialized(listed))
+        served = service.statistics(listings.select(keys).distinct(), days)
         answers = scratch.enter_context(materialized(checked_statistics(served)))
         failed = failed_requests(answers.drop("body"))
 

@@ -8,9 +8,9 @@ log = logging.getLogger(__name__)
 
 
 def sample_size(arguments: Sequence[str]) -> int | None:
-    """The N of ``sample -n N``. Anything else means a full run and gives ``None``."""
+    """The positive N of ``sample -n N``. Anything else means a full run and gives ``None``."""
     match list(arguments):
-        case ["sample", "-n", size] if re.fullmatch("[0-9]+", size):
+        case ["sample", "-n", size] if re.fullmatch("0*[1-9][0-9]*", size):
             return int(size)
         case [_, *_]:
             log.warning("ignoring %s, which is not 'sample -n N'; running in full", list(arguments))

@@ -1,6 +1,6 @@
 """Requests, responses and the raw zone. The response logs stand in for the service."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,16 @@ from snapshotlake.schemas import (
 )
 from snapshotlake.session import concurrently
 from snapshotlake.sources import retries
+from snapshotlake.sources.http import HttpClient, Response, http_get
 from snapshotlake.sources.inputs import load, load_spread
+from snapshotlake.sources.live_service import LiveService
 from snapshotlake.sources.raw_zone import RawZone, archived_catalog
 from snapshotlake.sources.requests import page_progress, statistics_progress
 from snapshotlake.sources.scratch import materialize, output_folder
-from snapshotlake.sources.service import OK, THROTTLED, LoggedService, logged_attempts
+from snapshotlake.sources.service import OK, THROTTLED, LoggedService, last_runs, logged_attempts
+
+SERVICE_URL_SETTING = "spark.snapshotlake.service.url"
+SERVICE_RATE_SETTING = "spark.snapshotlake.service.rate"
 
 
 def land_catalog(
@@ -124,12 +129,33 @@ def fetch_retry_rounds(
     log = load(spark, data_dir, "stats_responses")
     folder = output_folder(spark, "fetch")
     requests = log.select("run_date", "mal_id").distinct()
-    ask = logged_attempts(log, "mal_id")
-    responses = retries.fetch_with_retries(requests, ask, f"{folder}/responses", max_attempts)
+    ask = logged_attempts(log, ["run_date", "mal_id"])
+    responses = retries.fetch_with_retries(requests, ask, folder, max_attempts)
     retries.store_outcomes(responses, folder)
     return retries.retry_ledger(responses).withColumnRenamed("attempt", "round")
 
 
+def fetch_live_responses(
+    spark: SparkSession, data_dir: str, transport: Callable[[str], Response] = http_get
+) -> DataFrame:
+    """Request statistics once for every id and day of the catalog, and return each final response.
+
+    Requests go to ``spark.snapshotlake.service.url``, within ``spark.snapshotlake.service.rate`` a
+    second. Without an address, each attempt gets the answer that it got in the id's last logged
+    run, and a request that the log does not know gets a null status.
+    """
+    catalog = load(spark, data_dir, "catalog_snapshots")
+    requests = catalog.selectExpr("snapshot_date AS run_date", "mal_id").dropna().distinct()
+    folder = output_folder(spark, "responses")
+    if url := spark.conf.get(SERVICE_URL_SETTING, None):
+        rate = float(spark.conf.get(SERVICE_RATE_SETTING, str(HttpClient.requests_per_second)))
+        service = LiveService(spark, HttpClient(url, rate, transport=transport), folder)
+        return service.statistics(requests, days_in(catalog, "snapshot_date"))
+    ask = logged_attempts(last_runs(load(spark, data_dir, "stats_responses"), "mal_id"), ["mal_id"])
+    responses = retries.fetch_with_retries(requests, ask, folder)
+    return responses.where("is_final").drop("attempt", "is_final")
+
+
 def scan_snapshot_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Archive all catalog snapshots as dated folders, and read back one: by default the latest."""
     zone = _new_zone(spark)

@@ -91,3 +91,15 @@ SCAN_SNAPSHOT_DAY = """
 SELECT * FROM catalog_snapshots
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM catalog_snapshots)
 """
+
+FETCH_LIVE_RESPONSES = f"""
+WITH last_run AS (FROM stats_responses QUALIFY run_date = max(run_date) OVER (PARTITION BY mal_id)),
+attempts AS (
+    SELECT DISTINCT snapshot_date, mal_id, attempt
+    FROM catalog_snapshots, range(1, 11) numbers (attempt) WHERE mal_id IS NOT NULL)
+SELECT snapshot_date AS run_date, mal_id, status, body
+FROM attempts LEFT JOIN {first_of("last_run", "mal_id, attempt", "response_id")}
+    USING (mal_id, attempt)
+WHERE status IS DISTINCT FROM 429 OR attempt = 10
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, mal_id ORDER BY attempt) = 1
+"""

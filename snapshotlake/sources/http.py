@@ -73,12 +73,16 @@ class HttpClient:
     ``workers`` tasks share ``requests_per_second``, and each keeps up to ``in_flight`` requests
     open so that slow responses do not waste slots. Keep speculative execution off for these jobs:
     a second copy of a task would use the same slots.
+
+    A request that gets no response is sent ``reconnects`` more times, after pauses that double. If
+    it still gets none the service is taken to be down, and its task sends nothing further.
     """
 
     base_url: str
     requests_per_second: float = 2.0
     workers: int = 4
     in_flight: int = 4
+    reconnects: int = 4
     transport: Callable[[str], Response] = http_get
 
     def ask(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
@@ -92,10 +96,18 @@ class HttpClient:
 
     def _send(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = Pacer(rate, TaskContext.get().partitionId(), self.workers)
+        is_down = threading.Event()
 
         def fetch(path: str) -> Response:
-            pacer.wait()
-            return self.transport(self.base_url + path)
+            for tries in range(self.reconnects + 1):
+                if is_down.wait((2**tries - 1) / rate):
+                    break
+                pacer.wait()
+                status, body = self.transport(self.base_url + path)
+                if status is not None:
+                    return status, body
+            is_down.set()
+            return None, None
 
         with ThreadPoolExecutor(self.in_flight) as pool:
             for batch in batches:

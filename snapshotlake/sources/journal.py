@@ -24,10 +24,23 @@ class Journal:
 
         The result must suit JSON. A step that was cut short runs again, so it must be repeatable.
         """
-        marker = f"{self._folder}/_{step}.done"
-        if self._storage.exists(marker):
+        if self.has(step):
             log.info("step %s is already done", step)
-            return json.loads(self._storage.read_marker(marker))
+            return json.loads(self._storage.read_marker(self._marker(step)))
         result = action()
-        self._storage.write_marker(marker, json.dumps(result))
+        self._storage.write_marker(self._marker(step), json.dumps(result))
         return result
+
+    def has(self, step: str) -> bool:
+        """Whether a step has finished."""
+        return self._storage.exists(self._marker(step))
+
+    def resumes(self, step: str) -> bool:
+        """Note that a step begins, and tell whether it has begun before."""
+        begun = self.has(f"{step}-begun")
+        if not begun:
+            self._storage.write_marker(self._marker(f"{step}-begun"))
+        return begun
+
+    def _marker(self, step: str) -> str:
+        return f"{self._folder}/_{step}.done"

@@ -5,29 +5,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapshotlake.functions.keys import STATISTICS_PATH, request_path
 from snapshotlake.schemas import DATE, INT, struct
 from snapshotlake.sources.http import HttpClient
-from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.requests import announced_pages, page_requests
-from snapshotlake.sources.retries import MAX_ATTEMPTS, fetch_with_retries
+from snapshotlake.sources.retries import MAX_ATTEMPTS, ServiceUnavailable, fetch_with_retries
 from snapshotlake.sources.scratch import local_table, scratch_path
 
 log = logging.getLogger(__name__)
 
 
-class ServiceUnavailable(RuntimeError):
-    """The service did not tell how many pages its catalog has."""
-
-
 @dataclass(frozen=True)
 class LiveService:
-    """Answers requests over HTTP, retrying throttled ones.
+    """Answers requests over HTTP, retrying throttled ones. An outage raises an error.
 
     ``folder`` keeps the responses of one run, and a restart of that run reuses them. Under a rate
     limit a crawl takes hours, so it is cut into parts of about ``save_every``. That is the most
@@ -46,17 +39,11 @@ class LiveService:
         requests = self._page_requests(counts)
         return self._fetch(requests, sum(counts.values()), f"{self.folder}/pages")
 
-    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
+    def statistics(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
         """Fetch the statistics of each ``run_date`` and ``mal_id``."""
         log.info("fetching statistics for %s", ", ".join(map(str, days)))
         addressed = requests.withColumn("path", request_path(STATISTICS_PATH, "mal_id"))
-        return self._fetch(addressed, at_most, f"{self.folder}/statistics")
-
-    def statistics_of(self, catalog: DataFrame) -> DataFrame:
-        """Fetch and store statistics once per id and day of catalog snapshots, without landing."""
-        listed = catalog.selectExpr("snapshot_date AS run_date", "mal_id").dropna()
-        per_day = dict(listed.groupBy("run_date").count().collect())
-        return self.statistics(listed.distinct(), sorted(per_day), sum(per_day.values()))
+        return self._fetch(addressed, requests.count(), f"{self.folder}/statistics")
 
     def _page_counts(self, days: Sequence[date]) -> dict[date, int]:
         first_pages = self._page_requests(dict.fromkeys(days, 1))
@@ -70,15 +57,11 @@ class LiveService:
         schema = struct(run_date=DATE, pages=INT)
         return page_requests(local_table(self.spark, list(counts.items()), schema))
 
-    def _fetch(self, requests: DataFrame, at_most: int, folder: str) -> DataFrame:
-        duration = timedelta(seconds=at_most / self.client.requests_per_second)
-        needed = max(math.ceil(duration / self.save_every), 1)
-        parts = Journal(self.spark, folder).once("parts", lambda: needed)
-
-        def fetch_part(part: int) -> DataFrame:
-            log.info("part %d of %d, of a fetch that takes about %s", part + 1, parts, duration)
-            asked = requests.where(F.pmod(F.xxhash64("path"), F.lit(parts)) == part)
-            return fetch_with_retries(asked, self.client.ask, f"{folder}/{part}", self.max_attempts)
-
-        responses = reduce(DataFrame.union, map(fetch_part, range(parts)))
+    def _fetch(self, requests: DataFrame, count: int, folder: str) -> DataFrame:
+        duration = timedelta(seconds=count / self.client.requests_per_second)
+        log.info("%d requests will take about %s", count, duration)
+        parts = max(math.ceil(duration / self.save_every), 1)
+        responses = fetch_with_retries(
+            requests, self.client.ask, folder, self.max_attempts, parts, must_answer=True
+        )
         return responses.where("is_final").drop("path", "attempt", "is_final")

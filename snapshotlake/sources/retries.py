@@ -1,5 +1,6 @@
 """Fetch in retry rounds, each of which asks again for only what was throttled."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,36 +12,60 @@ from snapshotlake.schemas import INT, STRING, struct
 from snapshotlake.session import concurrently
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.service import OK, THROTTLED, Ask
+from snapshotlake.sources.storage import Storage
+
+log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 10
 
 
+class ServiceUnavailable(RuntimeError):
+    """The service could not be reached, or did not tell how many pages its catalog has."""
+
+
 def fetch_with_retries(
-    requests: DataFrame, ask: Ask, folder: str, max_attempts: int = MAX_ATTEMPTS
+    requests: DataFrame,
+    ask: Ask,
+    folder: str,
+    max_attempts: int = MAX_ATTEMPTS,
+    parts: int = 1,
+    must_answer: bool = False,
 ) -> DataFrame:
     """Ask until nothing is throttled or the attempts are used up, and return every response.
 
     The result adds ``status``, ``body``, ``attempt`` and ``is_final`` to the request's columns.
-    Each attempt's responses are stored under ``folder`` before anything reads them, so neither a
-    recomputed plan nor a restart with the same folder sends a finished attempt again.
+    The requests are written once, in ``parts`` that are fetched in turn. Each attempt's responses
+    are stored under ``folder`` before anything reads them, so neither a recomputed plan nor a
+    restart with the same folder sends a finished attempt again.
+
+    With ``must_answer``, a request without any response raises ``ServiceUnavailable`` and leaves
+    its attempt unfinished, for a restart to send again. Otherwise it has simply failed.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
-    spark = requests.sparkSession
-    journal = Journal(spark, folder)
+    spark, journal = requests.sparkSession, Journal(requests.sparkSession, folder)
     schema = StructType([*requests.schema, *struct(status=INT, body=STRING, attempt=INT)])
-    stored = spark.read.schema(schema).option("basePath", folder)
+    stored = spark.read.schema(schema)
+
+    def write_requests() -> list[str]:
+        part = F.pmod(F.xxhash64(*requests.columns), F.lit(parts))
+        dealt = requests.withColumn("part", part).hint("rebalance", "part")
+        dealt.write.parquet(f"{folder}/requests", "overwrite", partitionBy="part")
+        return [name for name in Storage(spark).names(f"{folder}/requests") if "=" in name]
 
-    pending, paths = requests, []
-    for attempt in range(1, max_attempts + 1):
-        paths.append(f"{folder}/attempt={attempt}")
-        send = partial(_send, ask, pending, attempt, paths[-1])
-        if not journal.once(f"attempt-{attempt}", send):
-            break
-        pending = stored.parquet(paths[-1]).where(f"status = {THROTTLED}").select(requests.columns)
+    for part in journal.once("requests", write_requests):
+        log.info("fetching %s of %d", part, parts)
+        pending = spark.read.schema(requests.schema).parquet(f"{folder}/requests/{part}")
+        for attempt in range(1, max_attempts + 1):
+            path = f"{folder}/responses/{part}/attempt={attempt}"
+            send = partial(_send, ask, pending, attempt, path, must_answer)
+            if not journal.once(f"{part}-attempt-{attempt}", send):
+                break
+            pending = stored.parquet(path).where(f"status = {THROTTLED}").select(requests.columns)
 
-    is_final = f"attempt = {len(paths)} OR NOT status <=> {THROTTLED} AS is_final"
-    return stored.parquet(*paths).selectExpr("*", is_final)
+    Storage(spark).make_folder(f"{folder}/responses")
+    is_final = f"attempt = {max_attempts} OR NOT status <=> {THROTTLED} AS is_final"
+    return stored.parquet(f"{folder}/responses").selectExpr(*schema.names, is_final)
 
 
 def store_outcomes(responses: DataFrame, folder: str) -> None:
@@ -68,8 +93,11 @@ def retry_ledger(responses: DataFrame) -> DataFrame:
     )
 
 
-def _send(ask: Ask, requests: DataFrame, attempt: int, path: str) -> int:
+def _send(ask: Ask, requests: DataFrame, attempt: int, path: str, must_answer: bool) -> int:
     """Store the responses to one attempt and return how many were throttled."""
-    responses = counted(ask(requests, attempt), f"status = {THROTTLED}")
-    responses.rows.write.mode("overwrite").parquet(path)
-    return responses.count
+    throttled = counted(ask(requests, attempt), f"status = {THROTTLED}")
+    unheard = counted(throttled.rows, "status IS NULL")
+    unheard.rows.write.mode("overwrite").parquet(path)
+    if must_answer and unheard.count:
+        raise ServiceUnavailable(f"the connection was lost with {unheard.count} requests to go")
+    return throttled.count

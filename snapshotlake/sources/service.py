@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.days import on_days
-from snapshotlake.operators.narrowing import narrowed
+from snapshotlake.operators.narrowing import WantedKeys
 from snapshotlake.operators.picks import first_per_key
+from snapshotlake.operators.skew import lookup_join
 from snapshotlake.sources.scratch import materialize
 
 OK = 200
@@ -26,10 +27,10 @@ class Service(Protocol):
     def pages(self, days: Sequence[date], page_limit: int | None = None) -> DataFrame:
         """The catalog's pages on each day: ``run_date``, ``page``, ``status``, ``body``."""
 
-    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
+    def statistics(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
         """Add ``status`` and ``body`` to distinct ``run_date`` and ``mal_id``; null if unheard.
 
-        All requests fall on ``days``, and there are no more of them than ``at_most``.
+        All requests fall on ``days``.
         """
 
 
@@ -47,10 +48,11 @@ class LoggedService:
             log = log.where(F.col("page").between(1, page_limit))
         return final_answers(log, "page").select("run_date", "page", "status", "body")
 
-    def statistics(self, requests: DataFrame, days: Sequence[date], at_most: int) -> DataFrame:
+    def statistics(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
         """The logged answer to each request. Responses that nobody asks for are ignored."""
         keys = ["run_date", "mal_id"]
-        log = narrowed(on_days(self.stats_log, "run_date", days), requests, keys, at_most)
+        log = on_days(self.stats_log, "run_date", days)
+        log = WantedKeys.of(requests, "mal_id").narrow(log, "mal_id")
         answers = final_answers(log, "mal_id").select(*keys, "status", "body")
         return requests.join(answers, keys, "left")
 
@@ -61,9 +63,14 @@ def final_answers(log: DataFrame, key: str, **also: Column) -> DataFrame:
     return first_per_key(log, [key, "run_date"], order, **also)
 
 
-def logged_attempts(log: DataFrame, key: str) -> Ask:
+def last_runs(log: DataFrame, key: str) -> DataFrame:
+    """For each ``key``, the logged responses of the last run that asked for it."""
+    runs = log.groupBy(key).agg(F.max("run_date").alias("run_date"))
+    return lookup_join(log, runs, [key, "run_date"], "left_semi")
+
+
+def logged_attempts(log: DataFrame, keys: list[str]) -> Ask:
     """Replay a log attempt by attempt. The retries are set aside, so it is scanned only twice."""
-    keys = ["run_date", key]
     later = first_per_key(log.where("attempt > 1"), ["attempt", *keys], ["response_id"])
     retries = materialize(later)
 

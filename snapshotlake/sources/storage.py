@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_MARKER_DIGITS = 10
+
 
 class Storage:
     """Folder listings and marker files, through the session's Hadoop configuration."""
@@ -31,6 +33,18 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def modification_times(self, path: str) -> dict[str, int]:
+        """When each data file at ``path`` was last written, in milliseconds, by rising name."""
+        system, location = self._resolve(path)
+        files = system.listStatus(location)
+        found = {file.getPath().getName(): file.getModificationTime() for file in files}
+        return {name: found[name] for name in sorted(found) if not name.startswith(("_", "."))}
+
+    def set_modification_time(self, path: str, milliseconds: int) -> None:
+        """Date a file."""
+        system, location = self._resolve(path)
+        system.setTimes(location, milliseconds, -1)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._resolve(path)
@@ -50,11 +64,6 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_files(self, source: str, target: str) -> None:
-        """Move all files that a folder still holds into another folder."""
-        for name in self.names(source):
-            self.move(f"{source}/{name}", f"{target}/{name}")
-
     def write_marker(self, path: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
@@ -75,6 +84,16 @@ class Storage:
         finally:
             stream.close()
 
+    def numbered_markers(self, folder: str) -> list[str]:
+        """The paths of the markers that ``add_numbered_marker`` made, oldest first."""
+        system, pattern = self._resolve(f"{folder}/{'[0-9]' * _MARKER_DIGITS}")
+        count = len(system.globStatus(pattern) or ())
+        return [f"{folder}/{number:0{_MARKER_DIGITS}}" for number in range(count)]
+
+    def add_numbered_marker(self, folder: str, text: str) -> None:
+        """Add a small file to a folder's series."""
+        self.write_marker(f"{folder}/{len(self.numbered_markers(folder)):0{_MARKER_DIGITS}}", text)
+
     @contextmanager
     def work_folder(self, parent: str, keep_on_error: bool = False) -> Iterator[str]:
         """Name a new folder under ``parent``, and remove it when the block ends.

@@ -101,7 +101,7 @@ def test_a_restart_after_midnight_keeps_the_catalog_and_lands_statistics_once(se
 
 @pytest.mark.parametrize(
     ("arguments", "size"),
-    [("sample -n 4", 4), ("sample -n 0", 0), ("", None), ("sample -n -1", None), ("-n 4", None)],
+    [("sample -n 4", 4), ("sample -n 0", None), ("", None), ("sample -n -1", None), ("-n 4", None)],
 )
 def test_only_well_formed_arguments_make_a_trial(arguments, size):
     assert sample_size(arguments.split()) == size

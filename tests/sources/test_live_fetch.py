@@ -12,14 +12,15 @@ from unittest import mock
 
 import pytest
 
-from snapshotlake import schemas
 from snapshotlake.plans import landing
+from snapshotlake.queries import landing as landing_queries
 from snapshotlake.sources import retries
 from snapshotlake.sources.http import HttpClient, Pacer, http_get
-from snapshotlake.sources.live_service import LiveService, ServiceUnavailable
+from snapshotlake.sources.live_service import LiveService
 from snapshotlake.sources.requests import page_requests
-from tests.samples import DAY_1, DAY_2, answer, catalog_records, entry, page
-from tests.support import frame, rows_of, stopped_at
+from snapshotlake.sources.retries import ServiceUnavailable
+from tests.samples import DAY_1, DAY_2, answer, catalog_records, entry, logged_service, page
+from tests.support import frame, rows_of, stopped_at, write_tables
 
 THROTTLED = (429, None)
 SILENCE = (None, None)
@@ -60,8 +61,9 @@ class ScriptedService:
         return sorted(float(note.name.split()[0]) for note in self.folder.iterdir())
 
 
-def test_only_throttled_requests_are_sent_again_and_a_restart_repeats_none(spark, folder):
-    script = {"a": [(200, "A")], "b": [THROTTLED, (200, "B")], "d": [THROTTLED], "e": [SILENCE]}
+def test_only_unanswered_requests_are_sent_again_and_a_restart_repeats_none(spark, folder):
+    script = {"a": [(200, "A")], "b": [THROTTLED, (200, "B")], "d": [THROTTLED]}
+    script["e"] = [SILENCE, (500, None)]
     service = ScriptedService(folder, script)
     requests = frame(spark, "run_date date, path string", [(DAY_1, path) for path in "abcde"])
 
@@ -75,13 +77,13 @@ def test_only_throttled_requests_are_sent_again_and_a_restart_repeats_none(spark
 
     succeeded, failed = (spark.read.parquet(f"{folder}/{name}") for name in ("succeeded", "failed"))
     assert rows_of(succeeded, "path", "body") == [("a", "A"), ("b", "B")]
-    assert rows_of(failed, "path", "status") == [("c", 404), ("d", 429), ("e", None)]
+    assert rows_of(failed, "path", "status") == [("c", 404), ("d", 429), ("e", 500)]
     assert rows_of(retries.retry_ledger(responses).drop("run_date")) == [
         (1, 5, 1, 2, 2, 1),
         (2, 2, 1, 1, 0, 2),
         (3, 1, 0, 1, 0, 2),
     ]
-    assert service.requests() == {"a": 1, "b": 2, "c": 1, "d": 3, "e": 1}
+    assert service.requests() == {"a": 1, "b": 2, "c": 1, "d": 3, "e": 2}
 
 
 def test_workers_never_share_a_slot_of_the_rate_limit():
@@ -117,15 +119,48 @@ def test_a_full_run_asks_for_all_announced_pages_and_listed_ids(spark, zone, cat
 def test_a_long_fetch_resumes_after_its_last_saved_part(spark, folder, catalog_service):
     twenty_requests = timedelta(seconds=20 / 1_000)
     live = LiveService(spark, catalog_service.client(), f"{folder}/log", save_every=twenty_requests)
-    records = catalog_records(*((DAY_1, mal_id, "") for mal_id in range(60)))
-    catalog = frame(spark, schemas.CATALOG_SNAPSHOTS, records)
+    requests = frame(spark, "run_date date, mal_id bigint", [(DAY_1, n) for n in range(60)])
     with stopped_at(retries, "_send", call=3):
-        live.statistics_of(catalog)
+        live.statistics(requests, [DAY_1])
     assert 0 < catalog_service.requests().total() < 60
-    assert rows_of(live.statistics_of(catalog), "mal_id", "status") == [(n, 200) for n in range(60)]
+    answers = live.statistics(requests, [DAY_1])
+    assert rows_of(answers, "mal_id", "status") == [(n, 200) for n in range(60)]
     assert catalog_service.requests().total() == 60
 
 
+@pytest.mark.parametrize("lost_path", [page_path(2), statistics_path(7)])
+def test_an_outage_fails_the_run_keeps_the_landed_day_and_can_be_resumed(
+    spark, zone, catalog_service, lost_path
+):
+    def ingest():
+        live = LiveService(spark, catalog_service.client(), f"{zone.root}/responses")
+        return landing.ingest(live, zone, [DAY_1], "rerun")
+
+    landing.ingest(logged_service(spark), zone, [DAY_1], "first")
+    read = zone.read_catalog if lost_path == page_path(2) else zone.read_statistics
+    landed = rows_of(read([DAY_1]))
+    with mock.patch.dict(catalog_service.script, {lost_path: [SILENCE]}):
+        with pytest.raises(ServiceUnavailable, match="connection was lost"):
+            ingest()
+    assert rows_of(read([DAY_1])) == landed != []
+    assert catalog_service.requests()[lost_path] == 1 + HttpClient.reconnects
+    assert ingest() == landing.IngestReport([DAY_1], 60, 59)
+
+
+def test_the_fetch_query_takes_its_address_and_rate_from_settings(spark, folder):
+    script = {f"here{statistics_path(n)}": [(200, str(n))] for n in range(20)}
+    script[f"here{statistics_path(3)}"].insert(0, THROTTLED)
+    service, session = ScriptedService(folder, script), spark.newSession()
+    session.conf.set(landing_queries.SERVICE_URL_SETTING, "here")
+    session.conf.set(landing_queries.SERVICE_RATE_SETTING, "20")
+    listed_twice = catalog_records(*((DAY_1, n // 2, "") for n in range(40)))
+    write_tables(folder, catalog_snapshots=listed_twice)
+    responses = landing_queries.fetch_live_responses(session, folder, service.client().transport)
+    assert rows_of(responses, "mal_id", "body") == [(n, str(n)) for n in range(20)]
+    times = service.times()
+    assert len(times) == 21 and times[-1] - times[0] > 19 / 20
+
+
 def test_a_trial_requests_nothing_beyond_its_sample(spark, zone, catalog_service):
     live = LiveService(spark, catalog_service.client(), f"{zone.root}/responses")
     landing.ingest(live, zone, [DAY_1], "run", sample_pages=1)
@@ -145,7 +180,7 @@ def test_page_ranges_of_any_length_are_expanded_without_gaps(spark):
     assert rows_of(summary) == [(250_001,) * 3]
 
 
-def test_http_errors_and_lost_connections_are_responses():
+def test_an_error_status_is_a_response_and_a_lost_connection_is_none():
     served = mock.MagicMock(status=200, read=lambda: "é".encode())
     served.__enter__.return_value = served
     outcomes = [served, urllib.error.HTTPError("", 429, "", None, None), TimeoutError()]
