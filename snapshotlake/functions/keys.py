@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def dated_folder(dataset: str, day: date) -> str:
     return f"{dataset}/raw/year={day.year}/month={day.month}/day={day.day}"
 
 
+def folder_spellings(dataset: str, day: date) -> list[str]:
+    """Every way in which a key can begin that ``key_date`` reads as this day, padded or not."""
+    years, months, days = (
+        {f"{number:0{width}}" for width in range(1, digits + 1)}
+        for number, digits in ((day.year, 4), (day.month, 2), (day.day, 2))
+    )
+    folders = product(years, months, days)
+    return sorted(f"{dataset}/raw/year={y}/month={m}/day={d}/" for y, m, d in folders)
+
+
 def day_of_key(key: str) -> date:
     """The day that the key of a dated folder, or of an object in one, names."""
     found = re.search(rf"/raw/{_DATED_FOLDER}(/|$)", key)

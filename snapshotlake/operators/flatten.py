@@ -1,8 +1,10 @@
 """Flatten JSON objects of unknown shape into columns."""
 
+import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,15 @@ from snapshotlake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, VARIANT
 
 Path = tuple[str, ...]
 
-# More distinct fields and types than this means that names are data, and no table could hold them.
-MAX_FIELDS = 10_000
+# A double holds any number of up to this many digits exactly enough to give it back.
+_DOUBLE_DIGITS = 15
+
+# A value's variant type. It is cut off at an object's members, which keeps the distinct types few,
+# and an integer that is too long for a double is marked with its greatest number of digits.
+_KIND = f"""CASE WHEN schema_of_variant(value) <> 'BIGINT'
+                 THEN substring_index(schema_of_variant(value), 'OBJECT', 1)
+                 WHEN abs(TRY_CAST(value AS DOUBLE)) < 1E{_DOUBLE_DIGITS} THEN 'BIGINT'
+                 ELSE 'BIGINT(19)' END"""
 
 _SCALAR_TYPES = {
     "BIGINT": BIGINT,
@@ -26,28 +35,79 @@ _SCALAR_TYPES = {
 }
 
 
+class Field(NamedTuple):
+    """A column of a flattened table, and the path in the documents whose values it holds."""
+
+    path: Path
+    column: str
+    type: DataType
+
+
 def flatten_json(rows: DataFrame, column: str, drop: Collection[str] = ()) -> DataFrame:
-    """Replace a column of JSON objects with one column per field found, but those in ``drop``.
+    """Replace a column of JSON objects with one column per field found, but those in ``drop``."""
+    taken = [name for name in rows.columns if name != column]
+    return with_field_columns(rows, column, new_fields(rows, column, drop, taken=taken))
+
+
+def new_fields(
+    rows: DataFrame,
+    column: str,
+    drop: Collection[str] = (),
+    known: Sequence[Field] = (),
+    taken: Collection[str] = (),
+) -> list[Field]:
+    """The fields that it takes, besides the ``known``, to hold every value of some JSON objects.
 
     Nested objects dissolve at any depth, their names joined by underscores; arrays stay whole. A
-    field whose values all have one JSON type gets the matching Spark type. Any other stays a
-    variant, so no value is lost. ``rows`` is scanned once per level of nesting, and once more.
+    name that another path has too, or that is ``taken``, gets a suffix. A field whose values all
+    have one JSON type gets the matching Spark type, and any other is a variant. A known field whose
+    type no longer suits all its values gets a variant beside it. ``rows`` is scanned once per level
+    of nesting, and the names found are collected, so they must be a schema rather than data.
     """
-    kinds = _field_kinds(rows, column, drop)
-    paths_by_name = defaultdict(list)
-    for path in sorted(kinds):
-        paths_by_name["_".join(path)].append(path)
+    held = defaultdict(list)
+    for field in known:
+        held[field.path].append(field.type)
+    types = {
+        path: VARIANT if held[path] else _column_type(kinds)
+        for path, kinds in sorted(_field_kinds(rows, column, drop).items())
+        if not any(_holds(as_type, kinds) for as_type in held[path])
+    }
+    labels = _distinct_labels(types, taken)
+    return [Field(path, labels[path], as_type) for path, as_type in types.items()]
+
 
+def with_field_columns(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
+    """Replace a column of JSON objects with these fields; an unsuitable value becomes null."""
     kept = [name for name in rows.columns if name != column]
-    labels = _distinct_labels(paths_by_name, taken=kept)
-    values, typed = [], []
-    for index, (name, paths) in enumerate(paths_by_name.items()):
-        as_type = _column_type(set().union(*(kinds[path] for path in paths)))
-        values.append(F.coalesce(*(_member(column, path) for path in paths)).alias(f"_{index}"))
-        typed.append(from_variant(F.col(f"_{index}"), as_type).alias(labels[name]))
+    values = [_member(column, field.path).alias(f"_{at}") for at, field in enumerate(fields)]
+    typed = [from_variant(F.col(f"_{at}"), f.type).alias(f.column) for at, f in enumerate(fields)]
     return rows.select(*kept, *values).select(*kept, *typed)
 
 
+def field_values(flat: DataFrame, fields: Sequence[Field], keys: Sequence[str]) -> DataFrame:
+    """One row per non-null value of a flattened table, with ``keys`` and its dotted ``field``.
+
+    By the value's JSON type, one of ``number_value``, ``text_value``, ``boolean_value`` and
+    ``array_size`` is filled.
+    """
+    columns = defaultdict(list)
+    for field in sorted(fields, key=lambda field: field.type != VARIANT):
+        columns[field.path].append(_as_variant(F.col(quoted(field.column)), field.type))
+    entries = (
+        F.struct(F.lit(".".join(path)).alias("field"), F.coalesce(*values).alias("value"))
+        for path, values in columns.items()
+    )
+    value = F.col("value")
+    by_type = {
+        "number_value": from_variant(value, DOUBLE),
+        "text_value": from_variant(value, STRING),
+        "boolean_value": from_variant(value, BOOLEAN),
+        "array_size": F.array_size(value.try_cast(ArrayType(VARIANT))),
+    }
+    long = flat.select(*keys, F.inline(F.array(*entries))).withColumns(by_type)
+    return long.drop("value").dropna("all", subset=list(by_type))
+
+
 def conform(flat: DataFrame, schema: StructType) -> DataFrame:
     """Give a flattened table a fixed schema; absent columns and unsuitable values become null."""
     found = {field.name: field.dataType for field in flat.schema}
@@ -58,9 +118,7 @@ def conform(flat: DataFrame, schema: StructType) -> DataFrame:
         stored = F.col(quoted(name))
         if found[name] == wanted:
             return stored
-        if found[name] == VARIANT:
-            return from_variant(stored, wanted)
-        return from_variant(F.to_variant_object(F.array(stored)), ArrayType(wanted))[0]
+        return from_variant(_as_variant(stored, found[name]), wanted)
 
     return flat.select(*(column(field.name, field.dataType).alias(field.name) for field in schema))
 
@@ -76,11 +134,7 @@ def _field_kinds(rows: DataFrame, column: str, drop: Collection[str]) -> dict[Pa
             .where((F.size("path") > 0) | ~F.col("key").isin(list(drop)))
             .selectExpr("array_append(path, key) AS path", "value")
         )
-        # Cutting the type off at an object's members keeps the number of distinct types small.
-        kind = "substring_index(schema_of_variant(value), 'OBJECT', 1)"
-        found = level.selectExpr("path", kind).distinct().take(MAX_FIELDS + 1)
-        if len(kinds) + len(found) > MAX_FIELDS:
-            raise ValueError(f"{column} has over {MAX_FIELDS} distinct fields and types")
+        found = level.selectExpr("path", _KIND).distinct().collect()
         for path, name in found:
             kinds[tuple(path)].add(name or "OBJECT")
         has_objects = any(not name for _, name in found)
@@ -104,9 +158,25 @@ def _spark_type(kind: str) -> DataType:
         element = _spark_type(kind.removeprefix("ARRAY<").removesuffix(">"))
         # Variants report integers mixed with fractions as one type, which would blur the two.
         return VARIANT if element in (VARIANT, DOUBLE) else ArrayType(element)
+    if kind.startswith("DECIMAL") and not _fits_double(kind):
+        return VARIANT
     return _SCALAR_TYPES.get(kind.split("(")[0], VARIANT)
 
 
+def _fits_double(kind: str) -> bool:
+    decimal = re.match(r"DECIMAL\((\d+)", kind)
+    return int(decimal[1]) <= _DOUBLE_DIGITS if decimal else kind in ("BIGINT", "DOUBLE")
+
+
+def _holds(as_type: DataType, kinds: set[str]) -> bool:
+    """Whether a column of this type can take values of all these kinds without loss."""
+    if as_type == DOUBLE:
+        return all(map(_fits_double, kinds))
+    if isinstance(as_type, ArrayType):
+        kinds = kinds - {"ARRAY<VOID>"}
+    return as_type == VARIANT or all(_spark_type(kind) == as_type for kind in kinds)
+
+
 def _member(column: str, path: Path) -> Column:
     value = F.col(column)
     for name in path:
@@ -114,12 +184,22 @@ def _member(column: str, path: Path) -> Column:
     return value
 
 
-def _distinct_labels(names: Collection[str], taken: Collection[str]) -> dict[str, str]:
-    """Column names ignore case, so a field that would clash with another column gets a suffix."""
+def _as_variant(stored: Column, as_type: DataType) -> Column:
+    return F.to_variant_object(stored) if isinstance(as_type, ArrayType) else stored.cast(VARIANT)
+
+
+def _distinct_labels(paths: Collection[Path], taken: Collection[str]) -> dict[Path, str]:
+    """Column names ignore case. Of paths with one name, the deepest in lower case keeps it."""
     used = {name.lower() for name in taken} | {""}
+
+    def precedence(path: Path) -> tuple:
+        name = "_".join(path)
+        return name.lower() in used, name != name.lower(), -len(path), path
+
     labels = {}
-    for name in sorted(names, key=lambda name: (name.lower() in used, name != name.lower(), name)):
+    for path in sorted(paths, key=precedence):
+        name = "_".join(path)
         options = (f"{name}_{number}" if number > 1 else name for number in count(1))
-        labels[name] = next(label for label in options if label.lower() not in used)
-        used.add(labels[name].lower())
+        labels[path] = next(label for label in options if label.lower() not in used)
+        used.add(labels[path].lower())
     return labels

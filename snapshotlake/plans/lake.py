@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,22 @@ from pyspark.sql.types import StructType
 
 from snapshotlake import schemas
 from snapshotlake.functions.dates import epoch_millis
+from snapshotlake.functions.json_values import from_variant
 from snapshotlake.functions.keys import partition_path, partition_path_of
+from snapshotlake.operators.flatten import field_values
 from snapshotlake.operators.picks import last_per_key
-from snapshotlake.session import concurrently
+from snapshotlake.session import concurrently, overridden
 from snapshotlake.sources.catalog import create_namespace
 from snapshotlake.sources.quarantine import Quarantine
-from snapshotlake.sources.table import MERGED_ROWS, Table, WriteReport
+from snapshotlake.sources.table import MERGED_ROWS, WriteReport
+from snapshotlake.sources.wide_table import UNSHREDDED, WideTable
 
 log = logging.getLogger(__name__)
 
 PARTITION = "partition_path"
 
+_BOOKKEEPING = ("mal_id", "update_time", PARTITION)
+
 # The kind under which the lake's quarantine lists catalog records that it cannot key.
 RECORDS_WITHOUT_ID = "records_without_id"
 
@@ -67,26 +72,19 @@ class Lake:
     ``append`` it keeps all stored rows, but for titles that it brings again for the same day.
 
     ``run_time`` is stamped on every row as ``update_time``. The counter and vote tables, which hold
-    most of the data, are written straight from their scan without a shuffle. ``extra_fields`` names
-    landed catalog fields beyond the declared ones, which the title table keeps as variants.
+    most of the data, are written straight from their scan without a shuffle. ``build`` stores the
+    declared fields, and ``build_all_fields`` adds a column for every other field that it finds.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        mode: str = "overwrite_partitions",
-        extra_fields: Sequence[str] = (),
-    ):
-        def table(folder: str, schema: StructType, sort_by: Sequence[str] = ()) -> Table:
-            return Table(spark, f"{root}/{folder}", schema, [PARTITION], sort_by)
+    def __init__(self, spark: SparkSession, root: str, mode: str = "overwrite_partitions"):
+        def table(folder: str, schema: StructType, sort_by: Sequence[str] = ()) -> WideTable:
+            fields = [name for name in schema.names if name not in _BOOKKEEPING]
+            return WideTable(spark, f"{root}/{folder}", schema, [PARTITION], fields, sort_by)
 
         self.spark = spark
         self.root = root
         self.mode = mode
-        self.extra_fields = extra_fields
-        title_schema = schemas.with_variants(schemas.LAKE_TITLES, extra_fields)
-        self.titles = table("all_anime/processed", title_schema, sort_by=["mal_id"])
+        self.titles = table("all_anime/processed", schemas.LAKE_TITLES, sort_by=["mal_id"])
         self.counters = table("anime_stats/processed/stats", schemas.LAKE_COUNTERS)
         self.scores = table("anime_stats/processed/scores", schemas.LAKE_SCORES)
         self.tables = dict(zip(_COMMENTS, (self.titles, self.counters, self.scores), strict=True))
@@ -117,6 +115,55 @@ class Lake:
         log.info("all three lake tables under %s were written", self.root)
         return dict(zip(self.tables, reports, strict=True))
 
+    def build_all_fields(
+        self,
+        catalog: DataFrame,
+        documents: DataFrame,
+        run_time: datetime,
+        days: Sequence[date] = (),
+        order: Sequence[str] = ("record_no",),
+    ) -> dict[str, WriteReport]:
+        """Like ``build``, from catalog ``record`` and document ``data`` variants of any shape.
+
+        Both inputs are scanned once per level of nesting, so they should come from storage.
+        """
+        mal_id = from_variant(F.try_variant_get("record", "$.mal_id", "variant"), schemas.BIGINT)
+        catalog = catalog.withColumn("mal_id", mal_id)
+        histogram = F.try_variant_get("data", "$.scores", "array<variant>")
+        buckets = documents.select("mal_id", "snapshot_date", F.explode(histogram).alias("data"))
+        buckets = buckets.where(F.col("data").try_cast(schemas.JSON_OBJECT).isNotNull())
+
+        def flat(table: WideTable, rows: DataFrame, document: str, *drop: str) -> DataFrame:
+            weight = [MERGED_ROWS] if MERGED_ROWS in rows.columns else []
+            rows = stamped(rows, run_time).select(*_BOOKKEEPING, *weight, document)
+            return table.flattened(rows, document, drop)
+
+        def write_titles() -> WriteReport:
+            rows = flat(self.titles, title_rows(catalog, order), "record", "mal_id")
+            return self._store_titles(rows, catalog, days)
+
+        def write(table: WideTable, rows: DataFrame, *drop: str) -> WriteReport:
+            rows = flat(table, rows, "data", *drop)
+            return table.write(rows, self.mode, day_partitions(days), regroup=False)
+
+        with overridden(self.spark, UNSHREDDED):
+            reports = concurrently(
+                self.spark,
+                write_titles,
+                lambda: write(self.counters, documents, "scores"),
+                lambda: write(self.scores, buckets),
+            )
+        return dict(zip(self.tables, reports, strict=True))
+
+    def read_values(self) -> DataFrame:
+        """One row per stored value of any field, with its ``table_name``, partition and id."""
+        keys = [PARTITION, "mal_id"]
+        values = (
+            field_values(table.read(), table.fields, keys).withColumn("table_name", F.lit(name))
+            for name, table in self.tables.items()
+        )
+        return reduce(DataFrame.union, values).selectExpr("table_name", "* EXCEPT (table_name)")
+
     def write_titles(
         self,
         catalog: DataFrame,
@@ -125,15 +172,7 @@ class Lake:
         order: Sequence[str] = ("record_no",),
     ) -> WriteReport:
         """Store the last record by ``order`` of each id and day; quarantine those without an id."""
-        rows = stamped(title_rows(catalog, order), run_time)
-        if self.mode == "append":
-            write = partial(self.titles.upsert, rows, ["mal_id"])
-        else:
-            write = partial(self.titles.write, rows, self.mode, day_partitions(days))
-        report, refused = concurrently(
-            self.spark, write, lambda: self._quarantine_unidentified(catalog, days)
-        )
-        return replace(report, rows_in=report.rows_in + refused)
+        return self._store_titles(stamped(title_rows(catalog, order), run_time), catalog, days)
 
     def write_counters(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
@@ -152,7 +191,20 @@ class Lake:
     def compact(self, days: Sequence[date]) -> None:
         """Merge the small files that streamed batches have left on some days."""
         merges = (partial(table.compact, day_partitions(days)) for table in self.tables.values())
-        concurrently(self.spark, *merges)
+        with overridden(self.spark, UNSHREDDED):
+            concurrently(self.spark, *merges)
+
+    def _store_titles(
+        self, rows: DataFrame, catalog: DataFrame, days: Sequence[date]
+    ) -> WriteReport:
+        if self.mode == "append":
+            write = partial(self.titles.upsert, rows, ["mal_id"])
+        else:
+            write = partial(self.titles.write, rows, self.mode, day_partitions(days))
+        report, refused = concurrently(
+            self.spark, write, lambda: self._quarantine_unidentified(catalog, days)
+        )
+        return replace(report, rows_in=report.rows_in + refused)
 
     def _quarantine_unidentified(self, catalog: DataFrame, days: Sequence[date]) -> int:
         refused = catalog.where("mal_id IS NULL").withColumn("reason", F.lit("no id"))

@@ -1,31 +1,42 @@
 """Jobs that fill the lake: from landed objects, or from the service in one daily chain."""
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshotlake.operators.days import days_in, on_days
+from snapshotlake.operators.days import days_in
 from snapshotlake.operators.flatten import flatten_json
 from snapshotlake.plans.lake import PARTITION, Lake, day_partitions, score_rows, stamped
 from snapshotlake.plans.landing import DEFAULT_FIELDS, IngestReport, ingest
 from snapshotlake.schemas import (
-    BIGINT,
     CATALOG_DATASET,
     CATALOG_RECORD,
     JSON_OBJECT,
     STATS_DATASET,
-    struct,
-    with_variants,
+    VARIANT,
 )
 from snapshotlake.session import concurrently, overridden
-from snapshotlake.sources.objects import STATS_RECORD, dated_objects, records, unpack, unreadable
+from snapshotlake.sources.objects import (
+    STATS_RECORD,
+    UNTYPED_STATS_RECORD,
+    dated_objects,
+    objects_on,
+    records,
+    unpack,
+    unreadable,
+)
 from snapshotlake.sources.raw_zone import RawZone
 from snapshotlake.sources.scratch import materialize, materialized
 from snapshotlake.sources.service import Service
 from snapshotlake.sources.table import Table
+from snapshotlake.sources.wide_table import UNSHREDDED
+
+DATASETS = (CATALOG_DATASET, STATS_DATASET)
 
 # The kinds under which the lake's quarantine lists objects that are not JSON arrays.
 UNREADABLE_OBJECTS = "unreadable_objects"
@@ -52,38 +63,67 @@ def daily_chain(
 def build_from_zone(
     zone: RawZone, lake: Lake, days: Sequence[date], run_time: datetime
 ) -> dict[str, int]:
-    """Build some days of the lake from the raw zone, and return the rows written per table."""
-    catalog = zone.read_catalog(days, lake.extra_fields)
-    with materialized(zone.read_statistics(days)) as documents:
-        reports = lake.build(catalog, documents, run_time, days)
+    """Build some days of the lake with every landed field, and return the rows per table."""
+    with (
+        overridden(lake.spark, UNSHREDDED),
+        materialized(zone.read_served_catalog(days)) as catalog,
+        materialized(zone.read_statistics(days, VARIANT)) as documents,
+    ):
+        reports = lake.build_all_fields(catalog, documents, run_time, days)
     return {name: report.rows_written for name, report in reports.items()}
 
 
+def evolve_from_objects(
+    objects: DataFrame, lake: Lake, run_time: datetime, days: Sequence[date] | None = None
+) -> dict[str, int]:
+    """Build the lake from JSON arrays with every field that they have, one day after another.
+
+    Each day reads only its own objects, and a field that it is the first to have changes no other
+    day. Returns the rows written per table.
+    """
+    days = _days_of(objects) if days is None else sorted(days)
+    written = Counter(dict.fromkeys(lake.tables, 0))
+    # Overwriting replaces the whole table, so in that mode all days have to go in together.
+    for step in [days] if lake.mode == "overwrite" else batched(days, 1):
+        own = objects_on(objects, DATASETS, step)
+        with (
+            overridden(lake.spark, UNSHREDDED),
+            materialized(unpack(own, CATALOG_DATASET, VARIANT)) as listed,
+            materialized(unpack(own, STATS_DATASET, UNTYPED_STATS_RECORD)) as measured,
+        ):
+            is_object = F.col("record").try_cast(JSON_OBJECT).isNotNull()
+            snapshots = listed.where(is_object).drop("readable"), records(measured)
+            reports, _ = concurrently(
+                lake.spark,
+                partial(lake.build_all_fields, *snapshots, run_time, step, ["object_key", "pos"]),
+                partial(_list_unreadable, lake, listed, measured, step),
+            )
+        written.update({name: report.rows_written for name, report in reports.items()})
+    return dict(written)
+
+
 def build_from_objects(
     objects: DataFrame, lake: Lake, run_time: datetime, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Build the lake from objects that hold JSON arrays, for the given days or all.
+    """Build the lake's declared fields from JSON arrays, for the given days or all, in one pass.
 
     Returns per table and partition the ``rows_in``, the ``rows_stored`` and their distinct
     ``titles``. Each object is parsed once, whichever tables it feeds.
     """
-    dated = dated_objects(objects).where(F.col("dataset").isin(CATALOG_DATASET, STATS_DATASET))
     if days is None:
-        days = days_in(dated, "snapshot_date")
+        days = _days_of(objects)
     else:
-        objects = on_days(dated, "snapshot_date", days)
-    catalog_record = with_variants(CATALOG_RECORD, lake.extra_fields)
+        objects = objects_on(objects, DATASETS, days)
     listed, measured = concurrently(
         lake.spark,
-        lambda: materialize(unpack(objects, CATALOG_DATASET, catalog_record)),
+        lambda: materialize(unpack(objects, CATALOG_DATASET, CATALOG_RECORD)),
         lambda: materialize(unpack(objects, STATS_DATASET, STATS_RECORD)),
     )
     catalog, documents = records(listed), records(measured)
-    broken = unreadable(listed).union(unreadable(measured))
     concurrently(
         lake.spark,
         lambda: lake.build(catalog, documents, run_time, days, order=["object_key", "pos"]),
-        lambda: lake.quarantine.put_days(UNREADABLE_OBJECTS, broken, "snapshot_date", days),
+        lambda: _list_unreadable(lake, listed, measured, days),
     )
 
     taken = (stamped(rows, run_time) for rows in (catalog, documents, score_rows(documents)))
@@ -107,8 +147,10 @@ def flatten_statistics(objects: DataFrame, lake: Lake, run_time: datetime) -> Ta
 
     The histogram is left out, as the vote table holds it.
     """
-    untyped = struct(mal_id=BIGINT, data=JSON_OBJECT)
-    with materialized(unpack(objects, STATS_DATASET, untyped)) as unpacked:
+    with (
+        overridden(lake.spark, UNSHREDDED),
+        materialized(unpack(objects, STATS_DATASET, UNTYPED_STATS_RECORD)) as unpacked,
+    ):
         documents = stamped(records(unpacked), run_time).drop("snapshot_date")
         flat = flatten_json(documents, "data", drop=["scores"])
         return _write_wide(lake, STATS_DATASET, flat, unreadable(unpacked))
@@ -122,10 +164,20 @@ def flatten_catalog(objects: DataFrame, lake: Lake, run_time: datetime) -> Table
         return _write_wide(lake, CATALOG_DATASET, flat, unreadable(unpacked))
 
 
+def _list_unreadable(
+    lake: Lake, listed: DataFrame, measured: DataFrame, days: Sequence[date]
+) -> None:
+    broken = unreadable(listed).union(unreadable(measured))
+    lake.quarantine.put_days(UNREADABLE_OBJECTS, broken, "snapshot_date", days)
+
+
+def _days_of(objects: DataFrame) -> list[date]:
+    return days_in(dated_objects(objects).where(F.col("dataset").isin(*DATASETS)), "snapshot_date")
+
+
 def _write_wide(lake: Lake, dataset: str, flat: DataFrame, broken: DataFrame) -> Table:
     table = Table(lake.spark, f"{lake.root}/{dataset}/wide", flat.schema, [PARTITION])
-    # Shredding would store the integers and the fractions of a variant column as one numeric type.
-    with overridden(lake.spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
+    with overridden(lake.spark, UNSHREDDED):
         concurrently(
             lake.spark,
             lambda: table.write(flat, "overwrite", regroup=False),

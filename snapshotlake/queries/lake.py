@@ -1,5 +1,6 @@
 """Landed objects and the lake tables."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 from functools import partial, reduce
 
@@ -9,15 +10,18 @@ from pyspark.sql.types import ArrayType
 
 from snapshotlake import schemas
 from snapshotlake.analytics.audits import schema_drift
+from snapshotlake.functions.columns import quoted
 from snapshotlake.functions.dates import epoch_millis
 from snapshotlake.operators.changes import upsert_actions
 from snapshotlake.operators.days import days_in
 from snapshotlake.operators.flatten import conform
+from snapshotlake.plans.archive import Archive
 from snapshotlake.plans.lake import PARTITION, Lake, stamped
 from snapshotlake.plans.lake_builds import (
     UNREADABLE_OBJECTS,
     build_from_objects,
     daily_chain,
+    evolve_from_objects,
     flatten_catalog,
     flatten_statistics,
 )
@@ -25,16 +29,13 @@ from snapshotlake.queries.common import RUN_TIME, unique_name
 from snapshotlake.schemas import BIGINT, INT, STRING, struct
 from snapshotlake.session import concurrently
 from snapshotlake.sources.inputs import load, load_spread
-from snapshotlake.sources.objects import records, unpack, unreadable
+from snapshotlake.sources.objects import dated_objects, records, unpack, unreadable
 from snapshotlake.sources.raw_zone import RawZone
 from snapshotlake.sources.scratch import materialize, output_folder
 from snapshotlake.sources.service import LoggedService
 from snapshotlake.sources.table import SAVE_MODES
 
-# The columns of the two wide tables that their readers rely on.
-_WIDE_CATALOG = struct(
-    object_key=STRING, pos=INT, mal_id=BIGINT, **schemas.CATALOG_FIELDS, episodes=BIGINT
-)
+# The columns of the wide statistics table that its readers rely on.
 _WIDE_STATISTICS = struct(
     object_key=STRING,
     pos=INT,
@@ -67,9 +68,36 @@ def flatten_stats_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store catalog records with whatever fields they have, and read the known columns back."""
+    """Store catalog records with whatever fields they have, and read every field back.
+
+    A field of mixed or unknown type comes back as JSON text.
+    """
     objects = load_spread(spark, data_dir, "snapshot_files")
-    return conform(flatten_catalog(objects, _new_lake(spark), RUN_TIME).read(), _WIDE_CATALOG)
+    wide = flatten_catalog(objects, _new_lake(spark), RUN_TIME).read()
+    mixed = [column.name for column in wide.schema if column.dataType == schemas.VARIANT]
+    return wide.withColumns({name: F.to_json(F.col(quoted(name))) for name in mixed})
+
+
+def evolve_lake_schema(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Build the lake day by day with whatever fields turn up, and read every value back."""
+    lake, objects = _named_lake(spark), load_spread(spark, data_dir, "snapshot_files")
+    evolve_from_objects(objects, lake, datetime.now(UTC), day and [day])
+    return lake.read_values()
+
+
+def compact_raw_archive(
+    spark: SparkSession, data_dir: str, prefixes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Merge the landed objects into one snapshot per dataset and day, and read the records back.
+
+    Without ``prefixes``, each dataset goes to ``DATASET/compact``.
+    """
+    if prefixes is None:
+        found = dated_objects(load(spark, data_dir, "snapshot_files")).select("dataset").distinct()
+        prefixes = {dataset: f"{dataset}/compact" for (dataset,) in found.collect()}
+    archive = Archive(spark, output_folder(spark, "archive"), prefixes)
+    archive.republish(load_spread(spark, data_dir, "snapshot_files"), "all")
+    return archive.read()
 
 
 def build_lake(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:

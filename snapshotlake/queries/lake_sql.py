@@ -9,6 +9,7 @@ from snapshotlake.queries.common_sql import (
     catalog_fields,
     closing,
     integer,
+    number,
     partition_path,
     per_counter,
     string,
@@ -43,10 +44,23 @@ SELECT object_key, pos, {integer("element", "$.mal_id")} AS mal_id,
 FROM {OBJECT_RECORDS} WHERE dataset = 'anime_stats'
 """
 
-FLATTEN_CATALOG_FILES = f"""
-SELECT object_key, pos, {catalog_fields("element", "$.aired_from", "$.aired_to")},
-       {integer("element", "$.episodes")} AS episodes
-FROM {OBJECT_RECORDS} WHERE dataset = 'all_anime'
+EVOLVE_LAKE_SCHEMA = f"""
+WITH records AS (SELECT *, {integer("element", "$.mal_id")} AS mal_id FROM {OBJECT_RECORDS}),
+stored AS (
+    SELECT 'all_anime' AS table_name, snapshot_date, mal_id, element, '$.mal_id' AS left_out
+    FROM records WHERE dataset = 'all_anime' AND mal_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY mal_id, snapshot_date
+                               ORDER BY object_key DESC, pos DESC) = 1
+    UNION ALL SELECT 'anime_stats', snapshot_date, mal_id, element -> '$.data', '$.scores'
+              FROM records WHERE dataset = 'anime_stats'
+    UNION ALL SELECT 'anime_scores', snapshot_date, mal_id, element, '' FROM {OBJECT_BUCKETS})
+SELECT table_name, {_PARTITION}, mal_id, substr(node.fullkey, 3) AS field,
+       {number("node.value", "$")} AS number_value, {string("node.value", "$")} AS text_value,
+       CASE WHEN node.type = 'BOOLEAN' THEN node.value = 'true' END AS boolean_value,
+       CASE WHEN node.type = 'ARRAY' THEN json_array_length(node.value)::INTEGER END AS array_size
+FROM stored, json_tree(element) node
+WHERE node.type NOT IN ('OBJECT', 'NULL') AND node.fullkey LIKE '$.%'
+  AND node.fullkey NOT LIKE '%[%' AND NOT starts_with(node.fullkey || '.', left_out || '.')
 """
 
 BUILD_LAKE = f"""

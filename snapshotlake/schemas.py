@@ -1,7 +1,5 @@
 """Declared schemas, keys and value domains of the catalog and its statistics."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -20,11 +18,6 @@ def struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def with_variants(schema: T.StructType, names: Iterable[str]) -> T.StructType:
-    """Return a schema with more fields that may hold any JSON value."""
-    return T.StructType([*schema, *(T.StructField(name, VARIANT) for name in names)])
-
-
 # The audience counters of a statistics document: users per list state, then their total.
 LIST_STATES = ("watching", "completed", "on_hold", "dropped", "plan_to_watch")
 COUNTERS = (*LIST_STATES, "total")
@@ -92,6 +85,9 @@ TITLE_HISTORY = struct(
 COUNTER_HISTORY = struct(anime_id=BIGINT, **STORED_COUNTERS, load_date=TIMESTAMP)
 SCORE_HISTORY = struct(anime_id=BIGINT, **STORED_BUCKET, load_date=TIMESTAMP)
 
+# The partition column of a counter or score history that is laid out by day.
+LOAD_DAY = "load_day"
+
 # A history key includes the values, so each distinct state of a title is stored once.
 TITLE_KEY = ("id", "title", "airing")
 COUNTER_KEY = ("anime_id", *COUNTERS)

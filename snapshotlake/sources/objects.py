@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from snapshotlake import schemas
-from snapshotlake.functions.keys import dated_folder, key_dataset, key_date
+from snapshotlake.functions.columns import any_of
+from snapshotlake.functions.keys import dated_folder, folder_spellings, key_dataset, key_date
 from snapshotlake.operators.documents import with_document
 
 STATS_RECORD = schemas.struct(mal_id=schemas.BIGINT, data=schemas.STATS_DATA)
+UNTYPED_STATS_RECORD = schemas.struct(mal_id=schemas.BIGINT, data=schemas.VARIANT)
 
 # An object's key is the last six parts of its path.
 _AS_OBJECT = ("substring_index(_metadata.file_path, '/', -6) AS object_key", "value AS content")
@@ -31,18 +34,30 @@ def read_objects(spark: SparkSession, paths: list[str]) -> DataFrame:
     return files.selectExpr(*_AS_OBJECT)
 
 
-def watch_objects(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Stream a dataset's objects from a store as they land."""
-    files = spark.readStream.text(f"{root}/{dataset}/raw", wholetext=True, recursiveFileLookup=True)
+def watch_objects(spark: SparkSession, root: str, dataset: str, batch_bytes: int) -> DataFrame:
+    """Stream a dataset's objects from a store as they land, about ``batch_bytes`` at a time."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    files = reader.text(f"{root}/{dataset}/raw", wholetext=True, recursiveFileLookup=True)
     return files.selectExpr(*_AS_OBJECT)
 
 
+def with_key_parts(objects: DataFrame) -> DataFrame:
+    """Add the ``dataset`` and the ``snapshot_date``, which is null for a malformed key."""
+    parts = {"dataset": key_dataset("object_key"), "snapshot_date": key_date("object_key")}
+    return objects.withColumns(parts)
+
+
 def dated_objects(objects: DataFrame, dataset: str | None = None) -> DataFrame:
     """Keep the objects with a well-formed key, and add its ``dataset`` and ``snapshot_date``."""
     if dataset:
         objects = objects.where(F.col("object_key").startswith(f"{dataset}/raw/"))
-    parts = {"dataset": key_dataset("object_key"), "snapshot_date": key_date("object_key")}
-    return objects.withColumns(parts).where("snapshot_date IS NOT NULL")
+    return with_key_parts(objects).where("snapshot_date IS NOT NULL")
+
+
+def objects_on(objects: DataFrame, datasets: Sequence[str], days: Sequence[date]) -> DataFrame:
+    """The objects of some datasets and days, by a filter on their keys that reaches the scan."""
+    folders = (folder for pair in product(datasets, days) for folder in folder_spellings(*pair))
+    return objects.where(any_of([F.lit(False), *map(F.col("object_key").startswith, folders)]))
 
 
 def unpack(objects: DataFrame, dataset: str, record: DataType) -> DataFrame:

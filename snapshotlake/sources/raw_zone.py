@@ -5,11 +5,11 @@ neither written nor read in parallel. ``objects`` reads snapshots that were land
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from snapshotlake import schemas
 from snapshotlake.functions.keys import day_of_key
@@ -24,7 +24,7 @@ from snapshotlake.sources.table import Table
 
 _DATE_PARTS = struct(year=INT, month=INT, day=INT)
 _CATALOG_LINE = struct(record_no=BIGINT, page=INT, pos=INT, mal_id=BIGINT, **schemas.CATALOG_FIELDS)
-_STATS_LINE = struct(record_no=BIGINT, mal_id=BIGINT, data=schemas.STATS_DATA)
+_STATS_FIELDS = ("record_no", "mal_id", "data")
 
 
 class SnapshotNotFound(LookupError):
@@ -58,6 +58,11 @@ class RawZone:
         """The finished steps of one run."""
         return Journal(self.spark, f"{self.root}/runs/{run_id}")
 
+    def load_time(self, run_id: str) -> time:
+        """The time of day, in UTC, at which a run began to load. A restart keeps it."""
+        now = datetime.now(UTC).time()
+        return time.fromisoformat(self.journal(run_id).once("load-time", now.isoformat))
+
     def days(self, dataset: str) -> list[date]:
         """The days on which a dataset has landed, in order, from its folder names alone."""
         partitions = self._table(dataset, struct(), "text").partitions()
@@ -82,10 +87,17 @@ class RawZone:
         )
         return self._write(STATS_DATASET, lines, "text", days)
 
-    def read_catalog(self, days: Sequence[date], extra_fields: Sequence[str] = ()) -> DataFrame:
+    def read_catalog(self, days: Sequence[date]) -> DataFrame:
         """The catalog records of some days. No other day's folder is listed or read."""
-        schema = schemas.with_variants(_CATALOG_LINE, extra_fields)
-        return self._read(CATALOG_DATASET, schema, "json", days)
+        return self._read(CATALOG_DATASET, _CATALOG_LINE, "json", days)
+
+    def read_served_catalog(self, days: Sequence[date]) -> DataFrame:
+        """Like ``read_catalog``, but with every landed field in a variant ``record``."""
+        lines = self._read(CATALOG_DATASET, struct(value=STRING), "text", days)
+        parsed = with_document(lines, "line", "value", schemas.JSON_OBJECT)
+        served = F.map_filter("line", lambda name, _: ~name.isin("record_no", "page", "pos"))
+        number = F.col("line")["record_no"].cast("bigint").alias("record_no")
+        return parsed.select(number, "snapshot_date", F.to_variant_object(served).alias("record"))
 
     def open_catalog(self, key: str) -> tuple[date, DataFrame]:
         """The day and records of the snapshot with this key: a dated folder or a JSON array."""
@@ -101,15 +113,18 @@ class RawZone:
     def read_served_statistics(self, days: Sequence[date]) -> DataFrame:
         """Like ``read_statistics``, but ``data`` is JSON text with every field that was served."""
         lines = self._read(STATS_DATASET, struct(value=STRING), "text", days)
-        fields = F.json_tuple("value", *_STATS_LINE.names).alias(*_STATS_LINE.names)
+        fields = F.json_tuple("value", *_STATS_FIELDS).alias(*_STATS_FIELDS)
         return lines.select(fields, "snapshot_date").withColumns(
             {name: F.col(name).cast("bigint") for name in ("record_no", "mal_id")}
         )
 
-    def read_statistics(self, days: Sequence[date]) -> DataFrame:
+    def read_statistics(
+        self, days: Sequence[date], data: DataType = schemas.STATS_DATA
+    ) -> DataFrame:
         """The documents of some days: ``record_no``, ``mal_id``, ``data``, ``snapshot_date``."""
         lines = self._read(STATS_DATASET, struct(value=STRING), "text", days)
-        return with_document(lines, "line", "value", _STATS_LINE).select("line.*", "snapshot_date")
+        line = struct(record_no=BIGINT, mal_id=BIGINT, data=data)
+        return with_document(lines, "line", "value", line).select("line.*", "snapshot_date")
 
     def _write(
         self,

@@ -62,7 +62,6 @@ class Table:
         self.sort_by = tuple(sort_by)
         self.file_format = file_format
         self.name: str | None = None
-        self._columns = [quoted(name) for name in schema.names]
         self._storage = Storage(spark)
 
     def folder(self, partition: Partition) -> str:
@@ -150,26 +149,27 @@ class Table:
             self._rewrite(self.read(partitions), folder)
         self._announce([])
 
-    def append_once(self, rows: DataFrame, batch: str) -> list[Partition]:
-        """Append a named batch exactly once, however often the call is stopped and repeated.
+    def append_once(self, rows: DataFrame, column: str, stamp: str | int) -> list[Partition]:
+        """Append a batch exactly once, however often the call is stopped and repeated.
 
-        The batch is written aside in full, then its files are moved into their partitions.
-        Returns those partitions, with their values as text.
+        Every row gets ``stamp``, which no other batch may have, in ``column``. After a stop, that
+        tells which rows are stored already. Returns the batch's partitions, with values as text.
         """
-        self._finish_stopped_upserts()
-        appends = f"{self.path}/_appends"
-
-        def write_aside(folder: str) -> tuple[str, list[list[str]]]:
-            written = self._save(rows, folder).partitions
-            return folder, [list(map(str, values)) for values in written]
-
-        with self._storage.work_folder(appends, keep_on_error=True) as folder:
-            aside, values = Journal(self.spark, appends).once(batch, partial(write_aside, folder))
-            partitions = list(map(tuple, values))
-            for subfolder in map(self._subfolder, partitions):
-                self._storage.move_files(f"{aside}/{subfolder}", f"{self.path}/{subfolder}")
-        self._announce(partitions)
-        return partitions
+        journal = Journal(self.spark, f"{self.path}/_appends")
+        stamped = rows.withColumn(column, F.lit(stamp).cast(self.schema[column].dataType))
+        given = [quoted(name) for name in self.schema.names if name in stamped.columns]
+
+        def append() -> list[list[str]]:
+            if journal.resumes(str(stamp)):
+                partitions = stamped.select(*self.partition_by).distinct().collect()
+                stored = self.read(partitions).where(F.col(column) == stamp)
+                self.write(stamped.select(given).exceptAll(stored.select(given)), "append")
+                self._announce(partitions)
+            else:
+                partitions = self.write(stamped, "append").partitions
+            return [list(map(str, values)) for values in partitions]
+
+        return list(map(tuple, journal.once(str(stamp), append)))
 
     def register(self, name: str, comment: str) -> None:
         """Make the table, with all partitions now and later written, queryable by name in SQL."""
@@ -183,6 +183,10 @@ class Table:
         if self._subfolders():
             self.spark.catalog.recoverPartitions(name)
 
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     def _scan(self, root: str, folders: Iterable[str] | None = None) -> DataFrame:
         found = sorted(filter(self._storage.exists, [root] if folders is None else folders))
         reader = self.spark.read.schema(self.schema)

@@ -1,8 +1,5 @@
 """Flattening and counting JSON whose fields are not known beforehand."""
 
-import pytest
-
-from snapshotlake.operators import flatten
 from snapshotlake.operators.census import count_json_values
 from snapshotlake.operators.flatten import conform, flatten_json
 from snapshotlake.schemas import BIGINT, STRING, struct
@@ -44,10 +41,19 @@ def test_names_that_would_clash_get_a_suffix(spark):
     assert flat.first().asDict() == {"id": 0, "id_2": 5, "total": 1, "Total_2": 2}
 
 
-def test_names_that_are_really_data_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(flatten, "MAX_FIELDS", 3)
-    with pytest.raises(ValueError, match="distinct fields"):
-        flatten_json(documents(spark, *(f'{{"user{n}": 1}}' for n in range(5))), "data")
+def test_paths_with_one_joined_name_keep_their_own_values(spark):
+    rows = documents(spark, '{"a": {"b": 1}, "a_b": 2}', '{"a": {"b": null}, "a_b": 9}')
+    assert rows_of(flatten_json(rows, "data"), "id", "a_b", "a_b_2") == [(0, 1, 2), (1, None, 9)]
+
+
+def test_a_number_too_long_for_a_double_is_not_rounded(spark):
+    flat = flatten_json(documents(spark, '{"n": 123456789012345678901, "x": 0.5}'), "data")
+    assert rows_of(flat.selectExpr("to_json(n)", "x")) == [("123456789012345678901", 0.5)]
+
+
+def test_the_census_counts_an_integer_of_any_length(spark):
+    arrays = frame(spark, "text string", [('[{"a": ' + "9" * 10_000 + "}]",)])
+    assert rows_of(count_json_values(arrays, "text", [])) == [("a", "integer", 1)]
 
 
 def test_the_census_counts_every_value_by_path_and_kind(spark):

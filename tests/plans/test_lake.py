@@ -15,9 +15,11 @@ from snapshotlake.plans.lake_builds import (
     UNREADABLE_OBJECTS,
     build_from_objects,
     daily_chain,
+    evolve_from_objects,
     flatten_statistics,
 )
-from snapshotlake.sources.objects import scan_objects
+from snapshotlake.sources.inputs import load
+from snapshotlake.sources.objects import objects_on, scan_objects
 from snapshotlake.sources.raw_zone import RawZone
 from tests.samples import (
     DAY_1,
@@ -28,7 +30,7 @@ from tests.samples import (
     statistics,
     stats_documents,
 )
-from tests.support import data_files, frame, rows_of, stopped_at
+from tests.support import data_files, frame, plan_of, rows_of, stopped_at
 
 RUN_TIME = datetime(1970, 1, 1, 0, 0, 5)
 
@@ -119,7 +121,7 @@ def test_the_wide_table_keeps_integers_apart_from_fractions(spark, lake):
         assert rows_of(typed) == list(enumerate(expected))
 
 
-@pytest.mark.parametrize(("owner", "step"), [(RawZone, "write_catalog"), (Lake, "write_counters")])
+@pytest.mark.parametrize(("owner", "step"), [(RawZone, "write_catalog"), (Lake, "_store_titles")])
 def test_a_restarted_daily_chain_ends_in_the_same_lake(spark, zone, lake, owner, step):
     with stopped_at(owner, step, after=True):
         daily_chain(logged_service(spark), zone, lake, [DAY_1], "run")
@@ -131,3 +133,31 @@ def test_a_restarted_daily_chain_ends_in_the_same_lake(spark, zone, lake, owner,
         "Alpha II",
         "2024/2/1",
     )
+
+
+def test_a_field_first_served_today_reaches_the_lake_and_rewrites_no_other_day(
+    spark, zone, lake, prefix
+):
+    daily_chain(logged_service(spark), zone, lake.register(f"{prefix}lake"), [DAY_10], "first")
+    earlier = data_files(lake.counters.path)
+    daily_chain(logged_service(spark), zone, lake, [DAY_1], "second")
+    expected = [("2024/2/1", 2), ("2024/2/1", 2), ("2024/2/10", None)]
+    for stored in (Lake(spark, lake.root).counters.read(), spark.table(lake.counters.name)):
+        assert rows_of(stored, "partition_path", "rewatch_total") == expected
+    assert earlier < data_files(lake.counters.path)
+
+
+def test_a_declared_build_can_follow_one_that_added_columns(spark, lake):
+    def objects(day):
+        content = json.dumps([{"mal_id": 1, "data": {"total": 5, "flags": [1]}}])
+        key = f"{dated_folder('anime_stats', day)}/a.json"
+        return frame(spark, schemas.SNAPSHOT_FILES, [(key, content)])
+
+    evolve_from_objects(objects(DAY_1), lake, RUN_TIME)
+    build_from_objects(objects(DAY_2), lake, RUN_TIME)
+    assert rows_of(lake.counters.read(), "total", "flags") == [(5, None), (5, (1,))]
+
+
+def test_the_day_of_a_build_reaches_the_scan(spark, regular_dir):
+    one_day = objects_on(load(spark, regular_dir, "snapshot_files"), ["all_anime"], [DAY_10])
+    assert f"StringStartsWith(object_key,{dated_folder('all_anime', DAY_10)}/)" in plan_of(one_day)

@@ -90,15 +90,20 @@ def test_rows_come_back_if_a_stop_falls_between_clearing_and_filling_a_partition
     assert set(rows_of(table.read())) == {*STORED[1:], *INCOMING}
 
 
-@pytest.mark.parametrize("moves", [1, 3])
-def test_a_named_batch_is_appended_once_however_often_it_is_tried(table, incoming, moves):
-    with stopped_at(Storage, "move", call=moves):
-        table.append_once(incoming, "first")
-    table.append_once(incoming, "first")
-    table.append_once(incoming, "first")
-    assert table.read().count() == len(STORED) + len(INCOMING)
-    table.append_once(incoming, "second")
-    assert table.read().count() == len(STORED) + 2 * len(INCOMING)
+@pytest.mark.parametrize("stored_before_the_stop", [0, 1, 4])
+def test_a_stamped_batch_is_appended_once_however_often_it_is_tried(
+    spark, table, stored_before_the_stop
+):
+    rows = [(key, "first", day) for key, _, day in INCOMING * 2]
+    batch = frame(spark, SCHEMA, rows).drop("value")
+    with stopped_at(Table, "write"):
+        table.append_once(batch, "value", "first")
+    table.write(frame(spark, SCHEMA, rows[:stored_before_the_stop]), "append")
+    for _ in range(2):
+        assert sorted(table.append_once(batch, "value", "first")) == [("2024/1/1",), ("odd: =%#",)]
+    assert rows_of(table.read()) == sorted(STORED + rows)
+    table.append_once(batch, "value", "second")
+    assert table.read().count() == len(STORED) + 2 * len(rows)
 
 
 def test_compaction_merges_the_files_of_its_partitions_and_keeps_every_row(table, incoming):
@@ -129,4 +134,7 @@ def test_a_work_folder_removes_only_itself(spark, folder):
     neighbor.touch()
     with Storage(spark).work_folder(folder) as work:
         spark.range(1).write.parquet(work)
+    with pytest.raises(KeyError), Storage(spark).work_folder(folder) as work:
+        Path(work).mkdir()
+        raise KeyError
     assert list(Path(folder).iterdir()) == [neighbor]
