@@ -25,8 +25,10 @@ from snapshotlake.schemas import (
 
 AIRED = ("aired_from", "aired_to")
 
-# Among staged rows with one new key the earliest wins; the other columns settle ties.
-TITLE_PREFERENCE = ("load_date", "status", "rating", "score", "favorites", *AIRED)
+ARRIVAL = "_arrival"
+"""An optional column of staged rows, which rises in the order in which a stream delivers them."""
+
+_EARLIEST = ("load_date", "status", "rating", "score", "favorites", *AIRED)
 
 # Conditions on an unfolded ``document`` and on one ``bucket`` of its histogram.
 HAS_UNFIT_COUNTER = " OR ".join(f"document.{name} IS NULL" for name in COUNTERS)
@@ -34,6 +36,21 @@ IS_UNFIT_BUCKET = " OR ".join(f"bucket.{name} IS NULL" for name in STORED_BUCKET
 HAS_UNFIT_BUCKET = f"exists(document.scores, bucket -> {IS_UNFIT_BUCKET})"
 
 
+def preference(states: DataFrame) -> list[str]:
+    """The columns whose smallest values win among the states with one new key.
+
+    The earliest wins, and the other columns settle ties. In a stream the first to arrive wins
+    instead, within a batch just as between batches, so the batch boundaries do not matter.
+    """
+    return _arrival(states) or [name for name in _EARLIEST if name in states.columns]
+
+
+def whole_document_rules() -> Rules:
+    """What an unfolded document must meet for all its states to be accepted."""
+    counters = _value_rules("document", COUNTERS)
+    return {**_document_rules(), **counters, "a bucket is unfit": F.expr(HAS_UNFIT_BUCKET)}
+
+
 def title_rules() -> Rules:
     """What the title history demands of a staged row."""
     return {
@@ -57,7 +74,8 @@ def refused_titles(staged: DataFrame) -> DataFrame:
 def counter_states(unfolded: DataFrame) -> DataFrame:
     """The counter state of each document that has an id and six fit counters."""
     counters = [f"document.{name}" for name in COUNTERS]
-    return unfolded.select("anime_id", *counters, "load_date").dropna(subset=COUNTER_KEY)
+    states = unfolded.select("anime_id", *counters, "load_date", *_arrival(unfolded))
+    return states.dropna(subset=COUNTER_KEY)
 
 
 def refused_counters(unfolded: DataFrame) -> DataFrame:
@@ -68,8 +86,8 @@ def refused_counters(unfolded: DataFrame) -> DataFrame:
 
 def bucket_states(unfolded: DataFrame) -> DataFrame:
     """The state of each histogram bucket that has an id and three fit values."""
-    buckets = unfolded.selectExpr("anime_id", "inline(document.scores)", "load_date")
-    return buckets.dropna(subset=SCORE_KEY)
+    columns = ["anime_id", "inline(document.scores)", "load_date", *_arrival(unfolded)]
+    return unfolded.selectExpr(*columns).dropna(subset=SCORE_KEY)
 
 
 def refused_buckets(unfolded: DataFrame) -> DataFrame:
@@ -123,6 +141,10 @@ def unfold(staged: DataFrame, parts: Sequence[DocumentPart] = BOTH_PARTS) -> Dat
     )
 
 
+def _arrival(rows: DataFrame) -> list[str]:
+    return [ARRIVAL] if ARRIVAL in rows.columns else []
+
+
 def _document_rules() -> dict[str, Column]:
     return {"anime_id is null": F.isnull("anime_id"), "not a JSON object": F.isnull("document")}
 
@@ -132,4 +154,4 @@ def _value_rules(parent: str, names: Sequence[str]) -> dict[str, Column]:
 
 
 def _refused(rows: DataFrame, rules: Rules) -> DataFrame:
-    return rows.withColumn("reason", first_broken(rules)).where("reason IS NOT NULL")
+    return rows.withColumn("reason", first_broken(rules)).where("reason IS NOT NULL").drop(ARRIVAL)

@@ -4,21 +4,19 @@ A history is its own record of what has been promoted. Every step can therefore
 job that stopped anywhere is finished by running it again. One writer at a time is assumed.
 """
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapshotlake.operators.counting import counted
-from snapshotlake.operators.narrowing import narrowed
+from snapshotlake.operators.narrowing import WantedKeys
 from snapshotlake.operators.picks import absent_from
-from snapshotlake.operators.rules import ConstraintViolation, require_key
+from snapshotlake.operators.rules import require_key
 from snapshotlake.plans import promotion
 from snapshotlake.plans import warehouse_tables as declared
 from snapshotlake.plans.report import REPORTS, Histories
 from snapshotlake.plans.stored_report import ReportLookup, StoredReport
-from snapshotlake.schemas import TITLE_KEY
 from snapshotlake.session import concurrently
 from snapshotlake.sources.catalog import CatalogTable, create_namespace, drop_namespace
 from snapshotlake.sources.journal import Journal
@@ -31,20 +29,33 @@ class Warehouse:
 
     With ``buckets``, the histories are bucketed by key, so that a promotion shuffles only the
     staged rows and not the history that it checks them against. Allow a few hundred megabytes of
-    the largest history per bucket. The count is fixed when the root is first opened.
+    the largest history per bucket. With ``by_day``, the counter and score histories are also
+    partitioned by load day, so that catching the report up reads only the days that changed. Both
+    are fixed when the root is first opened.
 
     ``grain`` chooses the stored report: ``day`` or ``title``, as described in ``plans.report``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", buckets: int = 0, grain: str = "day"
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        buckets: int = 0,
+        grain: str = "day",
+        by_day: bool = False,
     ):
         if prefix and not prefix.isidentifier():
             raise ValueError(f"{prefix!r} cannot start the name of a namespace")
         if grain not in REPORTS:
             raise ValueError(f"grain must be one of {tuple(REPORTS)}, not {grain!r}")
-        buckets = Journal(spark, root).once("buckets", lambda: buckets)
-        table = partial(CatalogTable, spark, root=root, prefix=prefix, buckets=buckets)
+        journal = Journal(spark, root)
+        layout = {
+            # A root that has buckets noted but no word on days was laid out without them.
+            "by_day": journal.once("by_day", lambda: by_day and not journal.has("buckets")),
+            "buckets": journal.once("buckets", lambda: buckets),
+        }
+        table = partial(CatalogTable, spark, root=root, prefix=prefix, **layout)
         self.spark = spark
         self.root = root
         self.prefix = prefix
@@ -57,9 +68,10 @@ class Warehouse:
         self.staging_tables = (self.staged_titles, self.staged_stats)
         self.history_tables = (self.titles, self.counters, self.scores)
         self.tables = (*self.staging_tables, *self.history_tables)
-        self.report = StoredReport(spark, f"{root}/{declared.REPORT_NAME.replace('.', '/')}")
-        self.by_id = ReportLookup(spark, f"{root}/lookups/by_id", "anime_id", buckets)
-        self.by_title = ReportLookup(spark, f"{root}/lookups/by_title", "anime_title", buckets)
+        self.by_id = ReportLookup(spark, f"{root}/lookups/by_id", "anime_id")
+        self.by_title = ReportLookup(spark, f"{root}/lookups/by_title", "anime_title")
+        report_path = f"{root}/{declared.REPORT_NAME.replace('.', '/')}"
+        self.report = StoredReport(spark, report_path, (self.by_id, self.by_title))
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
     def create(self) -> "Warehouse":
@@ -76,42 +88,31 @@ class Warehouse:
         for name in declared.NAMESPACES:
             drop_namespace(self.spark, self.prefix + name)
         self.create()
-        filled = [table for table in self.tables if table.files()]
+        filled = [table for table in self.tables if table.size()]
+        for table in filled:
+            table.clear()
         if filled or self.report.table.partitions():
-            concurrently(self.spark, *(table.clear for table in filled))
             self.refresh_report()
-            self.refresh_lookups()
         return self
 
     def histories(self) -> Histories:
         """Scans of the three history tables."""
-        return Histories(*(table.read() for table in self.history_tables))
+        return Histories(*(table.read_dated() for table in self.history_tables))
 
     def check_keys(self) -> None:
         """Raise unless the keys of all histories are filled and unique."""
         checks = (partial(require_key, t.read(), t.spec.key, t.name) for t in self.history_tables)
         concurrently(self.spark, *checks)
 
-    def check_staging(self) -> None:
-        """Raise if a promotion would refuse any staged row, for loads that must be all or none."""
-        titles, documents = concurrently(
-            self.spark,
-            promotion.refused_titles(self.staged_titles.read()).count,
-            promotion.unfold(self.staged_stats.read()).where("is_faulty").count,
-        )
-        if titles or documents:
-            raise ConstraintViolation(f"{titles} staged titles and {documents} documents are unfit")
-
     def promote_titles(self, staged: DataFrame, batch: str) -> int:
         """Insert the staged title versions that are new, and return their number.
 
         Refused rows are quarantined as ``refused_titles`` under ``batch``.
         """
         states = promotion.title_states(staged)
-        new = absent_from(self.titles.read_settled(), states, TITLE_KEY, promotion.TITLE_PREFERENCE)
         inserted, _ = concurrently(
             self.spark,
-            lambda: self.titles.append(new),
+            lambda: _insert_absent(self.titles, states, WantedKeys.of(staged, "id")),
             lambda: self.quarantine.put("refused_titles", promotion.refused_titles(staged), batch),
         )
         return inserted
@@ -128,54 +129,52 @@ class Warehouse:
         ``refused_counters`` and ``refused_scores`` under ``batch``.
         """
         targets = {"counters": self.counters, "scores": self.scores}
-        documents = counted(promotion.unfold(staged, parts))
 
-        def promote(part: promotion.DocumentPart, unfolded: DataFrame) -> tuple[str, int]:
+        def promote(part: promotion.DocumentPart) -> tuple[str, int]:
             history, kind = targets[part.history], f"refused_{part.history}"
-            stored = narrowed(history.read_settled(), unfolded, ["anime_id"], documents.count)
-            new = absent_from(stored, part.states(unfolded), history.spec.key, ["load_date"])
             inserted, _ = concurrently(
                 self.spark,
-                lambda: history.append(new),
+                lambda: _insert_absent(history, part.states(unfolded), ids),
                 lambda: self.quarantine.put(kind, part.refused(unfolded), batch),
             )
             return part.history, inserted
 
-        with materialized(documents.rows) as unfolded:
-            return dict(concurrently(self.spark, *(partial(promote, p, unfolded) for p in parts)))
+        with materialized(promotion.unfold(staged, parts)) as unfolded:
+            ids = WantedKeys.of(unfolded, "anime_id")
+            return dict(concurrently(self.spark, *(partial(promote, part) for part in parts)))
 
     def refresh_report(self) -> int:
-        """Rebuild the stored report from the histories and return its number of rows."""
+        """Rebuild the stored report, and its lookups if built, and return its number of rows."""
         return self.report.refresh(REPORTS[self.grain](self.histories()))
 
-    def refresh_lookups(self) -> None:
-        """Copy the stored report into the layouts that serve ``by_id`` and ``by_title``."""
-        copies = (self.by_id, self.by_title)
-        concurrently(self.spark, *(partial(copy.refresh, self.report.read()) for copy in copies))
-
     def load(self, clear_staging: bool = True) -> dict[str, int]:
         """Promote everything staged, refresh the report, and only then clear staging.
 
         Returns the rows inserted per history and the size of the report. A staging table that has
         grown in the meantime is left as it is for the next load.
         """
-        files = {table: table.files() for table in self.staging_tables}
-
-        def batch_of(table: CatalogTable) -> tuple[DataFrame, str]:
-            return table.read_files(files[table]), _label(files[table])
-
+        sizes = {table: table.size() for table in self.staging_tables}
         versions, states = concurrently(
             self.spark,
-            lambda: self.promote_titles(*batch_of(self.staged_titles)),
-            lambda: self.promote_statistics(*batch_of(self.staged_stats)),
+            lambda: self.promote_titles(*_as_batch(self.staged_titles)),
+            lambda: self.promote_statistics(*_as_batch(self.staged_stats)),
         )
         counts = {"titles": versions, **states, "report": self.refresh_report()}
-        if clear_staging:
-            unchanged = [table for table in self.staging_tables if table.files() == files[table]]
-            concurrently(self.spark, *(table.clear for table in unchanged))
+        for table in self.staging_tables:
+            if clear_staging and table.size() == sizes[table]:
+                table.clear()
         return counts
 
 
-def _label(files: frozenset[str]) -> str:
-    """Name a batch by its files, so that a restart quarantines under the same name."""
-    return "staged-" + hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+def _insert_absent(history: CatalogTable, states: DataFrame, ids: WantedKeys) -> int:
+    """Append the states, all of the given ids, that a history lacks, and return their number."""
+    key = history.spec.key
+    stored = ids.narrow(history.read_settled(), key[0])
+    return history.append(absent_from(stored, states, key, promotion.preference(states)))
+
+
+def _as_batch(staging: CatalogTable) -> tuple[DataFrame, str]:
+    """The staged rows, named by their files so that a restart quarantines under the same name."""
+    rows = staging.snapshot()
+    files = rows.select(F.xxhash64("_metadata.file_name").alias("file")).distinct()
+    return rows, f"staged-{files.agg(F.hex(F.zeroifnull(F.bit_xor('file')))).first()[0]}"

@@ -70,6 +70,7 @@ COUNTERS = TableSpec(
     },
     key=schemas.COUNTER_KEY,
     bucket_by=schemas.COUNTER_KEY,
+    dated_by="load_date",
 )
 
 SCORES = TableSpec(
@@ -86,4 +87,5 @@ SCORES = TableSpec(
     key=schemas.SCORE_KEY,
     # Spark normalizes doubles in join keys, which would no longer match buckets that hash them.
     bucket_by=("anime_id", "score", "votes"),
+    dated_by="load_date",
 )

@@ -1,19 +1,15 @@
 """What several queries start from."""
 
-import math
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from snapshotlake.plans.report import Histories
 from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.session import concurrently
-from snapshotlake.sources.catalog import CatalogTable
-from snapshotlake.sources.inputs import input_path, load, load_spread
+from snapshotlake.sources.inputs import load, load_spread
 from snapshotlake.sources.scratch import output_folder
-from snapshotlake.sources.storage import Storage
 
 # The run time that the queries stamp on lake rows. It is fixed so that their results repeat.
 RUN_TIME = datetime(2024, 3, 1, tzinfo=UTC)
@@ -21,10 +17,7 @@ RUN_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 STAGING_INPUTS = ("staged_titles", "staged_stats")
 HISTORY_INPUTS = ("title_history", "counter_history", "score_history")
 
-_BYTES_PER_BUCKET = 256 * 2**20
-
-# The most buckets that Spark allows a table by default.
-_MAX_BUCKETS = 100_000
+BUCKETS_SETTING = "spark.snapshotlake.history.buckets"
 
 
 def load_histories(spark: SparkSession, data_dir: str) -> Histories:
@@ -37,19 +30,10 @@ def unique_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
-def history_buckets(spark: SparkSession, data_dir: str) -> int:
-    """The number of well-sized buckets that the largest of the given histories would fill."""
-    storage = Storage(spark)
-    paths = filter(storage.exists, (input_path(data_dir, name) for name in HISTORY_INPUTS))
-    return math.ceil(max(map(storage.size, paths), default=0) / _BYTES_PER_BUCKET)
-
-
-def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse in a new folder, bucketed if the given histories would fill a bucket per core."""
-    buckets = min(history_buckets(spark, data_dir), _MAX_BUCKETS)
-    is_large = buckets > spark.sparkContext.defaultParallelism
-    root = output_folder(spark, "warehouse")
-    return Warehouse(spark, root, f"{unique_name(root)}_", buckets if is_large else 0)
+def new_warehouse(spark: SparkSession, by_day: bool = False) -> Warehouse:
+    """A warehouse in a new folder, with as many buckets as ``BUCKETS_SETTING`` asks for."""
+    root, buckets = output_folder(spark, "warehouse"), int(spark.conf.get(BUCKETS_SETTING, "0"))
+    return Warehouse(spark, root, f"{unique_name(root)}_", buckets, by_day=by_day)
 
 
 def copy_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
@@ -65,12 +49,8 @@ def copy_inputs(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
     return warehouse
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+def warehouse_with(
+    spark: SparkSession, data_dir: str, *names: str, by_day: bool = False
+) -> Warehouse:
     """A new warehouse that holds the named input tables."""
-    return copy_inputs(new_warehouse(spark, data_dir).create(), data_dir, *names)
-
-
-def with_is_new(table: CatalogTable, before: frozenset[str]) -> DataFrame:
-    """Read a history back, marking the rows that were not in its files ``before``."""
-    old = table.read_files(before).withColumn("is_new", F.lit(False))
-    return old.union(table.read_files(table.files() - before).withColumn("is_new", F.lit(True)))
+    return copy_inputs(new_warehouse(spark, by_day).create(), data_dir, *names)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from snapshotlake.analytics.audits import inspect_staging, staging_faults, staging_verdicts
 from snapshotlake.analytics.histories import state_novelty
 from snapshotlake.plans import promotion, staging
+from snapshotlake.plans.atomic_loads import apply_loads
 from snapshotlake.queries.common import (
     HISTORY_INPUTS,
     STAGING_INPUTS,
     copy_inputs,
     new_warehouse,
     warehouse_with,
-    with_is_new,
 )
 from snapshotlake.session import concurrently
 from snapshotlake.sources.database import Database, embedded_database
@@ -27,7 +27,7 @@ JDBC_URL_SETTING = "spark.snapshotlake.jdbc.url"
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the warehouse, load the existing rows into it, and profile each of its columns."""
-    warehouse = new_warehouse(spark, data_dir).reset()
+    warehouse = new_warehouse(spark).reset()
     copy_inputs(warehouse, data_dir, *STAGING_INPUTS, *HISTORY_INPUTS)
     concurrently(spark, warehouse.check_keys, warehouse.refresh_report)
     return reduce(DataFrame.union, (table.profile() for table in warehouse.tables))
@@ -39,28 +39,35 @@ def stage_catalog_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_catalog_loads(warehouse, load(spark, data_dir, "catalog_snapshots"))
 
 
+def apply_loads_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each staged load whole or not at all, and tell what it added to each history."""
+    warehouse = warehouse_with(spark, data_dir, *HISTORY_INPUTS)
+    titles = load(spark, data_dir, "staged_titles")
+    return apply_loads(warehouse, titles, _documents(spark, data_dir), "staged")
+
+
 def promote_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the staged catalog rows, and read the title history back with new rows marked."""
     warehouse = warehouse_with(spark, data_dir, "title_history")
-    before = warehouse.titles.files()
+    before = warehouse.titles.snapshot()
     warehouse.promote_titles(load(spark, data_dir, "staged_titles"), "staged")
-    return with_is_new(warehouse.titles, before)
+    return warehouse.titles.read_since(before)
 
 
 def promote_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the staged counters, and read their history back with new rows marked."""
     warehouse = warehouse_with(spark, data_dir, "counter_history")
-    before = warehouse.counters.files()
+    before = warehouse.counters.snapshot()
     warehouse.promote_statistics(_documents(spark, data_dir), "staged", [promotion.COUNTER_PART])
-    return with_is_new(warehouse.counters, before)
+    return warehouse.counters.read_since(before)
 
 
 def promote_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the staged vote buckets, and read their history back with new rows marked."""
     warehouse = warehouse_with(spark, data_dir, "score_history")
-    before = warehouse.scores.files()
+    before = warehouse.scores.snapshot()
     warehouse.promote_statistics(_documents(spark, data_dir), "staged", [promotion.HISTOGRAM_PART])
-    return with_is_new(warehouse.scores, before)
+    return warehouse.scores.read_since(before)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +95,8 @@ def validate_staged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_stats_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each offending field of the staged documents, and what is wrong with it."""
-    return staging_faults(inspect_staging(_documents(spark, data_dir))).drop("value")
+    """List each offending field of the staged documents, its value, and what is wrong with it."""
+    return staging_faults(inspect_staging(_documents(spark, data_dir)))
 
 
 def refused_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,40 @@ FROM (
     FROM {STAGED_DOCUMENTS} GROUP BY load_day)
 """
 
+APPLY_LOADS_ATOMICALLY = f"""
+WITH checked AS (
+    SELECT 'titles' AS kind, load_date AS load, load_date,
+           id IS NULL OR title IS NULL OR airing IS NULL OR NOT ({HAS_VALID_DATES}) AS is_bad
+    FROM staged_titles
+    UNION ALL
+    SELECT 'stats', load_date::DATE, load_date,
+           anime_id IS NULL OR {per_counter(rounded("document", "$.@") + " IS NULL", " OR ")}
+           OR len([1 FOR b IN json_extract(document, '$.scores[*]')
+                   IF {rounded("b", "$.score")} IS NULL OR {rounded("b", "$.votes")} IS NULL
+                   OR {number("b", "$.percentage")} IS NULL]) > 0
+    FROM {STAGED_DOCUMENTS}),
+loads AS (
+    SELECT kind, load, min(load_date) AS load_time, count(*) AS records,
+           count(*) FILTER (is_bad) AS bad_records
+    FROM checked GROUP BY kind, load),
+offers AS (
+    SELECT 'titles' AS kind, load_date AS load, 1 AS history, to_json((id, title, airing)) AS state
+    FROM {OFFERED_TITLES} ANTI JOIN title_history USING (id, title, airing)
+    UNION ALL SELECT 'stats', load_date::DATE, 2, to_json(({_COUNTER_KEY}))
+              FROM {OFFERED_COUNTERS} ANTI JOIN counter_history USING ({_COUNTER_KEY})
+    UNION ALL SELECT 'stats', load_date::DATE, 3, to_json(({_SCORE_KEY} + 0.0))
+              FROM {OFFERED_BUCKETS} ANTI JOIN score_history USING ({_SCORE_KEY})),
+firsts AS (
+    SELECT o.kind, history, min(o.load) AS load
+    FROM offers o JOIN loads l ON l.kind = o.kind AND l.load IS NOT DISTINCT FROM o.load
+    WHERE bad_records = 0 GROUP BY o.kind, history, state)
+SELECT l.kind, load_time, records, bad_records, bad_records = 0 AS accepted,
+       count(*) FILTER (history = 1) AS new_titles, count(*) FILTER (history = 2) AS new_counters,
+       count(*) FILTER (history = 3) AS new_buckets
+FROM loads l LEFT JOIN firsts f ON f.kind = l.kind AND f.load IS NOT DISTINCT FROM l.load
+GROUP BY ALL
+"""
+
 STAGED_STATS_FAULTS = f"""
 WITH fields AS (
     SELECT *, unnest([{per_counter("'$.@'")}] || flatten(
@@ -119,7 +153,7 @@ WITH fields AS (
          FOR i IN range(len(json_extract(document, '$.scores[*]')))])) AS field
     FROM {STAGED_DOCUMENTS} WHERE json_type(document) = 'OBJECT'),
 checked AS (
-    SELECT anime_id, load_date, field,
+    SELECT anime_id, load_date, field, json_extract(document, field)::VARCHAR AS value,
            CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null'
                 WHEN kind = 'VARCHAR' THEN 'quoted'
                 WHEN kind IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN 'not a number'
@@ -128,8 +162,9 @@ checked AS (
                      NOT BETWEEN -2147483648 AND 2147483647 THEN 'out of range' END AS reason
     FROM (SELECT *, json_type(document, field) AS kind FROM fields))
 SELECT * FROM checked WHERE reason IS NOT NULL
-UNION ALL SELECT anime_id, load_date, 'anime_id', 'null' FROM staged_stats WHERE anime_id IS NULL
-UNION ALL SELECT anime_id, load_date, 'scores',
+UNION ALL SELECT anime_id, load_date, 'anime_id', NULL, 'null'
+          FROM staged_stats WHERE anime_id IS NULL
+UNION ALL SELECT anime_id, load_date, 'scores', scores,
                  CASE WHEN scores IS NULL THEN 'null' ELSE 'not a JSON object' END
           FROM {STAGED_DOCUMENTS} WHERE json_type(document) IS DISTINCT FROM 'OBJECT'
 """
@@ -162,5 +197,5 @@ UNFOLD_SCORES = f"SELECT * FROM {OFFERED_BUCKETS}"
 
 STAGE_TO_EXTERNAL_DATABASE = """
 SELECT snapshot_date::TIMESTAMP AS load_date, count(*) AS records
-FROM catalog_snapshots GROUP BY ALL
+FROM catalog_snapshots GROUP BY ALL HAVING count(favorites) = count(TRY_CAST(favorites AS INTEGER))
 """

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from snapshotlake.functions.dates import calendar_day
 from snapshotlake.operators.counting import counted
+from snapshotlake.schemas import LOAD_DAY
+from snapshotlake.session import overridden
 from snapshotlake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -43,7 +46,11 @@ def drop_namespace(spark: SparkSession, name: str) -> None:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a catalog table. ``bucket_by`` applies where buckets are asked for."""
+    """The declaration of a catalog table.
+
+    ``bucket_by`` applies where buckets are asked for, and ``dated_by``, a timestamp column, where
+    day partitions are.
+    """
 
     name: str
     schema: StructType
@@ -51,19 +58,28 @@ class TableSpec:
     column_comments: Mapping[str, str]
     key: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 class CatalogTable:
     """An append-only Parquet table that is read and written through the catalog."""
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, root: str, prefix: str, buckets: int = 0
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        root: str,
+        prefix: str,
+        buckets: int = 0,
+        by_day: bool = False,
     ):
         self.spark = spark
         self.spec = spec
         self.name = prefix + spec.name
         self.path = f"{root}/{spec.name.replace('.', '/')}"
         self.buckets = buckets if spec.bucket_by else 0
+        self.by_day = by_day and spec.dated_by is not None
+        self._storage = Storage(spark)
 
     def create(self) -> None:
         """Create the table if it is absent. Files already at its path become its rows."""
@@ -74,20 +90,25 @@ class CatalogTable:
                 for field in self.spec.schema
             ]
         )
-        layout = ""
+        layout = f"PARTITIONED BY ({LOAD_DAY} DATE COMMENT 'Day of loading')" if self.by_day else ""
         if self.buckets:
             by = ", ".join(self.spec.bucket_by)
-            layout = f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.buckets} BUCKETS"
-        storage = Storage(self.spark)
-        storage.make_folder(self.path)
+            layout += f" CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.buckets} BUCKETS"
+        self._storage.make_folder(self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) USING parquet {layout}"
             " COMMENT :comment LOCATION :path",
-            args={"comment": self.spec.comment, "path": storage.absolute(self.path)},
+            args={"comment": self.spec.comment, "path": self._storage.absolute(self.path)},
         )
+        if self.by_day and self._storage.names(self.path):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """Scan the table."""
+        """Scan the table's declared columns."""
+        return self.read_dated().drop(LOAD_DAY)
+
+    def read_dated(self) -> DataFrame:
+        """Scan the table with its ``LOAD_DAY`` partition column, if it has one."""
         return self.spark.table(self.name)
 
     def read_settled(self) -> DataFrame:
@@ -96,22 +117,31 @@ class CatalogTable:
         A killed append leaves the files of its finished tasks behind, and the next append would
         commit them along with its own. An empty append does that first, so that they are seen.
         """
-        if Storage(self.spark).exists(f"{self.path}/_temporary"):
-            self.append(self.read_files(frozenset()))
+        if self._storage.exists(f"{self.path}/_temporary"):
+            self.append(self._nothing())
+            self.create()
         return self.read()
 
-    def read_stream(self) -> DataFrame:
-        """Stream the table's rows as they are appended."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
+    def read_stream(self, batch_bytes: int) -> DataFrame:
+        """Stream the table's rows as they are appended, about ``batch_bytes`` at a time."""
+        reader = self.spark.readStream.schema(self.spec.schema)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
 
-    def files(self) -> frozenset[str]:
-        """The table's data files. As it only grows, they mark a point in its history."""
-        self.spark.catalog.refreshTable(self.name)
-        return frozenset(self.read().inputFiles())
+    def snapshot(self) -> DataFrame:
+        """Scan the rows that the table has now, whatever is appended to it later."""
+        reader = self.spark.read.schema(self.spec.schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def read_files(self, files: frozenset[str]) -> DataFrame:
-        """Scan the rows that some of the table's files hold."""
-        return self.spark.read.schema(self.spec.schema).parquet(*sorted(files))
+    def read_since(self, before: DataFrame) -> DataFrame:
+        """Scan the table, marking as ``is_new`` the rows in files that a ``snapshot`` lacks."""
+        file = F.col("_metadata.file_name").alias("file")
+        old_files = before.select(file, F.lit(False).alias("is_new")).distinct()
+        marked = self.snapshot().select("*", file).join(old_files, "file", "left")
+        return marked.drop("file").fillna({"is_new": True})
+
+    def size(self) -> int:
+        """The bytes that the table takes up. Every append adds some."""
+        return self._storage.size(self.path)
 
     def profile(self) -> DataFrame:
         """One row per stored column: its position, whether it is in the key, its rows and nulls."""
@@ -131,14 +161,33 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> int:
         """Append rows, matched by column name, and return their number."""
+        rows = self._as_stored(rows)
         if self.buckets:
             rows = rows.repartition(self.buckets, *self.spec.bucket_by)
-        appended = counted(rows.select(*self.spec.schema.names))
-        appended.rows.write.insertInto(self.name)
+        elif self.by_day:
+            rows = rows.hint("rebalance", LOAD_DAY)
+        appended = counted(rows)
+        order = (LOAD_DAY, self.spec.key[0]) if self.by_day and not self.buckets else ()
+        arranged = appended.rows.sortWithinPartitions(*order) if order else appended.rows
+        arranged.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         log.info("appended %d rows to %s", appended.count, self.name)
         return appended.count
 
+    def append_missing(self, rows: DataFrame) -> int:
+        """Append only the rows that the table lacks, which also completes a half-written load."""
+        stored = self.read_settled()
+        rows = rows.select(*stored.columns)
+        return self.append(rows if stored.isEmpty() else rows.exceptAll(stored))
+
     def clear(self) -> None:
         """Empty the table. ``TRUNCATE`` is not allowed on tables with a location of their own."""
-        self.read_files(frozenset()).write.insertInto(self.name, overwrite=True)
+        with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            self._as_stored(self._nothing()).write.insertInto(self.name, overwrite=True)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.spec.schema.names)
+        return rows.withColumn(LOAD_DAY, calendar_day(self.spec.dated_by)) if self.by_day else rows
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet()

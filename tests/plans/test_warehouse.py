@@ -8,6 +8,7 @@ from snapshotlake import schemas
 from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import ConstraintViolation
 from snapshotlake.plans import staging
+from snapshotlake.plans.atomic_loads import REJECTED_DOCUMENTS, apply_load
 from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.sources.catalog import CatalogTable
 from tests.samples import (
@@ -116,14 +117,14 @@ def test_a_bucketed_history_is_checked_without_being_shuffled(spark, folder, pre
     warehouse = Warehouse(session, folder, prefix, buckets=8).create()
     assert stage(warehouse).load() == COUNTS
     for history in warehouse.history_tables:
-        offered = history.read_files(history.files())
+        offered = history.snapshot()
         plan = plan_of(absent_from(history.read(), offered, history.spec.key, ["load_date"]))
         assert "Bucketed: true" in plan
 
 
 def test_tables_carry_comments_and_a_reset_empties_only_this_warehouse(spark, warehouse, folder):
     for table in warehouse.tables:
-        assert spark.table(table.name).dtypes == table.read_files(frozenset()).dtypes
+        assert spark.table(table.name).dtypes == table.snapshot().dtypes
         assert spark.catalog.getTable(table.name).description
         assert all(field.metadata["comment"] for field in spark.table(table.name).schema)
     assert spark.catalog.getDatabase(f"{warehouse.prefix}anime").description
@@ -142,12 +143,35 @@ def test_a_reset_refuses_a_namespace_that_someone_else_made(spark, folder, prefi
         Warehouse(spark, folder, prefix).reset()
 
 
-def test_checks_raise_for_repeated_keys_and_for_unfit_staging(spark, warehouse):
+def test_the_key_check_raises_for_repeated_keys(spark, warehouse):
     warehouse.titles.append(frame(spark, schemas.TITLE_HISTORY, [TITLES[1]] * 2))
     with pytest.raises(ConstraintViolation, match="all_anime has 1 null or repeated keys"):
         warehouse.check_keys()
-    with pytest.raises(ConstraintViolation, match="2 staged titles and 2 documents"):
-        stage(warehouse).check_staging()
+
+
+def test_one_load_is_applied_whole_even_across_a_stop_or_else_not_at_all(spark, warehouse):
+    def apply(documents, run_id):
+        return apply_load(warehouse, "stats", frame(spark, schemas.STAGED_STATS, documents), run_id)
+
+    with pytest.raises(ConstraintViolation, match="1 bad rows"):
+        apply([DOCUMENTS[0], DOCUMENTS[4]], "bad")
+    assert sizes(warehouse) == [0] * 5
+    assert warehouse.quarantine.read(REJECTED_DOCUMENTS).count() == 1
+
+    # Two appends stage the load, and the next three go to the histories.
+    with stopped_at(CatalogTable, "append", call=5):
+        apply(DOCUMENTS[:1], "good")
+    assert apply(DOCUMENTS[:1], "good") == {"new_titles": 0, "new_counters": 1, "new_buckets": 2}
+    assert sizes(warehouse) == [0, 1, 0, 1, 2]
+
+
+def test_a_favorites_count_that_staging_cannot_hold_is_listed(spark, warehouse):
+    (record,) = catalog_records((DAY_1, 1, "A"))
+    catalog = frame(spark, schemas.CATALOG_SNAPSHOTS, [{**record, "favorites": 2**31}])
+    staging.stage_snapshots(warehouse, catalog, frame(spark, schemas.STATS_SNAPSHOTS, []), "run")
+    assert rows_of(warehouse.staged_titles.read(), "id", "favorites") == [(1, None)]
+    listed = warehouse.quarantine.records(staging.LOST_FAVORITES, "mal_id bigint, favorites bigint")
+    assert rows_of(listed) == [(1, 2**31, "favorites is out of range")]
 
 
 def test_a_rejected_load_leaves_no_trace_and_a_restart_stages_nothing_twice(spark, warehouse):
