@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.functions.dates import calendar_day
-from snapshotlake.operators.days import on_days
-from snapshotlake.operators.narrowing import narrowed
+from snapshotlake.operators.days import days_in, on_days
+from snapshotlake.operators.narrowing import WantedKeys
 from snapshotlake.operators.skew import Sharding
-from snapshotlake.schemas import COUNTERS, SCORES, VOTE_COLUMNS
+from snapshotlake.schemas import COUNTERS, LOAD_DAY, SCORES, VOTE_COLUMNS
 
 REPORT_COLUMNS = ("anime_id", "anime_title", *COUNTERS, *VOTE_COLUMNS, "load_date")
 
@@ -31,9 +31,16 @@ class Histories(NamedTuple):
 
     def loaded_on(self, days: Sequence[date]) -> "Histories":
         """The counter and bucket states of some days, with all title versions."""
-        counters, scores = (on_days(rows, "date(load_date)", days) for rows in self[1:])
+        counters, scores = (
+            on_days(rows, LOAD_DAY if LOAD_DAY in rows.columns else "date(load_date)", days)
+            for rows in (self.counters, self.scores)
+        )
         return Histories(self.titles, counters, scores)
 
+    def of_ids(self, ids: WantedKeys) -> "Histories":
+        """At least the rows of some titles."""
+        return Histories(*map(ids.narrow, self, ("id", "anime_id", "anime_id")))
+
 
 def latest_votes(
     scores: DataFrame, keys: Sequence[str], recency: str = "load_date", also: Sequence[str] = ()
@@ -100,7 +107,8 @@ def touched_days(histories: Histories, added: Histories) -> DataFrame:
     moment = ["anime_id", "load_date"]
     retitled = added.titles.selectExpr("id AS anime_id")
     moments = (
-        histories.counters.select(moment)
+        WantedKeys.of(retitled, "anime_id")
+        .narrow(histories.counters.select(moment), "anime_id")
         .join(retitled, "anime_id", "left_semi")
         .union(added.counters.select(moment))
         .union(added.scores.select(moment))
@@ -108,9 +116,9 @@ def touched_days(histories: Histories, added: Histories) -> DataFrame:
     return moments.select("anime_id", calendar_day("load_date").alias("day")).dropna().distinct()
 
 
-def daily_report_on(histories: Histories, touched: DataFrame, at_most: int) -> DataFrame:
-    """The daily report's rows for only some ``anime_id`` and ``day``, ``at_most`` of them."""
-    votes = votes_by_day(histories.scores).join(touched, ["anime_id", "day"], "left_semi")
-    counters = narrowed(histories.counters, touched, ["anime_id"], at_most)
-    titles = narrowed(histories.titles, touched.selectExpr("anime_id AS id"), ["id"], at_most)
+def daily_report_on(histories: Histories, touched: DataFrame) -> DataFrame:
+    """The daily report's rows for only some ``anime_id`` and ``day``, from only their days."""
+    ids = WantedKeys.of(touched, "anime_id")
+    titles, counters, scores = histories.loaded_on(days_in(touched, "day")).of_ids(ids)
+    votes = votes_by_day(scores).join(touched, ["anime_id", "day"], "left_semi")
     return assemble(votes, counters, titles)

@@ -1,23 +1,21 @@
 """The report as a stored table, and the lookups that are served from it."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshotlake.operators.changes import row_changes
-from snapshotlake.operators.counting import counted
-from snapshotlake.operators.days import days_in, days_within
-from snapshotlake.operators.narrowing import MAX_BROADCAST_KEYS
-from snapshotlake.operators.skew import many_to_many_join
-from snapshotlake.plans.report import (
-    REPORT_COLUMNS,
-    Histories,
-    daily_report,
-    daily_report_on,
-    touched_days,
-)
+from snapshotlake.operators.days import days_in, days_within, on_days
+from snapshotlake.operators.narrowing import WantedKeys
+from snapshotlake.operators.skew import lookup_join, many_to_many_join
+from snapshotlake.plans.report import REPORT_COLUMNS, Histories, daily_report_on, touched_days
 from snapshotlake.schemas import SCORES, STORED_REPORT, VOTE_COLUMNS
+from snapshotlake.session import concurrently
 from snapshotlake.sources.journal import Journal
-from snapshotlake.sources.lookup import MIN_FOLDERS, LookupTable
+from snapshotlake.sources.lookup import LookupTable
 from snapshotlake.sources.scratch import materialized
 from snapshotlake.sources.table import Table
 
@@ -27,38 +25,58 @@ _READ_NAMES = {stored: name for name, stored in _STORED_NAMES.items()}
 
 _GRAIN = ["anime_id", "load_date"]
 
-# A rough size of a stored row, and the share of all rows up to which patching beats rebuilding.
-_BYTES_PER_ROW = 20
-_MAX_PATCHED_SHARE = 0.02
+
+class ReportLookup:
+    """A stored copy of the report from which one id, or one title, can be read on its own."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.table = LookupTable(spark, path, STORED_REPORT, _GRAIN, key, "load_date")
+
+    def refresh(self, report: DataFrame) -> None:
+        """Replace the copy in full, with rows that come from storage."""
+        self.table.replace(report.withColumnsRenamed(_STORED_NAMES))
+
+    def get(self, value: int | str) -> DataFrame:
+        """The rows with one key. A filter on ``load_date`` is pushed into the scan as well."""
+        return self.table.get(value).withColumnsRenamed(_READ_NAMES)
+
+    def candidates(self, requests: DataFrame) -> DataFrame:
+        """The part of the copy that can hold the requests' keys."""
+        wanted = WantedKeys.of(requests, self.table.key)
+        return self.table.candidates(wanted).withColumnsRenamed(_READ_NAMES)
 
 
 class StoredReport:
-    """A report that changes only when it is refreshed; partitioned by day and sorted by id."""
+    """A report that changes only when it is refreshed; partitioned by day and sorted by id.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Every change is carried through to those of its ``lookups`` that have been built.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lookups: Sequence[ReportLookup] = ()):
         self.table = Table(spark, path, STORED_REPORT, ["load_date"], sort_by=["anime_id"])
+        self._lookups = lookups
 
     def read(self) -> DataFrame:
         """The stored rows, with the vote columns named ``votes_1`` to ``votes_10``."""
         return self.table.read().withColumnsRenamed(_READ_NAMES)
 
+    def build_lookups(self) -> None:
+        """Build the lookups that do not exist yet."""
+        self._copy_to([each for each in self._lookups if not each.table.layers()])
+
     def refresh(self, report: DataFrame) -> int:
         """Replace the report in full and return its number of rows."""
-        return self.table.write(report.withColumnsRenamed(_STORED_NAMES), "overwrite").rows_written
+        written = self.table.write(report.withColumnsRenamed(_STORED_NAMES), "overwrite")
+        self._copy_to(self._built_lookups())
+        return written.rows_written
 
     def catch_up(self, histories: Histories, added: Histories) -> None:
         """Update a daily report for the ``added`` rows, which ``histories`` already include.
 
-        If they touch few ids and days, only those rows are computed and replaced. If many, it is
-        cheaper to build their days anew. Either way the outcome equals a full refresh.
+        Only the ids and days that they touch are computed. The outcome equals a full refresh.
         """
-        due = counted(touched_days(histories, added))
-        with materialized(due.rows) as touched:
-            if self._is_worth_patching(due.count):
-                self._replace(daily_report_on(histories, touched, due.count))
-            else:
-                rebuilt = daily_report(histories.loaded_on(days_in(touched, "day")))
-                self.table.write(rebuilt.withColumnsRenamed(_STORED_NAMES))
+        with _touched_rows(histories, added) as fresh:
+            self._replace(fresh)
 
     def catch_up_and_publish(self, histories: Histories, added: Histories, feed: str) -> DataFrame:
         """Like ``catch_up``, but return the rows that differ, with their ``change`` in copies.
@@ -66,62 +84,77 @@ class StoredReport:
         They are written to the folder ``feed`` before they are applied, and only once, so a restart
         can neither lose nor blank them. Days without a change are not rewritten.
         """
-        spark, due = self.table.spark, counted(touched_days(histories, added))
-        with (
-            materialized(due.rows) as touched,
-            materialized(daily_report_on(histories, touched, due.count)) as fresh,
-        ):
-            scope = touched.withColumnRenamed("day", "load_date")
-            stale = self.read().join(scope, _GRAIN, "left_semi").select(*REPORT_COLUMNS)
+        spark = self.table.spark
+        with _touched_rows(histories, added) as fresh:
+            # Histories only grow, so an id and day that had rows still has some.
+            same_days = on_days(self.read(), "load_date", days_in(fresh, "load_date"))
+            stale = same_days.join(fresh, _GRAIN, "left_semi").select(*REPORT_COLUMNS)
             writer = row_changes(stale, fresh).write.mode("overwrite")
             Journal(spark, feed).once("feed", lambda: writer.parquet(f"{feed}/rows"))
             changes = spark.read.parquet(f"{feed}/rows")
             self._replace(fresh.join(changes, _GRAIN, "left_semi"))
         return changes
 
-    def _is_worth_patching(self, keys: int) -> bool:
-        if keys > MAX_BROADCAST_KEYS:
-            return False
-        return keys * _BYTES_PER_ROW <= _MAX_PATCHED_SHARE * self.table.size()
-
     def _replace(self, fresh: DataFrame) -> None:
-        self.table.upsert(fresh.withColumnsRenamed(_STORED_NAMES), _GRAIN)
+        rows = fresh.withColumnsRenamed(_STORED_NAMES)
+        patches = (partial(each.table.upsert, rows) for each in self._built_lookups())
+        concurrently(self.table.spark, partial(self.table.upsert, rows, _GRAIN), *patches)
 
+    def _built_lookups(self) -> list[ReportLookup]:
+        return [each for each in self._lookups if each.table.layers()]
 
-class ReportLookup:
-    """A stored copy of the report from which one id, or one title, can be read on its own."""
+    def _copy_to(self, lookups: Sequence[ReportLookup]) -> None:
+        concurrently(self.table.spark, *(partial(each.refresh, self.read()) for each in lookups))
 
-    def __init__(self, spark: SparkSession, path: str, key: str, folders: int = MIN_FOLDERS):
-        self._copy = LookupTable(spark, path, STORED_REPORT, key, ["load_date"], folders)
 
-    def refresh(self, report: DataFrame) -> None:
-        """Replace the copy in full."""
-        self._copy.refresh(report.withColumnsRenamed(_STORED_NAMES))
+def answer_by_id(report: ReportLookup, requests: DataFrame) -> DataFrame:
+    """The report rows in each request's day range for its ``anime_id``; a null bound is open."""
+    rows = many_to_many_join(_requested_days(report, requests), report.candidates(requests), _GRAIN)
+    return rows.select("request_id", *REPORT_COLUMNS)
 
-    def get(self, value: int | str) -> DataFrame:
-        """The rows with one key. A filter on ``load_date`` is pushed into the scan as well."""
-        return self._copy.get(value).withColumnsRenamed(_READ_NAMES)
 
-    def candidates(self, requests: DataFrame) -> DataFrame:
-        """The part of the copy that can hold the requests' keys."""
-        return self._copy.candidates(requests).withColumnsRenamed(_READ_NAMES)
+def answer_by_title(report: ReportLookup, requests: DataFrame) -> DataFrame:
+    """The report rows whose title is exactly each request's ``title``."""
+    asked = _requested_titles(requests)
+    answers = many_to_many_join(asked, report.candidates(asked), ["anime_title"])
+    return answers.select("request_id", *REPORT_COLUMNS)
 
 
-def answer_by_id(report: ReportLookup, requests: DataFrame) -> DataFrame:
-    """The report rows in each request's day range for its ``anime_id``; a null bound is open.
+def answer_sizes(by_id: ReportLookup, by_title: ReportLookup, requests: DataFrame) -> DataFrame:
+    """The ``rows`` and the ``last_day`` that each request matches: by its id, or else its title.
 
-    A range is expanded to the report days within it. The join is then on equality alone, and never
-    compares a request with rows that it does not return.
+    The report is counted before it meets the requests, so no answer is ever spelled out.
     """
+    named = _requested_titles(requests.where("anime_id IS NULL"))
+    sizes = [F.count("*").alias("rows"), F.max("load_date").alias("last_day")]
+    per_day = by_id.candidates(requests).groupBy(_GRAIN).agg(*sizes)
+    per_title = by_title.candidates(named).groupBy("anime_title").agg(*sizes)
+    columns = ["request_id", "rows", "last_day"]
+    return (
+        lookup_join(_requested_days(by_id, requests), per_day, _GRAIN)
+        .select(columns)
+        .union(lookup_join(named, per_title, ["anime_title"]).select(columns))
+        .union(requests.selectExpr("request_id", "0", "NULL"))
+        .groupBy("request_id")
+        .agg(F.sum("rows").alias("rows"), F.max("last_day").alias("last_day"))
+    )
+
+
+def _requested_days(report: ReportLookup, requests: DataFrame) -> DataFrame:
+    """Expand each range to the report days within it, so that the join is on equality alone."""
+    in_range = days_within(report.table.days(), "from_date", "to_date")
     asked = requests.where("anime_id IS NOT NULL")
-    rows = report.candidates(asked)
-    in_range = days_within(days_in(rows, "load_date"), "from_date", "to_date")
-    days = asked.select("request_id", "anime_id", F.explode(in_range).alias("load_date"))
-    return many_to_many_join(days, rows, _GRAIN).select("request_id", *REPORT_COLUMNS)
+    return asked.select("request_id", "anime_id", F.explode(in_range).alias("load_date"))
 
 
-def answer_by_title(report: ReportLookup, requests: DataFrame) -> DataFrame:
-    """The report rows whose title is exactly each request's ``title``."""
-    asked = requests.where("title IS NOT NULL").selectExpr("request_id", "title AS anime_title")
-    answers = many_to_many_join(asked, report.candidates(asked), ["anime_title"])
-    return answers.select("request_id", *REPORT_COLUMNS)
+def _requested_titles(requests: DataFrame) -> DataFrame:
+    return requests.where("title IS NOT NULL").selectExpr("request_id", "title AS anime_title")
+
+
+@contextmanager
+def _touched_rows(histories: Histories, added: Histories) -> Iterator[DataFrame]:
+    with (
+        materialized(touched_days(histories, added)) as touched,
+        materialized(daily_report_on(histories, touched)) as fresh,
+    ):
+        yield fresh

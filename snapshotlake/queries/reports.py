@@ -14,11 +14,13 @@ from snapshotlake.plans.stored_report import (
     StoredReport,
     answer_by_id,
     answer_by_title,
+    answer_sizes,
 )
 from snapshotlake.plans.warehouse_tables import REPORT_COMMENT
-from snapshotlake.queries.common import history_buckets, load_histories, unique_name
-from snapshotlake.sources.inputs import load
-from snapshotlake.sources.scratch import output_folder
+from snapshotlake.queries.common import HISTORY_INPUTS, load_histories, unique_name, warehouse_with
+from snapshotlake.session import concurrently
+from snapshotlake.sources.inputs import load, load_spread
+from snapshotlake.sources.scratch import materialize, materialized, output_folder
 
 LAST_REFRESH = datetime(2023, 12, 21, 12)
 
@@ -72,6 +74,22 @@ def lookup_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_by_title(by_title, load(spark, data_dir, "report_requests"))
 
 
+def serve_current_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request before and after promoting what is staged, and tell how each grew."""
+    warehouse = warehouse_with(spark, data_dir, *HISTORY_INPUTS)
+    lookups = (warehouse.by_id, warehouse.by_title, load(spark, data_dir, "report_requests"))
+    warehouse.refresh_report()
+    warehouse.report.build_lookups()
+    before, *_ = concurrently(
+        spark,
+        lambda: materialize(answer_sizes(*lookups).selectExpr("request_id", "rows AS rows_before")),
+        lambda: warehouse.promote_titles(load(spark, data_dir, "staged_titles"), "all"),
+        lambda: warehouse.promote_statistics(load_spread(spark, data_dir, "staged_stats"), "all"),
+    )
+    warehouse.refresh_report()
+    return before.join(answer_sizes(*lookups).withColumnRenamed("rows", "rows_after"), "request_id")
+
+
 def report_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per title with its newest name, counters and votes."""
     return views.current_report(load_histories(spark, data_dir))
@@ -121,7 +139,7 @@ def _stored(rows: DataFrame) -> StoredReport:
 
 
 def _lookup(spark: SparkSession, data_dir: str, key: str) -> ReportLookup:
-    folder = output_folder(spark, f"report_by_{key}")
-    lookup = ReportLookup(spark, folder, key, history_buckets(spark, data_dir))
-    lookup.refresh(report.daily_report(load_histories(spark, data_dir)))
+    lookup = ReportLookup(spark, output_folder(spark, f"report_by_{key}"), key)
+    with materialized(report.daily_report(load_histories(spark, data_dir))) as rows:
+        lookup.refresh(rows)
     return lookup

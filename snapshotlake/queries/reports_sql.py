@@ -11,6 +11,7 @@ from snapshotlake.queries.common_sql import (
     first_of,
     pivoted,
 )
+from snapshotlake.queries.warehouse_sql import LOAD_WAREHOUSE
 
 REPORT_DAILY = daily_report()
 
@@ -57,6 +58,20 @@ LOOKUP_BY_TITLE = f"""
 SELECT request_id, r.* FROM report_requests q JOIN ({REPORT_DAILY}) r ON r.anime_title = q.title
 """
 
+SERVE_CURRENT_LOOKUPS = f"""
+WITH reports AS (
+    SELECT *, false AS is_after FROM ({REPORT_DAILY})
+    UNION ALL SELECT *, true FROM ({LOAD_WAREHOUSE})),
+matches AS (
+    SELECT request_id, load_date, is_after FROM report_requests JOIN reports USING (anime_id)
+    WHERE load_date BETWEEN coalesce(from_date, load_date) AND coalesce(to_date, load_date)
+    UNION ALL SELECT request_id, load_date, is_after
+              FROM report_requests q JOIN reports ON anime_title = title WHERE q.anime_id IS NULL)
+SELECT request_id, count(*) FILTER (NOT is_after) AS rows_before,
+       count(*) FILTER (is_after) AS rows_after, max(load_date) FILTER (is_after) AS last_day
+FROM report_requests LEFT JOIN matches USING (request_id) GROUP BY request_id
+"""
+
 REPORT_CURRENT = f"""
 SELECT id AS anime_id, title AS anime_title, airing, versions, {COUNTER_LIST}, {VOTE_LIST}
 FROM {CURRENT_TITLES}

@@ -1,27 +1,24 @@
-"""Copies of a table that are laid out for lookups, in place of a database index."""
+"""Copies of a dated table that are laid out for lookups, in place of a database index."""
 
+import math
 from collections.abc import Sequence
-from functools import cached_property
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapshotlake.schemas import INT, struct
-from snapshotlake.sources.journal import Journal
+from snapshotlake.operators.narrowing import WantedKeys
+from snapshotlake.sources.layers import Layer, LayeredTable
 from snapshotlake.sources.scratch import local_table
-from snapshotlake.sources.table import Table
 
-MIN_FOLDERS = 16
-MAX_FOLDERS = 20_000
 
+class LookupTable(LayeredTable):
+    """Rows hashed into folders by one ``key``, and sorted by it and by ``day`` within each file.
 
-class LookupTable:
-    """Rows hashed into folders by one key, and sorted by it within each file.
-
-    A lookup lists and opens only its key's folder, and Parquet's min/max statistics then skip the
-    row groups and pages of other keys. ``folders`` should grow with the table, at a few hundred
-    megabytes each. It is kept within bounds, and fixed when the table is first used.
+    A lookup lists and opens only its key's folder of each layer, and Parquet's min/max statistics
+    then skip the row groups and pages of other keys. An upsert replaces rows by their ``grain``.
+    Rows to write are scanned several times, so they should come from storage.
     """
 
     def __init__(
@@ -29,36 +26,48 @@ class LookupTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        grain: Sequence[str],
         key: str,
-        then_by: Sequence[str] = (),
-        folders: int = MIN_FOLDERS,
+        day: str,
     ):
+        super().__init__(spark, path, schema, grain)
         self.key = key
-        self._key_type = schema[key].dataType
-        self._wanted_folders = min(max(folders, MIN_FOLDERS), MAX_FOLDERS)
-        stored = StructType([*schema, *struct(key_hash=INT)])
-        self._table = Table(spark, path, stored, ["key_hash"], sort_by=[key, *then_by])
+        self.day = day
 
-    def refresh(self, rows: DataFrame) -> None:
-        """Replace the whole copy. Each file gets a range of keys, and a hot key many files."""
-        hashed = rows.withColumn("key_hash", self._folder(F.col(self.key)))
-        ranges = hashed.repartitionByRange("key_hash", *self._table.sort_by, F.hash(*rows.columns))
-        self._table.write(ranges, "overwrite", regroup=False)
+    def days(self) -> list[date]:
+        """The days that have rows, as noted when they were written."""
+        return sorted({date.fromisoformat(day) for layer in self.layers() for day in layer["days"]})
 
     def get(self, value: int | str) -> DataFrame:
         """The rows with one key."""
-        request = local_table(self._table.spark, [(value,)], struct(**{self.key: self._key_type}))
-        return self.candidates(request).where(F.col(self.key) == value)
+        return self.candidates(WantedKeys([value]))
+
+    def candidates(self, wanted: WantedKeys) -> DataFrame:
+        """At least the rows with the wanted keys, ready to be joined to the requests for them."""
+        if wanted.values is None:
+            return self.read()
+        schema = StructType([self.schema[self.key]])
+        keys = local_table(self.spark, list(zip(wanted.values)), schema)
+        hashes = [value for (value,) in keys.select(F.xxhash64(self.key)).collect()]
+        scans = (self._scan_folders(layer, hashes) for layer in self.layers())
+        return self._newest([wanted.narrow(scan, self.key) for scan in scans])
+
+    def _write(self, rows: DataFrame, folder: str) -> dict:
+        """Each file gets a range of keys, and a hot key many files."""
+        per_day = dict(rows.groupBy(self.day).count().collect())
+        folders = folders_for(sum(per_day.values()))
+        order = ["key_hash", self.key, self.day]
+        hashed = rows.withColumn("key_hash", F.pmod(F.xxhash64(self.key), F.lit(folders)))
+        ranges = hashed.repartitionByRange(*order, F.hash(*rows.columns))
+        writer = ranges.sortWithinPartitions(*order).write.partitionBy("key_hash")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+        return {"folders": folders, "days": list(map(str, per_day))}
 
-    def candidates(self, requests: DataFrame) -> DataFrame:
-        """The rows in the folders that the requests' keys hash to, ready to be joined to them."""
-        asked = requests.select(self._folder(F.col(self.key))).distinct().collect()
-        return self._table.read(map(tuple, asked)).drop("key_hash")
+    def _scan_folders(self, layer: Layer, hashes: Sequence[int]) -> DataFrame:
+        paths = {f"{self._folder(layer)}/key_hash={value % layer['folders']}" for value in hashes}
+        return self.spark.read.schema(self.schema).parquet(*filter(self._storage.exists, paths))
 
-    @cached_property
-    def _folders(self) -> int:
-        journal = Journal(self._table.spark, self._table.path)
-        return journal.once("folders", lambda: self._wanted_folders)
 
-    def _folder(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key.cast(self._key_type)), F.lit(self._folders)).cast("int")
+def folders_for(rows: int) -> int:
+    """Folders and their size grow alike: a billion rows make a thousand of a million each."""
+    return math.isqrt(rows) // 32 + 1

@@ -2,18 +2,20 @@
 
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapshotlake.operators import skew
-from snapshotlake.plans import stored_report
 from snapshotlake.plans.report import daily_report
-from snapshotlake.plans.stored_report import ReportLookup, StoredReport
+from snapshotlake.plans.stored_report import ReportLookup, StoredReport, answer_by_id
 from snapshotlake.queries.common import load_histories
 from snapshotlake.queries.reports_sql import REPORT_DAILY
+from snapshotlake.schemas import REPORT_REQUESTS
+from snapshotlake.sources import lookup
 from snapshotlake.sources.table import Table
-from tests.support import assert_matches_sql, data_files, plan_of, rows_of, stopped_at
+from tests.support import assert_matches_sql, data_files, frame, plan_of, rows_of, stopped_at
 
 IS_NEW = "(load_date >= TIMESTAMP_NTZ '2023-12-21 12:00:00') IS TRUE"
 
@@ -43,9 +45,7 @@ def test_votes_are_stored_under_their_scores_and_a_refresh_replaces_all(spark, s
     assert set(rows_of(stale.read(), "load_date")) == {(date(2023, 12, 31),)}
 
 
-@pytest.mark.parametrize("share", [0, 1], ids=["by_day", "by_row"])
-def test_catching_up_equals_a_rebuild(stale, histories, odd_dir, monkeypatch, share):
-    monkeypatch.setattr(stored_report, "_MAX_PATCHED_SHARE", share)
+def test_catching_up_equals_a_rebuild(stale, histories, odd_dir):
     stale.catch_up(histories, histories.where(F.expr(IS_NEW)))
     assert_matches_sql(stale.read(), REPORT_DAILY, odd_dir)
 
@@ -70,8 +70,25 @@ def test_the_published_changes_survive_a_restart_and_lead_to_the_new_report(
 
 @pytest.mark.parametrize(("key", "value"), [("anime_id", 4), ("anime_title", "Alpha")])
 def test_a_lookup_reads_one_folder_and_pushes_its_key_down(spark, folder, stale, key, value):
-    ReportLookup(spark, f"{folder}/lookup", key, folders=40).refresh(stale.read())
+    with mock.patch.object(lookup, "folders_for", return_value=40):
+        ReportLookup(spark, f"{folder}/lookup", key).refresh(stale.read())
     found = ReportLookup(spark, f"{folder}/lookup", key).get(value)
     assert rows_of(found) == rows_of(stale.read().where(F.col(key) == value)) != []
     assert len(found.inputFiles()) == 1 < len(data_files(f"{folder}/lookup"))
     assert f"EqualTo({key},{value})" in plan_of(found)
+
+
+def test_folders_grow_with_the_report_and_a_small_batch_opens_only_its_own(spark, folder, stale):
+    by_id = ReportLookup(spark, f"{folder}/lookup", "anime_id")
+    folders = []
+    for size in (100, 100_000):
+        ids = F.explode(F.sequence(F.lit(1), F.lit(size).cast("bigint")))
+        by_id.refresh(stale.read().orderBy("anime_id").limit(1).withColumn("anime_id", ids))
+        folders += [layer["folders"] for layer in by_id.table.layers()]
+    assert folders == [1, 10]
+
+    requests = frame(spark, REPORT_REQUESTS, [{"request_id": n, "anime_id": n} for n in (4, 5)])
+    answers = answer_by_id(by_id, requests)
+    assert rows_of(answers, "request_id", "anime_id") == [(4, 4), (5, 5)]
+    assert "In(anime_id, [4,5])" in plan_of(answers)
+    assert len({file.rpartition("/")[0] for file in answers.inputFiles()}) <= 2
