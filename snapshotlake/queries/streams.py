@@ -6,34 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshotlake.plans.lake import Lake
-from snapshotlake.queries.common import HISTORY_INPUTS, warehouse_with, with_is_new
+from snapshotlake.queries.common import HISTORY_INPUTS, warehouse_with
 from snapshotlake.session import shuffle_tasks
 from snapshotlake.sources.inputs import INPUT_SCHEMAS, input_path, spread
 from snapshotlake.sources.scratch import output_folder
 from snapshotlake.sources.storage import Storage
 from snapshotlake.streaming import lake_feeds, monitors, promotion
-from snapshotlake.streaming.runner import drain, replay
+from snapshotlake.streaming.runner import BATCH_BYTES, drain, replay
+
+BATCH_BYTES_SETTING = "spark.snapshotlake.stream.batchBytes"
 
 
 def stream_promote_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote staged catalog rows on arrival, and read the history back with new rows marked."""
     warehouse = warehouse_with(spark, data_dir, "title_history")
-    before = warehouse.titles.files()
-    staged = _stream(spark, data_dir, "staged_titles", warehouse.root)
+    before = warehouse.titles.snapshot()
+    staged = _stream(spark, data_dir, "staged_titles", warehouse.root, in_order=True)
     drain(spark, promotion.titles_on_arrival(staged, warehouse, f"{warehouse.root}/checkpoint"))
-    return with_is_new(warehouse.titles, before)
+    return warehouse.titles.read_since(before)
 
 
 def stream_promote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote staged documents on arrival, and count each id's stored and new states."""
     warehouse = warehouse_with(spark, data_dir, "counter_history", "score_history")
     tables = {"counter": warehouse.counters, "score": warehouse.scores}
-    before = {name: table.files() for name, table in tables.items()}
-    staged = _documents(spark, data_dir, "staged_stats", warehouse.root)
+    before = {name: table.snapshot() for name, table in tables.items()}
+    staged = _documents(spark, data_dir, "staged_stats", warehouse.root, in_order=True)
     drain(spark, promotion.statistics_on_arrival(staged, warehouse, f"{warehouse.root}/checkpoint"))
 
     counters, scores = (
-        with_is_new(table, before[name])
+        table.read_since(before[name])
         .groupBy("anime_id")
         .agg(F.expr(f"count(*) AS {name}_states"), F.expr(f"count_if(is_new) AS new_{name}_states"))
         for name, table in tables.items()
@@ -44,12 +46,13 @@ def stream_promote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily report current while both staging tables stream in, and read it back.
 
-    A state is dated by the batch in which it first arrives, so the rows depend on arrival order.
+    A state is dated by the first staged row, in stored order, that offers it. How the tables are
+    cut into files and batches does not matter.
     """
-    warehouse = warehouse_with(spark, data_dir, *HISTORY_INPUTS)
+    warehouse = warehouse_with(spark, data_dir, *HISTORY_INPUTS, by_day=True)
     warehouse.refresh_report()
-    titles = _stream(spark, data_dir, "staged_titles", warehouse.root)
-    documents = _documents(spark, data_dir, "staged_stats", warehouse.root)
+    titles = _stream(spark, data_dir, "staged_titles", warehouse.root, in_order=True)
+    documents = _documents(spark, data_dir, "staged_stats", warehouse.root, in_order=True)
     checkpoint = f"{warehouse.root}/checkpoint"
     drain(spark, promotion.report_on_arrival(titles, documents, warehouse, checkpoint))
     return warehouse.report.read()
@@ -69,7 +72,7 @@ def stream_join_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = lake_feeds.SnapshotPairs(spark, root)
     catalog = _stream(spark, data_dir, "catalog_snapshots", root)
     drain(spark, pairs.writer(catalog, _stream(spark, data_dir, "stats_snapshots", root)))
-    return pairs.result.read()
+    return pairs.result.read().drop("batch")
 
 
 def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_folder(spark, "current_catalog")
     view = monitors.current_catalog(_stream(spark, data_dir, "catalog_snapshots", root), root)
     drain(spark, view.writer, _state_partitions(spark, data_dir, "catalog_snapshots", megabytes=4))
-    return view.result.read().drop("id_group")
+    return view.result.read()
 
 
 def stream_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def stream_throttle_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_folder(spark, "throttle_windows")
     view = monitors.throttle_windows(_stream(spark, data_dir, "stats_responses", root), root)
     drain(spark, view.writer, _state_partitions(spark, data_dir, "stats_responses", megabytes=512))
-    return view.result.read().drop("day")
+    return view.result.read()
 
 
 def stream_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +107,18 @@ def stream_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.result.read()
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
-    return replay(spark, input_path(data_dir, name), INPUT_SCHEMAS[name], f"{root}/arrivals/{name}")
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, root: str, in_order: bool = False
+) -> DataFrame:
+    path, folder = input_path(data_dir, name), f"{root}/arrivals/{name}"
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return replay(spark, path, INPUT_SCHEMAS[name], folder, batch_bytes, in_order)
 
 
-def _documents(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
-    return spread(_stream(spark, data_dir, name, root), input_path(data_dir, name))
+def _documents(
+    spark: SparkSession, data_dir: str, name: str, root: str, in_order: bool = False
+) -> DataFrame:
+    return spread(_stream(spark, data_dir, name, root, in_order), input_path(data_dir, name))
 
 
 def _state_partitions(spark: SparkSession, data_dir: str, name: str, megabytes: int) -> int:

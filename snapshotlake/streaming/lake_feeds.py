@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType
 
+from snapshotlake.functions.dates import epoch_millis
+from snapshotlake.operators.narrowing import WantedKeys
 from snapshotlake.operators.skew import many_to_many_join
 from snapshotlake.plans.lake import Lake, counter_rows, score_rows, stamped
 from snapshotlake.plans.lake_builds import UNREADABLE_OBJECTS
 from snapshotlake.schemas import BIGINT, DATE, DOUBLE, STATS_DATASET, STRING, struct
 from snapshotlake.session import concurrently
+from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.objects import STATS_RECORD, records, unpack, unreadable
 from snapshotlake.sources.scratch import materialized
-from snapshotlake.sources.table import Table
+from snapshotlake.sources.table import Partition, Table
 from snapshotlake.streaming.runner import each_batch, part_of, together
 
 _KEY = {"mal_id": BIGINT, "snapshot_date": DATE}
@@ -24,14 +27,18 @@ _MEASURED = {"watching": BIGINT, "total": BIGINT}
 
 def objects_to_lake(objects: DataFrame, lake: Lake, checkpoint: str) -> DataStreamWriter:
     """Append the counters and vote buckets of each statistics object to the lake as it lands."""
+    journal = Journal(lake.spark, f"{checkpoint}/update_times")
 
     def handle(batch: DataFrame, name: str) -> None:
+        # A repeated batch keeps its time, by which the tables know the rows they already have.
+        now = datetime.fromisoformat(journal.once(name, datetime.now(UTC).isoformat))
+        stamp = ("update_time", epoch_millis(now))
         with materialized(unpack(batch, STATS_DATASET, STATS_RECORD)) as unpacked:
-            documents = stamped(records(unpacked), datetime.now(UTC))
+            documents = stamped(records(unpacked), now)
             concurrently(
                 lake.spark,
-                lambda: lake.counters.append_once(counter_rows(documents), name),
-                lambda: lake.scores.append_once(score_rows(documents), name),
+                lambda: lake.counters.append_once(counter_rows(documents), *stamp),
+                lambda: lake.scores.append_once(score_rows(documents), *stamp),
                 lambda: lake.quarantine.put(UNREADABLE_OBJECTS, unreadable(unpacked), name),
             )
 
@@ -42,18 +49,20 @@ class SnapshotPairs:
     """Pairs each statistics document with the catalog records of its title and day.
 
     A partner may come any time later, so a stream-to-stream join would hold both inputs in its
-    state store forever. They wait in Parquet instead, and a batch reads only the days it touches.
+    state store forever. They wait in Parquet instead, by day and sorted by id, and a batch reads
+    only its own days and ids. Every stored row names the ``batch`` that brought it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         def table(name: str, **fields: DataType) -> Table:
-            return Table(spark, f"{root}/{name}", struct(**fields), ["snapshot_date"], ["mal_id"])
+            schema = struct(**fields, batch=STRING)
+            return Table(spark, f"{root}/{name}", schema, ["snapshot_date"], ["mal_id"])
 
         self.result = table(
             "pairs", catalog_no=BIGINT, stats_no=BIGINT, **_KEY, **_LISTED, **_MEASURED
         )
-        self._records = table("records", catalog_no=BIGINT, **_KEY, **_LISTED, batch=STRING)
-        self._documents = table("documents", stats_no=BIGINT, **_KEY, **_MEASURED, batch=STRING)
+        self._records = table("records", catalog_no=BIGINT, **_KEY, **_LISTED)
+        self._documents = table("documents", stats_no=BIGINT, **_KEY, **_MEASURED)
         self._checkpoint = f"{root}/checkpoint"
 
     def writer(self, catalog: DataFrame, documents: DataFrame) -> DataStreamWriter:
@@ -67,23 +76,24 @@ class SnapshotPairs:
         return each_batch(both, self._checkpoint, self._handle)
 
     def _handle(self, batch: DataFrame, name: str) -> None:
-        def arrivals(side: str) -> DataFrame:
-            return part_of(batch, side).dropna(subset=[*_KEY]).withColumn("batch", F.lit(name))
+        spark, is_new = self.result.spark, F.col("batch") == name
 
-        def pairs(listed: DataFrame, measured: DataFrame) -> DataFrame:
-            return many_to_many_join(listed.drop("batch"), measured.drop("batch"), [*_KEY])
+        def file(side: str, table: Table) -> list[Partition]:
+            return table.append_once(part_of(batch, side).dropna(subset=[*_KEY]), "batch", name)
 
-        listed_days, measured_days = concurrently(
-            self.result.spark,
-            lambda: self._records.append_once(arrivals("records"), name),
-            lambda: self._documents.append_once(arrivals("documents"), name),
+        def pairs(table: Table, days: list[Partition], partners: DataFrame) -> DataFrame:
+            arrived = table.read(days).where(is_new).drop("batch")
+            nearby = WantedKeys.of(arrived, "mal_id").narrow(partners.drop("batch"), "mal_id")
+            return many_to_many_join(arrived, nearby, [*_KEY])
+
+        listed, measured = concurrently(
+            spark,
+            lambda: file("records", self._records),
+            lambda: file("documents", self._documents),
         )
-        is_new = F.col("batch") == name
-        new_records = self._records.read(listed_days).where(is_new)
-        new_documents = self._documents.read(measured_days).where(is_new)
         of_new_records, of_old_records = concurrently(
-            self.result.spark,
-            lambda: pairs(new_records, self._documents.read(listed_days)),
-            lambda: pairs(self._records.read(measured_days).where(~is_new), new_documents),
+            spark,
+            lambda: pairs(self._records, listed, self._documents.read(listed)),
+            lambda: pairs(self._documents, measured, self._records.read(measured).where(~is_new)),
         )
-        self.result.append_once(of_new_records.unionByName(of_old_records), name)
+        self.result.append_once(of_new_records.unionByName(of_old_records), "batch", name)

@@ -7,29 +7,13 @@ from snapshotlake.functions.dates import calendar_day
 from snapshotlake.operators.documents import with_document
 from snapshotlake.operators.picks import last_per_key
 from snapshotlake.operators.skew import lookup_join
-from snapshotlake.schemas import BIGINT, DATE, DOUBLE, INT, TIMESTAMP, struct
+from snapshotlake.schemas import INT, struct
 from snapshotlake.sources.service import OK, THROTTLED
-from snapshotlake.streaming.views import LiveView, recomputed_by_day, upserted
+from snapshotlake.streaming.views import LiveView, resummarized, upserted
 
-_DAILY_AUDIENCE = struct(
-    anime_id=BIGINT, day=DATE, readings=BIGINT, first_total=INT, last_total=INT, peak_total=INT
-)
-_RECOVERIES = struct(
-    run_date=DATE,
-    mal_id=BIGINT,
-    throttled_at=TIMESTAMP,
-    throttles=BIGINT,
-    recovered_at=TIMESTAMP,
-    wait_seconds=DOUBLE,
-)
 
-
-def current_catalog(catalog: DataFrame, root: str, id_groups: int = 8) -> LiveView:
-    """The newest record of every title, with when and how often it was seen.
-
-    The table is partitioned into ``id_groups`` by id hash. A batch rewrites the groups it touches,
-    so more groups make small batches cheaper.
-    """
+def current_catalog(catalog: DataFrame, root: str) -> LiveView:
+    """The newest record of every title, with when and how often it was seen."""
     newest = last_per_key(
         catalog.where("mal_id IS NOT NULL"),
         ["mal_id"],
@@ -38,8 +22,7 @@ def current_catalog(catalog: DataFrame, root: str, id_groups: int = 8) -> LiveVi
         last_seen=F.max("snapshot_date"),
         records=F.count("*"),
     ).drop("snapshot_date", "record_no")
-    grouped = newest.selectExpr("*", f"int(pmod(xxhash64(mal_id), {id_groups})) AS id_group")
-    return upserted(grouped, ["mal_id"], "id_group", root)
+    return upserted(newest, ["mal_id"], root)
 
 
 def throttle_windows(
@@ -56,8 +39,8 @@ def throttle_windows(
         "window.end AS window_end",
         "* EXCEPT (window)",
         "throttled / responses AS throttled_share",
-    ).withColumn("day", calendar_day("window_start"))
-    return upserted(windows, ["window_start"], "day", root)
+    )
+    return upserted(windows, ["window_start"], root)
 
 
 def daily_audience(staged: DataFrame, root: str) -> LiveView:
@@ -67,7 +50,7 @@ def daily_audience(staged: DataFrame, root: str) -> LiveView:
         .select("anime_id", "load_date", "document.total", calendar_day("load_date").alias("day"))
         .dropna()
     )
-    return recomputed_by_day(readings, "day", _summarize_readings, _DAILY_AUDIENCE, root)
+    return resummarized(readings, "anime_id", "day", _summarize_readings, root)
 
 
 def retry_recovery(log: DataFrame, root: str) -> LiveView:
@@ -75,7 +58,7 @@ def retry_recovery(log: DataFrame, root: str) -> LiveView:
     events = log.where(f"status IN ({OK}, {THROTTLED})").select(
         "run_date", "mal_id", "attempt", "status", "fetched_at"
     )
-    return recomputed_by_day(events, "run_date", _summarize_recoveries, _RECOVERIES, root)
+    return resummarized(events, "mal_id", "run_date", _summarize_recoveries, root)
 
 
 def _summarize_readings(readings: DataFrame) -> DataFrame:

@@ -1,36 +1,39 @@
 """Promote staged rows as they arrive.
 
 A key must never be admitted twice, however much time passes, so no watermark could bound the state.
-The history table is the state instead, which also makes a repeated batch harmless.
+The history table is the state instead, which also makes a repeated batch harmless. The first row to
+arrive with a key wins, so the histories do not depend on where one batch ends and the next begins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from snapshotlake.operators.narrowing import WantedKeys
+from snapshotlake.plans.promotion import ARRIVAL
 from snapshotlake.plans.report import Histories
 from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.schemas import TITLE_KEY
 from snapshotlake.session import concurrently
-from snapshotlake.streaming.runner import each_batch, part_of, together
+from snapshotlake.streaming.runner import each_batch, part_of, together, with_arrival
 
 
 def titles_on_arrival(staged: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """Promote each batch of staged catalog rows into the title history."""
-    return each_batch(staged, checkpoint, warehouse.promote_titles)
+    return each_batch(with_arrival(staged, ARRIVAL), checkpoint, warehouse.promote_titles)
 
 
 def statistics_on_arrival(
     staged: DataFrame, warehouse: Warehouse, checkpoint: str
 ) -> DataStreamWriter:
     """Promote each batch of staged documents into the counter and score histories."""
-    return each_batch(staged, checkpoint, warehouse.promote_statistics)
+    return each_batch(with_arrival(staged, ARRIVAL), checkpoint, warehouse.promote_statistics)
 
 
 def report_on_arrival(
     titles: DataFrame, documents: DataFrame, warehouse: Warehouse, checkpoint: str
 ) -> DataStreamWriter:
-    """Promote both kinds of staged rows, and keep a freshly built daily report current."""
+    """Promote both kinds of staged rows, and keep a fresh daily report and its lookups current."""
     if warehouse.grain != "day":
         raise ValueError("only the report at day grain can be kept current batch by batch")
 
@@ -47,6 +50,7 @@ def report_on_arrival(
         versions = _stored_from(histories.titles, new_titles)
         warehouse.report.catch_up(histories, Histories(versions, new_documents, new_documents))
 
+    titles, documents = (with_arrival(stream, ARRIVAL) for stream in (titles, documents))
     return each_batch(together(titles=titles, documents=documents), checkpoint, handle)
 
 
@@ -55,4 +59,5 @@ def _stored_from(history: DataFrame, staged: DataFrame) -> DataFrame:
     columns = [*TITLE_KEY, "load_date"]
     same = " AND ".join(f"stored.{name} <=> staged.{name}" for name in columns)
     offered = staged.select(columns).distinct().alias("staged")
-    return history.alias("stored").join(offered, F.expr(same), "left_semi")
+    stored = WantedKeys.of(staged, "id").narrow(history, "id").alias("stored")
+    return stored.join(offered, F.expr(same), "left_semi")

@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 from snapshotlake.session import overridden
 from snapshotlake.sources.journal import Journal
 from snapshotlake.sources.scratch import local_table
+from snapshotlake.sources.storage import Storage
+
+# The most input that a batch takes by default, which bounds its time and what a stop costs.
+BATCH_BYTES = 8 * 2**30
+
+_MIN_BATCHES = 3
+_FILE_BYTES = 128 * 2**20
 
 # RocksDB keeps state off the heap, and its changelog saves only what each batch changed.
 _STATE_SETTINGS = {
@@ -24,25 +31,33 @@ _STATE_SETTINGS = {
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType, folder: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    folder: str,
+    batch_bytes: int = BATCH_BYTES,
+    in_order: bool = True,
 ) -> DataFrame:
-    """Stream a stored Parquet table in about ``batches`` batches.
+    """Stream a stored Parquet table in several batches, of at most ``batch_bytes`` or one file.
 
-    A file stream cannot split a file between batches. A table with too few files is first copied,
-    once and in its stored order, into more files under ``folder``; any other is read in place.
+    Rows arrive ``in_order`` of their file's name and their place in it, however the table is cut
+    into files. A file stream takes whole files, oldest first. So a table with too few files, or
+    with files dated out of order, is first copied under ``folder``; any other is read in place.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        path = f"{folder}/files"
+    storage = Storage(spark)
+    times = list(storage.modification_times(path).values())
+    if len(times) < _MIN_BATCHES or (in_order and times != sorted(set(times))):
+        files = max(math.ceil(storage.size(path) / min(batch_bytes, _FILE_BYTES)), _MIN_BATCHES)
+        table, path = spark.read.schema(schema).parquet(path), f"{folder}/files"
+        Journal(spark, folder).once("copy", lambda: _copy_in_order(table, len(times), path, files))
+    limit = min(batch_bytes, math.ceil(storage.size(path) / _MIN_BATCHES))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
 
-        def split() -> None:
-            per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", per_file).mode("overwrite").parquet(path)
 
-        Journal(spark, folder).once("split", split)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = max(round(files / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+def with_arrival(stream: DataFrame, name: str) -> DataFrame:
+    """Add to a stream of Parquet files a column that rises in the order of their delivery."""
+    order = ("file_modification_time", "file_name", "row_index")
+    return stream.withColumn(name, F.struct(*(f"_metadata.{part}" for part in order)))
 
 
 def together(**streams: DataFrame) -> DataFrame:
@@ -104,3 +119,14 @@ def run(spark: SparkSession, writer: DataStreamWriter, every: str | None = None)
         drain(spark, writer)
     else:
         start(spark, writer.trigger(processingTime=every)).awaitTermination()
+
+
+def _copy_in_order(table: DataFrame, sources: int, path: str, files: int) -> None:
+    """Copy a table of ``sources`` files into at least ``files``, named and dated in its order."""
+    per_file = math.ceil(table.count() / files)
+    ordered = table.orderBy("_metadata.file_name", "_metadata.row_index") if sources > 1 else table
+    ordered.write.option("maxRecordsPerFile", per_file).parquet(path, "overwrite")
+    storage = Storage(table.sparkSession)
+    written = storage.modification_times(path)
+    for moment, name in enumerate(written, start=min(written.values())):
+        storage.set_modification_time(f"{path}/{name}", moment)

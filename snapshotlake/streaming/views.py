@@ -4,9 +4,13 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from snapshotlake.operators.narrowing import WantedKeys
+from snapshotlake.schemas import STRING, struct
+from snapshotlake.sources.layers import LayeredTable
 from snapshotlake.sources.table import Table
 from snapshotlake.streaming.runner import each_batch
 
@@ -14,40 +18,43 @@ from snapshotlake.streaming.runner import each_batch
 class LiveView(NamedTuple):
     """A stored table, and the job that brings it up to date after every batch."""
 
-    result: Table
+    result: LayeredTable
     writer: DataStreamWriter
 
 
-def upserted(aggregate: DataFrame, keys: Sequence[str], partition: str, root: str) -> LiveView:
+def upserted(aggregate: DataFrame, keys: Sequence[str], root: str) -> LiveView:
     """Keep a streaming aggregate in Spark's state store, and upsert the rows each batch changes.
 
     For aggregates whose state has a fixed size per key.
     """
-    result = Table(aggregate.sparkSession, f"{root}/result", aggregate.schema, [partition], keys)
+    result = LayeredTable(aggregate.sparkSession, f"{root}/result", aggregate.schema, keys)
     writer = each_batch(
-        aggregate, f"{root}/checkpoint", lambda rows, _: result.upsert(rows, keys), "update"
+        aggregate, f"{root}/checkpoint", lambda rows, _: result.upsert(rows), "update"
     )
     return LiveView(result, writer)
 
 
-def recomputed_by_day(
+def resummarized(
     events: DataFrame,
+    key: str,
     day: str,
     summarize: Callable[[DataFrame], DataFrame],
-    schema: StructType,
     root: str,
 ) -> LiveView:
-    """File a stream's events by ``day``, and summarize again only the days that a batch touches.
+    """File a stream's events by ``day``, and summarize again each key and day that a batch touches.
 
     For aggregates that must remember every event, such as exact distinct counts. Their state would
     grow without end in a state store; as Parquet it costs nothing until a late row needs it.
     """
-    spark = events.sparkSession
-    seen = Table(spark, f"{root}/events", events.schema, [day])
-    result = Table(spark, f"{root}/result", schema, [day])
+    spark, stamped = events.sparkSession, StructType([*events.schema, *struct(batch=STRING)])
+    seen = Table(spark, f"{root}/events", stamped, [day], sort_by=[key])
+    schema = summarize(seen.read([]).drop("batch")).schema
+    result = LayeredTable(spark, f"{root}/result", schema, [key, day])
 
     def handle(batch: DataFrame, name: str) -> None:
-        touched = seen.append_once(batch, name)
-        result.write(summarize(seen.read(touched)))
+        same_days = seen.read(seen.append_once(batch, "batch", name))
+        arrived = same_days.where(F.col("batch") == name).select(key, day).distinct()
+        nearby = WantedKeys.of(arrived, key).narrow(same_days.drop("batch"), key)
+        result.upsert(summarize(nearby.join(arrived, [key, day], "left_semi")))
 
     return LiveView(result, each_batch(events, f"{root}/checkpoint", handle))

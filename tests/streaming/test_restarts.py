@@ -11,6 +11,7 @@ from snapshotlake.queries.common import HISTORY_INPUTS, copy_inputs
 from snapshotlake.schemas import COUNTER_KEY, SCORE_KEY, TITLE_KEY
 from snapshotlake.sources.catalog import CatalogTable
 from snapshotlake.sources.inputs import INPUT_SCHEMAS, input_path
+from snapshotlake.sources.layers import LayeredTable
 from snapshotlake.sources.table import Table
 from snapshotlake.streaming import lake_feeds, monitors, promotion
 from snapshotlake.streaming.runner import drain, replay
@@ -98,7 +99,8 @@ def test_each_pair_is_delivered_once(spark, stream, odd_dir, folder):
         return pairs.writer(stream("catalog_snapshots"), stream("stats_snapshots"))
 
     stop_and_resume(spark, job, Table, "append_once", call=6)
-    assert_matches_sql(pairs.result.read(), streams_sql.STREAM_JOIN_SNAPSHOTS, odd_dir)
+    delivered = pairs.result.read().drop("batch")
+    assert_matches_sql(delivered, streams_sql.STREAM_JOIN_SNAPSHOTS, odd_dir)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +116,7 @@ def test_a_live_view_counts_a_repeated_batch_once(spark, stream, odd_dir, folder
     def view():
         return monitor(stream(source), f"{folder}/view")
 
-    stop_and_resume(spark, lambda: view().writer, Table, "_announce", call=2)
+    stop_and_resume(spark, lambda: view().writer, LayeredTable, "upsert", call=2)
     sql = getattr(streams_sql, f"STREAM_{monitor.__name__.upper()}")
     columns = run_sql(sql, odd_dir).column_names
     assert_matches_sql(view().result.read().select(columns), sql, odd_dir)
