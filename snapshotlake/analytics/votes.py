@@ -1,5 +1,6 @@
 """What the vote histograms say: summaries, a ranking and sudden floods."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +22,16 @@ def current_votes(scores: DataFrame) -> DataFrame:
     return latest_votes(scores, ["anime_id"]).withColumns(counted).withColumn("votes", _all_votes())
 
 
-def extreme_votes(documents: DataFrame, **also: str) -> DataFrame:
-    """Each day's closing ``votes`` for the lowest and the highest ``score``, one row for each.
+def closing_votes(documents: DataFrame, scores: Sequence[int] = SCORES, **also: str) -> DataFrame:
+    """Each day's closing ``votes`` for each ``score`` among ``scores``, one row for each.
 
     Of a repeated bucket the greatest counts. ``also`` adds more values of the closing document.
     """
-    lowest, highest = SCORES[0], SCORES[-1]
     votes = "array_max(transform(data.scores, b -> IF(b.score = {}, b.votes, NULL)))"
-    days = closing(documents, low=votes.format(lowest), high=votes.format(highest), **also)
-    both = f"stack(2, {lowest}, low, {highest}, high) AS (score, votes)"
-    return days.selectExpr("mal_id", "snapshot_date", *also, both).where("votes IS NOT NULL")
+    days = closing(documents, **{_COLUMN_OF_SCORE[k]: votes.format(k) for k in scores}, **also)
+    pairs = ", ".join(f"{score}, {_COLUMN_OF_SCORE[score]}" for score in scores)
+    each = f"stack({len(scores)}, {pairs}) AS (score, votes)"
+    return days.selectExpr("mal_id", "snapshot_date", *also, each).where("votes IS NOT NULL")
 
 
 def daily_summary(documents: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def bursts(
     rates = F.sort_array("earlier")
     median = (rates[(lookback - 1) // 2] + rates[lookback // 2]) / 2
     return (
-        extreme_votes(documents)
+        closing_votes(documents, (SCORES[0], SCORES[-1]))
         .withColumns({"gain": gain, "rate": gain / gap})
         .withColumn("earlier", earlier)
         .where((F.col("gain") >= min_gain) & F.col("earlier")[lookback - 1].isNotNull())

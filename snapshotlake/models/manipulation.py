@@ -1,4 +1,4 @@
-"""Find titles whose lowest or highest votes grow faster than their audience explains.
+"""Find titles whose votes for any one score grow faster than their audience explains.
 
 Honest votes come from viewers, so every bucket grows in step with the users who have started a
 title. How closely, and with how much noise, is learned per airing status from the earlier days.
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshotlake.analytics.latest import day_by_day
-from snapshotlake.analytics.votes import extreme_votes
+from snapshotlake.analytics.votes import closing_votes
 from snapshotlake.operators.ordering import rank_descending
 from snapshotlake.operators.picks import last_per_key
 from snapshotlake.schemas import FINISHED, STATUSES
@@ -63,9 +63,9 @@ def suspicious_voting(documents: DataFrame, catalog: DataFrame, recent_days: int
 
 
 def _daily_steps(documents: DataFrame) -> DataFrame:
-    """Each extreme bucket's ``gain``, and the gain that is ``proportional`` to the audience's."""
+    """Each bucket's ``gain``, and the gain that is ``proportional`` to the audience's."""
     return (
-        extreme_votes(documents, started="try_subtract(data.total, data.plan_to_watch)")
+        closing_votes(documents, started="try_subtract(data.total, data.plan_to_watch)")
         .where("votes >= 0 AND started > 0")
         .withColumn("before", F.lag(F.struct("votes", "started")).over(day_by_day("score")))
         .where("before IS NOT NULL")

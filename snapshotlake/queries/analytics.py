@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapshotlake.analytics import audience, catalog, sketches, votes
+from snapshotlake.analytics import audience, catalog, genres, sketches, votes
 from snapshotlake.sources.inputs import load
 from snapshotlake.sources.scratch import output_folder, store
+from snapshotlake.sources.service import final_answers
+from snapshotlake.sources.table import Table
 
 AS_OF = date(2023, 12, 31)
 
@@ -31,6 +33,15 @@ def titles_on_air(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return catalog.on_air_by_month(load(spark, data_dir, "title_history"), as_of)
 
 
+def genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each run's titles by genre, and compare the genres' size, score and audience."""
+    rows = genres.title_genres(final_answers(load(spark, data_dir, "catalog_responses"), "page"))
+    table = Table(spark, output_folder(spark, "title_genres"), rows.schema, ["run_date"])
+    table.write(rows)
+    answers = final_answers(load(spark, data_dir, "stats_responses"), "mal_id")
+    return genres.genre_summary(table.read(), answers)
+
+
 def audience_funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion and drop rates by airing status and age rating, with all subtotals."""
     return audience.funnel_cube(

@@ -6,8 +6,15 @@ from snapshotlake.queries.common_sql import (
     CURRENT_BUCKETS,
     CURRENT_COUNTERS,
     CURRENT_TITLES,
+    SERVED_STATISTICS,
+    answers,
     closing,
+    elements,
+    integer,
+    number,
+    parsed,
     per_counter,
+    string,
     written_date,
 )
 
@@ -213,3 +220,25 @@ WINDOW earlier AS (PARTITION BY mal_id, score ORDER BY snapshot_date
                    ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 QUALIFY count(rate) OVER earlier = 7 AND gain >= 50 AND rate > 10 * usual_rate
 """
+
+GENRE_AUDIENCE = f"""
+WITH titles AS (
+    SELECT run_date, {integer("element", "$.mal_id")} AS mal_id,
+           {number("element", "$.score")} AS score,
+           list_distinct([{string("g", "$.name")}
+                          FOR g IN json_extract(element, '$.genres[*]')]) AS names
+    FROM (SELECT run_date, page, {elements(parsed("body"), "$.data")}
+          FROM {answers("catalog_responses", "page")} WHERE status = 200)
+    WHERE json_type(element, '$.aired') = 'OBJECT' AND mal_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_date, mal_id ORDER BY page DESC, pos DESC) = 1),
+audiences AS (
+    FROM (SELECT run_date, mal_id, {integer("document", "$.data.total")} AS total,
+                 {integer("document", "$.data.completed")} AS completed,
+                 {integer("document", "$.data.dropped")} AS dropped FROM {SERVED_STATISTICS})
+    WHERE COLUMNS(*) IS NOT NULL)
+SELECT run_date, genre, count(*) AS titles, avg(score) AS mean_score, count(total) AS measured,
+       sum(total)::BIGINT AS members, sum(completed)::BIGINT AS completed,
+       sum(dropped)::BIGINT AS dropped
+FROM (SELECT *, unnest(CASE WHEN len(names) > 0 THEN names ELSE [NULL] END) AS genre FROM titles)
+LEFT JOIN audiences USING (run_date, mal_id) GROUP BY run_date, genre
+"""

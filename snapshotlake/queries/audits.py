@@ -26,8 +26,12 @@ def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of each statistics run in which the service throttled heavily."""
-    return crawl.throttled_stretches(load(spark, data_dir, "stats_responses"))
+    """The stretches of each run in which the service throttled heavily, at either endpoint."""
+    pages, statistics = (
+        load(spark, data_dir, log).select("run_date", "status", "fetched_at")
+        for log in ("catalog_responses", "stats_responses")
+    )
+    return crawl.throttled_stretches(pages.union(statistics))
 
 
 def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

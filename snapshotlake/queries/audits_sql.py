@@ -46,7 +46,8 @@ THROTTLE_EPISODES = """
 WITH rough AS (
     SELECT run_date, date_trunc('minute', fetched_at) AS minute, count(*) AS responses,
            count(*) FILTER (status = 429) AS throttled
-    FROM stats_responses GROUP BY ALL HAVING 4 * throttled >= responses),
+    FROM (FROM catalog_responses UNION ALL BY NAME FROM stats_responses)
+    GROUP BY ALL HAVING 4 * throttled >= responses),
 starts AS (
     SELECT run_date, minute AS first_minute FROM rough r
     WHERE NOT EXISTS (FROM rough WHERE run_date = r.run_date AND minute < r.minute

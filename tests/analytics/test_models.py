@@ -133,8 +133,9 @@ def test_suspicious_titles_are_ranked_once_each(results):
     assert list(ranks) == [1 + (suspicion > own).sum() for own in suspicion]
 
 
-def test_a_vote_campaign_ranks_above_honest_growth(spark):
-    """The data is made up: title 7 gets a flood of lowest votes, and title 8 a flood of viewers."""
+@pytest.mark.parametrize("score", [1, 2])
+def test_a_vote_campaign_ranks_above_honest_growth(spark, score):
+    """The data is made up: title 7 gets a flood of low votes, and title 8 a flood of viewers."""
     noise, rows = random.Random(4), []
     for mal_id in range(40):
         total, low, high = 20_000, 400, 4_000
@@ -144,11 +145,11 @@ def test_a_vote_campaign_ranks_above_honest_growth(spark):
             low += noise.binomialvariate(viewers, 0.02) + 120 * ((mal_id, step) == (7, 24))
             high += noise.binomialvariate(viewers, 0.2)
             day = date(2024, 1, 1) + timedelta(step)
-            rows.append((day, mal_id, statistics(total, {1: low, 10: high})))
+            rows.append((day, mal_id, statistics(total, {score: low, 10: high})))
     documents = frame(spark, schemas.STATS_SNAPSHOTS, stats_documents(*rows))
     catalog = frame(spark, schemas.CATALOG_SNAPSHOTS, catalog_records((day, 7, "Target")))
     first, second = manipulation.suspicious_voting(documents, catalog).orderBy("rank").take(2)
-    assert (first.title, first.score, first.snapshot_date) == ("Target", 1, date(2024, 1, 25))
+    assert (first.title, first.score, first.snapshot_date) == ("Target", score, date(2024, 1, 25))
     assert first.suspicion > 5 * second.suspicion
 
 
