@@ -8,20 +8,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snapshotlake import queries
 from snapshotlake.config import Config, ConfigError
 from snapshotlake.operators.days import between_days
 from snapshotlake.operators.rules import ConstraintViolation
-from snapshotlake.plans import lake_builds, landing, staging
+from snapshotlake.plans import atomic_loads, lake_builds, landing, staging
 from snapshotlake.plans.sampling import sample_size
-from snapshotlake.plans.warehouse import Warehouse
-from snapshotlake.schemas import CATALOG_DATASET, STATS_DATASET
+from snapshotlake.schemas import STATS_DATASET
 from snapshotlake.session import build_session
-from snapshotlake.sources.live_service import ServiceUnavailable
 from snapshotlake.sources.objects import scan_objects, watch_objects
 from snapshotlake.sources.raw_zone import SnapshotNotFound
+from snapshotlake.sources.retries import ServiceUnavailable
 from snapshotlake.streaming import lake_feeds, promotion, runner
 
 log = logging.getLogger(__name__)
@@ -57,16 +56,17 @@ def land_stats(spark: SparkSession, config: Config, args: Namespace) -> dict:
 
 
 def build_lake(spark: SparkSession, config: Config, args: Namespace) -> dict:
-    """Build the three lake tables from landed snapshots."""
+    """Build the three lake tables from landed snapshots, with every field that they have."""
     lake, now = config.lake(spark), datetime.now(UTC)
     if not args.from_arrays:
         return lake_builds.build_from_zone(config.zone(spark), lake, args.days, now)
-    catalog, statistics = (
-        scan_objects(spark, args.from_arrays, dataset, args.days)
-        for dataset in (CATALOG_DATASET, STATS_DATASET)
-    )
-    counts = lake_builds.build_from_objects(catalog.union(statistics), lake, now, args.days)
-    return dict(counts.groupBy("table_name").sum("rows_stored").collect())
+    objects = _arrays(spark, args.from_arrays, args.days)
+    return lake_builds.evolve_from_objects(objects, lake, now, args.days)
+
+
+def compact_archive(spark: SparkSession, config: Config, args: Namespace) -> dict:
+    """Republish a store's many small JSON arrays as one snapshot per dataset and day."""
+    return config.archive(spark).republish(_arrays(spark, args.store, args.days), args.run_id)
 
 
 def compact_lake(spark: SparkSession, config: Config, args: Namespace) -> dict:
@@ -87,10 +87,21 @@ def init_warehouse(spark: SparkSession, config: Config, args: Namespace) -> dict
 def load_warehouse(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """Stage landed snapshots, promote everything staged, refresh the report and clear staging."""
     warehouse = config.warehouse(spark)
-    staging.stage_from_zone(warehouse, config.zone(spark), args.days, args.run_id)
-    if args.strict:
-        warehouse.check_staging()
-    return _load(warehouse)
+    staging.stage_from_zone(warehouse, config.zone(spark), args.days, args.run_id, args.strict)
+    return warehouse.load()
+
+
+def apply_load(spark: SparkSession, config: Config, args: Namespace) -> dict:
+    """Stage and promote one load of staging rows, whole or not at all."""
+    rows = spark.read.parquet(args.rows)
+    return atomic_loads.apply_load(config.warehouse(spark), args.kind, rows, args.run_id)
+
+
+def clear_staging(spark: SparkSession, config: Config, args: Namespace) -> dict:
+    """Empty the catalog's staging table, or the one for statistics, and touch nothing else."""
+    table = config.warehouse(spark).staging_tables[atomic_loads.KINDS.index(args.kind)]
+    table.clear()
+    return {"cleared": table.name}
 
 
 def daily(spark: SparkSession, config: Config, args: Namespace) -> dict:
@@ -105,19 +116,16 @@ def daily(spark: SparkSession, config: Config, args: Namespace) -> dict:
         config.fields,
     )
     staging.stage_from_zone(warehouse, zone, landed.days, args.run_id)
-    return {**asdict(landed), "lake": lake_rows, "warehouse": _load(warehouse)}
+    return {**asdict(landed), "lake": lake_rows, "warehouse": warehouse.load()}
 
 
 def refresh_report(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """Rebuild the stored report and the copies that serve lookups."""
-    warehouse = config.warehouse(spark)
-    rows = warehouse.refresh_report()
-    warehouse.refresh_lookups()
-    return {"report": rows}
+    return {"report": config.warehouse(spark).refresh_report()}
 
 
 def lookup(spark: SparkSession, config: Config, args: Namespace) -> dict:
-    """Write the report rows of one id or one title, as of the last load or refresh."""
+    """Write the report rows of one id or one title, as the stored report has them."""
     warehouse = config.warehouse(spark)
     if args.title is None:
         rows = warehouse.by_id.get(args.id)
@@ -129,15 +137,20 @@ def lookup(spark: SparkSession, config: Config, args: Namespace) -> dict:
 
 def stage_to_database(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """Append landed catalog snapshots to an outside staging table, one transaction for each."""
-    catalog = config.zone(spark).read_catalog(args.days)
-    return {"staged": staging.stage_to_database(config.database(spark), args.table, catalog)}
+    zone = config.zone(spark)
+    catalog, at = zone.read_catalog(args.days), zone.load_time(args.run_id)
+    staged, rejected = staging.stage_to_database(config.database(spark), args.table, catalog, at)
+    if rejected:
+        days = ", ".join(map(str, rejected))
+        raise ConstraintViolation(f"favorites is out of range on {days}; other days were staged")
+    return {"staged": staged}
 
 
 def watch_staging(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """In place of load-warehouse: promote staged rows on arrival and keep the report current."""
     warehouse = config.warehouse(spark)
     checkpoint = f"{config.root}/checkpoints/staging"
-    streams = (table.read_stream() for table in warehouse.staging_tables)
+    streams = (table.read_stream(config.batch_bytes) for table in warehouse.staging_tables)
     runner.run(spark, promotion.report_on_arrival(*streams, warehouse, checkpoint), args.every)
     return {"checkpoint": checkpoint}
 
@@ -145,7 +158,7 @@ def watch_staging(spark: SparkSession, config: Config, args: Namespace) -> dict:
 def watch_arrays(spark: SparkSession, config: Config, args: Namespace) -> dict:
     """Append statistics to the lake as another crawler lands them as JSON arrays."""
     checkpoint = f"{config.root}/checkpoints/arrays"
-    objects = watch_objects(spark, args.store, STATS_DATASET)
+    objects = watch_objects(spark, args.store, STATS_DATASET, config.batch_bytes)
     writer = lake_feeds.objects_to_lake(objects, config.lake(spark), checkpoint)
     runner.run(spark, writer, args.every)
     return {"checkpoint": checkpoint}
@@ -179,17 +192,20 @@ def build_parser() -> ArgumentParser:
         "--from-arrays", metavar="STORE", help="read snapshots that were landed as JSON arrays"
     )
     add(compact_lake, _days)
+    add(compact_archive, _days, _run_id, _store)
     add(init_warehouse).add_argument(
         "--reset", action="store_true", help="first drop both namespaces with all they hold"
     )
     add(load_warehouse, _days, _run_id).add_argument(
-        "--strict", action="store_true", help="promote nothing if any staged row would be refused"
+        "--strict", action="store_true", help="stage nothing if any value would be refused"
     )
+    add(apply_load, _kind, _run_id).add_argument("rows", help="Parquet with the staging columns")
+    add(clear_staging, _kind)
     add(refresh_report)
     add(lookup, _lookup_key, _output)
-    add(stage_to_database, _days).add_argument("--table", default=staging.OUTSIDE_TABLE)
+    add(stage_to_database, _days, _run_id).add_argument("--table", default=staging.OUTSIDE_TABLE)
     add(watch_staging, _every)
-    add(watch_arrays, _every).add_argument("store", help="the root of the other crawler's store")
+    add(watch_arrays, _every, _store)
     add(query, _query_name, _output)
     return parser
 
@@ -213,10 +229,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _load(warehouse: Warehouse) -> dict[str, int]:
-    counts = warehouse.load()
-    warehouse.refresh_lookups()
-    return counts
+def _arrays(spark: SparkSession, store: str, days: Sequence[date]) -> DataFrame:
+    catalog, statistics = (scan_objects(spark, store, name, days) for name in lake_builds.DATASETS)
+    return catalog.union(statistics)
 
 
 def _days(options: ArgumentParser) -> None:
@@ -242,6 +257,14 @@ def _snapshot(options: ArgumentParser) -> None:
     options.add_argument("snapshot", help="the key of a dated folder, or of a JSON array in one")
 
 
+def _kind(options: ArgumentParser) -> None:
+    options.add_argument("--kind", choices=atomic_loads.KINDS, default=atomic_loads.KINDS[0])
+
+
+def _store(options: ArgumentParser) -> None:
+    options.add_argument("store", help="the root of a store of landed JSON arrays")
+
+
 def _every(options: ArgumentParser) -> None:
     options.add_argument("--every", help="such as '5 minutes'; default: catch up once and stop")
 

@@ -8,7 +8,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from snapshotlake.plans.archive import Archive
 from snapshotlake.plans.lake import Lake
+from snapshotlake.plans.lake_builds import DATASETS
 from snapshotlake.plans.landing import DEFAULT_FIELDS
 from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.sources.database import Database
@@ -18,6 +20,7 @@ from snapshotlake.sources.live_service import LiveService
 from snapshotlake.sources.raw_zone import RawZone
 from snapshotlake.sources.retries import MAX_ATTEMPTS
 from snapshotlake.sources.service import LoggedService, Service
+from snapshotlake.streaming.runner import BATCH_BYTES
 
 LAKE_NAMESPACE = "anime_lake"
 
@@ -39,8 +42,11 @@ class Config:
     max_attempts: int = MAX_ATTEMPTS
     namespace_prefix: str = ""
     lake_mode: str = "overwrite_partitions"
-    history_buckets: int = 0
+    history_buckets: int = 16
+    history_by_day: bool = True
     report_grain: str = "day"
+    batch_bytes: int = BATCH_BYTES
+    archive_prefixes: Mapping[str, str] = field(default_factory=dict)
     jdbc: Mapping[str, str] = field(default_factory=dict, repr=False)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -60,16 +66,20 @@ class Config:
 
     def lake(self, spark: SparkSession) -> Lake:
         """The lake tables, registered in the session's catalog."""
-        extra_fields = [name for name in self.fields if name not in DEFAULT_FIELDS]
-        lake = Lake(spark, self.root, self.lake_mode, extra_fields)
+        lake = Lake(spark, self.root, self.lake_mode)
         return lake.register(self.namespace_prefix + LAKE_NAMESPACE)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
-        """The warehouse, with any absent namespaces and tables created."""
-        root = f"{self.root}/warehouse"
-        return Warehouse(
-            spark, root, self.namespace_prefix, self.history_buckets, self.report_grain
-        ).create()
+        """The warehouse, with any absent namespaces, tables and lookups created."""
+        layout = (self.history_buckets, self.report_grain, self.history_by_day)
+        warehouse = Warehouse(spark, f"{self.root}/warehouse", self.namespace_prefix, *layout)
+        warehouse.create().report.build_lookups()
+        return warehouse
+
+    def archive(self, spark: SparkSession) -> Archive:
+        """The compacted snapshots, by default under ``DATASET/compact``."""
+        defaults = {dataset: f"{dataset}/compact" for dataset in DATASETS}
+        return Archive(spark, self.root, {**defaults, **self.archive_prefixes})
 
     def service(self, spark: SparkSession, run_id: str) -> Service:
         """The logged responses if a folder of them is set, else the live service."""

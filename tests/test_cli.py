@@ -11,7 +11,7 @@ from snapshotlake.functions.keys import dated_folder
 from snapshotlake.plans.landing import DEFAULT_FIELDS
 from snapshotlake.sources.database import embedded_database
 from tests.samples import CATALOG_LOG, DAY_1, DAY_10, STATS_LOG, staged_document, staged_title
-from tests.support import frame, rows_of, write_tables
+from tests.support import data_files, frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -69,7 +69,9 @@ def test_the_stages_run_one_by_one_as_trials_and_with_more_fields(spark, run, co
     titles = spark.sql(f"SELECT mal_id, int(episodes) FROM {prefix}anime_lake.all_anime")
     assert rows_of(titles) == [(1, None), (2, None), (3, 24)]
     assert run(f"load-warehouse --day {DAY_1} --run-id load --strict") == 1
-    assert run(f"load-warehouse --day {DAY_1} --run-id load")["titles"] == 4
+    run(f"ingest --day {DAY_10}")
+    assert run(f"load-warehouse --day {DAY_10} --strict")["titles"] == 1
+    assert run(f"load-warehouse --day {DAY_1} --run-id load")["titles"] == 3
 
 
 def test_snapshots_that_another_crawler_landed_as_arrays_are_usable(spark, run, config, folder):
@@ -83,7 +85,12 @@ def test_snapshots_that_another_crawler_landed_as_arrays_are_usable(spark, run,
     run(f"compact-lake --day {DAY_1}")
     assert rows_of(Config.read(config).lake(spark).counters.read(), "mal_id", "total") == [(8, 3)]
     built = run(f"build-lake --day {DAY_1} --from-arrays {folder}/other")
-    assert built == {"all_anime": 1, "anime_stats": 1}
+    assert built == {"all_anime": 1, "anime_stats": 1, "anime_scores": 0}
+
+    config.write_text(config.read_text() + '[archive_prefixes]\nall_anime = "merged/titles"\n')
+    republished = run(f"compact-archive --day {DAY_1} {folder}/other")
+    assert republished == {"all_anime": 1, "anime_stats": 1}
+    assert len(data_files(f"{folder}/store/merged/titles/year=2024/month=2/day=1")) == 1
 
 
 def test_watching_staging_promotes_and_reports_what_has_arrived(spark, run, config):
@@ -93,6 +100,11 @@ def test_watching_staging_promotes_and_reports_what_has_arrived(spark, run, conf
         table.append(frame(spark, table.spec.schema, rows))
     run("watch-staging")
     assert rows_of(warehouse.report.read(), "anime_title", "total", "votes_9") == [("Alpha", 10, 1)]
+    for found in (warehouse.by_id.get(1), warehouse.by_title.get("Alpha")):
+        assert rows_of(found) == rows_of(warehouse.report.read())
+
+    run("clear-staging")
+    assert [table.read().count() for table in warehouse.tables] == [0, 1, 1, 1, 1]
 
 
 def test_a_landed_catalog_is_staged_in_the_configured_database(spark, run, config):
