@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshotlake.llm.shingles import ShingleSets
+from snapshotlake.llm.tables import Keep
 from snapshotlake.llm.texts import bounds_of, list_column, mix, struct_column
 
 ROOT_DEPTH = 5
@@ -41,14 +42,16 @@ def tree_paths(sets: ShingleSets, trees: int) -> pa.Array:
     return list_column(bounds_of((sets.sizes > 0) * trees), paths)
 
 
-def shared_leaves(texts: DataFrame) -> DataFrame:
+def shared_leaves(texts: DataFrame, keep: Keep) -> DataFrame:
     """From (node, paths), the leaves whose root has others too, with its ``population``."""
     leaves = texts.select("node", F.inline("paths"))
     roots = leaves.groupBy("root").agg(F.count("*").alias("population")).where("population > 1")
-    return leaves.join(roots, "root")
+    return leaves.join(keep(roots), "root")
 
 
-def neighbor_pairs(leaves: DataFrame, region_size: int, crowd_partners: int) -> DataFrame:
+def neighbor_pairs(
+    leaves: DataFrame, region_size: int, crowd_partners: int, keep: Keep
+) -> DataFrame:
     """Distinct candidate pairs (node, other).
 
     Under a root that is a region by itself, all texts are candidates of each other. From all its
@@ -63,7 +66,7 @@ def neighbor_pairs(leaves: DataFrame, region_size: int, crowd_partners: int) ->
     chosen = pairs.withColumn("place", F.row_number().over(closest)).where(
         F.col("sparse") | (F.col("place") <= crowd_partners)
     )
-    hubs = _hub_pairs(leaves.where(F.col("population") > region_size))
+    hubs = _hub_pairs(leaves.where(F.col("population") > region_size), keep)
     ends = chosen.select("node", "other").union(hubs).where("node <> other")
     ordered = ends.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return ordered.distinct()
@@ -100,7 +103,7 @@ def _common_prefix(branch: Column, other: Column) -> Column:
     return ROOT_DEPTH + BRANCH_DEPTH - differing
 
 
-def _hub_pairs(crowded: DataFrame) -> DataFrame:
+def _hub_pairs(crowded: DataFrame, keep: Keep) -> DataFrame:
     """Pair each text with the most central one that shares a crowded root with it.
 
     Edited copies of one original need not resemble each other, but the original shares the most
@@ -108,5 +111,5 @@ def _hub_pairs(crowded: DataFrame) -> DataFrame:
     """
     centrality = F.struct(F.sum("population").over(Window.partitionBy("node")), "node")
     ranked = crowded.select("root", "node", centrality.alias("centrality"))
-    hubs = ranked.groupBy("root").agg(F.max("centrality").alias("hub"))
+    hubs = keep(ranked.groupBy("root").agg(F.max("centrality").alias("hub")))
     return crowded.join(hubs, "root").groupBy("node").agg(F.max("hub")["node"].alias("other"))

@@ -77,29 +77,35 @@ def _id_order(doc_id: Column, *ties: str) -> Column:
 
 def _groups(documents: DataFrame, rule: Resemblance) -> DataFrame:
     """For each distinct text: ``key``, ``n_shingles``, and the ``first`` document of its group."""
-    distinct = documents.groupBy(content_key("text").alias("key")).agg(
-        F.min("doc_id").alias("doc_id"), F.first(utf8("text")).alias("text")
-    )
+    rows = documents.select("doc_id", content_key("text").alias("key"), utf8("text").alias("text"))
     fields = f"struct<n_shingles: bigint, paths: {lsh_forest.PATHS}>"
-    signed = distinct.withColumn("signed", map_texts(partial(_sign, rule), fields, "text"))
+    signed = (
+        rows.withColumn("signed", map_texts(partial(_sign, rule), fields, "text"))
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("signed").alias("signed"))
+    )
     with work_tables(documents.sparkSession) as keep:
         # The node numbers are fixed by storing them.
         node = F.monotonically_increasing_id().alias("node")
-        texts = keep(signed.select(node, "key", "doc_id", "text", "signed.*"))
-        leaves = keep(lsh_forest.shared_leaves(texts))
-        pairs = lsh_forest.neighbor_pairs(leaves, rule.region_size, rule.crowd_partners)
+        nodes = keep(signed.select(node, "key", "doc_id", "signed.*"))
+        leaves = keep(lsh_forest.shared_leaves(nodes, keep))
+
+        # The whole corpus is shuffled only here, to set aside the texts that have any neighbor.
+        candidates = nodes.drop("paths").join(leaves.select("node").distinct(), "node")
+        texts = keep(rows.groupBy("key").agg(F.first("text").alias("text")).join(candidates, "key"))
+        pairs = lsh_forest.neighbor_pairs(leaves, rule.region_size, rule.crowd_partners, keep)
         links = keep(_confirmed(keep(pairs), texts, rule))
         components = connected_components(links, "node", "other")
 
         crowded = leaves.where(F.col("population") > rule.region_size)
-        pairs = keep(_possible_bridges(_unsettled(crowded, components), texts, rule, keep))
+        pairs = keep(_possible_bridges(_unsettled(crowded, components, keep), texts, rule, keep))
         if not pairs.isEmpty():
             links = keep(_confirmed(pairs, texts, rule).union(components))
             components = connected_components(links, "node", "other")
 
-        members = _with_component(texts.select("node", "key", "doc_id", "n_shingles"), components)
+        members = _with_component(nodes.drop("paths"), components)
         first = F.min(_id_order(F.col("doc_id"), "key")).alias("first")
-        groups = members.join(members.groupBy("component").agg(first), "component")
+        groups = members.join(keep(members.groupBy("component").agg(first)), "component")
         return materialize(groups.select("key", "n_shingles", "first"))
 
 
@@ -128,11 +134,11 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(crowded: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(crowded: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """The nodes, with their components, under crowded roots that span several components."""
     leaves = _with_component(crowded.select("root", "node"), components)
     mixed = leaves.groupBy("root").agg(F.expr("min(component) < max(component) AS mixed"))
-    return leaves.join(mixed.where("mixed"), "root", "left_semi").drop("root").distinct()
+    return leaves.join(keep(mixed.where("mixed")), "root", "left_semi").drop("root").distinct()
 
 
 def _possible_bridges(
@@ -159,7 +165,7 @@ def _possible_bridges(
     common_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     size, left = F.col("n_shingles"), F.col("remaining")
     early = keep(
-        entries.join(spanning.where("spans"), "shingle")
+        entries.join(keep(spanning.where("spans")), "shingle")
         .withColumn("remaining", F.row_number().over(common_first).cast("bigint"))
         .where(rule.reached_by(left, size + F.greatest(left, "smallest")))
         .select("shingle", "node", "component", "n_shingles", "remaining")
@@ -168,8 +174,9 @@ def _possible_bridges(
     # A pair has a side outside the shingle's largest component, which so never meets itself.
     counts = early.groupBy("shingle", "component").count()
     top = F.expr("max(struct(count, component)).component AS top")
-    outsiders = early.join(counts.groupBy("shingle").agg(top), "shingle").where("component <> top")
-    pairs = outsiders.alias("a").join(early.alias("b"), "shingle")
+    largest = keep(counts.groupBy("shingle").agg(top))
+    outsiders = early.join(largest, "shingle").where("component <> top")
+    pairs = keep(outsiders).alias("a").join(early.alias("b"), "shingle")
     most = F.least("a.remaining", "b.remaining")
     return (
         pairs.where("b.component = top OR a.component < b.component")

@@ -23,7 +23,11 @@ _STEP_SETTINGS = {
 
 @contextmanager
 def work_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Give a function that stores rows in the shared checkpoint folder until the block ends."""
+    """Give a function that stores rows in the shared checkpoint folder until the block ends.
+
+    Besides cutting lineage, this is what lets Spark split a hot key in a join with an aggregate:
+    it does so only if both sides are shuffled for the join itself.
+    """
     numbers = count()
     with Storage(spark).work_folder(f"{shared_root(spark)}/scratch") as folder:
         with overridden(spark, _STEP_SETTINGS):

@@ -70,7 +70,8 @@ def test_a_region_lies_deeper_where_the_tree_is_denser(spark):
     branches = [0x0101, 0x0102, 0x0103, 0x0201, 0x0202]
     crowded = [(1, node, branch << 48, 5) for node, branch in enumerate(branches)]
     sparse = [(2, node, -node << 56, 3) for node in (7, 8, 9)]
-    pairs = neighbor_pairs(frame(spark, LEAVES, crowded + sparse), region_size=3, crowd_partners=3)
+    leaves = frame(spark, LEAVES, crowded + sparse)
+    pairs = neighbor_pairs(leaves, region_size=3, crowd_partners=3, keep=lambda rows: rows)
     regions = {(1, 0), (2, 0), (2, 1), (4, 3), (8, 7), (9, 7), (9, 8)}
     adjacent, with_hub = {(3, 2)}, {(4, 0), (4, 1), (4, 2)}
     assert set(rows_of(pairs)) == regions | adjacent | with_hub
