@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshotlake.llm.tables import unpacked, whole_row
+from snapshotlake.llm.tables import Keep, unpacked, whole_row, work_tables
 from snapshotlake.operators.ordering import POSITION, write_sorted
 from snapshotlake.sources.scratch import materialize, scratch_path
 
@@ -44,21 +44,11 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048, lane_rows: int = 50_0
         F.raise_error(F.lit(f"a piece must have from 1 to {capacity} tokens"))
     )
     rows = pieces.select(whole_row(), length.alias("size"), F.xxhash64("*").alias("tie"))
-    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    ranked = _ranked(rows.drop("row"), "tie", "serial").selectExpr("rank", "size", "serial")
-
-    gaps = pieces.sparkSession.range(0).selectExpr("id AS sequence_id", "id AS size")
-    placed = []
-    limits = sorted({capacity, *(int(capacity * share) for share in _ROUND_SHARES)}, reverse=True)
-    for longest, too_short in pairwise(limits):
-        fits = F.col("size") > too_short
-        due = ranked.where(fits & (F.col("size") <= longest))
-        swept = materialize(_match(due, gaps.where(fits), capacity, lane_rows))
-        placed.append(swept.where(F.col("serial") != _GAP))
-        left = swept.where(F.col("serial") == _GAP)
-        gaps = gaps.where(~fits).union(left.select("sequence_id", capacity - F.col("offset")))
-
-    places = reduce(DataFrame.union, placed)
+    with work_tables(pieces.sparkSession) as keep:
+        # The serial numbers are fixed by storing them. Only they and the sizes enter the rounds.
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+        ranked = _ranked(rows.drop("row"), "tie", "serial").select("rank", "size", "serial")
+        places = materialize(_places(ranked, capacity, lane_rows, keep))
     added = F.struct("sequence_id", "offset").alias("added")
     return unpacked(rows.join(places, "serial").select("row", added))
 
@@ -78,6 +68,21 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _places(pieces: DataFrame, capacity: int, lane_rows: int, keep: Keep) -> DataFrame:
+    """Run the rounds. A gap that is too small for all of a round's pieces sits that round out."""
+    gaps = pieces.sparkSession.range(0).selectExpr("id AS sequence_id", "id AS size")
+    limits = sorted({capacity, *(int(capacity * share) for share in _ROUND_SHARES)}, reverse=True)
+    placed = []
+    for longest, too_short in pairwise(limits):
+        fits = F.col("size") > too_short
+        due = pieces.where(fits & (F.col("size") <= longest))
+        swept = keep(_match(due, gaps.where(fits), capacity, lane_rows))
+        placed.append(swept.where(F.col("serial") != _GAP))
+        left = swept.where(F.col("serial") == _GAP)
+        gaps = gaps.where(~fits).union(left.select("sequence_id", capacity - F.col("offset")))
+    return reduce(DataFrame.union, placed)
+
+
 def _ranked(rows: DataFrame, *ties: str) -> DataFrame:
     """Range-sort rows by falling ``size`` and add their ``rank``."""
     in_order = write_sorted(rows, [F.desc("size"), *ties], scratch_path(rows.sparkSession))

@@ -95,14 +95,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
-    return packing_manifest(_texts(spark, data_dir))
+    return pack_best_fit(checksummed_pieces(_texts(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents, and give each placed piece a checksum in place of its token ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of documents under the production tokenizer, with a CRC-32 of their ids."""
     pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(digests, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

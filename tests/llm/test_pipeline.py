@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -72,11 +73,12 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(runs):
 def test_what_is_packed_is_the_text_without_its_repeats(runs):
     *_, clean, placed = runs["planted"]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
-    lengths = dict(rows_of(placed.group_by("doc_id").aggregate([("length", "sum")])))
+    pieces = rows_of(placed, "doc_id", "piece", "ids")
     expected = dict(TEXTS) | {5: f"{prose(5, 80)}\nThe end."}
     for number, text, n_chars in rows_of(clean, "doc_id", "text", "n_chars"):
         assert (text, n_chars) == (expected[number], len(expected[number]))
-        assert lengths[number] == len(tokenizer.encode(text, add_special_tokens=False)) + 1
+        packed = np.frombuffer(b"".join(ids for owner, _, ids in pieces if owner == number), "<u4")
+        assert packed.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
 def test_an_empty_corpus_passes_through(runs):
