@@ -4,17 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 works on all that the stage before it kept. All but the last return the columns they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshotlake.llm.decontamination import drop_contaminated
 from snapshotlake.llm.language_id import drop_unidentified, train_language_model
 from snapshotlake.llm.near_duplicates import drop_near_duplicates
-from snapshotlake.llm.queries import packing_manifest
+from snapshotlake.llm.packing import pack_best_fit
+from snapshotlake.llm.queries import SEQUENCE_TOKENS, checksummed_pieces
 from snapshotlake.llm.tables import whole_row
 from snapshotlake.llm.word_repeats import remove_repeated_words
+from snapshotlake.session import build_session
 from snapshotlake.sources.inputs import input_path
-from snapshotlake.sources.scratch import output_folder, store
+from snapshotlake.sources.scratch import OUTPUT_SETTING, output_folder, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2,048 tokens."""
-    return packing_manifest(docs)
+    """Place every piece of every document, with its token ids, in a sequence of 2,048 tokens."""
+    return pack_best_fit(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -69,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to make a new folder with every stage's result")
+    args = parser.parse_args()
+    placed = run(build_session(settings={OUTPUT_SETTING: args.output}), args.tables)
+    print(f"placed {placed.count()} pieces")
+
+
+if __name__ == "__main__":
+    main()
