@@ -146,6 +146,10 @@ FROM loads l LEFT JOIN firsts f ON f.kind = l.kind AND f.load IS NOT DISTINCT FR
 GROUP BY ALL
 """
 
+# A value as Spark writes JSON, in which 1e30 is 1.0E30.
+_VALUE_TEXT = r"""regexp_replace(
+    regexp_replace(json_extract(document, field), '^(-?\d)e', '\1.0e'), '^(-?[\d.]+)e', '\1E')"""
+
 STAGED_STATS_FAULTS = f"""
 WITH fields AS (
     SELECT *, unnest([{per_counter("'$.@'")}] || flatten(
@@ -153,7 +157,7 @@ WITH fields AS (
          FOR i IN range(len(json_extract(document, '$.scores[*]')))])) AS field
     FROM {STAGED_DOCUMENTS} WHERE json_type(document) = 'OBJECT'),
 checked AS (
-    SELECT anime_id, load_date, field, json_extract(document, field)::VARCHAR AS value,
+    SELECT anime_id, load_date, field, {_VALUE_TEXT} AS value,
            CASE WHEN kind IS NULL THEN 'absent' WHEN kind = 'NULL' THEN 'null'
                 WHEN kind = 'VARCHAR' THEN 'quoted'
                 WHEN kind IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN 'not a number'
