@@ -6,13 +6,14 @@ gives every text a vector of length 1 and lets a linear model see how varied the
 """
 
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshotlake.llm.tables import with_fields
+from snapshotlake.llm.tables import uniform_sample, with_fields
 from snapshotlake.llm.tasks import CHUNK_BYTES, map_texts, utf8
 from snapshotlake.llm.text_stats import STATISTICS, text_statistics
 from snapshotlake.llm.texts import (
@@ -34,7 +35,7 @@ _GRAM_MULTIPLIER = 0x9E3779B1
 # One labelled text in this many is kept out of the fit, to calibrate on.
 _CALIBRATION_FOLDS = 5
 _SHARD_ROWS = 2_000
-_EPOCHS = 6
+_STEPS = 6 * _SHARD_ROWS
 _LEARNING_RATE = 1.0
 
 
@@ -81,8 +82,7 @@ def train_quality_model(
         .agg(F.avg("quality").alias("label"))
         .where("label IN (0, 1)")
     )
-    # The limit bounds the broadcast.
-    chosen = F.broadcast(agreed.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+    chosen = F.broadcast(uniform_sample(agreed, F.xxhash64("doc_id"), sample_rows))
     labelled = documents.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
     sample = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     with materialized(sample.withColumn("draw", F.xxhash64("text"))) as sample:
@@ -178,14 +178,13 @@ def _descend(shard: pa.Table) -> pa.Table:
     for texts in Texts.of(shard["text"].combine_chunks()).chunks(CHUNK_BYTES):
         buckets, values, bounds = hashed_features(texts)
         vectors += zip(np.split(buckets, bounds[1:-1]), np.split(values, bounds[1:-1]), strict=True)
-    weights, bias, labels = np.zeros(1 << _BUCKET_BITS), 0.0, shard["label"].to_pylist()
-    for epoch in range(_EPOCHS):
-        rate = _LEARNING_RATE * (1 - epoch / _EPOCHS)
-        for (buckets, values), label in zip(vectors, labels, strict=True):
-            current = weights.take(buckets)
-            step = rate * (label - _sigmoid(current @ values + bias))
-            weights.put(buckets, current + step * values)
-            bias += step
+    weights, bias = np.zeros(1 << _BUCKET_BITS), 0.0
+    examples = cycle(zip(vectors, shard["label"].to_pylist(), strict=True))
+    for rate, ((buckets, values), label) in zip(np.linspace(_LEARNING_RATE, 0, _STEPS), examples):
+        current = weights.take(buckets)
+        step = rate * (label - _sigmoid(current @ values + bias))
+        weights.put(buckets, current + step * values)
+        bias += step
     used = np.flatnonzero(weights)
     return pa.table({"bucket": used.astype(np.int32), "weight": weights[used]})
 

@@ -51,11 +51,14 @@ def unpacked(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), "added.*")
 
 
-def balanced_sample(rows: DataFrame, label: str, draw: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows, shared evenly among the labels, which must be few and not null.
+def uniform_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by the hash ``draw`` and so regardless of partitioning."""
+    size = rows.count()
+    return rows if size <= limit else _drawn(rows, draw, F.lit(limit / size), limit)
 
-    Rows are chosen by the hash ``draw``, so the sample does not depend on the partitioning.
-    """
+
+def balanced_sample(rows: DataFrame, label: str, draw: Column, limit: int) -> DataFrame:
+    """Like ``uniform_sample``, but shared evenly among labels, which must be few and not null."""
     sizes = dict(rows.groupBy(label).count().limit(limit + 1).collect())
     if len(sizes) > limit:
         raise ValueError(f"{label} has more values than a sample of {limit} rows can hold")
@@ -63,5 +66,10 @@ def balanced_sample(rows: DataFrame, label: str, draw: Column, limit: int) -> Da
         return rows
     shares = [limit / len(sizes) / size for size in sizes.values()]
     share = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col(label)]
+    return _drawn(rows, draw, share, limit)
+
+
+def _drawn(rows: DataFrame, draw: Column, share: Column, limit: int) -> DataFrame:
+    """Tasks keep only their ``share`` of the rows, so the final cut sorts about ``limit``."""
     priority = F.pmod(draw, F.lit(2**52)) / 2**52 / share
     return rows.where(priority < 1).orderBy(priority).limit(limit)
