@@ -21,6 +21,9 @@ from snapshotlake.llm.texts import Texts, list_column, struct_column
 from snapshotlake.operators.components import connected_components
 from snapshotlake.sources.scratch import materialize
 
+# The 64-bit words of the bitmap by which the exact pass compares two sets without their texts.
+_PARITY_WORDS = ("parity_0", "parity_1", "parity_2", "parity_3")
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -63,16 +66,20 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Keep of each group exactly one row, with the smallest id, and all rows without words."""
+    """Keep of each group exactly one row, with the smallest id, and all rows without words.
+
+    A hash of the text, and then of the whole row, settles ties between equal or null ids.
+    """
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     rows = documents.where(has_words).select(whole_row(), content_key("text").alias("key"))
-    firsts = rows.groupBy("key").agg(F.min_by("row", _id_order(F.col("row.doc_id"))).alias("row"))
+    order = _id_order(F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string")))
+    firsts = rows.groupBy("key").agg(F.min_by("row", order).alias("row"))
     kept = firsts.join(_groups(documents, rule).where("key = first.key"), "key", "left_semi")
     return kept.select("row.*").union(documents.where(~has_words))
 
 
-def _id_order(doc_id: Column, *ties: str) -> Column:
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), *ties)
+def _id_order(doc_id: Column, tie: Column | str) -> Column:
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), tie)
 
 
 def _groups(documents: DataFrame, rule: Resemblance) -> DataFrame:
@@ -147,7 +154,9 @@ def _possible_bridges(
     """Pairs of these nodes from different components, among them every pair that is linked.
 
     Shingles are ordered from rare to common. Two sets overlap in no more than what either has left
-    from their first common shingle on, so that shingle must come early in both.
+    from their first common shingle on, so that shingle must come early in both. Each shingle that
+    others have too also flips one bit of its set's bitmap, and two sets differ in at least as many
+    such shingles as bits (Sandes et al., 2020). That rules out most near misses inside the join.
     """
 
     def list_shingles(chunk: Texts) -> pa.Array:
@@ -163,12 +172,22 @@ def _possible_bridges(
         F.expr("min(n_shingles) AS smallest"),
     )
     common_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    own = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.hash("shingle"), len(_PARITY_WORDS)), F.expr("1L << int(shingle & 63)")
+    summary = {
+        "remaining": F.row_number().over(common_first).cast("bigint"),
+        "spanning": F.count("*").over(own),
+        **{
+            name: F.zeroifnull(F.bit_xor(F.when(word == number, bit)).over(own))
+            for number, name in enumerate(_PARITY_WORDS)
+        },
+    }
     size, left = F.col("n_shingles"), F.col("remaining")
     early = keep(
         entries.join(keep(spanning.where("spans")), "shingle")
-        .withColumn("remaining", F.row_number().over(common_first).cast("bigint"))
+        .withColumns(summary)
         .where(rule.reached_by(left, size + F.greatest(left, "smallest")))
-        .select("shingle", "node", "component", "n_shingles", "remaining")
+        .select("shingle", "node", "component", "n_shingles", *summary)
     )
 
     # A pair has a side outside the shingle's largest component, which so never meets itself.
@@ -177,7 +196,9 @@ def _possible_bridges(
     largest = keep(counts.groupBy("shingle").agg(top))
     outsiders = early.join(largest, "shingle").where("component <> top")
     pairs = keep(outsiders).alias("a").join(early.alias("b"), "shingle")
-    most = F.least("a.remaining", "b.remaining")
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PARITY_WORDS)
+    by_bitmap = F.expr(f"(a.spanning + b.spanning - ({differing})) div 2")
+    most = F.least("a.remaining", "b.remaining", by_bitmap)
     return (
         pairs.where("b.component = top OR a.component < b.component")
         .where(rule.reached_by(most, F.col("a.n_shingles") + F.col("b.n_shingles")))

@@ -2,10 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
+from snapshotlake.llm import near_duplicates
 from snapshotlake.llm.lsh_forest import neighbor_pairs, trees_needed
 from snapshotlake.llm.near_duplicates import (
     Resemblance,
@@ -46,8 +48,16 @@ def test_groups_equal_those_of_all_pairs_even_in_crowds_near_the_threshold(spark
     at_threshold = [prose("edge", words) for words in (21, 24, 29)]
     texts = [*ODD_TEXTS * 2, *drifting, *orphans, *star, original, original.upper(), *at_threshold]
     draw.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, texts), Resemblance(percent=85))
+    confirm, compared = near_duplicates._confirmed, []
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    with mock.patch.object(near_duplicates, "_confirmed", counting):
+        groups = near_duplicate_groups(documents(spark, texts), Resemblance(percent=85))
     assert rows_of(groups) == all_pairs_groups(texts, 85)
+    assert len(compared) == 2 and sum(compared) < 10 * len(texts)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
