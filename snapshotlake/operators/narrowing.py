@@ -31,3 +31,6 @@ class WantedKeys:
         if self.values and isinstance(self.values[0], int):
             return rows.where(f"{key} IN ({', '.join(f'{value}L' for value in self.values)})")
         return rows.where(F.col(key).isin(self.values))
+
+
+ALL_KEYS = WantedKeys(None)

@@ -6,16 +6,16 @@ are written aside and committed by one marker before any history is touched. If
 that, whichever call comes next appends what is still missing.
 """
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import ConstraintViolation, first_broken
 from snapshotlake.plans import promotion
-from snapshotlake.plans.warehouse import Warehouse
+from snapshotlake.plans.warehouse import Warehouse, insert_absent, new_states
 from snapshotlake.session import concurrently
 from snapshotlake.sources.catalog import CatalogTable
 from snapshotlake.sources.journal import Journal
@@ -53,11 +53,11 @@ def apply_loads(
     """
     loads = f"{warehouse.root}/loads"
     for earlier in Storage(warehouse.spark).names(loads):
-        _finish(warehouse, f"{loads}/{earlier}")
+        _finish(warehouse, f"{loads}/{earlier}", insert_absent)
     folder = f"{loads}/{run_id}"
     prepare = partial(_prepare, warehouse, titles, documents, run_id, folder)
     Journal(warehouse.spark, folder).once("commit", prepare)
-    _finish(warehouse, folder)
+    _finish(warehouse, folder, CatalogTable.append)
     return warehouse.spark.read.parquet(f"{folder}/ledger")
 
 
@@ -95,15 +95,13 @@ def _prepare(
         _ledger(loads, folder).write.parquet(f"{folder}/ledger", "overwrite")
 
 
-def _finish(warehouse: Warehouse, folder: str) -> None:
+def _finish(warehouse: Warehouse, folder: str, append: Callable[..., int]) -> None:
     """Append the states of a committed run to the histories, unless that is done."""
     spark, journal = warehouse.spark, Journal(warehouse.spark, folder)
-    if not journal.has("commit") or journal.has("applied"):
-        return
-    append = CatalogTable.append_missing if journal.resumes("append") else CatalogTable.append
-    states = (spark.read.parquet(f"{folder}/{name}") for name in _ADDITIONS)
-    pairs = zip(warehouse.history_tables, states, strict=True)
-    journal.once("applied", lambda: concurrently(spark, *(partial(append, *p) for p in pairs)))
+    if journal.has("commit") and not journal.has("applied"):
+        states = (spark.read.parquet(f"{folder}/{name}") for name in _ADDITIONS)
+        pairs = zip(warehouse.history_tables, states, strict=True)
+        journal.once("applied", lambda: concurrently(spark, *(partial(append, *p) for p in pairs)))
 
 
 def _load(kind: str) -> Column:
@@ -127,9 +125,7 @@ def _accepted(rows: DataFrame, kind: str, loads: DataFrame) -> DataFrame:
 
 
 def _set_aside(history: CatalogTable, states: DataFrame, name: str, folder: str) -> None:
-    preference = promotion.preference(states)
-    new = absent_from(history.read_settled(), states, history.spec.key, preference)
-    new.write.parquet(f"{folder}/{name}", "overwrite")
+    new_states(history, states).write.parquet(f"{folder}/{name}", "overwrite")
 
 
 def _ledger(loads: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshotlake.operators.narrowing import WantedKeys
+from snapshotlake.operators.narrowing import ALL_KEYS, WantedKeys
 from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import require_key
 from snapshotlake.plans import promotion
@@ -112,7 +112,7 @@ class Warehouse:
         states = promotion.title_states(staged)
         inserted, _ = concurrently(
             self.spark,
-            lambda: _insert_absent(self.titles, states, WantedKeys.of(staged, "id")),
+            lambda: insert_absent(self.titles, states, WantedKeys.of(staged, "id")),
             lambda: self.quarantine.put("refused_titles", promotion.refused_titles(staged), batch),
         )
         return inserted
@@ -134,7 +134,7 @@ class Warehouse:
             history, kind = targets[part.history], f"refused_{part.history}"
             inserted, _ = concurrently(
                 self.spark,
-                lambda: _insert_absent(history, part.states(unfolded), ids),
+                lambda: insert_absent(history, part.states(unfolded), ids),
                 lambda: self.quarantine.put(kind, part.refused(unfolded), batch),
             )
             return part.history, inserted
@@ -166,11 +166,16 @@ class Warehouse:
         return counts
 
 
-def _insert_absent(history: CatalogTable, states: DataFrame, ids: WantedKeys) -> int:
-    """Append the states, all of the given ids, that a history lacks, and return their number."""
+def new_states(history: CatalogTable, states: DataFrame, ids: WantedKeys = ALL_KEYS) -> DataFrame:
+    """The states, all of which have one of the ``ids``, that a history lacks."""
     key = history.spec.key
     stored = ids.narrow(history.read_settled(), key[0])
-    return history.append(absent_from(stored, states, key, promotion.preference(states)))
+    return absent_from(stored, states, key, promotion.preference(states))
+
+
+def insert_absent(history: CatalogTable, states: DataFrame, ids: WantedKeys = ALL_KEYS) -> int:
+    """Append the ``new_states`` to a history and return their number."""
+    return history.append(new_states(history, states, ids))
 
 
 def _as_batch(staging: CatalogTable) -> tuple[DataFrame, str]:
