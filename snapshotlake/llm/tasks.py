@@ -1,5 +1,6 @@
 """The bridge between Spark columns and the NumPy code that runs inside tasks."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -64,13 +65,17 @@ class PerWorker:
         """The worker's own object, which lasts from task to task."""
         shared = self._shared.value
         if "built" not in shared:
+            # What an earlier job built in this worker may still be waiting to be freed.
+            gc.collect()
             shared["built"] = self._build(*shared["arguments"])
         return shared["built"]
 
 
 def reuse_freed_memory() -> None:
-    """Free one large, untouched block, after which glibc keeps smaller ones for reuse.
+    """Have the allocators keep what the next batch reuses, and give back what it does not.
 
-    Otherwise every chunk's temporary arrays are mapped afresh, which can triple a task's time.
+    Once it has freed one large block, glibc keeps smaller ones. Otherwise every chunk's temporary
+    arrays are mapped afresh, which can triple a task's time.
     """
     np.empty(24 * 2**20, np.uint8)
+    pa.default_memory_pool().release_unused()

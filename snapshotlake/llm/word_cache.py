@@ -19,7 +19,7 @@ class WordCache:
     and then compared, so the results are always those of ``compute``.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity_bytes: int = 2**26):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity_bytes: int = 2**25):
         self._compute, self._capacity_bytes = compute, capacity_bytes
         self._words, self._results = pa.array([b""], pa.large_binary()), compute([""])
         self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
