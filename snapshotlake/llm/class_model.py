@@ -72,8 +72,8 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from every whole ``text``, where a null one is just an end token.
 
-    The submitting process receives only the ``clustered_words`` most frequent words, ties going to
-    the smaller, and the square table of bigram counts between units.
+    The submitting process receives only the ``clustered_words`` most frequent words, without any
+    that tie with a word beyond them, and the square table of bigram counts between units.
     """
     texts = documents.select(utf8("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count bigint, unit int")
@@ -240,8 +240,12 @@ def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` words. Their least count is found first, so no task sorts the rest."""
     short = vocabulary.where(F.length("word") <= _MAX_LISTED_BYTES)
-    return short.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
+    levels = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    too_many = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > limit]
+    return short.where(F.col("count") > int(too_many.max(initial=0))).toArrow().sort_by("word")
 
 
 def _dense(sums: DataFrame, size: int) -> np.ndarray:
