@@ -120,7 +120,7 @@ def _shared_passages(texts: DataFrame, finder: RepeatFinder, choices: int, keep:
     places = keep(texts.select("key", "copies", F.inline(anchored)))
     shared = places.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR some(recurs) AS shared"))
     wanted = (
-        places.join(shared.where("shared"), "anchor", "left_semi")
+        places.join(keep(shared.where("shared")), "anchor", "left_semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "stop", "anchor")).alias("places"))
         .withColumn("places", F.sort_array("places"))
@@ -129,7 +129,7 @@ def _shared_passages(texts: DataFrame, finder: RepeatFinder, choices: int, keep:
         F.first("text").alias("text"), F.sum("copies").alias("copies")
     )
     excerpts = map_texts(partial(_cut_passages, finder), "array<binary>", "text", "places")
-    cut = distinct.join(wanted, "key").select("key", "copies", "places", excerpts.alias("text"))
+    cut = distinct.join(keep(wanted), "key").withColumn("text", excerpts)
     return cut.select("key", "copies", F.inline(F.arrays_zip("places", "text"))).select(
         "key",
         "copies",
