@@ -17,6 +17,13 @@ REPORT_COLUMNS = ("anime_id", "anime_title", *COUNTERS, *VOTE_COLUMNS, "load_dat
 
 IS_EXPECTED_SCORE = f"score BETWEEN {SCORES[0]} AND {SCORES[-1]}"
 
+# One number that sorts like (load_date, votes): seconds, with 32 bits of votes below the last digit.
+# Its fixed width lets Spark aggregate by hashing, which beats sorting for many small groups.
+_DATED_RECENCY = f"""
+    CAST(load_date - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6))
+    + coalesce(votes, -{2**32}) * 1E-16BD
+"""
+
 
 class Histories(NamedTuple):
     """Rows of the warehouse's three history tables."""
@@ -43,30 +50,35 @@ class Histories(NamedTuple):
 
 
 def latest_votes(
-    scores: DataFrame, keys: Sequence[str], recency: str = "load_date", also: Sequence[str] = ()
+    scores: DataFrame,
+    keys: Sequence[str],
+    recency: str = "struct(load_date, votes)",
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Pivot bucket states: per key, the latest votes for each score from 1 to 10, or null.
 
-    Latest means the greatest ``recency`` values, nulls being smallest; ties go to the most votes.
-    ``also`` adds aggregates. Conditional aggregates need one shuffle, where ``pivot`` needs two.
+    Latest means the greatest ``recency``: by default the load time, nulls being smallest, and then
+    the votes. ``also`` adds aggregates. Conditional aggregates need one shuffle, ``pivot`` two.
     """
     votes = [
-        f"(max(struct({recency}, votes)) FILTER (WHERE score = {score})).votes AS {column}"
+        f"max_by(votes, recency) FILTER (WHERE score = {score}) AS {column}"
         for score, column in zip(SCORES, VOTE_COLUMNS, strict=True)
     ]
-    return scores.where(IS_EXPECTED_SCORE).groupBy(*keys).agg(*map(F.expr, [*votes, *also]))
+    ranked = scores.where(IS_EXPECTED_SCORE).withColumn("recency", F.expr(recency))
+    return ranked.groupBy(*keys).agg(*map(F.expr, [*votes, *also]))
 
 
 def votes_by_day(scores: DataFrame) -> DataFrame:
     """The buckets that changed for each id on each ``day``. Nothing is carried forward."""
     dated = scores.where("load_date IS NOT NULL").withColumn("day", calendar_day("load_date"))
-    return latest_votes(dated, ["anime_id", "day"])
+    return latest_votes(dated, ["anime_id", "day"], _DATED_RECENCY)
 
 
 def votes_by_title(scores: DataFrame) -> DataFrame:
     """Each id's latest votes per bucket, undated ones counting as latest, and its first ``day``."""
     first_day = "CAST(min(load_date) AS DATE) AS day"
-    return latest_votes(scores, ["anime_id"], "load_date IS NULL, load_date", also=[first_day])
+    recency = "struct(load_date IS NULL, load_date, votes)"
+    return latest_votes(scores, ["anime_id"], recency, also=[first_day])
 
 
 def daily_report(histories: Histories) -> DataFrame:

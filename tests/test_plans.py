@@ -57,6 +57,12 @@ def test_the_report_reads_only_the_columns_and_buckets_that_it_shows(spark, regu
     assert "percentage" not in plan
 
 
+def test_daily_votes_are_pivoted_without_sorting(spark, regular_dir):
+    used = operators(plan_of(queries.by_name()["pivot_votes_by_day"](spark, regular_dir)))
+    assert "HashAggregate" in used
+    assert not {"Sort", "SortAggregate"} & set(used)
+
+
 def test_one_counter_is_read_without_the_histogram(spark, regular_dir):
     plan = plan_of(queries.analytics.audience_growth(spark, regular_dir))
     assert "data:struct<total:bigint>>" in plan
