@@ -7,7 +7,6 @@ being linked from one is not. Everything here is DataFrame operations.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +30,10 @@ _ANCHOR = r"(?i)<a\s[^<>]*"
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
 _NOT_ENDORSED = r"""(?i)\srel\s*+=\s*+["']?[\w ]*\b(?:nofollow|sponsored|ugc)\b"""
 
+# A host takes part in two walks, told apart by ``trusted``.
+_PLACE = ["trusted", "host"]
+_NEIGHBORS_PER_ROW = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,8 +54,10 @@ class Propagation:
     """How trust and distrust spread, and when they block a host.
 
     Every seed starts with a score of 1, so scores mean the same in a graph of any size. A host
-    passes on ``damping`` of what it received, shared among its links, until no host receives
-    ``tolerance`` in a step. It is blocked if its distrust reaches ``min_distrust`` and its trust.
+    passes on ``damping`` of what it received, shared among its links. The walk ends when no score
+    grows by ``tolerance`` in a step, or by that share of itself if it is above 1, so a hub with
+    millions of links takes no more steps than a small one. A host is blocked if its distrust
+    reaches ``min_distrust`` and its trust.
     """
 
     damping: float = 0.85
@@ -119,27 +124,47 @@ def spread_trust(
 ) -> DataFrame:
     """From seeds (host, trusted), the ``trust``, ``distrust`` and ``blocked_seed`` of each host.
 
-    Both walks advance together. Each step is stored, and a host's score is the sum over the steps.
+    Both walks advance together, and each step stores every host's score with what it just received.
     """
-    edges = links.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (trusted, host, neighbor)"
+    neighbors = _neighbor_lists(links, keep)
+    state = seeds.selectExpr(*_PLACE, "1D AS received", "1D AS score", "true AS seed")
+    growing = F.col("received") >= propagation.tolerance * F.greatest("score", F.lit(1.0))
+    while not state.where(growing).isEmpty():
+        state = keep(_step(state, neighbors, propagation.damping))
+    return state.groupBy("host").agg(
+        F.expr("round(sum(IF(trusted, score, 0)), 9) AS trust"),
+        F.expr("round(sum(IF(trusted, 0, score)), 9) AS distrust"),
+        F.expr("some(seed AND NOT trusted) AS blocked_seed"),
+    )
+
+
+def _neighbor_lists(links: DataFrame, keep: Keep) -> DataFrame:
+    """For each walk and host, its ``degree`` and its ``neighbors``, over as many rows as needed."""
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, neighbor)"
+    edges = keep(links.selectExpr(both_ways))
+    degrees = keep(edges.groupBy(*_PLACE).agg(F.count("*").alias("degree")))
+    part = F.pmod(F.xxhash64("neighbor"), F.ceil(F.col("degree") / _NEIGHBORS_PER_ROW))
+    parts = edges.join(degrees, _PLACE).groupBy(*_PLACE, "degree", part.alias("part"))
+    return keep(parts.agg(F.collect_list("neighbor").alias("neighbors")).drop("part"))
+
+
+def _step(state: DataFrame, neighbors: DataFrame, damping: float) -> DataFrame:
+    """Pass on what each host last received, and add it to the scores of its neighbors."""
+    share = F.col("received") * damping / F.col("degree")
+    passed = neighbors.join(state.where("received > 0"), _PLACE).select(
+        "trusted",
+        F.explode("neighbors").alias("host"),
+        share.alias("received"),
+        share.alias("score"),
+        F.lit(False).alias("seed"),
     )
-    edges, place = keep(edges), ["trusted", "host"]
-    degrees = keep(edges.groupBy(*place).agg(F.count("*").alias("degree")))
-    edges = keep(edges.join(degrees, place))
-
-    steps = [seeds.select(*place, F.lit(1.0).alias("score"), F.lit(True).alias("seed"))]
-    while not steps[-1].where(F.col("score") >= propagation.tolerance).isEmpty():
-        passed = edges.join(steps[-1], place).groupBy("trusted", F.col("neighbor").alias("host"))
-        received = F.sum(F.col("score") / F.col("degree")) * propagation.damping
-        steps.append(keep(passed.agg(received.alias("score"), F.lit(False).alias("seed"))))
     return (
-        reduce(DataFrame.union, steps)
-        .groupBy("host")
+        passed.unionByName(state.withColumn("received", F.lit(0.0)))
+        .groupBy(*_PLACE)
         .agg(
-            F.expr("round(sum(IF(trusted, score, 0)), 9) AS trust"),
-            F.expr("round(sum(IF(trusted, 0, score)), 9) AS distrust"),
-            F.expr("some(seed AND NOT trusted) AS blocked_seed"),
+            F.sum("received").alias("received"),
+            F.sum("score").alias("score"),
+            F.some("seed").alias("seed"),
         )
     )
 

@@ -3,9 +3,11 @@
 import re
 
 import numpy as np
+import pytest
 
 from snapshotlake.llm.queries import URL_RULES
 from snapshotlake.llm.url_filter import Propagation, judge_urls, spread_trust
+from snapshotlake.sources.scratch import materialize
 from tests.support import frame, plan_of, rows_of
 
 PAGES = "url string, html string"
@@ -59,3 +61,22 @@ def test_both_walks_are_personalized_pagerank(spark):
         steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(30) - 0.5 * steps.T, np.isin(np.arange(30), starts))
         assert np.allclose(found[:, column], exact, atol=0.01)
+
+
+def test_a_large_hub_reaches_all_its_neighbors_in_as_few_steps_as_a_small_one(spark):
+    def walk_star(leaves):
+        stored = []
+
+        def keep(rows):
+            stored.append(materialize(rows))
+            return stored[-1]
+
+        hosts = spark.range(1, leaves + 1)
+        links = hosts.selectExpr("stack(2, 0L, id, id, 0L) AS (source, target)")
+        seeds = hosts.selectExpr("id AS host", "true AS trusted")
+        scores = spread_trust(links, seeds, Propagation(0.25), keep).where("host > 0")
+        return rows_of(scores.groupBy("trust").count()), len(stored)
+
+    (_, few_steps), (trusts, steps) = walk_star(10), walk_star(20_000)
+    assert trusts == [(pytest.approx(1 / (1 - 0.25**2), rel=0.01), 20_000)]
+    assert steps == few_steps
