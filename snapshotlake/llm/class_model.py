@@ -2,8 +2,9 @@
 
 A token's probability is that of its class after the class before it, times that of the token within
 its class. Tokens are the words between ASCII white space, with A-Z in lower case, and one end token
-per document. Exchange clustering assigns classes to *units*: each frequent word is a unit, and all
-other words, seen or not, share units by their last bytes. Every count covers all training text.
+per document. Exchange clustering assigns classes to *units*: each word seen often enough to be told
+by its contexts is a unit, however many there are, and rarer and unseen words share units by their
+last bytes. Every count covers all training text.
 """
 
 import math
@@ -14,26 +15,37 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapshotlake.llm.tables import unpacked, whole_row
+from snapshotlake.llm.tables import Keep, unpacked, whole_row, work_tables
 from snapshotlake.llm.tasks import map_texts, text_chunks, utf8
 from snapshotlake.llm.texts import (
     Texts,
-    Words,
+    binary_column,
+    counts_by_text,
     list_column,
     mix,
+    owners,
+    runs_of,
     struct_column,
     sums_by_text,
 )
 from snapshotlake.llm.word_classes import class_bigrams, exchange_classes
+from snapshotlake.llm.word_contexts import class_table, count_contexts, exchange_in_tasks
 from snapshotlake.sources.scratch import materialize
 
-# Unit 0 is the end token, the next units are the endings, and the frequent words follow.
+# Unit 0 is the end token, the next units are the endings, and the words follow.
 _END = 0
 _ENDING_UNITS = 512
 _ENDING_BYTES = 3
+_FIRST_WORD = 1 + _ENDING_UNITS
+
+# Words are numbered in this many independent lanes, which leaves a few numbers unused.
+_LANES = 4_096
+
+# The passes over all words start from a clustering of this many and of the others' endings.
+_STARTING_WORDS = 1_535
 
 # Each seen word gives up this much of its count to the unseen words of its class.
 _DISCOUNT = 0.6
@@ -42,15 +54,15 @@ _DISCOUNT = 0.6
 _MAX_LISTED_BYTES = 64
 _CHUNK_BYTES = 2**22
 
-_PARTIAL_SCORES = (
-    "struct<n_tokens: bigint, n_known: bigint, log_counts: double, score: double,"
-    " unlisted: array<binary>>"
+_LISTED_TOKENS = (
+    "struct<units: binary, log_counts: double, log_weights: double,"
+    " unlisted: array<struct<place: int, word: binary>>>"
 )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. Only ``vocabulary`` (word, count, unit) grows with the corpus.
+    """A trained model. ``vocabulary`` is (word, count, unit), and ``unit_classes`` a byte a unit.
 
     ``transitions[a, b]`` is the log10 of the probability of class b after class a, divided by the
     weight of all tokens of class b. A seen word weighs its discounted count, and ``unseen`` holds
@@ -61,42 +73,43 @@ class ClassModel:
     documents: int
     tokens: int
     distinct_tokens: int
-    clustered_words: pa.Array
     unit_classes: np.ndarray
     transitions: np.ndarray
     unseen: np.ndarray
 
 
 def train_class_model(
-    documents: DataFrame, classes: int = 64, clustered_words: int = 1_535
+    documents: DataFrame, classes: int = 64, min_count: int = 2, broadcast_words: int = 2**18
 ) -> ClassModel:
     """Learn from every whole ``text``, where a null one is just an end token.
 
-    The submitting process receives only the ``clustered_words`` most frequent words, without any
-    that tie with a word beyond them, and the square table of bigram counts between units.
+    Every word seen ``min_count`` times gets its class from its own contexts. The words and their
+    bigram counts stay in Spark tables; the submitting process keeps the class of each unit.
+    ``broadcast_words`` is as in ``score_documents``, and does not change the model.
     """
-    texts = documents.select(utf8("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, count bigint, unit int")
-    vocabulary = materialize(counted.groupBy("word", "unit").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary, clustered_words)
-    words = frequent["word"].combine_chunks().cast(pa.large_binary())
-
-    units = 1 + _ENDING_UNITS + len(words)
-    cells = texts.mapInArrow(partial(_count_bigrams, words), "cell int, count bigint")
-    bigrams = _dense(cells.groupBy("cell").sum("count"), units**2).reshape(units, units)
-    unit_classes = exchange_classes(bigrams, classes)
-
-    types = _dense(vocabulary.groupBy("unit").count(), units)
-    types -= np.bincount(frequent["unit"].to_numpy(), minlength=units)
-    types[1 + _ENDING_UNITS :] = 1
-    table = class_bigrams(bigrams, unit_classes, classes)
-    ends = int(bigrams[:, _END].sum())
+    texts = documents.select(utf8("text").alias("text"))
+    counted = texts.mapInArrow(_count_words, "word binary, count bigint, ending int")
+    with work_tables(documents.sparkSession) as keep:
+        words = keep(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+        vocabulary = materialize(_numbered(words, min_count))
+        size = vocabulary.agg(F.sum("count")).first()[0] or 0
+        tokens = _tokens(texts, vocabulary, broadcast_words, keep, min_count)
+        contexts = keep(count_contexts(tokens.select("units", "found"), _unit_bigrams, size))
+
+        groups = _starting_groups(vocabulary)
+        bigrams = class_table(contexts, groups, int(groups.max()) + 1)
+        start = exchange_classes(bigrams, classes).astype(np.min_scalar_type(classes - 1))
+        table = class_bigrams(bigrams, start, classes)
+        unit_classes, table = exchange_in_tasks(contexts, start[groups], table)
+
+    rare = vocabulary.where(F.col("unit") < _FIRST_WORD).groupBy("unit").count()
+    types = np.append(_dense(rare, _FIRST_WORD), groups[_FIRST_WORD:] != _END)
+    ends = int(table[:, _END].sum())
     return ClassModel(
-        vocabulary,
+        vocabulary.drop("ending"),
         ends,
-        int(bigrams.sum()),
+        int(table.sum()),
         int(types.sum()) + (ends > 0),
-        words,
         unit_classes,
         *_smoothed(table, np.bincount(unit_classes, types, classes)),
     )
@@ -113,80 +126,135 @@ def score_documents(
     The counts of the ``broadcast_words`` most frequent words go to every task. Only the rarer words
     of each document are shuffled to meet theirs, so no common word becomes a hot key.
     """
-    listed = _most_frequent(model.vocabulary, broadcast_words)
-    scorer = _Scorer(
-        listed["word"].combine_chunks().cast(pa.large_binary()),
-        listed["count"].to_numpy(),
-        model.clustered_words,
-        model.unit_classes,
-        model.transitions,
-        model.unseen,
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (model.unit_classes, model.transitions, model.unseen)
     )
-    parts = map_texts(scorer.partial_scores, _PARTIAL_SCORES, "row.text", chunk_bytes=_CHUNK_BYTES)
-    rows = documents.select(whole_row()).withColumn("parts", parts)
-    textless = F.col("row").withField("text", F.lit("")).alias("row")
-    serial = F.monotonically_increasing_id().alias("id")
-    rows = materialize(rows.select(textless, serial, "parts.*"))
-
-    # A task scored each unlisted word as unseen. Those that were seen get their own weight now.
-    as_unseen = F.lit(model.unseen[model.unit_classes[: 1 + _ENDING_UNITS]])[F.col("unit")]
-    corrections = (
-        rows.select("id", F.explode("unlisted").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
-            F.sum(F.log10(F.col("count") - _DISCOUNT) - as_unseen).alias("more_score"),
-        )
+    parts = map_texts(
+        lambda units, found: _class_scores(*shared.value, *_sequences(units, found)),
+        "struct<n_tokens: bigint, n_known: bigint, score: double>",
+        "units",
+        "found",
     )
-    known = F.col("n_known") + F.zeroifnull("more_known") + int(model.documents > 0)
-    log_counts = F.col("log_counts") + F.zeroifnull("more_log_counts")
+    tokens = _tokens(documents, model.vocabulary, broadcast_words, materialize)
+    scored = tokens.withColumn("parts", parts).select("row", "log_counts", "log_weights", "parts.*")
+
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
-    base_score = log_counts + math.log10(model.documents + 1) - F.col("n_tokens") * log_total
-    score = F.col("score") + F.zeroifnull("more_score")
+    log_counts = F.col("log_counts") + math.log10(model.documents + 1)
+    score = F.col("score") + F.col("log_weights")
     added = F.struct(
         "n_tokens",
-        known.alias("n_known"),
-        base_score.alias("base_score"),
+        (F.col("n_known") + int(model.documents > 0)).alias("n_known"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
-    scored = rows.drop("unlisted").join(corrections, "id", "left")
     return unpacked(scored.select("row", added.alias("added"))).drop("text")
 
 
-@dataclass(frozen=True)
-class _Scorer:
-    """The part of a model that tasks hold."""
+def _numbered(words: DataFrame, min_count: int) -> DataFrame:
+    """Add ``unit``: a number of its own for a word seen ``min_count`` times, else its ending."""
+    lane = F.pmod(F.xxhash64("word"), F.lit(_LANES)).cast("int")
+    rank = F.row_number().over(Window.partitionBy(lane).orderBy("word")) - 1
+    own = F.col("count") >= min_count
+    numbered = words.where(own).withColumn("unit", _FIRST_WORD + rank * _LANES + lane)
+    return numbered.unionByName(words.where(~own).withColumn("unit", F.col("ending")))
 
-    listed_words: pa.Array
-    listed_counts: np.ndarray
-    clustered_words: pa.Array
-    unit_classes: np.ndarray
-    transitions: np.ndarray
-    unseen: np.ndarray
 
-    def partial_scores(self, texts: Texts) -> pa.Array:
-        """Score the texts as if no unlisted word had been seen, and list those words."""
-        words = texts.lowered().words()
-        encoded = words.strings().dictionary_encode()
-        distinct, types = encoded.dictionary, encoded.indices.to_numpy()
-        classes = self.unit_classes[_units(distinct, self.clustered_words)]
-        counts = np.append(self.listed_counts, 0)[_places(distinct, self.listed_words)]
-        weights = np.log10(counts - _DISCOUNT, out=self.unseen[classes], where=counts > 0)
-
-        steps = self.transitions[_bigrams(classes[types], words)]
-        tokens = words.bounds + np.arange(len(words.bounds))
-        unlisted = np.flatnonzero((counts == 0)[types])
-        unlisted_bounds = np.searchsorted(unlisted, words.bounds)
-        return struct_column(
-            n_tokens=np.diff(tokens),
-            n_known=np.diff(words.bounds - unlisted_bounds),
-            log_counts=sums_by_text(np.log10(counts + 1)[types], words.bounds),
-            score=sums_by_text(steps, tokens) + sums_by_text(weights[types], words.bounds),
-            unlisted=list_column(unlisted_bounds, distinct.take(types[unlisted]).cast(pa.binary())),
+def _starting_groups(vocabulary: DataFrame) -> np.ndarray:
+    """For each unit, the group with which it gets its first class; 0 for an unused number."""
+    own = vocabulary.where(F.col("unit") >= _FIRST_WORD)
+    numbers = own.select("unit", F.col("ending").cast("short")).toArrow()
+    units, endings = (column.to_numpy() for column in numbers)
+    groups = np.zeros(units.max(initial=_ENDING_UNITS) + 1, np.int16)
+    groups[:_FIRST_WORD] = np.arange(_FIRST_WORD)
+    groups[units] = endings
+    frequent = _most_frequent(own, _STARTING_WORDS)["unit"].to_numpy()
+    groups[frequent] = _FIRST_WORD + np.arange(len(frequent))
+    return groups
+
+
+def _tokens(
+    documents: DataFrame, vocabulary: DataFrame, limit: int, keep: Keep, min_count: int = 1
+) -> DataFrame:
+    """Look up the words seen ``min_count`` times: ``limit`` of them in tasks, the rest by a join.
+
+    Each ``row`` gets ``units`` and ``found`` for ``_sequences``, and two sums over those words.
+    """
+    vocabulary = vocabulary.where(F.col("count") >= min_count).select("word", "count", "unit")
+    look_up = partial(_listed_tokens, _most_frequent(vocabulary, limit))
+    parts = map_texts(look_up, _LISTED_TOKENS, "row.text", chunk_bytes=_CHUNK_BYTES)
+    rows = documents.select(whole_row()).withColumn("parts", parts)
+    textless = F.col("row").withField("text", F.lit("")).alias("row")
+    serial = F.monotonically_increasing_id().alias("id")
+    rows = keep(rows.select(textless, serial, "parts.*"))
+    joined = (
+        rows.select("id", F.inline("unlisted"))
+        .join(vocabulary, "word")
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.struct("place", "unit")).alias("found"),
+            F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
+            F.sum(F.log10(F.col("count") - _DISCOUNT)).alias("more_weights"),
         )
+    )
+    return rows.join(joined, "id", "left").select(
+        "row",
+        "units",
+        "found",
+        (F.col("log_counts") + F.zeroifnull("more_counts")).alias("log_counts"),
+        (F.col("log_weights") + F.zeroifnull("more_weights")).alias("log_weights"),
+    )
+
+
+def _listed_tokens(listed: pa.Table, texts: Texts) -> pa.Array:
+    """The units of the texts as if no unlisted word had been seen, and the list of those words."""
+    words = texts.lowered().words()
+    encoded = words.strings().dictionary_encode()
+    distinct, types = encoded.dictionary, encoded.indices.to_numpy()
+    places = _places(distinct, listed["word"].combine_chunks().cast(pa.large_binary()))
+    counts, units = (np.append(listed[name].to_numpy(), 0)[places] for name in ("count", "unit"))
+    units = np.where(places < 0, -_ending_units(distinct), units).astype(np.int32)[types]
+    weights = np.log10(counts - _DISCOUNT, out=np.zeros(len(counts)), where=counts > 0)
+
+    unlisted = np.flatnonzero(units < 0)
+    bounds = np.searchsorted(unlisted, words.bounds)
+    entries = struct_column(
+        place=(unlisted - words.bounds[owners(bounds)]).astype(np.int32),
+        word=distinct.take(types[unlisted]).cast(pa.binary()),
+    )
+    return struct_column(
+        units=binary_column(units, words.bounds * units.itemsize).cast(pa.binary()),
+        log_counts=sums_by_text(np.log10(counts + 1)[types], words.bounds),
+        log_weights=sums_by_text(weights[types], words.bounds),
+        unlisted=list_column(bounds, entries),
+    )
+
+
+def _sequences(packed: Texts, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The unit of each word, or minus its ending if no lookup found it, and the texts' bounds."""
+    units = packed.data.view(np.int32).astype(np.int64)
+    bounds, entries = packed.bounds // 4, found.flatten()
+    starts = np.repeat(bounds[:-1], pc.list_value_length(found).fill_null(0).to_numpy())
+    units[starts + entries.field("place").to_numpy()] = entries.field("unit").to_numpy()
+    return units, bounds
+
+
+def _class_scores(
+    unit_classes: np.ndarray,
+    transitions: np.ndarray,
+    unseen: np.ndarray,
+    units: np.ndarray,
+    bounds: np.ndarray,
+) -> pa.Array:
+    """Count and score each text's tokens, leaving out the weights of its seen words."""
+    classes = unit_classes[np.abs(units)]
+    tokens = bounds + np.arange(len(bounds))
+    steps = sums_by_text(transitions[_bigrams(classes, bounds)], tokens)
+    return struct_column(
+        n_tokens=np.diff(tokens),
+        n_known=counts_by_text(units > 0, bounds),
+        score=steps + sums_by_text(unseen[classes] * (units < 0), bounds),
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,35 +266,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         for part in summed.to_batches():
             words = part["values"].cast(pa.binary())
-            columns = {"word": words, "count": part["counts_sum"], "unit": _ending_units(words)}
+            columns = {"word": words, "count": part["counts_sum"], "ending": _ending_units(words)}
             yield pa.record_batch(columns)
 
 
-def _count_bigrams(
-    clustered_words: pa.Array, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Count the bigrams of units in all of a task's texts, by their cell in the square table."""
-    units = 1 + _ENDING_UNITS + len(clustered_words)
-    counts = np.zeros(units**2, np.int64)
-    for texts in text_chunks(batches):
-        words = texts.lowered().words()
-        first, second = _bigrams(_units(words.strings(), clustered_words), words)
-        np.add.at(counts, first * units + second, 1)
-    cells = np.flatnonzero(counts > 0)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
+def _unit_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        packed = Texts.of(batch["units"])
+        for rows in runs_of(np.diff(packed.bounds), _CHUNK_BYTES):
+            units, bounds = _sequences(packed[rows], batch["found"][rows])
+            yield _bigrams(np.abs(units), bounds)
 
 
-def _bigrams(values: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _bigrams(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token, with an end token after each text, the value before it and its own."""
-    sequence = np.insert(values, words.bounds, _END)
+    sequence = np.insert(values, bounds, _END)
     return sequence[:-1], sequence[1:]
 
 
-def _units(words: pa.Array, clustered_words: pa.Array) -> np.ndarray:
-    places = _places(words, clustered_words)
-    return np.where(places < 0, _ending_units(words), 1 + _ENDING_UNITS + places)
-
-
 def _ending_units(words: pa.Array) -> np.ndarray:
     texts, endings = Texts.of(words), np.zeros(len(words), np.uint64)
     for back in range(1, _ENDING_BYTES + 1):

@@ -2,6 +2,11 @@
 
 import numpy as np
 
+from snapshotlake.llm.texts import sums_by_text
+
+# Smaller gains are rounding errors.
+_MIN_GAIN = 1e-6
+
 
 def exchange_classes(bigrams: np.ndarray, classes: int, passes: int = 8) -> np.ndarray:
     """Give each row of a square table of bigram counts a class. Row 0 has class 0 to itself.
@@ -43,6 +48,59 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of a class bigram model's log likelihood that depends on the classes."""
+    return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=0)).sum()
+
+
+def best_classes(
+    table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each word, the class but 0 that makes the counts most likely if it alone is moved.
+
+    A word's rows of ``after`` and ``before`` count the classes of its neighbors, apart from the
+    ``loops`` times that it follows itself. ``table`` counts it in its ``own`` class.
+    """
+    words = np.arange(len(own))
+    gains = _row_gains(table, own, after, before) + _row_gains(table.T, own, before, after)
+    gains += _total_gains(table.diagonal(), own, after + before + loops[:, None])
+    frequencies = np.broadcast_to((before.sum(axis=1) + loops)[:, None], gains.shape)
+    gains -= 2 * _total_gains(table.sum(axis=0), own, frequencies)
+    gains[words, own] += _MIN_GAIN
+    return 1 + gains[:, 1:].argmax(axis=1)
+
+
+def _row_gains(
+    table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """The rise of n log n in each class's row, off the diagonal, if a word moves to that class."""
+    words, classes = np.arange(len(own)), len(table)
+    word, column = np.nonzero((after > 0) & (np.arange(classes) != own[:, None]))
+    counts = after[word, column]
+    # Most words add the same few small counts to a column, so each rise is worked out once.
+    kinds, kind = np.unique(counts.astype(np.int64) * classes + column, return_inverse=True)
+    rises = _rise(table.T[kinds % classes], kinds[:, None] // classes)
+    rises[np.arange(len(kinds)), kinds % classes] = 0
+    gains = sums_by_text(rises[kind], np.searchsorted(word, np.arange(len(own) + 1)))
+
+    inner = np.flatnonzero(after[words, own])
+    gains[inner] += _rise(table.T[own[inner]] - before[inner], after[inner, own[inner], None])
+    gains[words, own] = np.bincount(word, -_rise(table[own[word], column], -counts), len(own))
+    return gains
+
+
+def _total_gains(totals: np.ndarray, own: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """The rise of n log n in a total per class, of which a word's own already includes it."""
+    words = np.arange(len(own))
+    gains = _rise(totals, added)
+    gains[words, own] = -_rise(totals[own], -added[words, own])
+    return gains
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _add(table: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
     table[to] += after
     table[:, to] += before

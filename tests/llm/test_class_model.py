@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from snapshotlake.llm.class_model import score_documents, train_class_model
-from snapshotlake.llm.word_classes import class_bigrams, exchange_classes
+from snapshotlake.llm.word_classes import best_classes, class_bigrams, exchange_classes
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import rows_of
 
@@ -24,6 +24,11 @@ def likelihood(bigrams, assigned, classes):
     return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
+def classes_by_word(model):
+    units = rows_of(model.vocabulary, "word", "unit")
+    return {word.decode(): model.unit_classes[unit] for word, unit in units}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_class_model(documents(spark, map(sentence, range(400))), classes=4)
@@ -41,12 +46,41 @@ def test_no_single_move_improves_the_clustering():
 
 
 def test_the_classes_are_the_parts_of_speech(model):
-    words = [word.decode() for word in model.clustered_words.to_pylist()]
-    class_of = dict(zip(words, model.unit_classes[-len(words) :], strict=True))
+    class_of = classes_by_word(model)
     found = [{class_of[word] for word in part} for part in PARTS_OF_SPEECH]
     assert sorted(map(sorted, found)) == [[1], [2], [3]]
 
 
+def test_words_weighed_together_each_get_their_best_single_move():
+    draw = np.random.default_rng(7)
+    tokens = draw.zipf(1.3, 600) % 40
+    bigrams = np.zeros((40, 40))
+    np.add.at(bigrams, (tokens, np.roll(tokens, -1)), 1)
+    own, loops = np.append(0, draw.integers(1, 6, 39)), bigrams.diagonal()
+    after, before = ((side - np.diag(loops)) @ np.eye(6)[own] for side in (bigrams, bigrams.T))
+    best = best_classes(class_bigrams(bigrams, own, 6), own, after, before, loops)
+    for word in range(1, 40):
+        tried = [likelihood(bigrams, np.where(np.arange(40) == word, c, own), 6) for c in range(6)]
+        assert tried[best[word]] == pytest.approx(max(tried[1:]), abs=1e-5)
+
+
+def test_thousands_of_words_with_one_ending_are_told_apart_by_their_contexts(spark):
+    parts = [[f"{part[0]}-{number}-ing" for number in range(1_000)] for part in PARTS_OF_SPEECH]
+    draw, texts = random.Random(1), [*map(sentence, range(8_000))]
+    for place, part in enumerate(parts):
+        for word in part * 12:
+            words = [*map(draw.choice, PARTS_OF_SPEECH)]
+            texts.append(" ".join([*words[:place], word, *words[place + 1 :]]))
+    trained = train_class_model(documents(spark, texts), classes=4, broadcast_words=100)
+    class_of = classes_by_word(trained)
+    assert sorted(sorted({class_of[word] for word in part}) for part in parts) == [[1], [2], [3]]
+
+    words = [part[0] for part in parts]
+    corpus = documents(spark, [" ".join(words), " ".join(words[::-1])])
+    (_, fluent), (_, jumbled) = rows_of(score_documents(corpus, trained, 100), "doc_id", "score")
+    assert fluent > jumbled + 5
+
+
 def test_word_order_counts_where_the_unigram_model_is_blind(spark, model):
     texts = ["adj1 noun2 verb3 ADJ4 noun5 verb6", "verb6 noun5 adj4 verb3 noun2 adj1"]
     scored = score_documents(documents(spark, texts), model)
