@@ -2,10 +2,12 @@
 
 Every window of a document that has the size of some item gets a SimHash fingerprint. A Hamming
 index finds all item windows within a radius of it, and each such candidate is verified on the words
-themselves. Case and punctuation are ignored throughout. Documents are never shuffled.
+themselves. Enough of an item's shingles are indexed too that every copy must hold one, so none is
+missed. Case and punctuation are ignored throughout. Documents are never shuffled.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -95,7 +97,7 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def split(texts: Texts) -> pa.Array:
         words = _plain_words(texts)
         lists = list_column(words.bounds, words.strings().cast(pa.binary()))
-        shingles = [sorted(_shingles(item, rule.shingle_words)) for item in lists.to_pylist()]
+        shingles = [sorted({*_shingles(item, rule.shingle_words)}) for item in lists.to_pylist()]
         return pa.StructArray.from_arrays([lists, pa.array(shingles, lists.type)], ["words", "set"])
 
     parts = map_texts(split, "struct<words: array<binary>, set: array<binary>>", "text")
@@ -117,7 +119,7 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 class _ItemIndex:
-    """The windows of a block of items, with one Hamming index for each window size."""
+    """The windows of a block of items, with one Hamming index for each window size and radius."""
 
     def __init__(self, rule: LeakRule, items: pa.Table):
         self._rule, self._ids = rule, items["item_id"].to_pylist()
@@ -125,21 +127,24 @@ class _ItemIndex:
             {entry["shingle"]: entry["weight"] for entry in item.as_py()}
             for item in items["shingles"]
         ]
-        texts = pa.array([b" ".join(words) for words in items["words"].to_pylist()], pa.binary())
+        lists = items["words"].to_pylist()
+        texts = pa.array([b" ".join(words) for words in lists], pa.binary())
         words = Texts.of(texts).words()
         self._lengths = np.diff(words.bounds).tolist()
 
-        windows: dict[int, list[tuple[int, int]]] = {}
+        windows: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for item, length in enumerate(self._lengths):
             for width, offset in _item_windows(length):
-                windows.setdefault(width, []).append((item, offset))
-        self._widest, self._indexes = max(windows, default=1), {}
+                windows.setdefault((width, rule.radius), []).append((item, offset))
+            for width, offset in _exact_windows(lists[item], self._weights[item], rule):
+                windows.setdefault((width, 0), []).append((item, offset))
+        self._widest, self._indexes = max((width for width, _ in windows), default=1), {}
         simhash = SlidingSimHash(words.hashes(), _word_weights(words), self._widest)
-        for width, places in windows.items():
+        for (width, radius), places in windows.items():
             owners, offsets = np.array(places).T
             fingerprints = simhash.fingerprints(width)[words.bounds[owners] + offsets]
-            index = HammingIndex(fingerprints, rule.radius, rule.hamming_blocks)
-            self._indexes[width] = (index, owners, offsets)
+            index = HammingIndex(fingerprints, radius, rule.hamming_blocks if radius else 1)
+            self._indexes[width, radius] = (index, owners, offsets)
 
     def leaks(self, texts: Texts) -> pa.Array:
         """For each text, the items that it contains, each with its best similarity."""
@@ -158,7 +163,7 @@ class _ItemIndex:
         for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE + self._widest)
             simhash = SlidingSimHash(hashes[part], weights[part], self._widest)
-            for width, (index, owners, offsets) in self._indexes.items():
+            for (width, _), (index, owners, offsets) in self._indexes.items():
                 for asked, stored in index.near(simhash.fingerprints(width)[:_WINDOWS_AT_ONCE]):
                     starts = first + asked
                     rows = np.searchsorted(words.bounds, starts, "right") - 1
@@ -166,14 +171,23 @@ class _ItemIndex:
                     yield from map(tuple, places[starts + width <= words.bounds[rows + 1]].tolist())
 
     def _share(self, words: Words, row: int, item: int, start: int) -> float:
-        """The share of an item's shingle weight near ``start``, with room for inserted words."""
+        """The largest share of an item's shingle weight in a stretch that meets it at ``start``.
+
+        A stretch is half as long again as the item, which leaves room for inserted words.
+        """
         length, weights = self._lengths[item], self._weights[item]
-        low = max(start - length // 4, words.bounds[row])
-        high = min(start + length + length // 4, words.bounds[row + 1])
+        width = min(self._rule.shingle_words, length)
+        reach = length + 2 * (length // 4) - width
+        low = max(start - reach, words.bounds[row])
+        high = min(start + length + reach, words.bounds[row + 1])
         ends = zip(words.starts[low:high].tolist(), words.stops[low:high].tolist(), strict=True)
         raw = words.data.data
-        present = _shingles([raw[a:b] for a, b in ends], min(self._rule.shingle_words, length))
-        held = math.fsum(weights[shingle] for shingle in present & weights.keys())
+        shingles = _shingles([raw[a:b] for a, b in ends], width)
+        hits, held, done = [at for at, shingle in enumerate(shingles) if shingle in weights], 0.0, 0
+        for first, place in enumerate(hits):
+            if (stop := bisect_right(hits, place + reach)) > done:
+                present, done = {shingles[at] for at in hits[first:stop]}, stop
+                held = max(held, math.fsum(weights[shingle] for shingle in present))
         return held / math.fsum(weights.values())
 
 
@@ -191,6 +205,21 @@ def _item_windows(length: int) -> Iterator[tuple[int, int]]:
         yield from ((half, offset) for offset in [*range(0, last, half // 2), last])
 
 
+def _exact_windows(
+    words: Sequence[bytes], weights: dict[bytes, float], rule: LeakRule
+) -> Iterator[tuple[int, int]]:
+    """The width and offset of an item's heaviest shingles, until the rest could make no leak."""
+    width = min(rule.shingle_words, len(words))
+    offsets = {shingle: at for at, shingle in enumerate(_shingles(words, width))}
+    # The margin keeps rounding from leaving out a shingle that a borderline copy depends on.
+    spare = (1 - rule.similarity + 1e-9) * math.fsum(weights.values())
+    for shingle in sorted(weights, key=weights.get, reverse=True):
+        yield width, offsets[shingle]
+        spare -= weights[shingle]
+        if spare < 0:
+            break
+
+
 def _plain_words(texts: Texts) -> Words:
     """The case-folded words of the texts, without white space and punctuation."""
     folded = [text.decode(errors="replace").casefold() for text in texts]
@@ -209,5 +238,5 @@ def _word_weights(words: Words) -> np.ndarray:
     return np.minimum((words.stops - words.starts + 2) // 3, 3)
 
 
-def _shingles(words: Sequence[bytes], width: int) -> set[bytes]:
-    return {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
+def _shingles(words: Sequence[bytes], width: int) -> list[bytes]:
+    return [b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))]

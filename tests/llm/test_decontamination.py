@@ -46,6 +46,29 @@ def test_items_of_every_length_are_found_in_any_number_of_blocks(spark):
     assert rows_of(found, "doc_id", "leaks") == list(enumerate(expected))
 
 
+def test_cut_and_edited_copies_are_found_as_by_trying_every_stretch(spark):
+    def shingles(words):
+        return {" ".join(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def best_share(item, words):
+        wanted, size = shingles(item), len(item) + 2 * (len(item) // 4)
+        held = (wanted & shingles(words[at : at + size]) for at in range(len(words)))
+        return max(sum(map(len, present)) for present in held) / sum(map(len, wanted))
+
+    items = [prose(f"short{number}", 5 + number % 36) for number in range(180)]
+    texts, expected = [], []
+    for number, item in enumerate(items):
+        words = item.split()
+        cut = [words[1:], words[:-1], words[1:-1], words[:-2], words[3:]]
+        padded = [*words[:5], prose(number, len(words) // 3), *words[5:]]
+        for copy in [*map(" ".join, [*cut, padded]), edited(item, 0), edited(item, len(words) - 1)]:
+            texts.append(planted(copy, words=10))
+            share = best_share(words, texts[-1].split())
+            expected.append(((number, pytest.approx(share)),) if share >= 0.8 else ())
+    found = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items))))
+    assert rows_of(found, "doc_id", "leaks") == list(enumerate(expected))
+
+
 def test_disguised_copies_go_and_mere_resemblance_stays(spark):
     item, prompt = prose("item", 54, letters="abcdéößxyz"), prose("prompt", 40)
     words = item.split()
