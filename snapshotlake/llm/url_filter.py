@@ -54,10 +54,11 @@ class Propagation:
     """How trust and distrust spread, and when they block a host.
 
     Every seed starts with a score of 1, so scores mean the same in a graph of any size. A host
-    passes on ``damping`` of what it received, shared among its links. The walk ends when no score
-    grows by ``tolerance`` in a step, or by that share of itself if it is above 1, so a hub with
-    millions of links takes no more steps than a small one. A host is blocked if its distrust
-    reaches ``min_distrust`` and its trust.
+    passes on ``damping`` of what it received, shared among its links. The walk ends when all score
+    under way could not add ``tolerance`` to any host. It also ends once damping has left less than
+    ``tolerance`` of each seed's score and no score grows by that share of itself in a step, so a
+    hub with millions of links takes no more steps than a small one. A host is blocked if its
+    distrust reaches ``min_distrust`` and its trust.
     """
 
     damping: float = 0.85
@@ -128,9 +129,10 @@ def spread_trust(
     """
     neighbors = _neighbor_lists(links, keep)
     state = seeds.selectExpr(*_PLACE, "1D AS received", "1D AS score", "true AS seed")
-    growing = F.col("received") >= propagation.tolerance * F.greatest("score", F.lit(1.0))
-    while not state.where(growing).isEmpty():
+    steps = 0
+    while not _settled(state, steps, propagation):
         state = keep(_step(state, neighbors, propagation.damping))
+        steps += 1
     return state.groupBy("host").agg(
         F.expr("round(sum(IF(trusted, score, 0)), 9) AS trust"),
         F.expr("round(sum(IF(trusted, 0, score)), 9) AS distrust"),
@@ -138,6 +140,16 @@ def spread_trust(
     )
 
 
+def _settled(state: DataFrame, steps: int, propagation: Propagation) -> bool:
+    """Whether the walk may end. Small amounts count too, since many can meet in one host."""
+    damping, tolerance = propagation.damping, propagation.tolerance
+    under_way, growing = state.agg(
+        F.zeroifnull(F.sum("received")), F.some(F.col("received") >= tolerance * F.col("score"))
+    ).first()
+    spent = under_way * damping / (1 - damping) < tolerance
+    return spent or (damping**steps < tolerance and not growing)
+
+
 def _neighbor_lists(links: DataFrame, keep: Keep) -> DataFrame:
     """For each walk and host, its ``degree`` and its ``neighbors``, over as many rows as needed."""
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, neighbor)"

@@ -50,6 +50,15 @@ def test_distrust_flows_to_those_who_link_to_blocked_hosts(spark):
     assert verdicts == {host: verdict for host, (_, verdict) in pages.items()}
 
 
+def test_distrust_spread_thinly_over_a_link_farm_reaches_its_hub(spark):
+    farm = [f"farm{number}.example.net" for number in range(100)]
+    pages = [(f"http://{host}/", "<a href=//poker.example.net>") for host in farm]
+    pages.append(("http://poker.example.net/", ""))
+    pages.append(("http://hub.example.net/", "".join(f"<a href=//{host}>" for host in farm)))
+    hub = judge_urls(frame(spark, PAGES, pages), URL_RULES).where("host = 'hub.example.net'")
+    assert rows_of(hub, "verdict", "distrust") == [("block", pytest.approx(0.85**2))]
+
+
 def test_both_walks_are_personalized_pagerank(spark):
     linked = (np.random.default_rng(9).random((30, 30)) < 0.1) & ~np.eye(30, dtype=bool)
     links = frame(spark, "source bigint, target bigint", np.argwhere(linked).tolist())
