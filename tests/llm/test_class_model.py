@@ -1,10 +1,13 @@
 """The class model finds a planted grammar and is a probability distribution."""
 
 import random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from snapshotlake.llm import class_model, word_contexts
 from snapshotlake.llm.class_model import score_documents, train_class_model
 from snapshotlake.llm.word_classes import best_classes, class_bigrams, exchange_classes
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -102,3 +105,43 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, model):
     few, many = (rows_of(score_documents(corpus, model, count)) for count in (5, 1_000))
     assert np.allclose(few, many) and np.isfinite(many).all()
     assert many[0][1:3] == (1, 1) and many[-1][1:3] == (4, 3)
+
+
+def test_passes_keep_the_class_table_exact_without_counting_all_bigrams_again(spark):
+    tokens = np.random.default_rng(8).zipf(1.2, 60_000) % 1_200
+    bigrams = np.zeros((1_200, 1_200))
+    np.add.at(bigrams, (tokens, np.roll(tokens, -1)), 3)
+
+    def pairs(batches):
+        return ((tokens, np.roll(tokens, -1)) for batch in batches for _ in range(len(batch)))
+
+    contexts = word_contexts.count_contexts(spark.range(3, numPartitions=2), pairs, 180_000)
+    start = np.append(0, 1 + np.arange(1_199) % 5)
+    table = word_contexts.class_table(contexts, start, 6)
+    assert np.array_equal(table, class_bigrams(bigrams, start, 6))
+    with mock.patch.object(word_contexts, "class_table", side_effect=AssertionError):
+        assigned, table = word_contexts.exchange_in_tasks(contexts, start, table, passes=2)
+    assert np.array_equal(table, class_bigrams(bigrams, assigned, 6))
+    assert likelihood(bigrams, assigned, 6) > likelihood(bigrams, start, 6)
+
+
+def test_a_block_that_is_added_up_in_steps_keeps_every_count():
+    first, second = np.repeat([3, 10], [510, 1]), np.repeat([10, 17], [510, 1])
+    parts = word_contexts._dealt([(first, second)] * 9, blocks=7)
+    with mock.patch.object(word_contexts, "_MERGED_AT_ONCE", 4):
+        (whole,) = word_contexts._unpacked([word_contexts._merged(parts, blocks=7)])
+    sums = np.zeros((18, 36), int)
+    np.add.at(sums, (np.repeat(whole.units, whole.sizes), whole.neighbors), whole.counts)
+    assert sums[[3, 10, 10, 17], [20, 7, 34, 21]].tolist() == [4_590, 4_590, 9, 9]
+    assert sums.sum() == 2 * 9 * 511
+
+
+def test_a_word_is_not_mistaken_for_a_listed_one_with_its_hash():
+    def lengths(words):
+        return np.array([len(word) for word in words.to_pylist()], np.uint64)
+
+    listed = pa.table({"word": [b"cat", b"a"], "count": [2, 3], "unit": [600, 601]})
+    words = pa.array([b"dog", b"cat", b"horse", b"a", b"an"], pa.large_binary())
+    with mock.patch.object(class_model, "_hashes", lengths):
+        places = class_model._places(words, class_model._by_hash(listed))
+    assert places.tolist() == [-1, 1, -1, 0, -1]
