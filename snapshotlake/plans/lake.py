@@ -16,7 +16,7 @@ from snapshotlake.functions.json_values import from_variant
 from snapshotlake.functions.keys import partition_path, partition_path_of
 from snapshotlake.operators.flatten import field_values
 from snapshotlake.operators.picks import last_per_key
-from snapshotlake.session import concurrently, overridden
+from snapshotlake.session import concurrently, overridden, with_settings
 from snapshotlake.sources.catalog import create_namespace
 from snapshotlake.sources.quarantine import Quarantine
 from snapshotlake.sources.table import MERGED_ROWS, WriteReport
@@ -28,6 +28,9 @@ PARTITION = "partition_path"
 
 _BOOKKEEPING = ("mal_id", "update_time", PARTITION)
 
+# A task keeps a file open for each of up to this many days, instead of sorting its rows by day.
+_OPEN_DAYS = 32
+
 # The kind under which the lake's quarantine lists catalog records that it cannot key.
 RECORDS_WITHOUT_ID = "records_without_id"
 
@@ -72,8 +75,9 @@ class Lake:
     ``append`` it keeps all stored rows, but for titles that it brings again for the same day.
 
     ``run_time`` is stamped on every row as ``update_time``. The counter and vote tables, which hold
-    most of the data, are written straight from their scan without a shuffle. ``build`` stores the
-    declared fields, and ``build_all_fields`` adds a column for every other field that it finds.
+    most of the data, are written straight from their scan, without a sort or a shuffle, for up to a
+    month of ``days``. ``build`` stores the declared fields, and ``build_all_fields`` adds a column
+    for every other field that it finds.
     """
 
     def __init__(self, spark: SparkSession, root: str, mode: str = "overwrite_partitions"):
@@ -143,8 +147,7 @@ class Lake:
             return self._store_titles(rows, catalog, days)
 
         def write(table: WideTable, rows: DataFrame, *drop: str) -> WriteReport:
-            rows = flat(table, rows, "data", *drop)
-            return table.write(rows, self.mode, day_partitions(days), regroup=False)
+            return self._store_unsorted(table, flat(table, rows, "data", *drop), days)
 
         with overridden(self.spark, UNSHREDDED):
             reports = concurrently(
@@ -179,14 +182,14 @@ class Lake:
     ) -> WriteReport:
         """Store the counters of every document, repeats included."""
         rows = counter_rows(stamped(documents, run_time))
-        return self.counters.write(rows, self.mode, day_partitions(days), regroup=False)
+        return self._store_unsorted(self.counters, rows, days)
 
     def write_scores(
         self, documents: DataFrame, run_time: datetime, days: Sequence[date] = ()
     ) -> WriteReport:
         """Store the vote buckets of every document, repeats included."""
         rows = score_rows(stamped(documents, run_time))
-        return self.scores.write(rows, self.mode, day_partitions(days), regroup=False)
+        return self._store_unsorted(self.scores, rows, days)
 
     def compact(self, days: Sequence[date]) -> None:
         """Merge the small files that streamed batches have left on some days."""
@@ -194,6 +197,13 @@ class Lake:
         with overridden(self.spark, UNSHREDDED):
             concurrently(self.spark, *merges)
 
+    def _store_unsorted(
+        self, table: WideTable, rows: DataFrame, days: Sequence[date]
+    ) -> WriteReport:
+        """Pass rows straight into their days' files, regrouping them first if the days are many."""
+        rows = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_DAYS)})
+        return table.write(rows, self.mode, day_partitions(days), regroup=len(days) >= _OPEN_DAYS)
+
     def _store_titles(
         self, rows: DataFrame, catalog: DataFrame, days: Sequence[date]
     ) -> WriteReport:
