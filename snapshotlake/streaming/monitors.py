@@ -84,12 +84,13 @@ def _summarize_recoveries(events: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT attempt) AS throttles"),
         )
     )
-    successes = events.where(f"status = {OK}").select(*request, "fetched_at").distinct()
+    moments = events.select(*request, "status", "fetched_at").distinct()
+    recovers = f"status = {OK} AND fetched_at >= throttled_at"
+    # The refusals take part too, so a request that never got through needs no second join.
     recovered = (
-        lookup_join(successes, throttled, request)
-        .where("fetched_at >= throttled_at")
-        .groupBy(request)
-        .agg(F.expr("min(fetched_at) AS recovered_at"))
+        lookup_join(moments, throttled, request)
+        .groupBy(throttled.columns)
+        .agg(F.expr(f"min(fetched_at) FILTER (WHERE {recovers}) AS recovered_at"))
     )
     wait = "double(CAST(recovered_at - throttled_at AS DECIMAL(20, 6))) AS wait_seconds"
-    return throttled.join(recovered, request, "left").selectExpr("*", wait)
+    return recovered.selectExpr("*", wait)

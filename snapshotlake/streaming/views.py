@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from snapshotlake.operators.narrowing import WantedKeys
 from snapshotlake.schemas import STRING, struct
 from snapshotlake.sources.layers import LayeredTable
+from snapshotlake.sources.scratch import materialized
 from snapshotlake.sources.table import Table
 from snapshotlake.streaming.runner import each_batch
 
@@ -55,6 +56,8 @@ def resummarized(
         same_days = seen.read(seen.append_once(batch, "batch", name))
         arrived = same_days.where(F.col("batch") == name).select(key, day).distinct()
         nearby = WantedKeys.of(arrived, key).narrow(same_days.drop("batch"), key)
-        result.upsert(summarize(nearby.join(arrived, [key, day], "left_semi")))
+        # Stored, or a summary would repeat this join, and hold its buffers, for each of its reads.
+        with materialized(nearby.join(arrived, [key, day], "left_semi")) as touched:
+            result.upsert(summarize(touched))
 
     return LiveView(result, each_batch(events, f"{root}/checkpoint", handle))
