@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapshotlake.operators.arrival import with_numbered_arrival
 from snapshotlake.operators.narrowing import ALL_KEYS, WantedKeys
 from snapshotlake.operators.picks import absent_from
 from snapshotlake.operators.rules import require_key
@@ -134,13 +135,14 @@ class Warehouse:
             history, kind = targets[part.history], f"refused_{part.history}"
             inserted, _ = concurrently(
                 self.spark,
-                lambda: insert_absent(history, part.states(unfolded), ids),
+                lambda: insert_absent(history, part.states(numbered), ids),
                 lambda: self.quarantine.put(kind, part.refused(unfolded), batch),
             )
             return part.history, inserted
 
         with materialized(promotion.unfold(staged, parts)) as unfolded:
             ids = WantedKeys.of(unfolded, "anime_id")
+            numbered = with_numbered_arrival(unfolded, promotion.ARRIVAL)
             return dict(concurrently(self.spark, *(partial(promote, part) for part in parts)))
 
     def refresh_report(self) -> int:

@@ -15,6 +15,7 @@ from snapshotlake.plans.report import Histories
 from snapshotlake.plans.warehouse import Warehouse
 from snapshotlake.schemas import TITLE_KEY
 from snapshotlake.session import concurrently
+from snapshotlake.sources.scratch import materialized
 from snapshotlake.streaming.runner import each_batch, part_of, together, with_arrival
 
 
@@ -38,17 +39,20 @@ def report_on_arrival(
         raise ValueError("only the report at day grain can be kept current batch by batch")
 
     def handle(batch: DataFrame, name: str) -> None:
-        new_titles, new_documents = part_of(batch, "titles"), part_of(batch, "documents")
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.promote_titles(new_titles, name),
-            lambda: warehouse.promote_statistics(new_documents, name),
-        )
-        # What to refresh is told from the batch, not from what this call inserted: a repeated
-        # batch inserts nothing, yet the report may still lack its rows.
-        histories = warehouse.histories()
-        versions = _stored_from(histories.titles, new_titles)
-        warehouse.report.catch_up(histories, Histories(versions, new_documents, new_documents))
+        # Every read of a batch decodes all its columns, so all but the texts are stored aside.
+        textless = batch.withColumn("documents", F.col("documents").dropFields("scores"))
+        with materialized(textless) as outline:
+            new_titles, moments = part_of(outline, "titles"), part_of(outline, "documents")
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.promote_titles(new_titles, name),
+                lambda: warehouse.promote_statistics(part_of(batch, "documents"), name),
+            )
+            # What to refresh is told from the batch, not from what this call inserted: a repeated
+            # batch inserts nothing, yet the report may still lack its rows.
+            histories = warehouse.histories()
+            versions = _stored_from(histories.titles, new_titles)
+            warehouse.report.catch_up(histories, Histories(versions, moments, moments))
 
     titles, documents = (with_arrival(stream, ARRIVAL) for stream in (titles, documents))
     return each_batch(together(titles=titles, documents=documents), checkpoint, handle)

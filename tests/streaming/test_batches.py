@@ -1,7 +1,9 @@
 """A stream's result does not depend on its batches, and a batch costs about what it brings."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 
@@ -76,3 +78,23 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_day(spark, odd_dir, folde
     pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert len(pruned) == 2 and all(str(day) in line for line in pruned)
     assert plan.count("EqualTo(anime_id,4)") == 2 and "EqualTo(id,4)" in plan
+
+
+def test_the_first_arrival_in_a_batch_is_found_without_sorting_states(spark, warehouse, tmp_path):
+    # The files are dated against their names, so the last row arrives first.
+    days = [DAY_1 + timedelta(number) for number in range(3)]
+    documents = [staged_document(day, 1, 5, {1: 5}) for day in days]
+    write_in_files(tmp_path / "staged", schemas.STAGED_STATS, documents, files=3)
+    for number, path in enumerate(sorted(data_files(tmp_path / "staged"))):
+        os.utime(path, (1_700_000_000 - number,) * 2)
+    staged = spark.readStream.schema(schemas.STAGED_STATS).parquet(f"{tmp_path}/staged")
+    append, plans = warehouse.scores.append, []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return append(rows)
+
+    with mock.patch.object(warehouse.scores, "append", noting):
+        drain(spark, promotion.statistics_on_arrival(staged, warehouse, f"{tmp_path}/state"))
+    assert rows_of(warehouse.scores.read().selectExpr("votes", "date(load_date)")) == [(5, days[2])]
+    assert len(plans) == 1 and "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
