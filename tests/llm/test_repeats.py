@@ -12,7 +12,7 @@ from snapshotlake.llm import byte_repeats, passages
 from snapshotlake.llm.byte_repeats import remove_repeated_bytes
 from snapshotlake.llm.word_repeats import remove_repeated_words
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def repeated_spans(sequences, width):
@@ -69,3 +69,16 @@ def test_shards_that_share_an_anchor_are_merged():
     finder = byte_repeats._SuffixArrays(width=6, block_symbols=40)
     found = finder.search(texts, copies=np.ones(5, int), anchors=np.array([7, 7, 7, 7, 8]))
     assert found.tolist() == [[0, 2, 8], [3, 1, 7]]
+
+
+def test_the_search_starts_from_stored_passages_and_not_from_another_shuffle(spark):
+    search, plans = passages._search, []
+
+    def noting(rows, finder):
+        plans.append(plan_of(rows))
+        return search(rows, finder)
+
+    with mock.patch.object(passages, "_search", noting):
+        result = remove_repeated_bytes(documents(spark, ["a-needle-b", "c+needle+d"]), width=6)
+    assert rows_of(result, "remainder") == [(b"a--b",), (b"c++d",)]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
