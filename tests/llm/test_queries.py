@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from snapshotlake.llm import queries, queries_sql
 from snapshotlake.llm.tokenization import tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, side_by_side
+from tests.llm.corpora import ODD_TEXTS, prose, side_by_side
 from tests.llm.test_packing import count_sound_sequences, sequences_needed
 from tests.llm.test_repeats import repeated_spans
 from tests.llm.test_token_counts import unigram_lengths
@@ -80,6 +80,21 @@ def test_repeated_bytes_match_a_count_of_every_window(result, texts):
     assert rows_of(result("repeated_bytes")) == expected
 
 
+def test_a_shared_passage_goes_from_400_bytes_however_many_words_it_has(spark, folder):
+    # Made up for the test: many words in 399 and in 400 bytes, and one word of 400 bytes.
+    passages = [prose("stays", 100)[:399], prose("goes", 100)[:400], "é" * 200]
+    quoting = [f"{mark}{passage}{mark}" for passage in passages for mark in "#%"]
+    pq.write_table(pa.table({"doc_id": range(6), "text": quoting}), f"{folder}/documents.parquet")
+    assert rows_of(queries.repeated_bytes(spark, folder), "doc_id", "n_bytes", "n_removed") == [
+        (0, 401, 0),
+        (1, 401, 0),
+        (2, 402, 400),
+        (3, 402, 400),
+        (4, 402, 400),
+        (5, 402, 400),
+    ]
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(result, texts):
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER))), []
     for number, text in texts.items():
